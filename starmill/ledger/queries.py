@@ -8,12 +8,12 @@ from starmill.defaults import AS_OF
 from starmill.ledger import diagnosis, duplicates, reconciliation
 from starmill.operators.numbering import number_by_id
 from starmill.sources.csv_files import read_csv, write_csv
-from starmill.sources.operational import Sources
+from starmill.warehouse.landing import open_sources
 from starmill.workspace import materialize, new_folder
 
 
 def _ledger_and_register(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
-    sources = Sources(spark, source)
+    sources = open_sources(spark, source)
     return sources["transacoes"], sources["clientes"]
 
 
@@ -57,4 +57,4 @@ def monthly_category_totals(spark: SparkSession, source: str, lake: str | None =
 
 def link_duplicate_customers(spark: SparkSession, source: str) -> DataFrame:
     """The register's ids, grouped into persons by chains of shared e-mail addresses and phones."""
-    return duplicates.customer_groups(Sources(spark, source)["clientes"])
+    return duplicates.customer_groups(open_sources(spark, source)["clientes"])

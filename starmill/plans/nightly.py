@@ -12,6 +12,7 @@ from starmill.defaults import AS_OF, YEARS_KEPT
 from starmill.slices.catalog import SLICES, Lake
 from starmill.slices.export import ExportReport, export_csv, upload_csv
 from starmill.sources.operational import Sources
+from starmill.warehouse.landing import open_sources
 from starmill.warehouse.loading import load_star
 from starmill.warehouse.store import LoadReport, Warehouse
 from starmill.warehouse.totals import table_totals, totals_by_name
@@ -57,5 +58,5 @@ def nightly_run(
 ) -> DataFrame:
     """Run the whole night on these folders, and return the totals of all that is stored afterwards."""
     star, slices = Warehouse.at(spark, warehouse), Lake.at(spark, lake)
-    run_night(Sources(spark, source), star, csv or new_folder(spark, "csv"), slices, as_of_year, years)
+    run_night(open_sources(spark, source), star, csv or new_folder(spark, "csv"), slices, as_of_year, years)
     return stored_totals(star, slices)

@@ -5,62 +5,62 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.quality import constraints, control_totals, keys, values
-from starmill.sources.operational import Sources
+from starmill.warehouse.landing import open_sources
+from starmill.warehouse.loading import loaded_star
 from starmill.warehouse.model import FACTS
-from starmill.warehouse.queries import loaded_star
 from starmill.workspace import new_folder
 
 
 def dq_repeated_keys(spark: SparkSession, source: str) -> DataFrame:
     """Business keys that occur more than once; one variant means that the rows are plain copies."""
-    return keys.repeated_keys(Sources(spark, source))
+    return keys.repeated_keys(open_sources(spark, source))
 
 
 def dq_required_values(spark: SparkSession, source: str) -> DataFrame:
     """The nulls in every source column that feeds a required warehouse column."""
-    return values.null_counts(Sources(spark, source))
+    return values.null_counts(open_sources(spark, source))
 
 
 def dq_orphan_references(spark: SparkSession, source: str) -> DataFrame:
     """Ids in foreign-key columns of the sources that lead to no row."""
-    return keys.orphans(Sources(spark, source))
+    return keys.orphans(open_sources(spark, source))
 
 
 def dq_dates_outside_calendar(
     spark: SparkSession, source: str, first: date = date(2021, 1, 1), last: date = date(2026, 12, 31)
 ) -> DataFrame:
     """Source dates that a calendar of this fixed range would not cover."""
-    return values.dates_outside(Sources(spark, source), first, last)
+    return values.dates_outside(open_sources(spark, source), first, last)
 
 
 def dq_oversized_values(spark: SparkSession, source: str) -> DataFrame:
     """Texts and computed costs that exceed the warehouse's declared types."""
-    return values.oversized(Sources(spark, source))
+    return values.oversized(open_sources(spark, source))
 
 
 def dq_person_kinds(spark: SparkSession, source: str) -> DataFrame:
     """Persons of both kinds, of neither, or unregistered, with the invoices that they hold up."""
-    return keys.unfit_persons(Sources(spark, source))
+    return keys.unfit_persons(open_sources(spark, source))
 
 
 def dq_double_entered_lines(spark: SparkSession, source: str) -> DataFrame:
     """Invoice lines keyed in again under a new id, which would inflate the sales fact."""
-    return keys.double_entered(Sources(spark, source)["item_nota_fiscal"])
+    return keys.double_entered(open_sources(spark, source)["item_nota_fiscal"])
 
 
 def approx_dominant_ids(spark: SparkSession, source: str, share: float = 0.01) -> DataFrame:
     """Catch-all customers and staple products, whose share of the rows distorts slices and reports."""
-    return keys.dominant_ids(Sources(spark, source), share)
+    return keys.dominant_ids(open_sources(spark, source), share)
 
 
 def reconcile_invoice_totals(spark: SparkSession, source: str) -> DataFrame:
     """Invoices whose total is missing or differs from their lines or their instalments."""
-    return control_totals.invoice_differences(Sources(spark, source))
+    return control_totals.invoice_differences(open_sources(spark, source))
 
 
 def reconcile_source_to_facts(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Load the facts and prove, month by month, that each source row is stored or quarantined."""
-    return control_totals.prove_balance(Sources(spark, source), loaded_star(spark, source, warehouse, *FACTS))
+    return control_totals.prove_balance(open_sources(spark, source), loaded_star(spark, source, warehouse, *FACTS))
 
 
 def validate_warehouse(

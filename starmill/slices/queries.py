@@ -15,9 +15,9 @@ from starmill.functions.money import total
 from starmill.operators.joins import union_all
 from starmill.slices import audit, export, labels
 from starmill.slices.catalog import SLICES, Lake
+from starmill.warehouse.loading import loaded_star
 from starmill.warehouse.marts import open_mart
 from starmill.warehouse.model import DIM_CALENDAR, FACT_RECEIVABLES, FACT_SALES
-from starmill.warehouse.queries import loaded_star
 from starmill.workspace import new_folder
 
 

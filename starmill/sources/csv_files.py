@@ -16,6 +16,8 @@ DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which the parser then drops next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.sources.csv_files import read_csv, write_csv
-from starmill.sources.operational import Sources
 from starmill.sources.schemas import SOURCE_SCHEMAS
+from starmill.warehouse.landing import open_sources
 from starmill.workspace import new_folder
 
 
 def payables_csv_round_trip(spark: SparkSession, source: str, csv: str | None = None) -> DataFrame:
     """Write all bills as CSV and read the files back, with free text, dates and cents intact."""
     folder = f"{csv or new_folder(spark, 'csv')}/conta_pagar"
-    write_csv(Sources(spark, source)["conta_pagar"], folder)
+    write_csv(open_sources(spark, source)["conta_pagar"], folder)
     return read_csv(spark, folder, SOURCE_SCHEMAS["conta_pagar"], free_text=True)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from enum import Enum
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmill.operators.bounds import Bounds
 from starmill.sources.operational import Sources
@@ -13,6 +13,7 @@ from starmill.threads import run_together
 from starmill.warehouse import dimensions, facts, model
 from starmill.warehouse.calendar import DATE_COLUMNS, extend_calendar
 from starmill.warehouse.incremental import above_watermark, append, append_strictly, not_stored
+from starmill.warehouse.landing import open_sources
 from starmill.warehouse.model import Table
 from starmill.warehouse.store import LoadReport, Warehouse
 
@@ -108,3 +109,10 @@ def load_star(
 ) -> list[LoadReport]:
     """Load the tables' dimensions and then the tables themselves, `at_once` of these at a time."""
     return load_dimensions(sources, warehouse, tables) + load_tables(tables, sources, warehouse, at_once=at_once)
+
+
+def loaded_star(spark: SparkSession, source: str, warehouse: str | None, *tables: Table) -> Warehouse:
+    """The warehouse in that folder, or a new one, after `load_star` from the folder `source`."""
+    target = Warehouse.at(spark, warehouse)
+    load_star(open_sources(spark, source), target, tables)
+    return target

@@ -15,6 +15,7 @@ from starmill.operators.joins import lookup
 from starmill.sources.operational import CATEGORIES, PAYMENT_FORMS, Sources
 from starmill.warehouse import facts, members, model
 from starmill.warehouse.dimensions import with_source_ids
+from starmill.warehouse.landing import open_sources
 from starmill.warehouse.model import Table
 from starmill.warehouse.store import Warehouse
 
@@ -44,7 +45,7 @@ class Mart(Protocol):
 
 def open_mart(spark: SparkSession, source: str, warehouse: str | None = None) -> Mart:
     """The mart of the loaded warehouse in the folder `warehouse`, or else of the source folder."""
-    return WarehouseMart(Warehouse(spark, warehouse)) if warehouse else SourceMart(Sources(spark, source))
+    return WarehouseMart(Warehouse(spark, warehouse)) if warehouse else SourceMart(open_sources(spark, source))
 
 
 @dataclass(frozen=True)

@@ -5,24 +5,17 @@ Without a `warehouse` folder, the load goes to a new warehouse in the shared wor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.sources.operational import Sources
 from starmill.warehouse import model
 from starmill.warehouse.calendar import extend_calendar
-from starmill.warehouse.loading import load_star, load_table
+from starmill.warehouse.landing import open_sources
+from starmill.warehouse.loading import load_table, loaded_star
 from starmill.warehouse.model import Table
 from starmill.warehouse.store import Warehouse
 
 
-def loaded_star(spark: SparkSession, source: str, warehouse: str | None, *tables: Table) -> Warehouse:
-    """The warehouse after loading these tables and their dimensions."""
-    target = Warehouse.at(spark, warehouse)
-    load_star(Sources(spark, source), target, tables)
-    return target
-
-
 def _loaded(dimension: Table, spark: SparkSession, source: str, warehouse: str | None) -> DataFrame:
     target = Warehouse.at(spark, warehouse)
-    load_table(dimension, Sources(spark, source), target)
+    load_table(dimension, open_sources(spark, source), target)
     return target.read(dimension)
 
 
@@ -74,7 +67,7 @@ def load_dim_instalment(spark: SparkSession, source: str, warehouse: str | None
 def build_dim_calendar(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Every day between the sources' earliest and latest dates, so that no date key is an orphan."""
     target = Warehouse.at(spark, warehouse)
-    extend_calendar(Sources(spark, source), target)
+    extend_calendar(open_sources(spark, source), target)
     return target.read(model.DIM_CALENDAR)
 
 
