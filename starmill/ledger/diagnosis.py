@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from starmill.functions.money import total
 from starmill.operators.joins import lookup
+from starmill.operators.sketches import in_shards
+
+_SIDES = ("in_ledger", "in_register")
 
 # Sketches keep 2**17 hashes: exact up to that many ids, and within about 0.3% beyond.
 _SKETCH_BITS = 17
@@ -38,7 +41,7 @@ def estimated_overlap(transactions: DataFrame, register: DataFrame) -> DataFrame
     def sketch(side: str) -> Column:
         return F.theta_sketch_agg(F.when(F.col(side) == 1, F.col("id_cliente")), _SKETCH_BITS).alias(side)
 
-    ledger, known = F.col("in_ledger"), F.col("in_register")
+    ledger, known = map(F.col, _SIDES)
     sets = {
         "ids_in_transactions": ledger,
         "ids_in_customers": known,
@@ -48,8 +51,9 @@ def estimated_overlap(transactions: DataFrame, register: DataFrame) -> DataFrame
         "idle_ids": F.theta_difference(known, ledger),
     }
     return (
-        _both_sides(transactions, register)
-        .agg(sketch("in_ledger"), sketch("in_register"))
+        in_shards(_both_sides(transactions, register))
+        .agg(*map(sketch, _SIDES))
+        .agg(*(F.theta_union_agg(side, _SKETCH_BITS).alias(side) for side in _SIDES))
         .select(*(F.theta_sketch_estimate(ids).alias(name) for name, ids in sets.items()))
     )
 
@@ -71,7 +75,8 @@ def unmatched_ids(transactions: DataFrame, register: DataFrame) -> DataFrame:
 
 def unmatched_transactions(transactions: DataFrame, register: DataFrame) -> DataFrame:
     """The transactions that an inner join would lose, because their id is null or unknown."""
-    lost = lookup(transactions, "id_cliente", register.select("id_cliente").distinct(), "id_cliente", "anti")
+    known = register.select("id_cliente").distinct()
+    lost = lookup(transactions, "id_cliente", known, "id_cliente", "anti", sample_from=transactions)
     return lost.selectExpr(
         "id_transacao", "id_cliente", "valor", "if(id_cliente IS NULL, 'null_id', 'unknown_id') AS reason"
     )

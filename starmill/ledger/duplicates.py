@@ -22,11 +22,12 @@ def customer_groups(register: DataFrame) -> DataFrame:
         .agg(F.min("id_cliente").alias("first_id"), F.max("id_cliente").alias("last_id"))
         .where("first_id < last_id")
     )
-    linked = connected_components(join_back(contacts, shared, ["contact"]), "id_cliente", "first_id")
-    sizes = linked.groupBy("component").agg((F.count("*") + 1).alias("size"))
-    grouped = lookup(register.select("id_cliente").distinct(), "id_cliente", linked, "node").selectExpr(
-        "id_cliente", "coalesce(component, id_cliente) AS group_id"
+    links = join_back(contacts, shared, ["contact"], sample_from=contacts)
+    followers = connected_components(links, "id_cliente", "first_id")
+    sizes = followers.groupBy("component").agg((F.count("*") + 1).alias("size"))
+    linked = lookup(followers, "component", sizes, "component", sample_from=followers).unionByName(
+        sizes.withColumn("node", F.col("component"))
     )
-    return lookup(grouped, "group_id", sizes, "component").selectExpr(
-        "id_cliente", "group_id", "coalesce(size, 1) AS group_size"
+    return lookup(register.select("id_cliente").distinct(), "id_cliente", linked, "node").selectExpr(
+        "id_cliente", "coalesce(component, id_cliente) AS group_id", "coalesce(size, 1) AS group_size"
     )

@@ -40,8 +40,7 @@ def reconcile(transactions: DataFrame, register: DataFrame, run_date: date, fold
     }
     run_together(spark, {name: partial(rows.write.parquet, f"{folder}/{name}") for name, rows in outputs.items()})
     repaired = spark.read.schema(outputs["register"].schema).parquet(f"{folder}/register")
-    details = [name for name in repaired.columns if name != "id_cliente"]
-    return transactions.join(repaired, "id_cliente").select(*transactions.columns, *details)
+    return lookup(transactions, "id_cliente", repaired, "id_cliente", "inner", sample_from=transactions)
 
 
 def by_month_and_category(transactions: DataFrame) -> GroupedData:
@@ -59,5 +58,6 @@ def monthly_totals(transactions: DataFrame, register: DataFrame) -> DataFrame:
     Each transaction is weighted by its customer's number of rows, so the pairs are never made.
     """
     copies = register.groupBy("id_cliente").agg(F.count("*").alias("copies"))
-    weighted = lookup(transactions.where("id_cliente IS NOT NULL"), "id_cliente", copies, "id_cliente")
+    named = transactions.where("id_cliente IS NOT NULL")
+    weighted = lookup(named, "id_cliente", copies, "id_cliente", sample_from=named)
     return by_month_and_category(weighted).agg(total(F.expr("valor * coalesce(copies, 1)")).alias("Valor"))

@@ -65,7 +65,7 @@ def score_open_receivables(
     lake: str | None = None,
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """Rank the titles not yet due by amount at risk, and write them to the lake under the day `as_of`.
+    """Rank the titles not yet due by amount at risk, and write them to a new lake folder for `as_of`.
 
     `model` is the folder of a saved late-payment model; without it, one is fitted and saved first.
     """
@@ -75,7 +75,7 @@ def score_open_receivables(
         training.fit(targets.LATE_PAYMENT, mart).model.save(model)
     scores = training.amounts_at_risk(LinearModel.load(model), mart, as_of)
     folder = f"{lake or new_folder(spark, 'lake')}/late_payment_scores/{as_of}"
-    scores.write.parquet(folder, mode="overwrite")
+    scores.write.parquet(folder)
     return spark.read.schema(scores.schema).parquet(folder)
 
 

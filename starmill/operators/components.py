@@ -16,7 +16,7 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     """(node, component) for each linked node but the smallest of its component, which names it."""
     edges = materialize(_edges(links, first, second))
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges), edges))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
@@ -34,13 +34,13 @@ def _smallest_below(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to the smallest node of its neighbourhood."""
-    found = lookup(edges, "low", _smallest_below(edges), "node")
+    found = lookup(edges, "low", _smallest_below(edges), "node", sample_from=edges)
     return found.select("high", F.coalesce("smallest", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, sample_from: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    found = lookup(edges, "high", _smallest_below(edges), "node", "inner")
+    found = lookup(edges, "high", _smallest_below(edges), "node", "inner", sample_from)
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
     return _edges(found.withColumn("moved", moved), "moved", "smallest")
 

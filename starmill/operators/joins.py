@@ -1,37 +1,72 @@
-"""Many-to-one joins whose hot keys Spark can split.
-
-Adaptive execution splits an oversized join partition over several tasks, but only when both
-sides come straight from the join's own shuffle and nothing downstream relies on its partitioning.
-A lookup table that was just grouped by its id, or a grouping by that id after the join, silently
-turns the splitting off and sends a staple product or the walk-in customer to a single task.
-These joins compare one-to-one expressions of the keys in place of the bare columns. The matches
-are the same, but the join never shares a partitioning with its neighbours, so it can always be
-split. Whether a side is small enough to broadcast is left to Spark's size check.
+"""Joins of many rows to a table of their keys, in which no hot key ends up in one task.
+
+Two things see to that.
+
+Given `sample_from`, a cheap scan with the same key columns as the rows, a join looks for keys that
+would overfill a partition and salts just those (see `skew`).
+
+Adaptive execution splits whatever is still oversized. It does so only when both sides come
+straight from the join's own shuffle and nothing downstream relies on its partitioning, so a
+grouping by the key before or after the join would silently turn it off. These joins therefore
+compare one-to-one expressions of the keys in place of the bare columns. The matches are the same,
+but the join never shares a partitioning with its neighbours.
+
+Whether a side is small enough to broadcast is left to Spark's own size check.
 """
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.skew import fits_broadcast, hot_values, salted_join
 
-def lookup(rows: DataFrame, column: str, table: DataFrame, table_id: str, how: str = "left") -> DataFrame:
-    """Join each row to the row of `table` whose unique integer `table_id` equals its `column`.
+
+def lookup(
+    rows: DataFrame,
+    column: str,
+    table: DataFrame,
+    table_id: str,
+    how: str = "left",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join the rows to those of `table` whose integer `table_id` equals their `column`.
 
     The result has the other columns of `table`, not `table_id`. A null matches nothing.
     """
     target = table.withColumnRenamed(table_id, "_lookup_id")
-    return rows.join(target, F.bitwise_not(column) == F.bitwise_not("_lookup_id"), how).drop("_lookup_id")
+    same_id = [F.bitwise_not(column) == F.bitwise_not("_lookup_id")]
+    hashes = f"xxhash64(bigint({column}))", "xxhash64(bigint(_lookup_id))"
+    return _join(rows, target, same_id, how, hashes, sample_from).drop("_lookup_id")
 
 
-def join_back(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Attach per-group results to the rows of their group. As in a grouping, null equals null."""
+def join_back(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None
+) -> DataFrame:
+    """The rows that have a group in `groups`, with its results. As in a grouping, null equals null."""
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
+    hashes = f"xxhash64({', '.join(renamed)})", f"xxhash64({', '.join(renamed.values())})"
+    joined = _join(rows, groups.withColumnsRenamed(renamed), same_group, "inner", hashes, sample_from)
+    return joined.drop(*renamed.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name; a column that a frame lacks is null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
+def _join(
+    rows: DataFrame,
+    table: DataFrame,
+    conditions: list[Column],
+    how: str,
+    key_hashes: tuple[str, str],
+    sample_from: DataFrame | None,
+) -> DataFrame:
+    hot = [] if sample_from is None or fits_broadcast(table) else hot_values(sample_from, key_hashes[0])
+    if not hot:
+        return rows.join(table, conditions, how)
+    row_is_hot, entry_is_hot = (F.expr(key_hash).isin(hot) for key_hash in key_hashes)
+    return salted_join(rows, row_is_hot, table, entry_is_hot, conditions, how)

@@ -92,6 +92,15 @@ def compact(spark: SparkSession, table: Table, warehouse: str) -> None:
     corrections.compact(table, Warehouse(spark, warehouse))
 
 
+def unused_folders(spark: SparkSession, table: Table, warehouse: str) -> str:
+    """List a table's folders that failed or superseded loads have left. Nothing is removed.
+
+    They can be deleted when no load of the table is running and no reader has an older run open.
+    """
+    stored = Warehouse(spark, warehouse).open(table)
+    return "\n".join(stored.rows.unused_folders() + stored.rejected.unused_folders())
+
+
 def export_csv(
     spark: SparkSession, warehouse: str, csv: str, as_of_year: int = AS_OF.year, years: int = YEARS_KEPT
 ) -> None:

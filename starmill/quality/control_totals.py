@@ -1,9 +1,9 @@
-"""Amounts that must agree: an invoice with its parts, and each source with its fact and quarantine."""
+"""Amounts that must agree: invoices with their parts, instalments with titles, and sources with facts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.money import total
+from starmill.functions.money import or_zero, total
 from starmill.operators.joins import lookup, union_all
 from starmill.sources.operational import Sources
 from starmill.warehouse.loading import FEEDS
@@ -57,6 +57,28 @@ def invoice_differences(sources: Sources) -> DataFrame:
     )
 
 
+def billing_differences(sources: Sources) -> DataFrame:
+    """The instalments without exactly one title of their amount and due date, each with its first problem."""
+    billed = (
+        sources["conta_receber"]
+        .groupBy(F.col("id_parcela").alias("id"))
+        .agg(F.count("*").alias("titles"), F.sum("valor_original").alias("billed"), F.max("vencimento").alias("due"))
+    )
+    problem = """
+        CASE WHEN titles IS NULL THEN 'no_title'
+             WHEN titles > 1 THEN 'several_titles'
+             WHEN NOT billed <=> valor THEN 'amount_differs'
+             WHEN NOT due <=> vencimento THEN 'due_date_differs'
+        END AS problem"""
+    return (
+        sources["parcela"]
+        .join(billed, "id", "left")
+        .selectExpr("id AS ParcelaID", problem, "valor AS ValorParcela", "coalesce(titles, 0) AS titles", "billed")
+        .withColumn("billed", or_zero("billed"))
+        .where("problem IS NOT NULL")
+    )
+
+
 def monthly_controls(sources: Sources, warehouse: Warehouse) -> DataFrame:
     """Rows and amount of source, fact and quarantine, each measured on its own, by fact and month.
 
@@ -96,5 +118,5 @@ def _dated_amounts(fact: Table, source_rows: DataFrame, sources: Sources) -> Dat
     day, amount = "vencimento", "valor_original"
     if fact is FACT_SALES:
         day, amount = "data_venda", "valor_venda_real"
-        source_rows = lookup(source_rows, "id_nota_fiscal", sources["nota_fiscal"], "id")
+        source_rows = lookup(source_rows, "id_nota_fiscal", sources["nota_fiscal"], "id", sample_from=source_rows)
     return source_rows.selectExpr(f"coalesce(year({day}) * 100 + month({day}), 0) AS month_key", f"{amount} AS amount")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.money import or_zero
-from starmill.operators.joins import join_back, union_all
-from starmill.operators.ranking import number_rows
+from starmill.operators.joins import union_all
+from starmill.operators.repeats import later_copies, possible_repeats
+from starmill.operators.sketches import in_shards
 from starmill.sources.operational import CATEGORIES, PAYMENT_FORMS, TITLE_STATUSES, Sources
 from starmill.sources.schemas import SOURCE_SCHEMAS
 from starmill.warehouse import members
@@ -36,6 +37,7 @@ FOREIGN_KEYS = {
 SKEW_PRONE_COLUMNS = {"item_nota_fiscal": "id_produto", "nota_fiscal": "id_cliente", "transacoes": "id_cliente"}
 
 LINE_CONTENT = ("id_nota_fiscal", "id_produto", "quantidade", "valor_unitario", "valor_venda_real")
+BILL_CONTENT = ("documento", "emissao", "vencimento", "valor_original")
 
 
 def repeated_keys(sources: Sources) -> DataFrame:
@@ -53,8 +55,9 @@ def repeated_keys(sources: Sources) -> DataFrame:
             )
         )
 
+    rows = union_all(keyed(table, key) for table, key in BUSINESS_KEYS.items())
     return (
-        union_all(keyed(table, key) for table, key in BUSINESS_KEYS.items())
+        possible_repeats(rows, ["table_name", "key_value"])
         .groupBy("table_name", "key_value", "content")
         .count()
         .groupBy("table_name", "key_value")
@@ -120,45 +123,44 @@ def unfit_persons(sources: Sources) -> DataFrame:
     )
 
 
-def double_entered(lines: DataFrame) -> DataFrame:
+def double_entered_lines(lines: DataFrame) -> DataFrame:
     """The invoice lines that repeat an earlier line of their invoice, numbered per original."""
-    lines = lines.where("id_nota_fiscal IS NOT NULL")
-    originals = (
-        lines.groupBy(*LINE_CONTENT)
-        .agg(F.min("id").alias("original_id"), F.count("*").alias("entries"))
-        .where("entries > 1")
-    )
-    copies = (
-        join_back(lines, originals, LINE_CONTENT)
-        .where("id > original_id")
-        .selectExpr("id AS ItemID", "original_id", "id_nota_fiscal", "valor_venda_real")
-    )
-    return number_rows(copies, ["ItemID"], "copy_number", partition_by=["original_id"]).selectExpr(
-        "ItemID",
+    return later_copies(lines.where("id_nota_fiscal IS NOT NULL"), LINE_CONTENT).selectExpr(
+        "id AS ItemID",
         "original_id",
-        "int(copy_number) AS copy_number",
+        "copy_number",
         "id_nota_fiscal AS NotaFiscalID",
         "valor_venda_real AS ValorVendaReal",
     )
 
 
+def double_entered_bills(bills: DataFrame) -> DataFrame:
+    """The bills that repeat an earlier bill's document, dates and amount, numbered per original."""
+    return later_copies(bills.where("documento IS NOT NULL"), BILL_CONTENT).selectExpr(
+        "id AS PagamentoID", "original_id", "copy_number", "documento AS Documento", "valor_original AS ValorOriginal"
+    )
+
+
 def dominant_ids(sources: Sources, share: float = 0.01) -> DataFrame:
-    """The ids that hold about `share` of their table's rows or more, from one scan without a shuffle.
+    """The ids that hold about `share` of their table's rows or more, from one scan that shuffles no ids.
 
     A frequent-items sketch with m counters is off by less than 3.5/m of the rows. Here that is
     under a tenth of `share`, so reporting from three quarters of it misses no id at the full share
     and lists none below half of it.
     """
     counters, candidates = round(40 / share), round(2 / share)
-    sketches = union_all(
-        sources[table]
-        .where(F.isnotnull(column))
-        .selectExpr(
-            f"'{table}' AS table_name",
-            f"approx_top_k({column}, {candidates}, {counters}) AS top",
-            "count(*) AS total_rows",
-        )
+    ids = union_all(
+        sources[table].selectExpr(f"'{table}' AS table_name", f"{column} AS id")
         for table, column in SKEW_PRONE_COLUMNS.items()
     )
+    sketches = (
+        in_shards(ids.where("id IS NOT NULL"), "table_name")
+        .agg(F.expr(f"approx_top_k_accumulate(id, {counters}) AS sketch"), F.count("*").alias("row_count"))
+        .groupBy("table_name")
+        .agg(
+            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates}) AS top"),
+            F.sum("row_count").alias("total_rows"),
+        )
+    )
     listed = sketches.selectExpr("table_name", "inline(top) AS (dominant_id, estimated_rows)", "total_rows")
     return listed.where(F.col("estimated_rows") >= F.col("total_rows") * share * 0.75)

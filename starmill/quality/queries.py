@@ -45,7 +45,12 @@ def dq_person_kinds(spark: SparkSession, source: str) -> DataFrame:
 
 def dq_double_entered_lines(spark: SparkSession, source: str) -> DataFrame:
     """Invoice lines keyed in again under a new id, which would inflate the sales fact."""
-    return keys.double_entered(open_sources(spark, source)["item_nota_fiscal"])
+    return keys.double_entered_lines(open_sources(spark, source)["item_nota_fiscal"])
+
+
+def dq_double_entered_bills(spark: SparkSession, source: str) -> DataFrame:
+    """Bills keyed in again under a new id, which risk being paid twice."""
+    return keys.double_entered_bills(open_sources(spark, source)["conta_pagar"])
 
 
 def approx_dominant_ids(spark: SparkSession, source: str, share: float = 0.01) -> DataFrame:
@@ -58,6 +63,11 @@ def reconcile_invoice_totals(spark: SparkSession, source: str) -> DataFrame:
     return control_totals.invoice_differences(open_sources(spark, source))
 
 
+def reconcile_instalment_titles(spark: SparkSession, source: str) -> DataFrame:
+    """Instalments that were never billed, or billed twice, or for another amount or day."""
+    return control_totals.billing_differences(open_sources(spark, source))
+
+
 def reconcile_source_to_facts(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
     """Load the facts and prove, month by month, that each source row is stored or quarantined."""
     return control_totals.prove_balance(open_sources(spark, source), loaded_star(spark, source, warehouse, *FACTS))

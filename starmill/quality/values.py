@@ -95,7 +95,7 @@ def oversized(sources: Sources) -> DataFrame:
     # A unit cost fits a money column, so only a quantity beyond 1 can make a cost that does not.
     lines = sources["item_nota_fiscal"].where("quantidade > 1 OR quantidade < -1")
     costs = (
-        lookup(lines, "id_produto", sources["produto"], "id", "inner")
+        lookup(lines, "id_produto", sources["produto"], "id", "inner", sample_from=lines)
         .withColumn("cost", line_cost())
         .where(F.isnotnull("cost") & to_money(F.col("cost")).isNull())
         .selectExpr(

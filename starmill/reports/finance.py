@@ -20,8 +20,7 @@ AGE_BANDS = {
     "days_over_90": "age > 90",
 }
 
-# Estimated quantiles are off by at most one part in this many of the rows.
-_QUANTILE_ACCURACY = 2000
+DELAY_PERCENTILES = (50, 90, 99)
 
 
 def aging(mart: Mart, as_of: date) -> DataFrame:
@@ -114,20 +113,31 @@ def late_rates(mart: Mart) -> DataFrame:
     )
 
 
-def estimated_delay_quantiles(mart: Mart) -> DataFrame:
-    """The median, 90th and 99th percentile of days late, for paid receivables and payables by due year."""
+def delay_percentiles(mart: Mart) -> DataFrame:
+    """Nearest-rank percentiles of days late, for paid receivables and payables by due year.
+
+    Delays are whole days, so a count per number of days is smaller than a quantile sketch, and exact.
+    """
     titles = union_all(
         rows.selectExpr(f"'{kind}' AS kind", "year(DataVencimento) AS Ano", "DiasEmAtraso")
         for kind, rows in (("receivable", mart.receivables()), ("payable", mart.payables()))
     )
     return (
         titles.where("DiasEmAtraso IS NOT NULL")
-        .groupBy("kind", "Ano")
+        .groupBy("kind", "Ano", "DiasEmAtraso")
+        .count()
+        .selectExpr(
+            "*",
+            "sum(count) OVER (PARTITION BY kind, Ano ORDER BY DiasEmAtraso) AS at_or_below",
+            "sum(count) OVER (PARTITION BY kind, Ano) AS paid_titles",
+        )
+        .groupBy("kind", "Ano", "paid_titles")
         .agg(
-            F.count("*").alias("paid_titles"),
-            F.percentile_approx("DiasEmAtraso", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("days"),
+            *(
+                F.expr(f"min(DiasEmAtraso) FILTER (WHERE at_or_below * 100 >= paid_titles * {percent}) AS p{percent}")
+                for percent in DELAY_PERCENTILES
+            )
         )
-        .selectExpr("kind", "Ano", "paid_titles", "days[0] AS p50", "days[1] AS p90", "days[2] AS p99")
     )
 
 

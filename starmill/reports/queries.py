@@ -67,8 +67,8 @@ def late_rate_by_segment(spark: SparkSession, source: str, warehouse: str | None
 
 
 def approx_days_late_quantiles(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """Estimated median and upper percentiles of days late, for receivables and payables by due year."""
-    return finance.estimated_delay_quantiles(open_mart(spark, source, warehouse))
+    """The median and upper percentiles of days late, for receivables and payables by due year."""
+    return finance.delay_percentiles(open_mart(spark, source, warehouse))
 
 
 def daily_cash_flow(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:

@@ -9,7 +9,6 @@ from starmill.operators.joins import union_all
 from starmill.sources.csv_files import read_csv
 from starmill.sources.lake import MonthlyDataset
 from starmill.sources.schemas import ddl
-from starmill.threads import run_together
 
 # The key is read as text, so that no value of it can fail the job.
 TITLE_CSV_SCHEMA = {"id": "bigint", "due_key": "string", "valor_original": MONEY}
@@ -19,17 +18,14 @@ _TITLE_SCHEMA = {"RecebimentoID": "bigint", "raw_key": "string", "ValorOriginal"
 def ingest_titles(spark: SparkSession, csv_path: str, lake_folder: str, quarantine_folder: str) -> DataFrame:
     """File titles under the month of their yyyymmdd due key, and quarantine those whose key is no day.
 
-    The file replaces the months that it holds and the earlier quarantine. Returns both as stored,
-    with the `outcome` 'loaded' or 'quarantined'.
+    The file replaces the months that it holds; `quarantine_folder` must be new. Returns both as
+    stored, with the `outcome` 'loaded' or 'quarantined'.
     """
     titles = read_csv(spark, csv_path, TITLE_CSV_SCHEMA).toDF(*_TITLE_SCHEMA)
     due = text_key_to_date(F.col("raw_key"))
     lake = MonthlyDataset(spark, lake_folder, {**_TITLE_SCHEMA, "DataVencimento": "date"}, "DataVencimento")
-    writes = {
-        "lake": lambda: lake.replace_months(titles.withColumn("DataVencimento", due)),
-        "quarantine": lambda: titles.where(due.isNull()).write.parquet(quarantine_folder, mode="overwrite"),
-    }
-    run_together(spark, writes)
+    titles.where(due.isNull()).write.parquet(quarantine_folder)
+    lake.replace_months(titles.withColumn("DataVencimento", due))
     quarantined = spark.read.schema(ddl(_TITLE_SCHEMA)).parquet(quarantine_folder)
     return union_all(
         [lake.read().withColumn("outcome", F.lit("loaded")), quarantined.withColumn("outcome", F.lit("quarantined"))]

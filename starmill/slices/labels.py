@@ -30,7 +30,7 @@ def repurchase_slice(sales: DataFrame, calendar: DataFrame, days: int = REPURCHA
     labelled_days = _dated(sales.select(*customer_day).distinct(), calendar, "DataVenda").withColumn(
         label, Timeline("ClienteKey", "DataVenda").returns_within(days).cast("int")
     )
-    labelled = join_back(sales, labelled_days, customer_day)
+    labelled = join_back(sales, labelled_days, customer_day, sample_from=sales)
     return labelled.selectExpr(*customer_day, "DataVenda", "ValorVendaReal AS Valor", label)
 
 

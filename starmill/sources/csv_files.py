@@ -10,6 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.sources.filesystem import StoragePath
 from starmill.sources.schemas import Schema, ddl
 
 DIALECT = {
@@ -24,7 +25,10 @@ DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write one file per partition, replacing the folder's earlier data set."""
+    """Write one file per partition, replacing an earlier data set but no folder with other content."""
+    earlier = StoragePath(rows.sparkSession, folder)
+    if earlier.is_file() or earlier.count("*") > earlier.count("{part-*.csv,_SUCCESS,_temporary,.*.crc}"):
+        raise FileExistsError(f"{folder} holds something other than a CSV export")
     rows.write.options(**DIALECT, lineSep="\n").csv(folder, mode="overwrite")
 
 

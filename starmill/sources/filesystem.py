@@ -1,6 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -17,13 +18,20 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def last_match(self) -> str | None:
-        """The name that sorts last among those that this glob pattern matches."""
-        matches = self._fs.globStatus(self._path)
-        return matches[-1].getPath().getName() if matches else None
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def count(self, pattern: str) -> int:
+        """How many entries of this folder match a glob pattern; none if there is no such folder."""
+        return len(self._matches(pattern))
 
-    def children(self) -> list[str]:
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+    def names(self, pattern: str) -> list[str]:
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of the sorted `names`, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -51,3 +59,6 @@ class StoragePath:
     def remove_on_exit(self) -> None:
         """Have a folder that this application made for itself removed when the application ends."""
         self._fs.deleteOnExit(self._path)
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []

@@ -62,7 +62,7 @@ def _match(lines: DataFrame, store: Warehouse) -> None:
     stored = store.open(MATCHED_LINES)
     line_ids, invoice_ids = Bounds.of_each(lines, "id", "id_nota_fiscal")
     headers = store.read(HEADERS).where(invoice_ids.covers("NotaFiscalID")).selectExpr("*", "NotaFiscalID AS header")
-    candidates = lookup(lines.dropDuplicates(["id"]), "id_nota_fiscal", headers, "header").select(
+    candidates = lookup(lines.dropDuplicates(["id"]), "id_nota_fiscal", headers, "header", sample_from=lines).select(
         F.col("id").alias("ItemID"),
         F.col("valor_venda_real").alias("ValorVendaReal"),
         *HEADERS.schema,

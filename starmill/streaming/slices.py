@@ -16,7 +16,6 @@ from starmill.functions.dates import date_literal, month_number
 from starmill.functions.money import MONEY, TOTAL
 from starmill.operators.bounds import Bounds
 from starmill.operators.horizons import Timeline
-from starmill.operators.joins import lookup
 from starmill.slices import labels
 from starmill.slices.catalog import LATE_PAYMENT, Lake
 from starmill.slices.refresh import months_affected, period_of
@@ -48,9 +47,7 @@ def repurchase_stream(lines: DataFrame, sources: Sources, store: Warehouse) -> S
             if not sold.count:
                 return
             nearby = _sales_around(store, sold.low, sold.high, before=horizon, after=horizon)
-            days = labels.purchase_days(
-                lookup(nearby, "ClienteID", sales.select("ClienteID").distinct(), "ClienteID", "semi")
-            )
+            days = labels.purchase_days(nearby).join(sales.select("ClienteID").distinct(), "ClienteID")
             labelled = days.select(
                 "ClienteID",
                 F.col("Dia").alias("DataVenda"),
@@ -58,7 +55,7 @@ def repurchase_stream(lines: DataFrame, sources: Sources, store: Warehouse) -> S
                 Timeline("ClienteID", "Dia").returns_within(horizon).cast("int").alias("Recompra90Dias"),
             )
             revised = labelled.where(F.col("DataVenda") <= date_literal(sold.high))
-            put(store.open(REPURCHASE_LABELS), revised, ["ClienteID", "DataVenda"], clustered_by="DataVenda")
+            put(store.open(REPURCHASE_LABELS), revised, ["ClienteID", "DataVenda"], range_key="DataVenda")
 
     return StreamJob(lines, apply_batch)
 

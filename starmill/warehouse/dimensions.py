@@ -14,16 +14,18 @@ from starmill.warehouse.store import Warehouse
 
 def with_keys(rows: DataFrame, warehouse: Warehouse, **dimensions: Table) -> DataFrame:
     """Add each dimension's stored key for the id in the named column; null where it has none."""
+    keyed = rows
     for column, dimension in dimensions.items():
-        rows = lookup(rows, column, warehouse.keys(dimension), dimension.source_id)
-    return rows
+        keyed = lookup(keyed, column, warehouse.keys(dimension), dimension.source_id, sample_from=rows)
+    return keyed
 
 
 def with_source_ids(rows: DataFrame, warehouse: Warehouse, *dimensions: Table) -> DataFrame:
     """Add the source id to which each dimension's key in the rows leads."""
+    named = rows
     for dimension in dimensions:
-        rows = lookup(rows, dimension.key, warehouse.keys(dimension), dimension.key)
-    return rows
+        named = lookup(named, dimension.key, warehouse.keys(dimension), dimension.key, sample_from=rows)
+    return named
 
 
 def categories(sources: Sources, _: Warehouse) -> DataFrame:

@@ -1,7 +1,7 @@
 """The candidate rows of each fact: dimension keys, date keys, measures, and a verdict per row.
 
-Keys that depend on the invoice alone are looked up once per invoice, so a line or title takes part
-in only two large joins, and the walk-in customer's rows are never shuffled by customer.
+Keys that depend on the invoice alone are looked up once per invoice, so a line takes part in two
+large joins and a title in one, and neither is ever shuffled by customer.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -62,15 +62,12 @@ def settlement_measures(settled_on: str, settled_amount: str) -> list[Column]:
 
 def sales(sources: Sources, warehouse: Warehouse) -> DataFrame:
     lines = sources["item_nota_fiscal"]
-    invoices = with_keys(
-        _invoices_of(lines, sources, warehouse),
-        warehouse,
-        id_forma_pagto=DIM_PAYMENT_FORM,
-        id_vendedor=DIM_SELLER,
-        id_cliente=DIM_CUSTOMER,
+    invoices = _invoices_of(
+        lines, sources, warehouse, id_forma_pagto=DIM_PAYMENT_FORM, id_vendedor=DIM_SELLER, id_cliente=DIM_CUSTOMER
     )
-    lines = lookup(lines, "id_produto", _stored_in(DIM_PRODUCT, sources["produto"], warehouse), "id")
-    return lookup(lines, "id_nota_fiscal", invoices, "id").select(
+    products = _stored_in(DIM_PRODUCT, sources["produto"], warehouse)
+    costed = lookup(lines, "id_produto", products, "id", sample_from=lines)
+    return lookup(costed, "id_nota_fiscal", invoices, "id", sample_from=lines).select(
         F.col("id").alias("ItemID"),
         date_key("data_venda").alias("DateKey"),
         "ProdutoKey",
@@ -101,9 +98,9 @@ def receivables(sources: Sources, warehouse: Warehouse) -> DataFrame:
         .where(Bounds.of(titles, "id_parcela").covers("ParcelaID"))
         .selectExpr("ParcelaID", "ParcelaKey", "NotaFiscalID AS id_nota_fiscal")
     )
-    invoices = with_keys(_invoices_of(instalments, sources, warehouse), warehouse, id_cliente=DIM_CUSTOMER)
-    titles = lookup(_with_code_keys(titles, warehouse), "id_parcela", instalments, "ParcelaID")
-    return lookup(titles, "id_nota_fiscal", invoices, "id").select(
+    invoices = _invoices_of(instalments, sources, warehouse, id_cliente=DIM_CUSTOMER)
+    invoiced = lookup(instalments, "id_nota_fiscal", invoices, "id", sample_from=instalments)
+    return lookup(_with_code_keys(titles, warehouse), "id_parcela", invoiced, "ParcelaID", sample_from=titles).select(
         F.col("id").alias("RecebimentoID"),
         "ParcelaKey",
         "ClienteKey",
@@ -152,11 +149,11 @@ def _stored_in(dimension: Table, source_rows: DataFrame, warehouse: Warehouse) -
     return source_rows.join(warehouse.keys(dimension).withColumnRenamed(dimension.source_id, "id"), "id")
 
 
-def _invoices_of(rows: DataFrame, sources: Sources, warehouse: Warehouse) -> DataFrame:
-    """The stored invoices in the id range that the rows refer to.
+def _invoices_of(rows: DataFrame, sources: Sources, warehouse: Warehouse, **dimensions: Table) -> DataFrame:
+    """The stored invoices in the id range that the rows refer to, with their keys and these dimensions'.
 
     Ids rise with time, so for an incremental batch the range is narrow and both scans skip the
     history by Parquet statistics, where the join alone would shuffle all of it.
     """
     invoices = sources["nota_fiscal"].where(Bounds.of(rows, "id_nota_fiscal").covers("id"))
-    return _stored_in(DIM_INVOICE, invoices, warehouse)
+    return _stored_in(DIM_INVOICE, with_keys(invoices, warehouse, **dimensions), warehouse)

@@ -41,7 +41,7 @@ def above_watermark(stored: StoredTable, id_column: str) -> Column:
 
 def not_stored(stored: StoredTable, candidates: DataFrame, ids: Bounds | None = None) -> DataFrame:
     """The candidates whose id the table lacks. With their range `ids`, only that part of it is read."""
-    if stored.max_id is None:
+    if stored.max_id is None or (ids and ids.count and ids.low > stored.max_id):
         return candidates
     source_id = stored.table.source_id
     known = stored.read().select(source_id)
@@ -113,16 +113,16 @@ def merge(
     return _commit(stored, "merge", batch, cache=True)
 
 
-def put(stored: StoredTable, rows: DataFrame, keys: Sequence[str], clustered_by: str) -> LoadReport:
+def put(stored: StoredTable, rows: DataFrame, keys: Sequence[str], range_key: str) -> LoadReport:
     """Store derived rows in place of those with the same `keys`.
 
-    Only the rows' range of the key `clustered_by` is searched for the earlier ones.
+    The earlier ones are looked for only within the rows' range of `range_key`, one of the keys.
     """
     with cached(rows):
-        span = Bounds.of(rows, clustered_by)
+        span = Bounds.of(rows, range_key)
         if not span.count:
             return stored.commit("put", stored)
-        written = stored.rows.replacing(rows.select(*keys), _audited(stored, rows), span.covers(clustered_by))
+        written = stored.rows.replacing(rows.select(*keys), _audited(stored, rows), span.covers(range_key))
     return stored.commit("put", replace(stored, rows=written), found=span.count, inserted=span.count)
 
 

@@ -54,14 +54,14 @@ class SourceMart:
 
     def sales(self) -> DataFrame:
         sources = self.sources
-        invoices = self._invoices_of_customers().where("data_venda IS NOT NULL")
+        invoices = self._invoices_of_customers(sources["nota_fiscal"].where("data_venda IS NOT NULL"))
         invoices = lookup(invoices, "id_forma_pagto", sources.code_list(PAYMENT_FORMS), "id", "semi")
-        invoices = lookup(invoices, "id_vendedor", sources["pessoa_fisica"], "id", "semi")
+        invoices = lookup(invoices, "id_vendedor", sources["pessoa_fisica"], "id", "semi", sources["nota_fiscal"])
         categories = sources.code_list(CATEGORIES).selectExpr("id", "id AS CategoriaID")
         products = lookup(sources["produto"], "id_categoria", categories, "id")
         lines = _with_values(sources["item_nota_fiscal"], facts.LINE_VALUES)
-        lines = lookup(lookup(lines, "id_produto", products, "id", "inner"), "id_nota_fiscal", invoices, "id", "inner")
-        return lines.select(
+        costed = lookup(lines, "id_produto", products, "id", "inner", sample_from=lines)
+        return lookup(costed, "id_nota_fiscal", invoices, "id", "inner", sample_from=lines).select(
             F.col("id").alias("ItemID"),
             F.col("id_nota_fiscal").alias("NotaFiscalID"),
             F.col("id_produto").alias("ProdutoID"),
@@ -75,8 +75,10 @@ class SourceMart:
     def receivables(self) -> DataFrame:
         """FormaPagamentoID is the title's own code, whether it is listed or not."""
         titles = _with_values(self.sources["conta_receber"], facts.TITLE_VALUES)
-        titles = lookup(titles, "id_parcela", self.sources["parcela"].drop("valor", "vencimento"), "id", "inner")
-        return lookup(titles, "id_nota_fiscal", self._invoices_of_customers(), "id", "inner").select(
+        instalments = self.sources["parcela"].select("id", "id_nota_fiscal", "numero")
+        invoices = self._invoices_of_customers(self.sources["nota_fiscal"])
+        invoiced = lookup(instalments, "id_nota_fiscal", invoices, "id", "inner", sample_from=instalments)
+        return lookup(titles, "id_parcela", invoiced, "id", "inner", sample_from=titles).select(
             F.col("id").alias("RecebimentoID"),
             F.col("id_cliente").alias("ClienteID"),
             F.col("id_forma_pagamento").alias("FormaPagamentoID"),
@@ -108,9 +110,9 @@ class SourceMart:
     def payment_forms(self) -> DataFrame:
         return self.sources.code_list(PAYMENT_FORMS).selectExpr("id AS FormaPagamentoID")
 
-    def _invoices_of_customers(self) -> DataFrame:
+    def _invoices_of_customers(self, invoices: DataFrame) -> DataFrame:
         eligible = members.persons(self.sources).where(members.may_be_customer())
-        return lookup(self.sources["nota_fiscal"], "id_cliente", eligible, "id", "semi")
+        return lookup(invoices, "id_cliente", eligible, "id", "semi", sample_from=invoices)
 
 
 @dataclass(frozen=True)
@@ -118,21 +120,23 @@ class WarehouseMart:
     warehouse: Warehouse
 
     def sales(self) -> DataFrame:
-        products = self._with(self.warehouse.read(model.DIM_PRODUCT), model.DIM_CATEGORY, "CategoriaID")
-        lines = lookup(self.warehouse.read(model.FACT_SALES), "ProdutoKey", products, "ProdutoKey")
-        lines = with_source_ids(lines, self.warehouse, model.DIM_SELLER, model.DIM_CUSTOMER, model.DIM_INVOICE)
-        return lines.select(
+        products = self._described(model.DIM_PRODUCT, {model.DIM_CATEGORY: "CategoriaID"})
+        fact = self.warehouse.read(model.FACT_SALES)
+        lines = with_source_ids(fact, self.warehouse, model.DIM_SELLER, model.DIM_CUSTOMER, model.DIM_INVOICE)
+        return lookup(lines, "ProdutoKey", products, "ProdutoKey", sample_from=fact).select(
             *("ItemID", "NotaFiscalID", "ProdutoID", "CategoriaID", "ClienteID", "VendedorID"),
             key_to_date(F.col("DateKey")).alias("DataVenda"),
             *("ValorVendaReal", "ValorCustoTotal", "MargemBruta"),
         )
 
     def receivables(self) -> DataFrame:
-        titles = self.warehouse.read(model.FACT_RECEIVABLES)
-        titles = self._with(titles, model.DIM_PAYMENT_FORM, "FormaPagamentoID")
-        titles = self._with(titles, model.DIM_CUSTOMER, "ClienteID")
-        titles = self._with(titles, model.DIM_INVOICE, "DateKey")
-        return self._with(titles, model.DIM_INSTALMENT, "NumeroParcela").select(
+        attributes = {
+            model.DIM_PAYMENT_FORM: "FormaPagamentoID",
+            model.DIM_CUSTOMER: "ClienteID",
+            model.DIM_INVOICE: "DateKey",
+            model.DIM_INSTALMENT: "NumeroParcela",
+        }
+        return self._described(model.FACT_RECEIVABLES, attributes).select(
             *("RecebimentoID", "ClienteID", "FormaPagamentoID", "NumeroParcela"),
             key_to_date(F.col("DateKey")).alias("DataVenda"),
             key_to_date(F.col("DataVencimentoKey")).alias("DataVencimento"),
@@ -155,15 +159,19 @@ class WarehouseMart:
         return self.warehouse.read(model.DIM_SELLER).drop("VendedorKey")
 
     def products(self) -> DataFrame:
-        named = self._with(self.warehouse.read(model.DIM_PRODUCT), model.DIM_SUPPLIER, "Nome AS supplier_name")
+        named = self._described(model.DIM_PRODUCT, {model.DIM_SUPPLIER: "Nome AS supplier_name"})
         return named.select("ProdutoID", "Nome", "supplier_name")
 
     def payment_forms(self) -> DataFrame:
         return self.warehouse.read(model.DIM_PAYMENT_FORM).select("FormaPagamentoID")
 
-    def _with(self, rows: DataFrame, dimension: Table, attribute: str) -> DataFrame:
-        described = self.warehouse.read(dimension).selectExpr(dimension.key, attribute)
-        return lookup(rows, dimension.key, described, dimension.key)
+    def _described(self, table: Table, attributes: dict[Table, str]) -> DataFrame:
+        """The table's rows with one attribute from each of these dimensions."""
+        described = rows = self.warehouse.read(table)
+        for dimension, attribute in attributes.items():
+            values = self.warehouse.read(dimension).selectExpr(dimension.key, attribute)
+            described = lookup(described, dimension.key, values, dimension.key, sample_from=rows)
+        return described
 
 
 def _with_values(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:

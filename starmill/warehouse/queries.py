@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.warehouse import model
 from starmill.warehouse.calendar import extend_calendar
+from starmill.warehouse.facts import BILL_VALUES
 from starmill.warehouse.landing import open_sources
 from starmill.warehouse.loading import load_table, loaded_star
 from starmill.warehouse.model import Table
@@ -96,3 +97,12 @@ def rejected_receivables(spark: SparkSession, source: str, warehouse: str | None
     """The titles that the receivables load quarantines, each with the first test that it failed."""
     rejects = loaded_star(spark, source, warehouse, model.FACT_RECEIVABLES).quarantine(model.FACT_RECEIVABLES)
     return rejects.selectExpr("id AS RecebimentoID", "reason", "missing_id", "valor_original AS ValorOriginal")
+
+
+def rejected_payables(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+    """The bills that the payables load quarantines, each with the required columns that it lacks."""
+    rejects = loaded_star(spark, source, warehouse, model.FACT_PAYABLES).quarantine(model.FACT_PAYABLES)
+    lacking = ", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in BILL_VALUES)
+    return rejects.selectExpr(
+        "id AS PagamentoID", f"concat_ws(',', {lacking}) AS null_columns", "valor_original AS ValorOriginal"
+    )

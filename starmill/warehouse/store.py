@@ -13,8 +13,8 @@ Stored files never change, so a DataFrame keeps showing the table as it was when
 import json
 import logging
 import uuid
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +42,6 @@ REPORT_SCHEMA = {
     "skipped": "bigint",
 }
 
-_FILE_NAME = "_metadata.file_name"
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -63,31 +61,30 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class FileSet:
-    """Parquet folders under `root`, less the `retired` files that later runs have rewritten."""
+    """Parquet `folders` under `root`, each with the names of its files that later runs have rewritten."""
 
     spark: SparkSession
     root: str
     schema: Schema
-    folders: tuple[str, ...] = ()
-    retired: tuple[str, ...] = ()
+    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def read(self) -> DataFrame:
         if not self.folders:
             return no_rows(self.spark, self.schema)
-        paths = [f"{self.root}/{folder}" for folder in self.folders]
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(*paths)
-        # Spark applies filters on file metadata to the listing, so retired files are never opened.
-        return rows.where(~F.col(_FILE_NAME).isin(*self.retired)) if self.retired else rows
+        rows = self.spark.read.schema(ddl(self.schema)).parquet(*(f"{self.root}/{name}" for name in self.folders))
+        rewritten = [name for names in self.folders.values() for name in names]
+        # Spark applies filters on file metadata to the listing, so rewritten files are never opened.
+        return rows.where(~F.col("_metadata.file_name").isin(rewritten)) if rewritten else rows
 
     def plus(self, rows: DataFrame) -> "FileSet":
         """Write the rows to a new folder. They stay invisible until the result is committed."""
-        folder = uuid.uuid4().hex
-        conform(rows, self.schema).write.parquet(f"{self.root}/{folder}")
-        return replace(self, folders=(*self.folders, folder))
+        name = uuid.uuid4().hex
+        conform(rows, self.schema).write.parquet(f"{self.root}/{name}")
+        return replace(self, folders={**self.folders, name: []})
 
     def only(self, rows: DataFrame) -> "FileSet":
         """Like `plus`, but the rows take the place of all earlier ones."""
-        return replace(self, folders=(), retired=()).plus(rows)
+        return replace(self, folders={}).plus(rows)
 
     def replacing(self, outdated: DataFrame, rows: DataFrame, within: Column) -> "FileSet":
         """Like `plus`, but without the earlier rows that match `outdated` in its columns.
@@ -95,16 +92,29 @@ class FileSet:
         Only files that hold such rows are rewritten. `within` is a filter that all of them pass,
         which lets the search skip the rest of the table by Parquet statistics.
         """
-        if not self.folders:
-            return self.plus(rows)
         keys = outdated.columns
-        located = self.read().where(within).select(*keys, F.col(_FILE_NAME).alias("file"))
-        files = [row.file for row in located.join(outdated, keys, "semi").select("file").distinct().collect()]
+        files = self._files_with(outdated, within) if self.folders else []
         if not files:
             return self.plus(rows)
-        kept = self.read().where(F.col(_FILE_NAME).isin(files)).join(outdated, keys, "anti")
-        written = self.plus(kept.unionByName(conform(rows, self.schema)))
-        return replace(written, retired=(*self.retired, *files))
+        folders = {folder: list(rewritten) for folder, rewritten in self.folders.items()}
+        for folder, name in files:
+            folders[folder].append(name)
+        for folder in {folder for folder, _ in files}:
+            if len(folders[folder]) == StoragePath(self.spark, f"{self.root}/{folder}").count("*.parquet"):
+                del folders[folder]
+        neighbours = self.read().where(F.col("_metadata.file_name").isin([name for _, name in files]))
+        kept = neighbours.join(outdated, keys, "anti")
+        return replace(self, folders=folders).plus(kept.unionByName(conform(rows, self.schema)))
+
+    def unused_folders(self) -> list[str]:
+        """The folders under `root` that are not part of this set."""
+        names = StoragePath(self.spark, self.root).names("*")
+        return [f"{self.root}/{name}" for name in names if name not in self.folders]
+
+    def _files_with(self, keys: DataFrame, within: Column) -> list[list[str]]:
+        located = self.read().where(within).select(*keys.columns, "_metadata.file_path")
+        paths = located.join(keys, keys.columns, "semi").select("file_path").distinct()
+        return [path.split("/")[-2:] for (path,) in paths.collect()]
 
 
 @dataclass(frozen=True)
@@ -139,8 +149,8 @@ class StoredTable:
         entry = {
             **asdict(report),
             "max_id": after.max_id,
-            "rows": {"folders": after.rows.folders, "retired": after.rows.retired},
-            "rejected": {"folders": after.rejected.folders, "retired": after.rejected.retired},
+            "rows": after.rows.folders,
+            "rejected": after.rejected.folders,
         }
         entry_file = StoragePath(self.warehouse.spark, f"{self.folder}/log/{report.run:010d}.json")
         entry_file.create_text(json.dumps(entry))
@@ -170,11 +180,11 @@ class Warehouse:
         folder = f"{self.folder}/{table.name}"
         rows = FileSet(self.spark, f"{folder}/rows", {**table.schema, **AUDIT_COLUMNS})
         rejected = FileSet(self.spark, f"{folder}/quarantine", table.quarantine)
-        latest = StoragePath(self.spark, f"{folder}/log/*.json").last_match()
+        latest = StoragePath(self.spark, f"{folder}/log").last_name("*.json")
         if latest is None:
             return StoredTable(self, table, rows, rejected)
         entry = json.loads(StoragePath(self.spark, f"{folder}/log/{latest}").read_text())
-        rows, rejected = replace(rows, **entry["rows"]), replace(rejected, **entry["rejected"])
+        rows, rejected = replace(rows, folders=entry["rows"]), replace(rejected, folders=entry["rejected"])
         return StoredTable(self, table, rows, rejected, entry["run"], entry["max_id"], entry["max_key"])
 
     def read(self, table: Table, audit: bool = False) -> DataFrame:
@@ -190,7 +200,7 @@ class Warehouse:
 
     def exists(self) -> bool:
         """Whether any run of any table has been committed here."""
-        return StoragePath(self.spark, f"{self.folder}/*/log/*.json").last_match() is not None
+        return StoragePath(self.spark, self.folder).count("*/log/*.json") > 0
 
     def load_log(self) -> DataFrame:
         """One report for every committed run of every table."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmill.warehouse import backup, corrections, model
 from starmill.warehouse.loading import load_star, load_table, load_tables
+from starmill.warehouse.store import FileSet
 from tests.support import data_files, tuples
 
 BACKUP_DAY = date(2025, 12, 28)
@@ -34,14 +35,26 @@ def test_merge_keeps_keys_and_rewrites_only_the_files_it_must(shop, shop_star, s
     assert tuples(shop_dimensions.read(fact)) == tuples(shop_star.read(fact))
     changed = corrections.with_merge_action(fact, shop_dimensions).where("merge_action <> 'unchanged'")
     assert tuples(changed, "RecebimentoID", "merge_action") == [(5, "updated"), (7, "inserted"), (8, "inserted")]
-    (retired,) = shop_dimensions.open(fact).rows.retired
-    assert not any(path.endswith(retired) for path in first_files)
+    assert set(shop_dimensions.read(fact).inputFiles()) & set(opened_before.inputFiles()) == first_files
     assert tuples(opened_before.where("RecebimentoID = 5"), "DiasEmAtraso") == [(None,)]
 
     again = corrections.merge_changes(fact, shop, shop_dimensions)
     assert (again.inserted, again.updated, again.unchanged) == (0, 0, 8)
 
 
+def test_folder_is_dropped_once_its_last_file_is_rewritten(spark, tmp_path):
+    def renamed(files, number):
+        changed = spark.range(number, number + 1)
+        return files.replacing(changed, changed.selectExpr("id", "'new' AS name"), F.lit(True))
+
+    two_files = spark.range(4, numPartitions=2).selectExpr("id", "'old' AS name")
+    original = FileSet(spark, str(tmp_path), {"id": "bigint", "name": "string"}).plus(two_files)
+    (folder,), once = original.folders, renamed(original, 0)
+    twice = renamed(once, 3)
+    assert tuples(once.read()) == [(0, "new"), (1, "old"), (2, "old"), (3, "old")] and len(once.folders[folder]) == 1
+    assert tuples(twice.read()) == [(0, "new"), (1, "old"), (2, "old"), (3, "new")] and folder not in twice.folders
+
+
 def test_merge_keeps_a_stored_row_whose_source_has_gone_bad(shop, shop_star, star_copy):
     fact = model.FACT_PAYABLES
     damaged = shop["conta_pagar"].withColumn("emissao", F.lit(None).cast("date"))
@@ -80,6 +93,7 @@ def test_compaction_changes_only_the_files(shop, shop_dimensions):
     corrections.compact(fact, shop_dimensions)
     after = shop_dimensions.open(fact)
     assert (len(before.rows.folders), len(after.rows.folders), len(after.rejected.folders)) == (3, 1, 1)
+    assert {path.rpartition("/")[2] for path in after.rows.unused_folders()} == set(before.rows.folders)
     assert (after.max_id, after.max_key) == (before.max_id, before.max_key)
     assert tuples(after.read(audit=True)) == tuples(before.read(audit=True))
     assert tuples(after.rejected.read()) == tuples(before.rejected.read())

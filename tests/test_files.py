@@ -32,6 +32,14 @@ def test_wrong_header_or_value_is_refused(spark, tmp_path, content, free_text):
         read_csv(spark, str(tmp_path), TEXTS, free_text).select("id").collect()
 
 
+@pytest.mark.parametrize("target", [".", "notes.txt"])
+def test_export_never_replaces_other_files(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_batch_replaces_its_own_months_and_no_others(spark, tmp_path):
     lake = MonthlyDataset(spark, str(tmp_path), DATED, "day")
     lake.replace_months(frame(spark, DATED, [("2024-01-31", 1), ("2024-02-01", 2), ("2024-02-02", 3), (None, 4)]))

@@ -88,6 +88,31 @@ def test_hot_key_is_split_between_two_groupings_by_it(spark, join, is_split):
     assert ("skew=true" in plan) == is_split
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salting_deals_out_identical_rows_and_changes_no_result(spark, how):
+    # Key 6 has a third of the rows and two entries, null has another third, and odd keys have no entry.
+    key = "CASE id % 3 WHEN 0 THEN 6 WHEN 1 THEN id END"
+    rows = spark.range(90_000, numPartitions=32).selectExpr(f"int({key}) AS key")
+    table = spark.range(0, 90_000, 2).union(spark.range(6, 7)).selectExpr("id", "-id AS value")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        salted = lookup(rows, "key", table, "id", how, sample_from=rows)
+        assert tuples(salted) == tuples(rows.join(table, F.expr("key = id"), how).drop("id"))
+        assert max(size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()) < 10_000
+
+
+def test_groups_of_several_columns_are_salted_too(spark):
+    rows = spark.range(90_000, numPartitions=32).selectExpr("nullif(id % 3 * id, 0) AS number", "'same' AS word")
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        joined = join_back(rows, rows.distinct(), ["number", "word"], sample_from=rows)
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 10_000
+
+
+def test_join_with_a_small_table_takes_no_sample(spark):
+    unreadable = spark.range(100_000).selectExpr("bigint(raise_error('sampled')) AS id")
+    assert lookup(spark.range(5), "id", spark.range(3), "id", "inner", sample_from=unreadable).count() == 3
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     draw = random.Random(3)
     chain = draw.sample(range(-300, 300), 600)

@@ -52,9 +52,9 @@ def test_copies_are_numbered_across_tasks_when_one_group_is_huge(spark):
     content = (f"if(id % 3 = 0, 0, id) AS {column}" for column in keys.LINE_CONTENT)
     lines = spark.range(9000).selectExpr("id", *content)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        copies = keys.double_entered(lines)
+        copies = keys.double_entered_lines(lines)
         assert tuples(copies, "ItemID", "original_id", "copy_number") == [(3 * n, 0, n) for n in range(1, 3000)]
-    assert keys.double_entered(lines.join(copies, F.expr("id = ItemID"), "anti")).isEmpty()
+    assert keys.double_entered_lines(lines.join(copies, F.expr("id = ItemID"), "anti")).isEmpty()
 
 
 def test_reconciliation_reports_what_it_repairs_and_repairs_once(spark, shop, tmp_path):
