@@ -1,4 +1,4 @@
-"""One-call features and models. Each reads the loaded `warehouse` if one is given, else the sources.
+"""One-call features and models. The folder `source` holds either a loaded warehouse or the source tables.
 
 Models are saved in the new folder `models`, by default in the shared working folder.
 """
@@ -18,58 +18,45 @@ from starmill.warehouse.marts import open_mart
 from starmill.workspace import new_folder
 
 
-def purchase_history_features(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def purchase_history_features(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's purchase day, described by their buying up to then."""
-    return features.purchase_history(open_mart(spark, source, warehouse).sales())
+    return features.purchase_history(open_mart(spark, source).sales())
 
 
-def payment_history_features(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def payment_history_features(spark: SparkSession, source: str) -> DataFrame:
     """Each receivable, described by how its customer had paid before it fell due."""
-    described = features.payment_history(open_mart(spark, source, warehouse).receivables())
+    described = features.payment_history(open_mart(spark, source).receivables())
     return described.select("RecebimentoID", "ClienteID", "DataVencimento", *features.PAYMENT_HISTORY)
 
 
-def _trained(
-    target: targets.Target, spark: SparkSession, source: str, warehouse: str | None, models: str | None
-) -> DataFrame:
+def _trained(target: targets.Target, spark: SparkSession, source: str, models: str | None) -> DataFrame:
     folder = f"{models or new_folder(spark, 'models')}/{target.name}"
-    return training.train(target, open_mart(spark, source, warehouse), folder).held_out_predictions()
+    return training.train(target, open_mart(spark, source), folder).held_out_predictions()
 
 
-def train_repurchase_model(
-    spark: SparkSession, source: str, warehouse: str | None = None, models: str | None = None
-) -> DataFrame:
+def train_repurchase_model(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Learn and save whether a customer buys again within 90 days; score the period after the cutoff."""
-    return _trained(targets.REPURCHASE, spark, source, warehouse, models)
+    return _trained(targets.REPURCHASE, spark, source, models)
 
 
-def train_late_payment_model(
-    spark: SparkSession, source: str, warehouse: str | None = None, models: str | None = None
-) -> DataFrame:
+def train_late_payment_model(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Learn and save whether a title is paid over 30 days late; score the period after the cutoff."""
-    return _trained(targets.LATE_PAYMENT, spark, source, warehouse, models)
+    return _trained(targets.LATE_PAYMENT, spark, source, models)
 
 
-def train_forward_value_model(
-    spark: SparkSession, source: str, warehouse: str | None = None, models: str | None = None
-) -> DataFrame:
+def train_forward_value_model(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Learn and save a returning customer's spend over 30 days; predict the period after the cutoff."""
-    return _trained(targets.FORWARD_VALUE, spark, source, warehouse, models)
+    return _trained(targets.FORWARD_VALUE, spark, source, models)
 
 
 def score_open_receivables(
-    spark: SparkSession,
-    source: str,
-    warehouse: str | None = None,
-    model: str | None = None,
-    lake: str | None = None,
-    as_of: date = AS_OF,
+    spark: SparkSession, source: str, model: str | None = None, lake: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Rank the titles not yet due by amount at risk, and write them to a new lake folder for `as_of`.
 
     `model` is the folder of a saved late-payment model; without it, one is fitted and saved first.
     """
-    mart = open_mart(spark, source, warehouse)
+    mart = open_mart(spark, source)
     if model is None:
         model = new_folder(spark, "model")
         training.fit(targets.LATE_PAYMENT, mart).model.save(model)
@@ -79,13 +66,13 @@ def score_open_receivables(
     return spark.read.schema(scores.schema).parquet(folder)
 
 
-def explain_model_scores(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def explain_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """For all three models, what each feature adds to or takes from each held-out prediction."""
-    mart = open_mart(spark, source, warehouse)
+    mart = open_mart(spark, source)
     fitted = run_together(spark, {target.name: partial(training.fit, target, mart) for target in targets.TARGETS})
     return union_all(model.held_out_explanations() for model in fitted.values())
 
 
-def segment_customers(spark: SparkSession, source: str, warehouse: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def segment_customers(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Every buyer in one of five segments of similar recency, frequency and spend."""
-    return segments(open_mart(spark, source, warehouse).sales(), as_of)
+    return segments(open_mart(spark, source).sales(), as_of)

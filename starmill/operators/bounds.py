@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal
+from starmill.operators.skew import fits_broadcast
 
 
 @dataclass(frozen=True)
@@ -19,15 +20,18 @@ class Bounds:
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Bounds":
-        return cls.of_each(rows, column)[0]
-
-    @classmethod
-    def of_each(cls, rows: DataFrame, *columns: str) -> list["Bounds"]:
-        """The ranges of several columns, from one scan."""
-        ranges = rows.selectExpr(*(f"struct(count({name}), min({name}), max({name}))" for name in columns))
-        return [cls(*measured) for measured in ranges.first()]
+        return cls(*rows.selectExpr(f"count({column})", f"min({column})", f"max({column})").first())
 
     def covers(self, column: str) -> Column:
         """A filter that Parquet and JDBC scans can push down."""
         low, high = (date_literal(end) if isinstance(end, date) else end for end in (self.low, self.high))
         return F.col(column).between(low, high) if self.count else F.lit(False)
+
+
+def narrowed(table: DataFrame, table_id: str, rows: DataFrame, column: str) -> DataFrame:
+    """A large `table` without the ids outside the range of the rows' `column`; a small one as it is.
+
+    Ids rise with time, so an incremental batch refers to a narrow range. The table's scan then skips
+    its history by Parquet statistics, where a join alone would shuffle all of it.
+    """
+    return table if fits_broadcast(table) else table.where(Bounds.of(rows, column).covers(table_id))

@@ -95,10 +95,8 @@ def late_rates(mart: Mart) -> DataFrame:
 
     The exact median comes from counts per number of days, so a segment's titles are never gathered.
     """
-    titles = lookup(mart.receivables(), "ClienteID", mart.customers(), "ClienteID", "inner")
-    delays = titles.groupBy(
-        F.year("DataVencimento").alias("Ano"), F.col("FormaPagamentoID").alias("code"), "Tipo_Pessoa", "DiasEmAtraso"
-    ).count()
+    titles = mart.receivables().selectExpr("*", "year(DataVencimento) AS Ano", "FormaPagamentoID AS code")
+    delays = titles.groupBy("Ano", "code", "Tipo_Pessoa", "DiasEmAtraso").count()
     listed = mart.payment_forms().selectExpr("FormaPagamentoID AS code", "FormaPagamentoID")
     return (
         lookup(delays, "code", listed, "code")

@@ -1,4 +1,4 @@
-"""One-call reports. Each reads the loaded `warehouse` if one is given, and else the source folder."""
+"""One-call reports. The folder `source` holds either a loaded warehouse or the source tables."""
 
 from datetime import date
 
@@ -9,68 +9,62 @@ from starmill.reports import customers, finance, sales
 from starmill.warehouse.marts import open_mart
 
 
-def sales_margin_rollup(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def sales_margin_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Revenue, cost and margin by year, month and category, with subtotals."""
-    return sales.margin_rollup(open_mart(spark, source, warehouse))
+    return sales.margin_rollup(open_mart(spark, source))
 
 
-def seller_monthly_ranking(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def seller_monthly_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Sellers ranked by revenue in each month, beside their previous month and their year to date."""
-    return sales.seller_ranking(open_mart(spark, source, warehouse))
+    return sales.seller_ranking(open_mart(spark, source))
 
 
-def top_products_by_category(
-    spark: SparkSession, source: str, warehouse: str | None = None, limit: int = 10
-) -> DataFrame:
+def top_products_by_category(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
     """Each year's best-selling products in every category, with their suppliers."""
-    return sales.top_products(open_mart(spark, source, warehouse), limit)
+    return sales.top_products(open_mart(spark, source), limit)
 
 
-def product_abc_classes(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     """Every product as class A (the first 80% of revenue), B (up to 95%) or C."""
-    return sales.abc_classes(open_mart(spark, source, warehouse))
+    return sales.abc_classes(open_mart(spark, source))
 
 
-def customer_cohort_retention(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     """How many customers of each first-purchase month buy again in each later month."""
-    return customers.cohort_retention(open_mart(spark, source, warehouse))
+    return customers.cohort_retention(open_mart(spark, source))
 
 
-def customer_summary(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def customer_summary(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's purchases and payments side by side."""
-    return customers.summaries(open_mart(spark, source, warehouse))
+    return customers.summaries(open_mart(spark, source))
 
 
-def approx_active_customers(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: str) -> DataFrame:
     """Estimated distinct buyers per category and month, and over the trailing twelve months."""
-    return customers.estimated_active(open_mart(spark, source, warehouse))
+    return customers.estimated_active(open_mart(spark, source))
 
 
-def receivables_aging(
-    spark: SparkSession, source: str, warehouse: str | None = None, as_of: date = AS_OF
-) -> DataFrame:
+def receivables_aging(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Each customer's open receivables, split by how long they are overdue on the day `as_of`."""
-    return finance.aging(open_mart(spark, source, warehouse), as_of)
+    return finance.aging(open_mart(spark, source), as_of)
 
 
-def month_end_open_receivables(
-    spark: SparkSession, source: str, warehouse: str | None = None, as_of: date = AS_OF, years: int = 5
-) -> DataFrame:
+def month_end_open_receivables(spark: SparkSession, source: str, as_of: date = AS_OF, years: int = 5) -> DataFrame:
     """Open and overdue receivables as they stood at every month end of the last calendar years."""
     first = date(as_of.year - years + 1, 1, 1)
-    return finance.month_end_positions(open_mart(spark, source, warehouse), first, as_of)
+    return finance.month_end_positions(open_mart(spark, source), first, as_of)
 
 
-def late_rate_by_segment(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def late_rate_by_segment(spark: SparkSession, source: str) -> DataFrame:
     """The share of titles paid late, and the median delay, by year, payment form and kind of customer."""
-    return finance.late_rates(open_mart(spark, source, warehouse))
+    return finance.late_rates(open_mart(spark, source))
 
 
-def approx_days_late_quantiles(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def approx_days_late_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """The median and upper percentiles of days late, for receivables and payables by due year."""
-    return finance.delay_percentiles(open_mart(spark, source, warehouse))
+    return finance.delay_percentiles(open_mart(spark, source))
 
 
-def daily_cash_flow(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
+def daily_cash_flow(spark: SparkSession, source: str) -> DataFrame:
     """Money received against money paid for every day, with a running balance."""
-    return finance.cash_flow(open_mart(spark, source, warehouse))
+    return finance.cash_flow(open_mart(spark, source))

@@ -1,22 +1,17 @@
--- Every sales line, labelled 1 if its customer's next purchase day is at most 90 days away.
-WITH purchase_days AS (
-    SELECT DISTINCT ClienteKey, DateKey FROM FatoVendas
+-- Every sales line, labelled 1 if its customer buys again 1 to 90 days later.
+-- A customer's day is cut into parts of at most 65,536 consecutive keys, so that the join deals out
+-- even the busiest day over many tasks.
+WITH day_parts AS (
+    SELECT DISTINCT ClienteKey, DateKey, VendasKey div 65536 AS part FROM FatoVendas
 ),
-gaps AS (
-    SELECT
-        ClienteKey,
-        DateKey,
-        Data,
-        datediff(lead(Data) OVER (PARTITION BY ClienteKey ORDER BY Data), Data) AS days_to_next
-    FROM purchase_days
+labelled AS (
+    SELECT ClienteKey, DateKey, part, Data, count(*) OVER through_horizon > count(*) OVER through_day AS buys_again
+    FROM day_parts
     JOIN DimTempo USING (DateKey)
+    WINDOW
+        through_day AS (PARTITION BY ClienteKey ORDER BY Data RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+        through_horizon AS (PARTITION BY ClienteKey ORDER BY Data RANGE BETWEEN UNBOUNDED PRECEDING AND 90 FOLLOWING)
 )
-SELECT
-    line.ClienteKey,
-    line.DateKey,
-    gaps.Data AS DataVenda,
-    line.ValorVendaReal AS Valor,
-    if(gaps.days_to_next <= 90, 1, 0) AS Recompra90Dias
-FROM FatoVendas AS line
--- With <=> the join gets a shuffle of its own, in which Spark can split a busy customer's day.
-JOIN gaps ON line.ClienteKey <=> gaps.ClienteKey AND line.DateKey <=> gaps.DateKey
+SELECT ClienteKey, DateKey, Data AS DataVenda, ValorVendaReal AS Valor, int(buys_again) AS Recompra90Dias
+FROM (SELECT *, VendasKey div 65536 AS part FROM FatoVendas)
+JOIN labelled USING (ClienteKey, DateKey, part)

@@ -1,7 +1,8 @@
 """One-call slice jobs on a source folder.
 
 Those that need the star first bring the folder `warehouse` up to date. Any of the `warehouse`,
-`csv` and `lake` folders that is not given is made new in the shared working folder.
+`csv` and `lake` folders that is not given is made new in the shared working folder. For the two
+reports on labels, `source` may also be a loaded warehouse.
 """
 
 from collections.abc import Sequence
@@ -120,13 +121,11 @@ def lake_label_balance(
     return audit.monthly_balance(target, range(as_of_year - years_read + 1, as_of_year + 1))
 
 
-def labels_by_horizon(
-    spark: SparkSession, source: str, warehouse: str | None = None, horizons: Sequence[int] = (7, 30, 90, 365)
-) -> DataFrame:
+def labels_by_horizon(spark: SparkSession, source: str, horizons: Sequence[int] = (7, 30, 90, 365)) -> DataFrame:
     """Repurchase and forward value of each purchase day for several horizons, to choose among them."""
-    return labels.targets_by_horizon(open_mart(spark, source, warehouse).sales(), horizons)
+    return labels.targets_by_horizon(open_mart(spark, source).sales(), horizons)
 
 
-def label_maturity(spark: SparkSession, source: str, warehouse: str | None = None, as_of: date = AS_OF) -> DataFrame:
+def label_maturity(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """By month, how many zero labels are settled, still undecided, or overdue titles never paid."""
-    return audit.monthly_maturity(open_mart(spark, source, warehouse), as_of)
+    return audit.monthly_maturity(open_mart(spark, source), as_of)

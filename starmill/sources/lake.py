@@ -1,5 +1,6 @@
 """Parquet data sets in the lake, partitioned into folders `ano=YYYY/mes=MM`."""
 
+import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -38,7 +39,11 @@ class MonthlyDataset:
         self._writer(rows).option("partitionOverwriteMode", "dynamic").parquet(self.folder, mode="overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).parquet(self.folder, mode="append")
+        """Add the rows to their months."""
+        # Appends share one staging folder unless their attempt ids differ, and would then also
+        # publish the finished tasks of an earlier job that was killed.
+        attempt = uuid.uuid4().int % 2**31
+        self._writer(rows).option("mapreduce.job.application.attempt.id", attempt).parquet(self.folder, mode="append")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return (

@@ -40,8 +40,7 @@ class Sources:
 
     def swap(self, **tables: DataFrame) -> "Sources":
         """The same sources with the named tables replaced."""
-        declared = {name: rows.select(*SOURCE_SCHEMAS[name]) for name, rows in tables.items()}
-        return replace(self, swapped={**self.swapped, **declared})
+        return replace(self, swapped={**self.swapped, **tables})
 
     def where(self, name: str, condition: Column) -> "Sources":
         """The same sources with one table filtered."""

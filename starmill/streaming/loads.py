@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.bounds import Bounds
 from starmill.sources.operational import Sources
 from starmill.sources.schemas import SOURCE_SCHEMAS
 from starmill.streaming.job import StreamJob
@@ -41,6 +40,6 @@ def settlements_stream(events: DataFrame, warehouse: Warehouse) -> StreamJob:
     def apply_batch(batch: DataFrame) -> LoadReport:
         latest = batch.groupBy("id").agg(F.max_by(F.struct("*"), "version").alias("bill")).select("bill.*")
         bills = payables_from(latest, warehouse, F.col("version").alias("last_version"))
-        return merge(warehouse.open(VERSIONED_PAYABLES), bills, Bounds.of(batch, "id"), version="last_version")
+        return merge(warehouse.open(VERSIONED_PAYABLES), bills, origin=batch, version="last_version")
 
     return StreamJob(events, apply_batch)

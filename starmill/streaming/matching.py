@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.money import MONEY
-from starmill.operators.bounds import Bounds
+from starmill.operators.bounds import narrowed
 from starmill.operators.joins import lookup, union_all
 from starmill.sources.schemas import SOURCE_SCHEMAS
 from starmill.streaming.job import StreamJob
@@ -55,13 +55,13 @@ def line_outcomes(store: Warehouse) -> DataFrame:
 def _store_headers(arrived: DataFrame, store: Warehouse) -> None:
     stored = store.open(HEADERS)
     headers = arrived.selectExpr("id AS NotaFiscalID", "id_cliente AS ClienteID", "data_venda AS DataVenda")
-    append(stored, not_stored(stored, headers.dropDuplicates(["NotaFiscalID"]), Bounds.of(arrived, "id")))
+    append(stored, not_stored(stored, headers.dropDuplicates(["NotaFiscalID"]), origin=arrived))
 
 
 def _match(lines: DataFrame, store: Warehouse) -> None:
     stored = store.open(MATCHED_LINES)
-    line_ids, invoice_ids = Bounds.of_each(lines, "id", "id_nota_fiscal")
-    headers = store.read(HEADERS).where(invoice_ids.covers("NotaFiscalID")).selectExpr("*", "NotaFiscalID AS header")
+    headers = store.read(HEADERS).selectExpr("*", "NotaFiscalID AS header")
+    headers = narrowed(headers, "header", lines, "id_nota_fiscal")
     candidates = lookup(lines.dropDuplicates(["id"]), "id_nota_fiscal", headers, "header", sample_from=lines).select(
         F.col("id").alias("ItemID"),
         F.col("valor_venda_real").alias("ValorVendaReal"),
@@ -72,4 +72,4 @@ def _match(lines: DataFrame, store: Warehouse) -> None:
             Check("waiting", F.isnull("NotaFiscalID"), "id_nota_fiscal"),
         ),
     )
-    append(stored, not_stored(stored, candidates, line_ids))
+    append(stored, not_stored(stored, candidates, origin=lines))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal, month_number
 from starmill.functions.money import MONEY, TOTAL
-from starmill.operators.bounds import Bounds
+from starmill.operators.bounds import Bounds, narrowed
 from starmill.operators.horizons import Timeline
 from starmill.slices import labels
 from starmill.slices.catalog import LATE_PAYMENT, Lake
@@ -102,11 +102,11 @@ def late_payment_stream(
 @contextmanager
 def _recorded_sales(lines: DataFrame, sources: Sources, store: Warehouse) -> Iterator[DataFrame]:
     """The sales among the lines, once those that `STREAMED_SALES` lacked have been added to it."""
-    line_ids, invoice_ids = Bounds.of_each(lines, "id", "id_nota_fiscal")
-    narrowed = sources.swap(item_nota_fiscal=lines).where("nota_fiscal", invoice_ids.covers("id"))
-    with cached(SourceMart(narrowed).sales().select(*STREAMED_SALES.schema).dropDuplicates(["ItemID"])) as sales:
+    invoices = narrowed(sources["nota_fiscal"], "id", lines, "id_nota_fiscal")
+    mart = SourceMart(sources.swap(item_nota_fiscal=lines, nota_fiscal=invoices))
+    with cached(mart.sales().select(*STREAMED_SALES.schema).dropDuplicates(["ItemID"])) as sales:
         stored = store.open(STREAMED_SALES)
-        append(stored, not_stored(stored, sales, line_ids), cache=False)
+        append(stored, not_stored(stored, sales, origin=lines), cache=False)
         yield sales
 
 

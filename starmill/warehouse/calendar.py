@@ -1,6 +1,7 @@
 """The calendar dimension, kept wide enough for every date key in the warehouse."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ WEEKDAY_NAMES = {
 }
 SATURDAY = 5
 
+# A single due date of 9999-12-31 stretches the calendar to three million days.
+_DAYS_PER_TASK = 250_000
+
 
 def describe_days(days: DataFrame, language: str = "pt") -> DataFrame:
     """The calendar's columns for each date in the column `Data`."""
@@ -49,9 +53,12 @@ def describe_days(days: DataFrame, language: str = "pt") -> DataFrame:
 def days_spanned(sources: Sources, tables: Iterable[str]) -> DataFrame:
     """Every day from the earliest to the latest date in the source tables, and the sentinel day."""
     dates = union_all(sources[name].select(F.array(*DATE_COLUMNS[name]).alias("days")) for name in tables)
-    span = F.sequence(F.min(F.array_min("days")), F.max(F.array_max("days")))
-    days = F.array_union(F.array(F.lit(SENTINEL_DAY)), F.coalesce(span, F.array()))
-    return dates.agg(days.alias("days")).select(F.explode("days").alias("Data"))
+    first, last = dates.selectExpr("unix_date(min(array_min(days)))", "unix_date(max(array_max(days)))").first()
+    span = range(0) if first is None else range(first, last + 1)
+    sentinel = (SENTINEL_DAY - date(1970, 1, 1)).days
+    spans = [span] if sentinel in span else [span, range(sentinel, sentinel + 1)]
+    days = union_all(sources.spark.range(part.start, part.stop, 1, len(part) // _DAYS_PER_TASK + 1) for part in spans)
+    return days.selectExpr("date_from_unix_date(int(id)) AS Data")
 
 
 def extend_calendar(
@@ -59,4 +66,4 @@ def extend_calendar(
 ) -> LoadReport:
     """Add the days that the stored calendar lacks for the dates of these source tables."""
     stored = warehouse.open(DIM_CALENDAR)
-    return append(stored, not_stored(stored, describe_days(days_spanned(sources, tables), language)))
+    return append(stored, not_stored(stored, describe_days(days_spanned(sources, tables), language)), cache=False)

@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.bounds import Bounds
 from starmill.operators.joins import union_all
 from starmill.sources.operational import Sources
 from starmill.warehouse import dimensions, members
@@ -34,8 +33,7 @@ def merge_changes(table: Table, sources: Sources, warehouse: Warehouse) -> LoadR
     Rows that `sources` does not hold are left alone, so it may be narrowed to recent changes.
     """
     feed = FEEDS[table]
-    ids = Bounds.of(sources[feed.source], "id") if feed.source else None
-    return merge(warehouse.open(table), feed.candidates(sources, warehouse), ids)
+    return merge(warehouse.open(table), feed.candidates(sources, warehouse), feed.origin(sources))
 
 
 def with_merge_action(table: Table, warehouse: Warehouse) -> DataFrame:

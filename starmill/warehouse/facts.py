@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_key
 from starmill.functions.money import to_money
-from starmill.operators.bounds import Bounds
+from starmill.operators.bounds import narrowed
 from starmill.operators.joins import lookup
 from starmill.sources.operational import Sources
 from starmill.warehouse.dimensions import with_keys
@@ -93,10 +93,8 @@ def sales(sources: Sources, warehouse: Warehouse) -> DataFrame:
 
 def receivables(sources: Sources, warehouse: Warehouse) -> DataFrame:
     titles = sources["conta_receber"]
-    instalments = (
-        warehouse.read(DIM_INSTALMENT)
-        .where(Bounds.of(titles, "id_parcela").covers("ParcelaID"))
-        .selectExpr("ParcelaID", "ParcelaKey", "NotaFiscalID AS id_nota_fiscal")
+    instalments = narrowed(warehouse.read(DIM_INSTALMENT), "ParcelaID", titles, "id_parcela").selectExpr(
+        "ParcelaID", "ParcelaKey", "NotaFiscalID AS id_nota_fiscal"
     )
     invoices = _invoices_of(instalments, sources, warehouse, id_cliente=DIM_CUSTOMER)
     invoiced = lookup(instalments, "id_nota_fiscal", invoices, "id", sample_from=instalments)
@@ -150,10 +148,6 @@ def _stored_in(dimension: Table, source_rows: DataFrame, warehouse: Warehouse) -
 
 
 def _invoices_of(rows: DataFrame, sources: Sources, warehouse: Warehouse, **dimensions: Table) -> DataFrame:
-    """The stored invoices in the id range that the rows refer to, with their keys and these dimensions'.
-
-    Ids rise with time, so for an incremental batch the range is narrow and both scans skip the
-    history by Parquet statistics, where the join alone would shuffle all of it.
-    """
-    invoices = sources["nota_fiscal"].where(Bounds.of(rows, "id_nota_fiscal").covers("id"))
+    """The stored invoices that the rows may refer to, with their own keys and these dimensions'."""
+    invoices = narrowed(sources["nota_fiscal"], "id", rows, "id_nota_fiscal")
     return _stored_in(DIM_INVOICE, with_keys(invoices, warehouse, **dimensions), warehouse)

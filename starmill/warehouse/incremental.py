@@ -1,7 +1,8 @@
 """Appending and merging a batch of candidate rows into a stored table, all or nothing.
 
 Candidates have the table's columns except the surrogate key, and each source id once. For a table
-with a quarantine they also have the column `rejections.REJECTION`.
+with a quarantine they also have the column `rejections.REJECTION`. Their `origin`, where it is
+given, is the source rows that they were made from; only that id range of the table is then read.
 """
 
 import uuid
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.bounds import Bounds
 from starmill.operators.numbering import number_by_id
+from starmill.operators.skew import fits_broadcast
 from starmill.threads import run_together
 from starmill.warehouse.rejections import REJECTION, broken_constraints, value_constraints
 from starmill.warehouse.store import FileSet, LoadReport, StoredTable
@@ -39,13 +41,10 @@ def above_watermark(stored: StoredTable, id_column: str) -> Column:
     return F.lit(True) if stored.max_id is None else F.col(id_column) > stored.max_id
 
 
-def not_stored(stored: StoredTable, candidates: DataFrame, ids: Bounds | None = None) -> DataFrame:
-    """The candidates whose id the table lacks. With their range `ids`, only that part of it is read."""
-    if stored.max_id is None or (ids and ids.count and ids.low > stored.max_id):
-        return candidates
+def not_stored(stored: StoredTable, candidates: DataFrame, origin: DataFrame | None = None) -> DataFrame:
+    """The candidates whose id the table lacks."""
     source_id = stored.table.source_id
-    known = stored.read().select(source_id)
-    return candidates.join(known.where(ids.covers(source_id)) if ids else known, source_id, "anti")
+    return candidates.join(_stored_near(stored, origin).select(source_id), source_id, "anti")
 
 
 def append(stored: StoredTable, candidates: DataFrame, cache: bool = True) -> LoadReport:
@@ -77,17 +76,14 @@ def append_strictly(stored: StoredTable, candidates: DataFrame) -> LoadReport:
 
 
 def merge(
-    stored: StoredTable, candidates: DataFrame, ids: Bounds | None = None, version: str | None = None
+    stored: StoredTable, candidates: DataFrame, origin: DataFrame | None = None, version: str | None = None
 ) -> LoadReport:
     """Insert new candidates and update stored rows that differ, which keep their keys.
 
     With a `version` column, a row is updated only by a higher version; one stored without counts
-    as version 1. A rejected candidate never removes a stored row. With the candidates' range
-    `ids`, only that part of the table is read.
+    as version 1. A rejected candidate never removes a stored row.
     """
-    table = stored.table
-    current = stored.read(audit=True)
-    current = current.where(ids.covers(table.source_id)) if ids else current
+    table, current = stored.table, _stored_near(stored, origin)
     values = [name for name in table.schema if name not in (table.key, table.source_id)]
     kept = [table.key] if table.has_surrogate_key else []
     paired = candidates.join(
@@ -133,6 +129,15 @@ def overwrite(stored: StoredTable, rows: DataFrame) -> LoadReport:
     return stored.commit("overwrite", replace(stored, rows=written), found=count, inserted=count)
 
 
+def _stored_near(stored: StoredTable, origin: DataFrame | None) -> DataFrame:
+    rows = stored.read(audit=True)
+    if origin is None or stored.max_id is None or fits_broadcast(rows):
+        return rows
+    # Ids above the watermark cannot be stored, so a batch that comes in order reads nothing.
+    old_ids = Bounds.of(origin.where(~above_watermark(stored, "id")), "id")
+    return rows.where(old_ids.covers(stored.table.source_id))
+
+
 def _audited(stored: StoredTable, rows: DataFrame) -> DataFrame:
     return rows.withColumns({"inserted_run": F.lit(stored.run + 1), "updated_run": F.lit(None)})
 
@@ -149,7 +154,7 @@ def _commit(stored: StoredTable, action: str, batch: DataFrame, cache: bool) ->
         if counts["inserted"] or counts["updated"]:
             writes["rows"] = lambda: _write_rows(stored, batch, offered, new, counts["updated"])
         if counts["skipped"] or (counts["inserted"] and stored.rejected.folders):
-            writes["rejected"] = lambda: _write_quarantine(stored, batch, offered)
+            writes["rejected"] = lambda: _write_quarantine(stored, batch, offered, counts["skipped"])
         written = run_together(batch.sparkSession, writes)
     after = replace(
         stored,
@@ -185,8 +190,8 @@ def _write_rows(stored: StoredTable, batch: DataFrame, offered: Bounds, new: Bou
     )
 
 
-def _write_quarantine(stored: StoredTable, batch: DataFrame, offered: Bounds) -> FileSet:
+def _write_quarantine(stored: StoredTable, batch: DataFrame, offered: Bounds, skipped: int) -> FileSet:
     """The batch's verdict on an id replaces an earlier one: it is listed once, or released."""
     rejects = batch.where(F.isnotnull(REJECTION)).select(f"{REJECTION}.*").hint("rebalance")
     ids = batch.select(F.col(stored.table.source_id).alias("id"))
-    return stored.rejected.replacing(ids, rejects, offered.covers("id"))
+    return stored.rejected.replacing(ids, rejects if skipped else None, offered.covers("id"))

@@ -13,5 +13,6 @@ LANDED = {name: plain_table(name, schema, next(iter(schema))) for name, schema i
 def open_sources(spark: SparkSession, folder: str) -> Sources:
     """The source tables in a folder, which is either a landing area or holds plain Parquet tables."""
     landing = Warehouse(spark, folder)
-    landed = {name: landing.read(table) for name, table in LANDED.items()} if landing.exists() else {}
-    return Sources(spark, folder, landed)
+    if not landing.exists(*LANDED.values()):
+        return Sources(spark, folder)
+    return Sources(spark, folder, {name: landing.read(table) for name, table in LANDED.items()})

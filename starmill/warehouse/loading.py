@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.operators.bounds import Bounds
 from starmill.sources.operational import Sources
 from starmill.threads import run_together
 from starmill.warehouse import dimensions, facts, model
@@ -36,6 +35,9 @@ class Feed:
     new_rows: NewRows = NewRows.ABOVE_WATERMARK
     has_joins: bool = True
 
+    def origin(self, sources: Sources) -> DataFrame | None:
+        return sources[self.source] if self.source else None
+
 
 # Customers, sellers and suppliers become members through a later event, their first invoice or
 # product, so their ids do not arrive in order.
@@ -66,8 +68,7 @@ def load_table(
     feed, stored = FEEDS[table], warehouse.open(table)
     by_watermark = (new_rows or feed.new_rows) is NewRows.ABOVE_WATERMARK or stored.max_id is None
     if not by_watermark:
-        ids = Bounds.of(sources[feed.source], "id") if feed.source else None
-        candidates = not_stored(stored, feed.candidates(sources, warehouse), ids)
+        candidates = not_stored(stored, feed.candidates(sources, warehouse), feed.origin(sources))
     elif feed.source:
         candidates = feed.candidates(sources.where(feed.source, above_watermark(stored, "id")), warehouse)
     else:

@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import key_to_date
+from starmill.functions.dates import strict_key_to_date
 from starmill.operators.joins import lookup
 from starmill.sources.operational import CATEGORIES, PAYMENT_FORMS, Sources
 from starmill.warehouse import facts, members, model
@@ -25,7 +25,7 @@ class Mart(Protocol):
         """ItemID, NotaFiscalID, ProdutoID, CategoriaID, ClienteID, VendedorID, DataVenda and measures."""
 
     def receivables(self) -> DataFrame:
-        """RecebimentoID, ClienteID, FormaPagamentoID, NumeroParcela, three dates and measures."""
+        """RecebimentoID, ClienteID, Tipo_Pessoa, FormaPagamentoID, NumeroParcela, three dates and measures."""
 
     def payables(self) -> DataFrame:
         """PagamentoID, DataVencimento, DataPagamento and measures."""
@@ -43,9 +43,10 @@ class Mart(Protocol):
         """The FormaPagamentoID of each listed payment form."""
 
 
-def open_mart(spark: SparkSession, source: str, warehouse: str | None = None) -> Mart:
-    """The mart of the loaded warehouse in the folder `warehouse`, or else of the source folder."""
-    return WarehouseMart(Warehouse(spark, warehouse)) if warehouse else SourceMart(open_sources(spark, source))
+def open_mart(spark: SparkSession, folder: str) -> Mart:
+    """The mart of a folder that holds either a loaded warehouse or the source tables."""
+    warehouse = Warehouse(spark, folder)
+    return WarehouseMart(warehouse) if warehouse.exists(*model.FACTS) else SourceMart(open_sources(spark, folder))
 
 
 @dataclass(frozen=True)
@@ -54,9 +55,10 @@ class SourceMart:
 
     def sales(self) -> DataFrame:
         sources = self.sources
-        invoices = self._invoices_of_customers(sources["nota_fiscal"].where("data_venda IS NOT NULL"))
+        dated = sources["nota_fiscal"].where("data_venda IS NOT NULL")
+        invoices = lookup(dated, "id_cliente", self._eligible_customers(), "ClienteID", "semi", sample_from=dated)
         invoices = lookup(invoices, "id_forma_pagto", sources.code_list(PAYMENT_FORMS), "id", "semi")
-        invoices = lookup(invoices, "id_vendedor", sources["pessoa_fisica"], "id", "semi", sources["nota_fiscal"])
+        invoices = lookup(invoices, "id_vendedor", sources["pessoa_fisica"], "id", "semi", sample_from=dated)
         categories = sources.code_list(CATEGORIES).selectExpr("id", "id AS CategoriaID")
         products = lookup(sources["produto"], "id_categoria", categories, "id")
         lines = _with_values(sources["item_nota_fiscal"], facts.LINE_VALUES)
@@ -76,11 +78,13 @@ class SourceMart:
         """FormaPagamentoID is the title's own code, whether it is listed or not."""
         titles = _with_values(self.sources["conta_receber"], facts.TITLE_VALUES)
         instalments = self.sources["parcela"].select("id", "id_nota_fiscal", "numero")
-        invoices = self._invoices_of_customers(self.sources["nota_fiscal"])
+        headers = self.sources["nota_fiscal"]
+        invoices = lookup(headers, "id_cliente", self._eligible_customers(), "ClienteID", "inner", sample_from=headers)
         invoiced = lookup(instalments, "id_nota_fiscal", invoices, "id", "inner", sample_from=instalments)
         return lookup(titles, "id_parcela", invoiced, "id", "inner", sample_from=titles).select(
             F.col("id").alias("RecebimentoID"),
             F.col("id_cliente").alias("ClienteID"),
+            "Tipo_Pessoa",
             F.col("id_forma_pagamento").alias("FormaPagamentoID"),
             F.col("numero").alias("NumeroParcela"),
             F.col("data_venda").alias("DataVenda"),
@@ -110,9 +114,8 @@ class SourceMart:
     def payment_forms(self) -> DataFrame:
         return self.sources.code_list(PAYMENT_FORMS).selectExpr("id AS FormaPagamentoID")
 
-    def _invoices_of_customers(self, invoices: DataFrame) -> DataFrame:
-        eligible = members.persons(self.sources).where(members.may_be_customer())
-        return lookup(invoices, "id_cliente", eligible, "id", "semi", sample_from=invoices)
+    def _eligible_customers(self) -> DataFrame:
+        return members.persons(self.sources).where(members.may_be_customer()).select(*members.customer_columns())
 
 
 @dataclass(frozen=True)
@@ -120,35 +123,35 @@ class WarehouseMart:
     warehouse: Warehouse
 
     def sales(self) -> DataFrame:
-        products = self._described(model.DIM_PRODUCT, {model.DIM_CATEGORY: "CategoriaID"})
+        products = self._described(model.DIM_PRODUCT, {model.DIM_CATEGORY: ["CategoriaID"]})
         fact = self.warehouse.read(model.FACT_SALES)
         lines = with_source_ids(fact, self.warehouse, model.DIM_SELLER, model.DIM_CUSTOMER, model.DIM_INVOICE)
         return lookup(lines, "ProdutoKey", products, "ProdutoKey", sample_from=fact).select(
             *("ItemID", "NotaFiscalID", "ProdutoID", "CategoriaID", "ClienteID", "VendedorID"),
-            key_to_date(F.col("DateKey")).alias("DataVenda"),
+            strict_key_to_date(F.col("DateKey")).alias("DataVenda"),
             *("ValorVendaReal", "ValorCustoTotal", "MargemBruta"),
         )
 
     def receivables(self) -> DataFrame:
         attributes = {
-            model.DIM_PAYMENT_FORM: "FormaPagamentoID",
-            model.DIM_CUSTOMER: "ClienteID",
-            model.DIM_INVOICE: "DateKey",
-            model.DIM_INSTALMENT: "NumeroParcela",
+            model.DIM_PAYMENT_FORM: ["FormaPagamentoID"],
+            model.DIM_CUSTOMER: ["ClienteID", "Tipo_Pessoa"],
+            model.DIM_INVOICE: ["DateKey"],
+            model.DIM_INSTALMENT: ["NumeroParcela"],
         }
         return self._described(model.FACT_RECEIVABLES, attributes).select(
-            *("RecebimentoID", "ClienteID", "FormaPagamentoID", "NumeroParcela"),
-            key_to_date(F.col("DateKey")).alias("DataVenda"),
-            key_to_date(F.col("DataVencimentoKey")).alias("DataVencimento"),
-            key_to_date(F.col("DataRecebimentoKey")).alias("DataRecebimento"),
+            *("RecebimentoID", "ClienteID", "Tipo_Pessoa", "FormaPagamentoID", "NumeroParcela"),
+            strict_key_to_date(F.col("DateKey")).alias("DataVenda"),
+            strict_key_to_date(F.col("DataVencimentoKey")).alias("DataVencimento"),
+            strict_key_to_date(F.col("DataRecebimentoKey")).alias("DataRecebimento"),
             *("ValorOriginal", "ValorAtual", "ValorRecebido", "DiasEmAtraso"),
         )
 
     def payables(self) -> DataFrame:
         return self.warehouse.read(model.FACT_PAYABLES).select(
             "PagamentoID",
-            key_to_date(F.col("DataVencimentoKey")).alias("DataVencimento"),
-            key_to_date(F.col("DataPagamentoKey")).alias("DataPagamento"),
+            strict_key_to_date(F.col("DataVencimentoKey")).alias("DataVencimento"),
+            strict_key_to_date(F.col("DataPagamentoKey")).alias("DataPagamento"),
             *("ValorOriginal", "ValorAtual", "ValorPago", "DiasEmAtraso"),
         )
 
@@ -159,17 +162,17 @@ class WarehouseMart:
         return self.warehouse.read(model.DIM_SELLER).drop("VendedorKey")
 
     def products(self) -> DataFrame:
-        named = self._described(model.DIM_PRODUCT, {model.DIM_SUPPLIER: "Nome AS supplier_name"})
+        named = self._described(model.DIM_PRODUCT, {model.DIM_SUPPLIER: ["Nome AS supplier_name"]})
         return named.select("ProdutoID", "Nome", "supplier_name")
 
     def payment_forms(self) -> DataFrame:
         return self.warehouse.read(model.DIM_PAYMENT_FORM).select("FormaPagamentoID")
 
-    def _described(self, table: Table, attributes: dict[Table, str]) -> DataFrame:
-        """The table's rows with one attribute from each of these dimensions."""
+    def _described(self, table: Table, attributes: dict[Table, list[str]]) -> DataFrame:
+        """The table's rows with some attributes of these dimensions."""
         described = rows = self.warehouse.read(table)
-        for dimension, attribute in attributes.items():
-            values = self.warehouse.read(dimension).selectExpr(dimension.key, attribute)
+        for dimension, wanted in attributes.items():
+            values = self.warehouse.read(dimension).selectExpr(dimension.key, *wanted)
             described = lookup(described, dimension.key, values, dimension.key, sample_from=rows)
         return described
 

@@ -59,9 +59,9 @@ def plain_table(name: str, schema: Schema, id_column: str | None = None, **optio
     return Table(name, id_column, id_column, fields, **options)
 
 
-def rejects_of(source: str) -> Schema:
+def rejects_of(source: str, without: str | None = None) -> Schema:
     """The schema of a quarantine for rows of this source table."""
-    return {**SOURCE_SCHEMAS[source], **REJECTION_COLUMNS}
+    return {name: kind for name, kind in SOURCE_SCHEMAS[source].items() if name != without} | REJECTION_COLUMNS
 
 
 def _table(name: str, key: str, source_id: str, *fields: Field, **options) -> Table:
@@ -197,7 +197,8 @@ FACT_PAYABLES = _table(
     Field("ValorPago", MONEY),
     Field("DiasEmAtraso", "int"),
     amount="ValorOriginal",
-    quarantine=rejects_of("conta_pagar"),
+    # The free text is most of a bill's bytes, and keeping it would make every load read it.
+    quarantine=rejects_of("conta_pagar", without="descricao"),
 )
 
 # Every table comes after the tables it refers to.

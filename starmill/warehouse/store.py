@@ -86,16 +86,15 @@ class FileSet:
         """Like `plus`, but the rows take the place of all earlier ones."""
         return replace(self, folders={}).plus(rows)
 
-    def replacing(self, outdated: DataFrame, rows: DataFrame, within: Column) -> "FileSet":
-        """Like `plus`, but without the earlier rows that match `outdated` in its columns.
+    def replacing(self, outdated: DataFrame, rows: DataFrame | None, within: Column) -> "FileSet":
+        """The set without the rows that match `outdated` in its columns, plus any new `rows`.
 
         Only files that hold such rows are rewritten. `within` is a filter that all of them pass,
         which lets the search skip the rest of the table by Parquet statistics.
         """
-        keys = outdated.columns
         files = self._files_with(outdated, within) if self.folders else []
         if not files:
-            return self.plus(rows)
+            return self if rows is None else self.plus(rows)
         folders = {folder: list(rewritten) for folder, rewritten in self.folders.items()}
         for folder, name in files:
             folders[folder].append(name)
@@ -103,8 +102,9 @@ class FileSet:
             if len(folders[folder]) == StoragePath(self.spark, f"{self.root}/{folder}").count("*.parquet"):
                 del folders[folder]
         neighbours = self.read().where(F.col("_metadata.file_name").isin([name for _, name in files]))
-        kept = neighbours.join(outdated, keys, "anti")
-        return replace(self, folders=folders).plus(kept.unionByName(conform(rows, self.schema)))
+        kept = neighbours.join(outdated, outdated.columns, "anti")
+        written = kept if rows is None else kept.unionByName(conform(rows, self.schema))
+        return replace(self, folders=folders).plus(written)
 
     def unused_folders(self) -> list[str]:
         """The folders under `root` that are not part of this set."""
@@ -198,9 +198,10 @@ class Warehouse:
         """The source rows that the table has refused and not taken since, each with its reason."""
         return self.open(table).rejected.read()
 
-    def exists(self) -> bool:
-        """Whether any run of any table has been committed here."""
-        return StoragePath(self.spark, self.folder).count("*/log/*.json") > 0
+    def exists(self, *tables: Table) -> bool:
+        """Whether a run has been committed here, of one of these tables or else of any table."""
+        names = ",".join(table.name for table in tables) or "*"
+        return StoragePath(self.spark, self.folder).count(f"{{{names}}}/log/*.json") > 0
 
     def load_log(self) -> DataFrame:
         """One report for every committed run of every table."""

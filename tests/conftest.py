@@ -1,5 +1,6 @@
 import os
 import shutil
+from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -9,7 +10,7 @@ from starmill.sources.operational import Sources
 from starmill.warehouse.loading import load_star
 from starmill.warehouse.store import Warehouse
 from tests import odd_shop
-from tests.support import write_sources
+from tests.support import settings, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -69,6 +70,13 @@ def shop_dimensions(spark, shop_star, tmp_path) -> Warehouse:
     return Warehouse(spark, str(folder))
 
 
+@pytest.fixture
+def no_broadcasts(spark) -> Iterator[None]:
+    """Treats every table as large, so that jobs narrow their scans and sample for hot keys."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -8,6 +8,8 @@ from starmill.warehouse.loading import load_star, load_table, load_tables
 from starmill.warehouse.store import FileSet
 from tests.support import data_files, tuples
 
+pytestmark = pytest.mark.usefixtures("no_broadcasts")
+
 BACKUP_DAY = date(2025, 12, 28)
 
 

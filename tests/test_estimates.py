@@ -64,9 +64,8 @@ def test_dominant_ids_stand_out_of_more_ids_than_there_are_counters(spark, shop)
     # Customer -1 has a third of the rows, -2 has 1%, -3 has 0.4%, and all others have one row.
     customer = "if(id % 3 = 0, -1, if(id % 300 IN (1, 2, 4), -2, if(id % 750 IN (5, 7, 8), -3, id)))"
     ledger = spark.range(300_000, numPartitions=6).selectExpr(f"{customer} AS id_cliente")
-    padded = ledger.unionByName(shop["transacoes"].where("id_cliente IS NULL"), allowMissingColumns=True)
 
-    found = dominant_ids(shop.swap(transacoes=padded)).where("table_name = 'transacoes'")
+    found = dominant_ids(shop.swap(transacoes=ledger)).where("table_name = 'transacoes'")
     assert tuples(found, "dominant_id", "estimated_rows", "total_rows") == [
         (-2, pytest.approx(3000, abs=600), 300_000),
         (-1, pytest.approx(100_000, abs=600), 300_000),

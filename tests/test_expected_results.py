@@ -6,6 +6,7 @@ import pytest
 
 from starmill.cli import jobs
 from starmill.expected import expected_sql
+from starmill.slices.queries import label_maturity, labels_by_horizon
 from tests.support import assert_matches
 
 
@@ -24,7 +25,6 @@ def test_job_returns_what_its_statement_does(spark, request, tables, job):
     assert_matches(job(spark, source), source, expected_sql(package_of(job), job.__name__))
 
 
-@pytest.mark.parametrize("job", FROM_A_MART)
-def test_report_from_the_stored_star_needs_no_sources(spark, shop_folder, shop_star, tmp_path, job):
-    result = job(spark, str(tmp_path), warehouse=shop_star.folder)
-    assert_matches(result, shop_folder, expected_sql(package_of(job), job.__name__))
+@pytest.mark.parametrize("job", [*FROM_A_MART, label_maturity, labels_by_horizon])
+def test_report_is_the_same_from_the_stored_star(spark, shop_folder, shop_star, job):
+    assert_matches(job(spark, shop_star.folder), shop_folder, expected_sql(package_of(job), job.__name__))

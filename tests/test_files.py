@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from starmill.slices.ingest import ingest_titles
 from starmill.sources.csv_files import read_csv, write_csv
 from starmill.sources.lake import MonthlyDataset
-from tests.support import data_files, frame, settings, tuples
+from tests.support import data_files, frame, settings, tuples, write_file
 
 TEXTS = {"first": "string", "id": "int", "last": "string"}
 DATED = {"day": "date", "id": "int"}
@@ -60,6 +60,13 @@ def test_empty_batch_writes_no_file_to_a_new_lake(spark, tmp_path):
     assert lake.read().columns == ["day", "id", "ano", "mes"] and lake.read().isEmpty()
 
 
+def test_append_ignores_what_a_killed_job_left_behind(spark, tmp_path):
+    write_file(tmp_path / "_temporary/0/task_1_0000_m_000000/ano=2024/mes=01/left.parquet", DATED, [("2024-01-05", 1)])
+    lake = MonthlyDataset(spark, str(tmp_path), DATED, "day")
+    lake.append(frame(spark, DATED, [("2024-01-05", 1)]))
+    assert lake.read().count() == 1
+
+
 def test_hot_month_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(60_000, numPartitions=6).selectExpr("DATE '2024-12-24' AS day", "hash(id) AS id")
     with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}):

@@ -51,6 +51,7 @@ def test_rerun_changes_neither_tables_nor_quarantines(shop, shop_star, star_copy
             assert tuples(star_copy.quarantine(table)) == tuples(shop_star.quarantine(table))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_loading_in_id_ranges_equals_one_load_and_is_logged(shop, shop_star, shop_dimensions):
     fact = model.FACT_SALES
     for highest in (-100, 2, 55, HUGE_ID + 1):

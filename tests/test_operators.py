@@ -45,7 +45,7 @@ def test_numbering_spreads_over_tasks_despite_an_outlier(spark):
 
 def test_bounds_of_an_empty_column_cover_nothing(spark):
     rows = frame(spark, {"id": "bigint", "other": "bigint"}, [(3, None), (9, None)])
-    ids, others = Bounds.of_each(rows, "id", "other")
+    ids, others = Bounds.of(rows, "id"), Bounds.of(rows, "other")
     assert (ids, others) == (Bounds(2, 3, 9), Bounds(0, None, None))
     assert (rows.where(ids.covers("id")).count(), rows.where(others.covers("id")).count()) == (2, 0)
 

@@ -18,6 +18,8 @@ from starmill.warehouse import model
 from tests.odd_shop import HUGE_ID, TABLES
 from tests.support import assert_matches, data_files, final_plan, tuples, write_file
 
+pytestmark = pytest.mark.usefixtures("no_broadcasts")
+
 
 class Inbox:
     def __init__(self, spark, folder: Path, schema):
