@@ -16,12 +16,13 @@ from starmill.plans import nightly, operations
 from starmill.quality import queries as quality
 from starmill.reports import queries as reports
 from starmill.session import build_session
+from starmill.slices import ingest
 from starmill.slices import queries as slices
 from starmill.sources import queries as sources
 from starmill.warehouse import queries as warehouse
 from starmill.warehouse.model import TABLES, Table
 
-JOB_MODULES = (nightly, operations, warehouse, slices, sources, quality, ledger, reports, models)
+JOB_MODULES = (nightly, operations, warehouse, slices, ingest, sources, quality, ledger, reports, models)
 
 
 def jobs() -> dict[str, Callable]:

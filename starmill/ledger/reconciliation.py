@@ -29,8 +29,8 @@ def repaired_register(transactions: DataFrame, register: DataFrame, run_date: da
 def reconcile(transactions: DataFrame, register: DataFrame, run_date: date, folder: str) -> DataFrame:
     """Each transaction with every row of its customer in the repaired register.
 
-    `folder` receives the `unmatched_ids` and `lost_transactions` from before the repair, and the
-    repaired `register`. Repeated ids multiply, as `diagnosis.join_counts` foretells.
+    The new `folder` receives the `unmatched_ids` and `lost_transactions` from before the repair, and
+    the repaired `register`. Repeated ids multiply, as `diagnosis.join_counts` foretells.
     """
     spark = transactions.sparkSession
     outputs = {

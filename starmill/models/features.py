@@ -9,23 +9,28 @@ from starmill.functions.money import TOTAL
 from starmill.operators.horizons import Timeline
 from starmill.operators.joins import join_back
 from starmill.slices.labels import is_late, purchase_days
+from starmill.warehouse.marts import Mart
 
 LOOK_BACK_DAYS = (90, 365)
 PAYMENT_HISTORY = ("paid_before", "late_before", "mean_days_late", "overdue_titles", "overdue_amount")
 
+# A customer's titles of one day look their standing up in this many parts, so no day is a hot key.
+_PARTS_PER_DAY = 256
 
-def purchase_history(sales: DataFrame) -> DataFrame:
+
+def purchase_history(mart: Mart) -> DataFrame:
     """Each customer's purchase day with its spend and products, and their recency, tenure and past spend."""
     timeline = Timeline("ClienteID", "Dia")
     history = {"days_since_previous": timeline.days_since_previous(), "days_since_first": timeline.days_since_first()}
     for days in LOOK_BACK_DAYS:
         history[f"days_{days}"] = timeline.sum_between(F.lit(1), -days, -1).cast("int")
         history[f"spend_{days}"] = timeline.sum_between("ValorDia", -days, -1).cast(TOTAL)
-    return purchase_days(sales, F.count_distinct("ProdutoID").alias("products")).drop("line_count").withColumns(history)
+    daily = purchase_days(mart.sales("ClienteID", "ProdutoID"), F.count_distinct("ProdutoID").alias("products"))
+    return daily.drop("line_count").withColumns(history)
 
 
-def payment_history(receivables: DataFrame, known_through: date | None = None) -> DataFrame:
-    """Add to each receivable how its customer's other titles stood on the morning of its due day.
+def payment_history(mart: Mart, *attributes: str, known_through: date | None = None) -> DataFrame:
+    """Each receivable, with these attributes and how its customer's other titles stood before its due day.
 
     A title due after `known_through` is described as of the end of that day instead.
 
@@ -35,29 +40,32 @@ def payment_history(receivables: DataFrame, known_through: date | None = None) -
     """
     marks = {
         "day": F.least("DataVencimento", F.date_add(F.lit(known_through).cast("date"), 1)),
+        "part": F.pmod(F.hash("RecebimentoID"), _PARTS_PER_DAY),
         "was_late": is_late(),
         "was_overdue": F.expr("int(coalesce(DiasEmAtraso > 0, true))"),
     }
+    receivables = mart.receivables("ClienteID", *attributes)
     titles = receivables.withColumns(marks)
     changes = titles.selectExpr(
         "ClienteID",
         """stack(3,
-            day,                 0, 0,        0,            0,
-            DataVencimento + 1,  0, 0,        0,            was_overdue,
-            DataRecebimento + 1, 1, was_late, DiasEmAtraso, -was_overdue
-        ) AS (day, paid, late, days_late, overdue)""",
+            day,                 part, 0, 0,        0,            0,
+            DataVencimento + 1,  NULL, 0, 0,        0,            was_overdue,
+            DataRecebimento + 1, NULL, 1, was_late, DiasEmAtraso, -was_overdue
+        ) AS (day, part, paid, late, days_late, overdue)""",
         "ValorOriginal",
     ).selectExpr("*", "overdue * ValorOriginal AS owed")
     measures, timeline = ("paid", "late", "days_late", "overdue", "owed"), Timeline("ClienteID", "day")
     standing = (
-        changes.where("day IS NOT NULL")
-        .groupBy("ClienteID", "day")
+        changes.where("day IS NOT NULL AND (part IS NOT NULL OR paid = 1 OR overdue = 1)")
+        .groupBy("ClienteID", "day", "part")
         .agg(*(F.sum(name).alias(name) for name in measures))
         .withColumns({name: timeline.sum_through(name) for name in measures})
+        .where("part IS NOT NULL")
     )
     # A title that was paid early is in the standing on its own due day, and is taken out again.
     own = "int(coalesce(DataRecebimento < day, false))"
-    return join_back(titles, standing, ["ClienteID", "day"]).selectExpr(
+    return join_back(titles, standing, ["ClienteID", "day", "part"]).selectExpr(
         *receivables.columns,
         f"paid - {own} AS paid_before",
         "late AS late_before",

@@ -3,6 +3,7 @@
 Models are saved in the new folder `models`, by default in the shared working folder.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -20,33 +21,39 @@ from starmill.workspace import new_folder
 
 def purchase_history_features(spark: SparkSession, source: str) -> DataFrame:
     """Each customer's purchase day, described by their buying up to then."""
-    return features.purchase_history(open_mart(spark, source).sales())
+    return features.purchase_history(open_mart(spark, source))
 
 
 def payment_history_features(spark: SparkSession, source: str) -> DataFrame:
     """Each receivable, described by how its customer had paid before it fell due."""
-    described = features.payment_history(open_mart(spark, source).receivables())
+    described = features.payment_history(open_mart(spark, source))
     return described.select("RecebimentoID", "ClienteID", "DataVencimento", *features.PAYMENT_HISTORY)
 
 
-def _trained(target: targets.Target, spark: SparkSession, source: str, models: str | None) -> DataFrame:
+def _trained(target: targets.Target, spark: SparkSession, source: str, models: str | None, as_of: date) -> DataFrame:
     folder = f"{models or new_folder(spark, 'models')}/{target.name}"
-    return training.train(target, open_mart(spark, source), folder).held_out_predictions()
+    return training.train(replace(target, as_of=as_of), open_mart(spark, source), folder).held_out_predictions()
 
 
-def train_repurchase_model(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
-    """Learn and save whether a customer buys again within 90 days; score the period after the cutoff."""
-    return _trained(targets.REPURCHASE, spark, source, models)
+def train_repurchase_model(
+    spark: SparkSession, source: str, models: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Learn and save whether a customer buys again within 90 days; score the held-out last year."""
+    return _trained(targets.REPURCHASE, spark, source, models, as_of)
 
 
-def train_late_payment_model(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
-    """Learn and save whether a title is paid over 30 days late; score the period after the cutoff."""
-    return _trained(targets.LATE_PAYMENT, spark, source, models)
+def train_late_payment_model(
+    spark: SparkSession, source: str, models: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Learn and save whether a title is paid over 30 days late; score the held-out last year."""
+    return _trained(targets.LATE_PAYMENT, spark, source, models, as_of)
 
 
-def train_forward_value_model(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
-    """Learn and save a returning customer's spend over 30 days; predict the period after the cutoff."""
-    return _trained(targets.FORWARD_VALUE, spark, source, models)
+def train_forward_value_model(
+    spark: SparkSession, source: str, models: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Learn and save a returning customer's spend over 30 days; predict the held-out last year."""
+    return _trained(targets.FORWARD_VALUE, spark, source, models, as_of)
 
 
 def score_open_receivables(
@@ -75,4 +82,4 @@ def explain_model_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def segment_customers(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
     """Every buyer in one of five segments of similar recency, frequency and spend."""
-    return segments(open_mart(spark, source).sales(), as_of)
+    return segments(open_mart(spark, source).sales("ClienteID"), as_of)

@@ -6,11 +6,12 @@ after it.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.defaults import AS_OF
 from starmill.functions.money import TOTAL
 from starmill.models.features import payment_history, purchase_history
 from starmill.operators.horizons import Timeline
@@ -20,6 +21,8 @@ from starmill.warehouse.marts import Mart
 # The most frequent payment forms get a feature each; rarer and unseen ones share the intercept.
 _FORMS_TOLD_APART = 32
 
+_MONTH, _QUARTER = 31, 92
+
 
 def log_scale(amount: str) -> str:
     """SQL for ln(1 + x), with returns and other negative amounts counting as zero."""
@@ -41,6 +44,7 @@ SPEND_FEATURES = {
     "usual_spend_90": log_scale("double(spend_90 + ValorDia) / (days_90 + 1)"),
     "usual_spend_365": log_scale("double(spend_365 + ValorDia) / (days_365 + 1)"),
 }
+TITLE_ATTRIBUTES = ("FormaPagamentoID", "NumeroParcela")
 # The current amount and the status are left out: they show today's state and give the outcome away.
 PAYMENT_FEATURES = {
     # Smoothed, so that a customer without a history starts at odds of 1 to 12.
@@ -58,9 +62,9 @@ PAYMENT_FEATURES = {
 class Target:
     """`column` of the `examples`, which are identified by `ids` and dated by `day`.
 
-    Examples are trained on if they are at least `wait_days` old on the `cutoff`, and held out if
-    they fall after it, up to `judged_through`. A positive whose `settled_on` date lies after the
-    cutoff is learnt as a negative, as it would have looked then.
+    The cutoff lies a year before `as_of`. Examples that are at least `training_age` days old on it
+    are trained on; later ones that are `held_out_age` days old on `as_of` are held out. A positive
+    whose `settled_on` date lies after the cutoff is learnt as a negative, as it looked then.
     """
 
     name: str
@@ -70,10 +74,14 @@ class Target:
     day: str
     examples: Callable[[Mart], DataFrame]
     features: Callable[[DataFrame], Mapping[str, str]]
-    wait_days: int
-    judged_through: date
-    cutoff: date = date(2024, 12, 31)
+    training_age: int
+    held_out_age: int
     settled_on: str | None = None
+    as_of: date = AS_OF
+
+    @property
+    def cutoff(self) -> date:
+        return self.as_of - timedelta(days=365)
 
     @property
     def label(self) -> str:
@@ -83,15 +91,16 @@ class Target:
         return self.column if self.is_binary else log_scale(self.column)
 
     def training(self, examples: DataFrame) -> DataFrame:
-        return examples.where(F.col(self.day) <= F.date_sub(F.lit(self.cutoff), self.wait_days))
+        return examples.where(F.col(self.day) <= self.cutoff - timedelta(days=self.training_age))
 
     def held_out(self, examples: DataFrame) -> DataFrame:
-        return examples.where((F.col(self.day) > self.cutoff) & (F.col(self.day) <= self.judged_through))
+        day = F.col(self.day)
+        return examples.where((day > self.cutoff) & (day <= self.as_of - timedelta(days=self.held_out_age)))
 
 
 def _repurchase_examples(mart: Mart) -> DataFrame:
     returns = Timeline("ClienteID", "Dia").returns_within(REPURCHASE_DAYS)
-    return purchase_history(mart.sales()).withColumn("Recompra90Dias", returns.cast("int"))
+    return purchase_history(mart).withColumn("Recompra90Dias", returns.cast("int"))
 
 
 def _forward_value_examples(mart: Mart) -> DataFrame:
@@ -100,11 +109,11 @@ def _forward_value_examples(mart: Mart) -> DataFrame:
         "ValorProximos30Dias": timeline.sum_between("ValorDia", 1, VALUE_DAYS).cast(TOTAL),
         "returns": timeline.returns_within(VALUE_DAYS),
     }
-    return purchase_history(mart.sales()).withColumns(ahead).where("returns").drop("returns")
+    return purchase_history(mart).withColumns(ahead).where("returns").drop("returns")
 
 
 def _late_payment_examples(mart: Mart) -> DataFrame:
-    return payment_history(mart.receivables()).withColumn("Atraso30Dias", is_late())
+    return payment_history(mart, *TITLE_ATTRIBUTES).withColumn("Atraso30Dias", is_late())
 
 
 def _payment_features(training: DataFrame) -> dict[str, str]:
@@ -122,8 +131,8 @@ REPURCHASE = Target(
     day="Dia",
     examples=_repurchase_examples,
     features=lambda _training: PURCHASE_FEATURES,
-    wait_days=REPURCHASE_DAYS,
-    judged_through=date(2025, 9, 30),
+    training_age=REPURCHASE_DAYS,
+    held_out_age=_QUARTER,
 )
 LATE_PAYMENT = Target(
     name="late_payment",
@@ -133,9 +142,9 @@ LATE_PAYMENT = Target(
     day="DataVencimento",
     examples=_late_payment_examples,
     features=_payment_features,
-    # A quarter, since a title is only known to be late once it has been paid.
-    wait_days=92,
-    judged_through=date(2025, 9, 30),
+    # Longer than the limit of 30 days, since a title is only known to be late once it has been paid.
+    training_age=_QUARTER,
+    held_out_age=_QUARTER,
     settled_on="DataRecebimento",
 )
 FORWARD_VALUE = Target(
@@ -146,7 +155,7 @@ FORWARD_VALUE = Target(
     day="Dia",
     examples=_forward_value_examples,
     features=lambda _training: PURCHASE_FEATURES | SPEND_FEATURES,
-    wait_days=VALUE_DAYS,
-    judged_through=date(2025, 11, 30),
+    training_age=VALUE_DAYS,
+    held_out_age=_MONTH,
 )
 TARGETS = (REPURCHASE, LATE_PAYMENT, FORWARD_VALUE)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.models.features import payment_history
 from starmill.models.linear import LinearModel
-from starmill.models.targets import Target, log_scale
+from starmill.models.targets import TITLE_ATTRIBUTES, Target, log_scale
 from starmill.operators.ranking import number_rows
 from starmill.sources.filesystem import StoragePath
 from starmill.threads import run_together
@@ -43,7 +43,7 @@ class Fitted:
             "ClienteID",
             f"{target.day} AS Dia",
             "RecebimentoID" if "RecebimentoID" in target.ids else "bigint(NULL) AS RecebimentoID",
-            *("feature", "deviation", "contribution", "baseline", "prediction"),
+            "feature", "deviation", "contribution", "baseline", "prediction",
         )
 
     def quality(self) -> dict[str, float | None]:
@@ -55,8 +55,8 @@ class Fitted:
             ranking = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol=truth)
             has_both_labels = measured["mean_label"] not in (None, 0, 1)
             return {**measured, "roc_auc": ranking.evaluate(predictions) if has_both_labels else None}
-        training = self.target.training(self.examples)
-        (median,) = training.selectExpr(f"coalesce(percentile_approx({log_scale(truth)}, 0.5), 0D)").first()
+        levels = self.target.training(self.examples).groupBy(F.expr(f"round({log_scale(truth)}, 3) AS level")).count()
+        (median,) = levels.selectExpr("coalesce(percentile(level, 0.5, count), 0D)").first()
         errors = predictions.selectExpr(
             "count(*) AS examples",
             f"avg(abs({log_scale(truth)} - log1p(prediction))) AS log_error",
@@ -85,7 +85,7 @@ def train(target: Target, mart: Mart, folder: str) -> Fitted:
 
 def amounts_at_risk(model: LinearModel, mart: Mart, as_of: date) -> DataFrame:
     """The unpaid titles due after `as_of`, scored by a late-payment model and ranked by amount at risk."""
-    titles = payment_history(mart.receivables(), known_through=as_of)
+    titles = payment_history(mart, *TITLE_ATTRIBUTES, known_through=as_of)
     scored = model.predict(titles.where(F.isnull("DataRecebimento") & (F.col("DataVencimento") > as_of))).selectExpr(
         "RecebimentoID",
         "ClienteID",

@@ -23,7 +23,6 @@ from starmill.workspace import new_folder
 class NightReport:
     loads: list[LoadReport]
     exports: list[ExportReport]
-    lake_folders: DataFrame
 
 
 def run_night(
@@ -38,7 +37,8 @@ def run_night(
     """Run all stages. Lower `facts_at_once` if the cluster cannot cache three batches together."""
     loads = load_star(sources, warehouse, at_once=facts_at_once)
     exports = export_csv(warehouse, csv_folder, as_of_year, years)
-    return NightReport(loads, exports, upload_csv(csv_folder, lake))
+    upload_csv(csv_folder, lake)
+    return NightReport(loads, exports)
 
 
 def stored_totals(warehouse: Warehouse, lake: Lake) -> DataFrame:

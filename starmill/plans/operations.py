@@ -10,8 +10,8 @@ from starmill.defaults import AS_OF, YEARS_KEPT
 from starmill.plans.extract import extract_tables
 from starmill.plans.publish import publish_log, publish_warehouse
 from starmill.quality import constraints
-from starmill.slices import export
-from starmill.slices.catalog import Lake, register_views
+from starmill.slices import export, refresh
+from starmill.slices.catalog import SLICES, Lake, register_views
 from starmill.sources.database import Database
 from starmill.sources.filesystem import StoragePath
 from starmill.sources.schemas import SOURCE_SCHEMAS
@@ -110,7 +110,25 @@ def export_csv(
 
 def upload_csv(spark: SparkSession, csv: str, lake: str) -> DataFrame:
     """Publish the CSV slices to the lake, and report on its folders."""
-    return export.upload_csv(csv, Lake(spark, lake)).orderBy("slice_name", "ano", "mes")
+    target = Lake(spark, lake)
+    export.upload_csv(csv, target)
+    return target.folder_report().orderBy("slice_name", "ano", "mes")
+
+
+def refresh_lake(
+    spark: SparkSession,
+    table: Table,
+    published_run: int,
+    warehouse: str,
+    lake: str,
+    as_of_year: int = AS_OF.year,
+    years: int = YEARS_KEPT,
+) -> None:
+    """Rewrite only the lake months that a fact's runs after `published_run` can have changed."""
+    star, first = Warehouse(spark, warehouse), export.first_kept_day(as_of_year, years)
+    for piece in (piece for piece in SLICES if piece.fact is table):
+        months = refresh.stale_months(piece, star, published_run, first)
+        refresh.republish_months(piece, star, Lake(spark, lake), months)
 
 
 def validate(spark: SparkSession, warehouse: str, reports: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ def cohort_retention(mart: Mart) -> DataFrame:
     first_month = F.min("month").over(Window.partitionBy("ClienteID"))
     cohort_size = F.first("customers").over(Window.partitionBy("cohort_month").orderBy("months_since"))
     return (
-        mart.sales()
+        mart.sales("ClienteID")
         .groupBy("ClienteID", month_number("DataVenda").alias("month"))
         .agg(F.sum("ValorVendaReal").alias("revenue"))
         .withColumn("cohort", first_month)
@@ -32,17 +32,17 @@ def cohort_retention(mart: Mart) -> DataFrame:
 def summaries(mart: Mart) -> DataFrame:
     """Each customer's buying and paying. Each fact is reduced to customers before the two meet."""
     buying = (
-        mart.sales()
+        mart.sales("ClienteID")
         .groupBy("ClienteID")
         .agg(
-            F.count_distinct("NotaFiscalID").alias("invoices"),
+            F.count_distinct("invoice").alias("invoices"),
             F.sum("ValorVendaReal").alias("revenue"),
             F.min("DataVenda").alias("first_sale"),
             F.max("DataVenda").alias("last_sale"),
         )
     )
     paying = (
-        mart.receivables()
+        mart.receivables("ClienteID")
         .groupBy("ClienteID")
         .agg(
             F.count("*").alias("titles"),
@@ -70,7 +70,7 @@ def estimated_active(mart: Mart, months: int = 12) -> DataFrame:
     """
     is_own_month = F.col("month") == F.col("period")
     return (
-        mart.sales()
+        mart.sales("CategoriaID", "ClienteID")
         .groupBy("CategoriaID", month_number("DataVenda").alias("month"))
         .agg(F.count("*").alias("lines"), F.hll_sketch_agg("ClienteID", _SKETCH_BITS).alias("sketch"))
         .selectExpr("*", f"explode(sequence(month, month + {months - 1})) AS period")

@@ -26,7 +26,7 @@ DELAY_PERCENTILES = (50, 90, 99)
 def aging(mart: Mart, as_of: date) -> DataFrame:
     """Each debtor's titles that are open at the end of `as_of`, by how long they are overdue."""
     return (
-        mart.receivables()
+        mart.receivables("ClienteID")
         .where(F.isnull("DataRecebimento") | (F.col("DataRecebimento") > as_of))
         .withColumn("age", F.datediff(F.lit(as_of), "DataVencimento"))
         .groupBy("ClienteID")
@@ -45,7 +45,7 @@ def month_end_positions(mart: Mart, first: date, last: date) -> DataFrame:
     measure and the opposite one where it is paid, and the changes are added up over the months.
     """
     start, end = (day.year * 12 + day.month - 1 for day in (first, last))
-    receivables = mart.receivables()
+    receivables = mart.receivables("ClienteID", "DataVenda")
     opened = F.greatest(month_number("DataVenda"), F.lit(start))
     closed = F.least(month_number("DataRecebimento"), F.lit(end + 1))
 
@@ -95,8 +95,8 @@ def late_rates(mart: Mart) -> DataFrame:
 
     The exact median comes from counts per number of days, so a segment's titles are never gathered.
     """
-    titles = mart.receivables().selectExpr("*", "year(DataVencimento) AS Ano", "FormaPagamentoID AS code")
-    delays = titles.groupBy("Ano", "code", "Tipo_Pessoa", "DiasEmAtraso").count()
+    titles = mart.receivables("FormaPagamentoID", "Tipo_Pessoa").withColumnRenamed("FormaPagamentoID", "code")
+    delays = titles.groupBy(F.year("DataVencimento").alias("Ano"), "code", "Tipo_Pessoa", "DiasEmAtraso").count()
     listed = mart.payment_forms().selectExpr("FormaPagamentoID AS code", "FormaPagamentoID")
     return (
         lookup(delays, "code", listed, "code")

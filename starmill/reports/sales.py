@@ -12,9 +12,8 @@ from starmill.workspace import materialize
 _AMOUNTS = {"revenue": "ValorVendaReal", "total_cost": "ValorCustoTotal", "margin": "MargemBruta"}
 
 
-def monthly_sales(mart: Mart) -> DataFrame:
-    """The mart's sales with the year and month of their day."""
-    return mart.sales().selectExpr("*", "year(DataVenda) AS Ano", "month(DataVenda) AS Mes")
+def _monthly_sales(mart: Mart, *attributes: str) -> DataFrame:
+    return mart.sales(*attributes).selectExpr("*", "year(DataVenda) AS Ano", "month(DataVenda) AS Mes")
 
 
 def margin_rollup(mart: Mart) -> DataFrame:
@@ -23,10 +22,10 @@ def margin_rollup(mart: Mart) -> DataFrame:
     An invoice can span categories but has one date. So invoices are told apart only up to the
     month, and years and the total are added up from the months.
     """
-    invoice = ["Ano", "Mes", "NotaFiscalID"]
+    invoice = ["Ano", "Mes", "invoice"]
     sums = [F.sum(name).alias(name) for name in ("line_count", *_AMOUNTS)]
     per_invoice = (
-        monthly_sales(mart)
+        _monthly_sales(mart, "CategoriaID")
         .groupingSets([[*invoice, "CategoriaID"], invoice], *invoice, "CategoriaID")
         .agg(
             F.grouping("CategoriaID").alias("is_subtotal"),
@@ -55,7 +54,7 @@ def margin_rollup(mart: Mart) -> DataFrame:
 def seller_ranking(mart: Mart) -> DataFrame:
     """Each seller's month: revenue, customers, rank among that month's sellers, and two comparisons."""
     monthly = materialize(
-        monthly_sales(mart)
+        _monthly_sales(mart, "VendedorID", "ClienteID")
         .groupBy("VendedorID", "Ano", "Mes")
         .agg(total("ValorVendaReal").alias("revenue"), F.count_distinct("ClienteID").alias("customers"))
     )
@@ -82,7 +81,7 @@ def top_products(mart: Mart, limit: int) -> DataFrame:
     # Spark applies the limit in every task before the window's shuffle, so no category is gathered.
     by_revenue = Window.partitionBy("Ano", "CategoriaID").orderBy(F.desc("revenue"), "ProdutoID")
     best = (
-        monthly_sales(mart)
+        _monthly_sales(mart, "CategoriaID", "ProdutoID")
         .groupBy("Ano", "CategoriaID", "ProdutoID")
         .agg(total("ValorVendaReal").alias("revenue"), F.count("*").alias("line_count"))
         .withColumn("product_rank", F.row_number().over(by_revenue))
@@ -98,7 +97,7 @@ def abc_classes(mart: Mart, a_percent: int = 80, b_percent: int = 95) -> DataFra
 
     Products without positive revenue are class C and have no rank.
     """
-    amounts = union_all([mart.products().select("ProdutoID"), mart.sales().select("ProdutoID", "ValorVendaReal")])
+    amounts = union_all([mart.products().select("ProdutoID"), mart.sales("ProdutoID")])
     ranked = running_totals(
         amounts.groupBy("ProdutoID").agg(total("ValorVendaReal").alias("revenue")),
         [F.desc("revenue"), "ProdutoID"],

@@ -48,7 +48,7 @@ def monthly_maturity(mart: Mart, as_of: date) -> DataFrame:
         .when(F.date_add("DataVencimento", LATE_DAYS) >= as_of, "undecided")
         .otherwise("overdue_unpaid")
     )
-    days = purchase_days(mart.sales()).select(F.lit(REPURCHASE.name), "Dia", repurchase, "line_count")
+    days = purchase_days(mart.sales("ClienteID")).select(F.lit(REPURCHASE.name), "Dia", repurchase, "line_count")
     titles = mart.receivables().select(F.lit(LATE_PAYMENT.name), "DataVencimento", late_payment, F.lit(1))
     return (
         days.union(titles)

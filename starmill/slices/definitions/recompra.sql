@@ -1,8 +1,8 @@
 -- Every sales line, labelled 1 if its customer buys again 1 to 90 days later.
--- A customer's day is cut into parts of at most 65,536 consecutive keys, so that the join deals out
--- even the busiest day over many tasks.
+-- Runs of 1,024 keys are dealt into 256 parts, so that the join spreads a busy customer's day over
+-- many tasks, while an ordinary day stays one row.
 WITH day_parts AS (
-    SELECT DISTINCT ClienteKey, DateKey, VendasKey div 65536 AS part FROM FatoVendas
+    SELECT DISTINCT ClienteKey, DateKey, VendasKey div 1024 % 256 AS part FROM FatoVendas
 ),
 labelled AS (
     SELECT ClienteKey, DateKey, part, Data, count(*) OVER through_horizon > count(*) OVER through_day AS buys_again
@@ -13,5 +13,5 @@ labelled AS (
         through_horizon AS (PARTITION BY ClienteKey ORDER BY Data RANGE BETWEEN UNBOUNDED PRECEDING AND 90 FOLLOWING)
 )
 SELECT ClienteKey, DateKey, Data AS DataVenda, ValorVendaReal AS Valor, int(buys_again) AS Recompra90Dias
-FROM (SELECT *, VendasKey div 65536 AS part FROM FatoVendas)
+FROM (SELECT *, VendasKey div 1024 % 256 AS part FROM FatoVendas)
 JOIN labelled USING (ClienteKey, DateKey, part)

@@ -63,8 +63,8 @@ def read_export(spark: SparkSession, csv_folder: str, piece: Slice) -> DataFrame
     return read_csv(spark, f"{csv_folder}/{piece.name}", piece.schema, lenient=dates)
 
 
-def upload_csv(csv_folder: str, lake: Lake) -> DataFrame:
-    """Publish the CSV exports to the lake, less rows without a readable date. Returns its folder report."""
+def upload_csv(csv_folder: str, lake: Lake) -> None:
+    """Publish the CSV exports to the lake, less the rows without a readable date."""
 
     def upload(piece: Slice) -> None:
         rows = read_export(lake.spark, csv_folder, piece)
@@ -74,7 +74,6 @@ def upload_csv(csv_folder: str, lake: Lake) -> DataFrame:
         lake[piece].replace_months(rows)
 
     _for_each_slice(lake.spark, upload)
-    return lake.folder_report()
 
 
 def publish(warehouse: Warehouse, lake: Lake, as_of_year: int, years: int) -> None:

@@ -37,11 +37,11 @@ def repurchase_slice(sales: DataFrame, calendar: DataFrame, days: int = REPURCHA
 def late_payment_slice(receivables: DataFrame, days: int = LATE_DAYS) -> DataFrame:
     """Each row of the receivables fact, with its date keys also as dates, labelled by `is_late`."""
     return receivables.select(
-        *("RecebimentoID", "ParcelaKey", "ClienteKey", "FormaPagamentoKey", "SituacaoTituloKey"),
-        *("NotaFiscalKey", "DataVencimentoKey", "DataRecebimentoKey"),
+        "RecebimentoID", "ParcelaKey", "ClienteKey", "FormaPagamentoKey", "SituacaoTituloKey",
+        "NotaFiscalKey", "DataVencimentoKey", "DataRecebimentoKey",
         key_to_date(F.col("DataVencimentoKey")).alias("DataVencimento"),
         key_to_date(F.col("DataRecebimentoKey")).alias("DataRecebimento"),
-        *("ValorOriginal", "ValorAtual", "ValorRecebido", "DiasEmAtraso"),
+        "ValorOriginal", "ValorAtual", "ValorRecebido", "DiasEmAtraso",
         is_late(days).alias(f"Atraso{days}Dias"),
     )
 

@@ -72,7 +72,9 @@ def upload_csv_slices_to_lake(
     """Export the slices as CSV, convert the files to monthly Parquet, and report on every folder."""
     csv = csv or new_folder(spark, "csv")
     export.export_csv(loaded_star(spark, source, warehouse, FACT_SALES, FACT_RECEIVABLES), csv, as_of_year, years)
-    return export.upload_csv(csv, Lake.at(spark, lake))
+    target = Lake.at(spark, lake)
+    export.upload_csv(csv, target)
+    return target.folder_report()
 
 
 def export_sql_slices_to_lake(
@@ -123,7 +125,7 @@ def lake_label_balance(
 
 def labels_by_horizon(spark: SparkSession, source: str, horizons: Sequence[int] = (7, 30, 90, 365)) -> DataFrame:
     """Repurchase and forward value of each purchase day for several horizons, to choose among them."""
-    return labels.targets_by_horizon(open_mart(spark, source).sales(), horizons)
+    return labels.targets_by_horizon(open_mart(spark, source).sales("ClienteID"), horizons)
 
 
 def label_maturity(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:

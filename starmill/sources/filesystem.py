@@ -61,4 +61,7 @@ class StoragePath:
         self._fs.deleteOnExit(self._path)
 
     def _matches(self, pattern: str) -> Sequence:
+        # Hadoop and Spark would read these as wildcards, and take a full folder for an empty one.
+        if any(character in self._text for character in "*?[]{}"):
+            raise ValueError(f"A folder's name must not hold wildcard characters: {self._text}")
         return self._fs.globStatus(self._path.suffix(f"/{pattern}")) or []

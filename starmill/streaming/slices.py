@@ -104,7 +104,7 @@ def _recorded_sales(lines: DataFrame, sources: Sources, store: Warehouse) -> Ite
     """The sales among the lines, once those that `STREAMED_SALES` lacked have been added to it."""
     invoices = narrowed(sources["nota_fiscal"], "id", lines, "id_nota_fiscal")
     mart = SourceMart(sources.swap(item_nota_fiscal=lines, nota_fiscal=invoices))
-    with cached(mart.sales().select(*STREAMED_SALES.schema).dropDuplicates(["ItemID"])) as sales:
+    with cached(mart.sales("ClienteID").select(*STREAMED_SALES.schema).dropDuplicates(["ItemID"])) as sales:
         stored = store.open(STREAMED_SALES)
         append(stored, not_stored(stored, sales, origin=lines), cache=False)
         yield sales

@@ -14,6 +14,7 @@ from starmill.warehouse.calendar import DATE_COLUMNS, extend_calendar
 from starmill.warehouse.incremental import above_watermark, append, append_strictly, not_stored
 from starmill.warehouse.landing import open_sources
 from starmill.warehouse.model import Table
+from starmill.warehouse.rejections import REJECTION
 from starmill.warehouse.store import LoadReport, Warehouse
 
 
@@ -28,12 +29,17 @@ class NewRows(Enum):
 
 @dataclass(frozen=True)
 class Feed:
-    """How a table is fed. `source` names the source table that it mirrors row for row, if any."""
+    """How a table is fed.
+
+    `source` names the source table that it mirrors row for row, if any. A row that finds no member
+    in one of the dimensions it `requires` is rejected.
+    """
 
     candidates: Callable[[Sources, Warehouse], DataFrame]
     source: str | None = None
     new_rows: NewRows = NewRows.ABOVE_WATERMARK
     has_joins: bool = True
+    requires: tuple[Table, ...] = ()
 
     def origin(self, sources: Sources) -> DataFrame | None:
         return sources[self.source] if self.source else None
@@ -51,8 +57,14 @@ FEEDS = {
     model.DIM_PRODUCT: Feed(dimensions.products, "produto"),
     model.DIM_INVOICE: Feed(dimensions.invoices, "nota_fiscal", has_joins=False),
     model.DIM_INSTALMENT: Feed(dimensions.instalments, "parcela", has_joins=False),
-    model.FACT_SALES: Feed(facts.sales, "item_nota_fiscal"),
-    model.FACT_RECEIVABLES: Feed(facts.receivables, "conta_receber"),
+    model.FACT_SALES: Feed(
+        facts.sales,
+        "item_nota_fiscal",
+        requires=(model.DIM_PRODUCT, model.DIM_INVOICE, model.DIM_CUSTOMER, model.DIM_SELLER, model.DIM_PAYMENT_FORM),
+    ),
+    model.FACT_RECEIVABLES: Feed(
+        facts.receivables, "conta_receber", requires=(model.DIM_INSTALMENT, model.DIM_INVOICE, model.DIM_CUSTOMER)
+    ),
     model.FACT_PAYABLES: Feed(facts.payables, "conta_pagar"),
 }
 
@@ -112,6 +124,20 @@ def load_star(
     return load_dimensions(sources, warehouse, tables) + load_tables(tables, sources, warehouse, at_once=at_once)
 
 
+def screen(fact: Table, sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """Quarantine the source rows that the fact cannot take, without loading the others.
+
+    Only the dimensions that decide this are loaded first. Returns the fact's whole quarantine.
+    """
+    feed = FEEDS[fact]
+    needed = [*model.dimensions_of(feed.requires), *feed.requires]
+    load_tables([dimension for dimension in needed if dimension in FEEDS], sources, warehouse)
+    stored = warehouse.open(fact)
+    rejects = feed.candidates(sources, warehouse).select(fact.source_id, REJECTION).where(f"{REJECTION} IS NOT NULL")
+    append(stored, not_stored(stored, rejects))
+    return warehouse.quarantine(fact)
+
+
 def loaded_star(spark: SparkSession, source: str, warehouse: str | None, *tables: Table) -> Warehouse:
     """The warehouse in that folder, or a new one, after `load_star` from the folder `source`."""
     target = Warehouse.at(spark, warehouse)

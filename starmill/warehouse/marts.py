@@ -2,8 +2,12 @@
 
 `WarehouseMart` reads them from the stored star. `SourceMart` applies the loads' rules straight to
 the sources, which spares a one-off analysis the surrogate keys and the writes of a load.
+
+Spark does not drop a join whose columns go unused, so callers name the dimension attributes that
+they need.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -16,19 +20,24 @@ from starmill.sources.operational import CATEGORIES, PAYMENT_FORMS, Sources
 from starmill.warehouse import facts, members, model
 from starmill.warehouse.dimensions import with_source_ids
 from starmill.warehouse.landing import open_sources
-from starmill.warehouse.model import Table
 from starmill.warehouse.store import Warehouse
 
 
 class Mart(Protocol):
-    def sales(self) -> DataFrame:
-        """ItemID, NotaFiscalID, ProdutoID, CategoriaID, ClienteID, VendedorID, DataVenda and measures."""
+    def sales(self, *attributes: str) -> DataFrame:
+        """ItemID, DataVenda, the measures, and `invoice`, a number that tells invoices apart.
+
+        The attributes on offer are ClienteID, VendedorID, ProdutoID and CategoriaID.
+        """
+
+    def receivables(self, *attributes: str) -> DataFrame:
+        """RecebimentoID, DataVencimento, DataRecebimento and the measures.
 
-    def receivables(self) -> DataFrame:
-        """RecebimentoID, ClienteID, Tipo_Pessoa, FormaPagamentoID, NumeroParcela, three dates and measures."""
+        The attributes on offer are ClienteID, Tipo_Pessoa, FormaPagamentoID, NumeroParcela and DataVenda.
+        """
 
     def payables(self) -> DataFrame:
-        """PagamentoID, DataVencimento, DataPagamento and measures."""
+        """PagamentoID, DataVencimento, DataPagamento and the measures."""
 
     def customers(self) -> DataFrame:
         """ClienteID, Nome and Tipo_Pessoa."""
@@ -53,44 +62,55 @@ def open_mart(spark: SparkSession, folder: str) -> Mart:
 class SourceMart:
     sources: Sources
 
-    def sales(self) -> DataFrame:
+    def sales(self, *attributes: str) -> DataFrame:
         sources = self.sources
         dated = sources["nota_fiscal"].where("data_venda IS NOT NULL")
-        invoices = lookup(dated, "id_cliente", self._eligible_customers(), "ClienteID", "semi", sample_from=dated)
+        invoices = self._of_customers(dated, "semi")
         invoices = lookup(invoices, "id_forma_pagto", sources.code_list(PAYMENT_FORMS), "id", "semi")
         invoices = lookup(invoices, "id_vendedor", sources["pessoa_fisica"], "id", "semi", sample_from=dated)
-        categories = sources.code_list(CATEGORIES).selectExpr("id", "id AS CategoriaID")
-        products = lookup(sources["produto"], "id_categoria", categories, "id")
+        products = sources["produto"]
+        if "CategoriaID" in attributes:
+            categories = sources.code_list(CATEGORIES).selectExpr("id", "id AS CategoriaID")
+            products = lookup(products, "id_categoria", categories, "id")
         lines = _with_values(sources["item_nota_fiscal"], facts.LINE_VALUES)
         costed = lookup(lines, "id_produto", products, "id", "inner", sample_from=lines)
-        return lookup(costed, "id_nota_fiscal", invoices, "id", "inner", sample_from=lines).select(
-            F.col("id").alias("ItemID"),
-            F.col("id_nota_fiscal").alias("NotaFiscalID"),
-            F.col("id_produto").alias("ProdutoID"),
-            "CategoriaID",
-            F.col("id_cliente").alias("ClienteID"),
-            F.col("id_vendedor").alias("VendedorID"),
-            F.col("data_venda").alias("DataVenda"),
-            *facts.sale_measures(),
+        names = {
+            "id": "ItemID",
+            "id_nota_fiscal": "invoice",
+            "data_venda": "DataVenda",
+            "id_cliente": "ClienteID",
+            "id_vendedor": "VendedorID",
+            "id_produto": "ProdutoID",
+        }
+        return (
+            lookup(costed, "id_nota_fiscal", invoices, "id", "inner", sample_from=lines)
+            .withColumnsRenamed(names)
+            .select("ItemID", "invoice", "DataVenda", *facts.sale_measures(), *attributes)
         )
 
-    def receivables(self) -> DataFrame:
-        """FormaPagamentoID is the title's own code, whether it is listed or not."""
+    def receivables(self, *attributes: str) -> DataFrame:
+        """FormaPagamentoID is the title's own code here, even one that is not listed."""
         titles = _with_values(self.sources["conta_receber"], facts.TITLE_VALUES)
         instalments = self.sources["parcela"].select("id", "id_nota_fiscal", "numero")
-        headers = self.sources["nota_fiscal"]
-        invoices = lookup(headers, "id_cliente", self._eligible_customers(), "ClienteID", "inner", sample_from=headers)
+        invoices = self._of_customers(self.sources["nota_fiscal"], "inner" if "Tipo_Pessoa" in attributes else "semi")
         invoiced = lookup(instalments, "id_nota_fiscal", invoices, "id", "inner", sample_from=instalments)
-        return lookup(titles, "id_parcela", invoiced, "id", "inner", sample_from=titles).select(
-            F.col("id").alias("RecebimentoID"),
-            F.col("id_cliente").alias("ClienteID"),
-            "Tipo_Pessoa",
-            F.col("id_forma_pagamento").alias("FormaPagamentoID"),
-            F.col("numero").alias("NumeroParcela"),
-            F.col("data_venda").alias("DataVenda"),
-            F.col("vencimento").alias("DataVencimento"),
-            F.col("data_recebimento").alias("DataRecebimento"),
-            *facts.settlement_measures("data_recebimento", "ValorRecebido"),
+        names = {
+            "id": "RecebimentoID",
+            "id_cliente": "ClienteID",
+            "id_forma_pagamento": "FormaPagamentoID",
+            "numero": "NumeroParcela",
+            "data_venda": "DataVenda",
+        }
+        return (
+            lookup(titles, "id_parcela", invoiced, "id", "inner", sample_from=titles)
+            .withColumnsRenamed(names)
+            .select(
+                "RecebimentoID",
+                F.col("vencimento").alias("DataVencimento"),
+                F.col("data_recebimento").alias("DataRecebimento"),
+                *facts.settlement_measures("data_recebimento", "ValorRecebido"),
+                *attributes,
+            )
         )
 
     def payables(self) -> DataFrame:
@@ -108,51 +128,51 @@ class SourceMart:
         return members.sellers(self.sources).selectExpr("id AS VendedorID", "nome AS Nome")
 
     def products(self) -> DataFrame:
-        named = lookup(self.sources["produto"], "id_fornecedor", self.sources["pessoa_juridica"], "id")
+        products = self.sources["produto"]
+        named = lookup(products, "id_fornecedor", self.sources["pessoa_juridica"], "id", sample_from=products)
         return named.selectExpr("id AS ProdutoID", "nome AS Nome", "razao_social AS supplier_name")
 
     def payment_forms(self) -> DataFrame:
         return self.sources.code_list(PAYMENT_FORMS).selectExpr("id AS FormaPagamentoID")
 
-    def _eligible_customers(self) -> DataFrame:
-        return members.persons(self.sources).where(members.may_be_customer()).select(*members.customer_columns())
+    def _of_customers(self, invoices: DataFrame, how: str) -> DataFrame:
+        eligible = members.persons(self.sources).where(members.may_be_customer()).select(*members.customer_columns())
+        return lookup(invoices, "id_cliente", eligible, "ClienteID", how, sample_from=invoices)
 
 
 @dataclass(frozen=True)
 class WarehouseMart:
     warehouse: Warehouse
 
-    def sales(self) -> DataFrame:
-        products = self._described(model.DIM_PRODUCT, {model.DIM_CATEGORY: ["CategoriaID"]})
-        fact = self.warehouse.read(model.FACT_SALES)
-        lines = with_source_ids(fact, self.warehouse, model.DIM_SELLER, model.DIM_CUSTOMER, model.DIM_INVOICE)
-        return lookup(lines, "ProdutoKey", products, "ProdutoKey", sample_from=fact).select(
-            *("ItemID", "NotaFiscalID", "ProdutoID", "CategoriaID", "ClienteID", "VendedorID"),
-            strict_key_to_date(F.col("DateKey")).alias("DataVenda"),
-            *("ValorVendaReal", "ValorCustoTotal", "MargemBruta"),
+    def sales(self, *attributes: str) -> DataFrame:
+        read = self.warehouse.read
+        dimensions = {
+            "ProdutoKey": with_source_ids(read(model.DIM_PRODUCT), self.warehouse, model.DIM_CATEGORY),
+            "VendedorKey": read(model.DIM_SELLER),
+            "ClienteKey": read(model.DIM_CUSTOMER),
+        }
+        lines = _with_dates(read(model.FACT_SALES), DataVenda="DateKey").withColumnRenamed("NotaFiscalKey", "invoice")
+        return _described(lines, dimensions, attributes).select(
+            "ItemID", "invoice", "DataVenda", "ValorVendaReal", "ValorCustoTotal", "MargemBruta", *attributes
         )
 
-    def receivables(self) -> DataFrame:
-        attributes = {
-            model.DIM_PAYMENT_FORM: ["FormaPagamentoID"],
-            model.DIM_CUSTOMER: ["ClienteID", "Tipo_Pessoa"],
-            model.DIM_INVOICE: ["DateKey"],
-            model.DIM_INSTALMENT: ["NumeroParcela"],
+    def receivables(self, *attributes: str) -> DataFrame:
+        read = self.warehouse.read
+        dimensions = {
+            "FormaPagamentoKey": read(model.DIM_PAYMENT_FORM),
+            "ClienteKey": read(model.DIM_CUSTOMER),
+            "NotaFiscalKey": _with_dates(read(model.DIM_INVOICE), DataVenda="DateKey"),
+            "ParcelaKey": read(model.DIM_INSTALMENT),
         }
-        return self._described(model.FACT_RECEIVABLES, attributes).select(
-            *("RecebimentoID", "ClienteID", "Tipo_Pessoa", "FormaPagamentoID", "NumeroParcela"),
-            strict_key_to_date(F.col("DateKey")).alias("DataVenda"),
-            strict_key_to_date(F.col("DataVencimentoKey")).alias("DataVencimento"),
-            strict_key_to_date(F.col("DataRecebimentoKey")).alias("DataRecebimento"),
-            *("ValorOriginal", "ValorAtual", "ValorRecebido", "DiasEmAtraso"),
+        dates = {"DataVencimento": "DataVencimentoKey", "DataRecebimento": "DataRecebimentoKey"}
+        return _described(_with_dates(read(model.FACT_RECEIVABLES), **dates), dimensions, attributes).select(
+            "RecebimentoID", *dates, "ValorOriginal", "ValorAtual", "ValorRecebido", "DiasEmAtraso", *attributes
         )
 
     def payables(self) -> DataFrame:
-        return self.warehouse.read(model.FACT_PAYABLES).select(
-            "PagamentoID",
-            strict_key_to_date(F.col("DataVencimentoKey")).alias("DataVencimento"),
-            strict_key_to_date(F.col("DataPagamentoKey")).alias("DataPagamento"),
-            *("ValorOriginal", "ValorAtual", "ValorPago", "DiasEmAtraso"),
+        dates = {"DataVencimento": "DataVencimentoKey", "DataPagamento": "DataPagamentoKey"}
+        return _with_dates(self.warehouse.read(model.FACT_PAYABLES), **dates).select(
+            "PagamentoID", *dates, "ValorOriginal", "ValorAtual", "ValorPago", "DiasEmAtraso"
         )
 
     def customers(self) -> DataFrame:
@@ -162,20 +182,27 @@ class WarehouseMart:
         return self.warehouse.read(model.DIM_SELLER).drop("VendedorKey")
 
     def products(self) -> DataFrame:
-        named = self._described(model.DIM_PRODUCT, {model.DIM_SUPPLIER: ["Nome AS supplier_name"]})
+        suppliers = self.warehouse.read(model.DIM_SUPPLIER).withColumnRenamed("Nome", "supplier_name")
+        named = _described(self.warehouse.read(model.DIM_PRODUCT), {"FornecedorKey": suppliers}, ["supplier_name"])
         return named.select("ProdutoID", "Nome", "supplier_name")
 
     def payment_forms(self) -> DataFrame:
         return self.warehouse.read(model.DIM_PAYMENT_FORM).select("FormaPagamentoID")
 
-    def _described(self, table: Table, attributes: dict[Table, list[str]]) -> DataFrame:
-        """The table's rows with some attributes of these dimensions."""
-        described = rows = self.warehouse.read(table)
-        for dimension, wanted in attributes.items():
-            values = self.warehouse.read(dimension).selectExpr(dimension.key, *wanted)
-            described = lookup(described, dimension.key, values, dimension.key, sample_from=rows)
-        return described
-
 
-def _with_values(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+def _with_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
+def _with_dates(rows: DataFrame, **keys: str) -> DataFrame:
+    return rows.withColumns({name: strict_key_to_date(F.col(key)) for name, key in keys.items()})
+
+
+def _described(rows: DataFrame, dimensions: Mapping[str, DataFrame], attributes: Sequence[str]) -> DataFrame:
+    """The rows with the attributes, joined only to those of the `dimensions`, by key, that hold one."""
+    described = rows
+    for key, dimension in dimensions.items():
+        wanted = [name for name in attributes if name in dimension.columns]
+        if wanted:
+            described = lookup(described, key, dimension.select(key, *wanted), key, sample_from=rows)
+    return described

@@ -9,7 +9,7 @@ from starmill.warehouse import model
 from starmill.warehouse.calendar import extend_calendar
 from starmill.warehouse.facts import BILL_VALUES
 from starmill.warehouse.landing import open_sources
-from starmill.warehouse.loading import load_table, loaded_star
+from starmill.warehouse.loading import load_table, loaded_star, screen
 from starmill.warehouse.model import Table
 from starmill.warehouse.store import Warehouse
 
@@ -88,20 +88,20 @@ def load_fact_payables(spark: SparkSession, source: str, warehouse: str | None =
 
 
 def rejected_sales(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """The invoice lines that the sales load quarantines, each with the first test that it failed."""
-    rejects = loaded_star(spark, source, warehouse, model.FACT_SALES).quarantine(model.FACT_SALES)
+    """Quarantine the invoice lines that the sales fact cannot take, each with the first test that it failed."""
+    rejects = screen(model.FACT_SALES, open_sources(spark, source), Warehouse.at(spark, warehouse))
     return rejects.selectExpr("id AS ItemID", "reason", "missing_id", "valor_venda_real AS ValorVendaReal")
 
 
 def rejected_receivables(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """The titles that the receivables load quarantines, each with the first test that it failed."""
-    rejects = loaded_star(spark, source, warehouse, model.FACT_RECEIVABLES).quarantine(model.FACT_RECEIVABLES)
+    """Quarantine the titles that the receivables fact cannot take, each with the first test that it failed."""
+    rejects = screen(model.FACT_RECEIVABLES, open_sources(spark, source), Warehouse.at(spark, warehouse))
     return rejects.selectExpr("id AS RecebimentoID", "reason", "missing_id", "valor_original AS ValorOriginal")
 
 
 def rejected_payables(spark: SparkSession, source: str, warehouse: str | None = None) -> DataFrame:
-    """The bills that the payables load quarantines, each with the required columns that it lacks."""
-    rejects = loaded_star(spark, source, warehouse, model.FACT_PAYABLES).quarantine(model.FACT_PAYABLES)
+    """Quarantine the bills that the payables fact cannot take, each with the required columns that it lacks."""
+    rejects = screen(model.FACT_PAYABLES, open_sources(spark, source), Warehouse.at(spark, warehouse))
     lacking = ", ".join(f"if({column} IS NULL, '{column}', NULL)" for column in BILL_VALUES)
     return rejects.selectExpr(
         "id AS PagamentoID", f"concat_ws(',', {lacking}) AS null_columns", "valor_original AS ValorOriginal"

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starmill.warehouse import dimensions, model
 from starmill.warehouse.calendar import describe_days, extend_calendar
 from starmill.warehouse.incremental import BatchRefused, append
-from starmill.warehouse.loading import NewRows, load_star, load_table
+from starmill.warehouse.loading import NewRows, load_star, load_table, screen
+from starmill.warehouse.store import Warehouse
 from tests.odd_shop import HUGE_ID
 from tests.support import data_files, frame, tuples
 
@@ -43,6 +44,14 @@ def test_quarantine_keeps_source_values_and_the_first_reason(shop_star):
     assert tuples(shop_star.quarantine(model.DIM_CUSTOMER)) == [(4, "Dupla", "Dupla S.A.", "both_kinds", None)]
 
 
+def test_screening_quarantines_what_a_load_would_and_stores_no_fact_row(shop, shop_star, shop_dimensions):
+    fact = model.FACT_RECEIVABLES
+    assert tuples(screen(fact, shop, shop_dimensions)) == tuples(shop_star.quarantine(fact))
+    assert shop_dimensions.read(fact).isEmpty()
+    assert load_table(fact, shop, shop_dimensions).inserted == 8
+    assert tuples(shop_dimensions.quarantine(fact)) == tuples(shop_star.quarantine(fact))
+
+
 def test_rerun_changes_neither_tables_nor_quarantines(shop, shop_star, star_copy):
     assert [report.inserted for report in load_star(shop, star_copy)] == [0] * 13
     for table in model.TABLES:
@@ -101,6 +110,11 @@ def test_second_writer_of_the_same_run_fails(shop, warehouse):
     assert warehouse.read(model.DIM_CATEGORY).count() == 3
 
 
+def test_folder_with_wildcards_in_its_name_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="wildcard"):
+        Warehouse(spark, str(tmp_path / "copy [2]")).exists()
+
+
 def test_strict_load_refuses_the_batch_and_says_why(shop, shop_dimensions):
     fact = model.FACT_PAYABLES
     with pytest.raises(BatchRefused) as refusal:

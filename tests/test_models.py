@@ -86,13 +86,10 @@ def test_later_payments_and_current_state_do_not_change_a_late_payment_score(spa
     assert before and before == pytest.approx(scores_through(targets.LATE_PAYMENT, sources, day))
 
 
-def test_history_of_a_future_title_ends_on_the_last_known_day(shop):
-    titles = SourceMart(shop).receivables()
-    histories = [features.payment_history(titles, day).where("RecebimentoID = 5") for day in (date(2024, 3, 2), None)]
-    assert [tuples(history, "paid_before", "late_before", "overdue_titles") for history in histories] == [
-        [(1, 0, 1)],
-        [(2, 1, 1)],
-    ]
+@pytest.mark.parametrize(("last_known", "counts"), [(date(2024, 3, 2), (1, 0, 1)), (None, (2, 1, 1))])
+def test_history_of_a_future_title_ends_on_the_last_known_day(shop, last_known, counts):
+    history = features.payment_history(SourceMart(shop), known_through=last_known).where("RecebimentoID = 5")
+    assert tuples(history, "paid_before", "late_before", "overdue_titles") == [counts]
 
 
 def test_loaded_model_scores_as_the_fitted_one_and_ranks_open_titles(spark, larger_folder, tmp_path):

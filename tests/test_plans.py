@@ -11,7 +11,7 @@ from starmill.slices.catalog import FORWARD_VALUE
 from starmill.slices.labels import targets_by_horizon
 from starmill.warehouse import facts, model
 from starmill.warehouse.incremental import not_stored
-from starmill.warehouse.marts import SourceMart
+from starmill.warehouse.marts import SourceMart, WarehouseMart
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -49,8 +49,12 @@ def test_period_of_a_slice_reaches_the_scan_below_its_window(shop_star):
     assert scan.endswith("struct<DateKey:int,ClienteKey:bigint,ValorVendaReal:decimal(18,2)>")
 
 
+def test_report_joins_only_the_dimensions_it_needs(shop_star):
+    assert set(re.findall(r"/(Dim\w+)/", plan_of(WarehouseMart(shop_star).sales("ClienteID")))) == {"DimCliente"}
+
+
 def test_all_horizons_share_one_window(shop):
-    assert plan_of(targets_by_horizon(SourceMart(shop).sales(), [7, 30, 90])).count("Window [") == 1
+    assert plan_of(targets_by_horizon(SourceMart(shop).sales("ClienteID"), [7, 30, 90])).count("Window [") == 1
 
 
 def test_top_products_are_cut_before_the_shuffle(shop):

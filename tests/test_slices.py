@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.plans.nightly import run_night, stored_totals
+from starmill.plans.operations import refresh_lake
 from starmill.slices import audit, export, labels, refresh
 from starmill.slices.catalog import FORWARD_VALUE, LATE_PAYMENT, REPURCHASE, SLICES, Lake
 from starmill.warehouse import model
+from starmill.warehouse.corrections import merge_changes
 from starmill.warehouse.loading import load_table
 from tests.support import data_files, tuples
 
@@ -93,7 +95,8 @@ def test_upload_drops_unreadable_dates_and_files_titles_by_their_key(lake, tmp_p
     }
     for piece, lines in records.items():
         (tmp_path / piece.name).write_text("\n".join([",".join(piece.schema), *lines]))
-    assert tuples(export.upload_csv(str(tmp_path), lake), "slice_name", "folder", "row_count") == [
+    export.upload_csv(str(tmp_path), lake)
+    assert tuples(lake.folder_report(), "slice_name", "folder", "row_count") == [
         ("atrasos", "ano=2024/mes=03", 1),
         ("recompra", "ano=2024/mes=01", 1),
     ]
@@ -124,6 +127,17 @@ def test_refresh_rewrites_only_the_months_that_a_new_sale_can_change(shop, shop_
     assert tuples(lake[REPURCHASE].read().drop("ano", "mes")) == tuples(REPURCHASE.derive(shop_dimensions))
 
 
+def test_refresh_carries_a_merged_payment_into_the_lake(spark, shop, star_copy, lake):
+    export.publish(star_copy, lake, 2025, 3)
+    before = data_files(lake.folder)
+    paid = shop["conta_receber"].where("id = 4").withColumn("data_recebimento", F.lit(date(2024, 6, 1)))
+    merge_changes(model.FACT_RECEIVABLES, shop.swap(conta_receber=paid), star_copy)
+
+    refresh_lake(spark, model.FACT_RECEIVABLES, 1, star_copy.folder, lake.folder)
+    assert [str(Path(name).parent) for name in data_files(lake.folder) - before] == ["atrasos/ano=2024/mes=03"]
+    assert tuples(lake[LATE_PAYMENT].read().where("RecebimentoID = 4"), "Atraso30Dias") == [(1,)]
+
+
 def test_night_that_fails_in_a_fact_stops_there_and_is_finished_by_the_next(shop, shop_star, warehouse, lake, tmp_path):
     def stop_in_receivables(written, _report):
         if written.table is model.FACT_RECEIVABLES:
