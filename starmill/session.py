@@ -8,8 +8,6 @@ SETTINGS = {
     # Hot join keys and hot lake months are split by adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A load caches its batch; a small batch should not be cached as thousands of partitions.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One nightly run compiles several hundred stages, and streams repeat theirs for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a small load.

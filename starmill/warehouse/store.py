@@ -205,10 +205,11 @@ class Warehouse:
 
     def load_log(self) -> DataFrame:
         """One report for every committed run of every table."""
-        if not self.exists():
+        folders = (f"{self.folder}/{name}/log" for name in StoragePath(self.spark, self.folder).names("*"))
+        logs = [folder for folder in folders if StoragePath(self.spark, folder).exists()]
+        if not logs:
             return no_rows(self.spark, REPORT_SCHEMA)
-        reader = self.spark.read.schema(ddl(REPORT_SCHEMA))
-        return reader.json(f"{self.folder}/*/log", pathGlobFilter="*.json")
+        return self.spark.read.schema(ddl(REPORT_SCHEMA)).json(logs, pathGlobFilter="*.json")
 
     def register_views(self) -> None:
         """Make the tables, as they stand now, available to `spark.sql` under their names."""

@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.sources.filesystem import StoragePath
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_changing_settings = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-process session may leave it unset."""
@@ -44,7 +48,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for several passes. Their lineage stays, so a lost partition is recomputed."""
+    # Without this setting, a batch of ten rows is cached, and then written, as one part for each
+    # shuffle partition. It is read when `persist` plans the cache, and put back at once.
+    settings = rows.sparkSession.conf
+    with _changing_settings:
+        before = settings.get(_COALESCE_CACHED)
+        settings.set(_COALESCE_CACHED, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_COALESCE_CACHED, before)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

@@ -3,9 +3,10 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmill.threads import run_together
-from starmill.workspace import materialize, shared_folder
+from starmill.workspace import cached, materialize, shared_folder
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -13,6 +14,13 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_small_batch_is_cached_as_one_partition_and_released(spark):
+    with cached(spark.range(100).groupBy(F.col("id") % 50).count()) as batch:
+        assert batch.select(F.spark_partition_id()).distinct().count() == 1
+    assert not batch.is_cached
+    assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == "false"
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
