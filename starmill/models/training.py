@@ -32,7 +32,9 @@ class Fitted:
     def held_out_predictions(self) -> DataFrame:
         """The held-out examples' ids and true values, with a probability `score` or an amount `prediction`."""
         target = self.target
-        estimate = "prediction AS score" if target.is_binary else "expm1(greatest(prediction, 0D)) AS prediction"
+        # The bounds are those of an amount, and keep the estimate for an outlier finite.
+        amount = "least(expm1(greatest(prediction, 0D)), 1E36D) AS prediction"
+        estimate = "prediction AS score" if target.is_binary else amount
         return self.model.predict(target.held_out(self.examples)).selectExpr(*target.ids, target.column, estimate)
 
     def held_out_explanations(self) -> DataFrame:

@@ -1,7 +1,5 @@
 """Joins of many rows to a table of their keys, in which no hot key ends up in one task.
 
-Two things see to that.
-
 Given `sample_from`, a cheap scan with the same key columns as the rows, a join looks for keys that
 would overfill a partition and salts just those (see `skew`).
 

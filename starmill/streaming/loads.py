@@ -18,6 +18,7 @@ from starmill.warehouse.store import LoadReport, Warehouse
 BILL_EVENT_SCHEMA = {**SOURCE_SCHEMAS["conta_pagar"], "version": "int"}
 
 # The payables fact, seen with the column that holds the version of each stored bill.
+# Compact a streamed fact under this declaration; the plain one would leave the column out.
 VERSIONED_PAYABLES = replace(FACT_PAYABLES, fields=(*FACT_PAYABLES.fields, Field("last_version", "int")))
 
 

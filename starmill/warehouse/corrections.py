@@ -103,7 +103,7 @@ def _members(sources: Sources) -> DataFrame:
 def compact(table: Table, warehouse: Warehouse) -> LoadReport:
     """Rewrite the many small folders of frequent loads as one, in files of disjoint id ranges."""
     stored = warehouse.open(table)
-    rows = stored.rows.only(stored.rows.read().orderBy(table.source_id))
+    rows = stored.rows.only(stored.rows.read().orderBy(table.source_id or list(table.schema)))
     rejected = stored.rejected
     if rejected.folders:
         rejected = rejected.only(rejected.read().orderBy("id"))

@@ -1,10 +1,12 @@
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmill.operators.numbering import number_by_id
 from starmill.warehouse import dimensions, model
 from starmill.warehouse.calendar import describe_days, extend_calendar
 from starmill.warehouse.incremental import BatchRefused, append
@@ -102,6 +104,25 @@ def test_load_that_stops_before_its_commit_is_invisible_and_uses_no_keys(shop, s
     assert tuples(shop_dimensions.read(fact)) == tuples(shop_star.read(fact))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_losing_cache_and_shuffle_output_in_mid_load_changes_nothing(spark, shop, shop_star, shop_dimensions):
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def cached_blocks() -> int:
+        return executor.blockManager().master().getStorageStatus()[0].rddBlocks().size()
+
+    def number_after_loss(*arguments):
+        assert cached_blocks()
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for cached in spark._jsc.getPersistentRDDs():
+            executor.blockManager().master().removeRdd(cached, True)
+        return number_by_id(*arguments)
+
+    with patch("starmill.warehouse.incremental.number_by_id", number_after_loss):
+        load_table(model.FACT_SALES, shop, shop_dimensions)
+    assert tuples(shop_dimensions.read(model.FACT_SALES)) == tuples(shop_star.read(model.FACT_SALES))
+
+
 def test_second_writer_of_the_same_run_fails(shop, warehouse):
     stale = warehouse.open(model.DIM_CATEGORY)
     load_table(model.DIM_CATEGORY, shop, warehouse)
