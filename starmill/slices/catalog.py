@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import key_of
+from starmill.functions.dates import date_literal, key_of
 from starmill.functions.money import MONEY, TOTAL, total
 from starmill.operators.joins import union_all
 from starmill.slices import labels
@@ -23,7 +23,8 @@ class Slice:
     """A training set that `label` derives from a fact and the calendar.
 
     A row is dated by its column `day`, which comes from the fact's `day_key`, and depends on no
-    fact row dated before it or more than `horizon` days after it.
+    fact row dated before it or more than `horizon` days after it. A slice that `labels_each_fact_row`
+    has as many rows as its fact.
     """
 
     name: str
@@ -34,6 +35,7 @@ class Slice:
     day_key: str
     day: str
     horizon: int
+    labels_each_fact_row: bool
     amount: str
     target: str
     order_by: tuple[str, ...] = ()
@@ -46,7 +48,13 @@ class Slice:
         needed_through = date.fromordinal(min(last.toordinal() + self.horizon, date.max.toordinal()))
         needed = F.col(self.day_key).between(key_of(first), key_of(needed_through))
         rows = self.label(warehouse.read(self.fact).where(needed), warehouse.read(DIM_CALENDAR))
-        return rows if last == needed_through else rows.where(F.col(self.day) <= last)
+        return rows if last == needed_through else rows.where(F.col(self.day) <= date_literal(last))
+
+    def count_before(self, warehouse: Warehouse, first: date) -> int:
+        """The number of rows dated before `first`, without labelling them where that can be avoided."""
+        if self.labels_each_fact_row:
+            return warehouse.read(self.fact).where(F.col(self.day_key) < key_of(first)).count()
+        return self.derive(warehouse, last=first).where(F.col(self.day) < date_literal(first)).count()
 
     def common_columns(self) -> list[Column]:
         """What all slices have, under shared names."""
@@ -68,6 +76,7 @@ REPURCHASE = Slice(
     day_key="DateKey",
     day="DataVenda",
     horizon=labels.REPURCHASE_DAYS,
+    labels_each_fact_row=True,
     amount="Valor",
     target="Recompra90Dias",
     order_by=("ClienteKey", "DataVenda"),
@@ -97,6 +106,7 @@ LATE_PAYMENT = Slice(
     day_key="DataVencimentoKey",
     day="DataVencimento",
     horizon=0,
+    labels_each_fact_row=True,
     amount="ValorOriginal",
     target="Atraso30Dias",
 )
@@ -109,6 +119,7 @@ FORWARD_VALUE = Slice(
     day_key="DateKey",
     day="Dia",
     horizon=labels.VALUE_DAYS,
+    labels_each_fact_row=False,
     amount="ValorDia",
     target="ValorProximos30Dias",
 )

@@ -45,12 +45,11 @@ def export_csv(warehouse: Warehouse, csv_folder: str, as_of_year: int, years: in
     first = first_kept_day(as_of_year, years)
 
     def export(piece: Slice) -> ExportReport:
-        is_recent, counts = F.col(piece.day) >= first, Observation()
-        rows = piece.derive(warehouse).observe(
-            counts, F.count("*").alias("rows_found"), F.count_if(is_recent).alias("rows_kept")
-        )
-        write_csv(rows.where(is_recent), f"{csv_folder}/{piece.name}")
-        report = ExportReport(piece.name, **counts.get)
+        written = Observation()
+        recent = piece.derive(warehouse, first).observe(written, F.count("*").alias("rows"))
+        write_csv(recent, f"{csv_folder}/{piece.name}")
+        kept = written.get["rows"]
+        report = ExportReport(piece.name, piece.count_before(warehouse, first) + kept, kept)
         log.info("%s", report)
         return report
 

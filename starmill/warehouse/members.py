@@ -13,20 +13,7 @@ LEGAL_PERSON = "Pessoa Jurídica"
 
 def persons(sources: Sources) -> DataFrame:
     """One row per id in any of the three person tables, telling which of them hold it."""
-    listings = union_all(
-        [
-            sources["pessoa"].selectExpr("id", "1 AS in_register"),
-            sources["pessoa_fisica"].selectExpr("id", "nome", "1 AS in_natural"),
-            sources["pessoa_juridica"].selectExpr("id", "razao_social", "1 AS in_legal"),
-        ]
-    )
-    return listings.groupBy("id").agg(
-        F.expr("count(in_register) > 0 AS is_registered"),
-        F.expr("count(in_natural) > 0 AS is_natural"),
-        F.expr("count(in_legal) > 0 AS is_legal"),
-        F.max("nome").alias("nome"),
-        F.max("razao_social").alias("razao_social"),
-    )
+    return _listings(sources).groupBy("id").agg(*_person_columns())
 
 
 def may_be_customer() -> Column:
@@ -51,8 +38,12 @@ def mentions(rows: DataFrame, column: str) -> DataFrame:
 
 
 def buyers(sources: Sources) -> DataFrame:
-    """The `persons` whom an invoice names as its customer."""
-    return mentions(sources["nota_fiscal"], "id_cliente").join(persons(sources), "id")
+    """The `persons` whom an invoice names as its customer.
+
+    They are picked before they are grouped, so a small batch of invoices shuffles only its own buyers.
+    """
+    named = _listings(sources).join(mentions(sources["nota_fiscal"], "id_cliente"), "id")
+    return named.groupBy("id", "source_rows").agg(*_person_columns())
 
 
 def customers(sources: Sources) -> DataFrame:
@@ -67,3 +58,23 @@ def sellers(sources: Sources) -> DataFrame:
 def suppliers(sources: Sources) -> DataFrame:
     """Every id that a product names as its supplier, with its legal name if it has one."""
     return mentions(sources["produto"], "id_fornecedor").join(sources["pessoa_juridica"], "id", "left")
+
+
+def _listings(sources: Sources) -> DataFrame:
+    return union_all(
+        [
+            sources["pessoa"].selectExpr("id", "1 AS in_register"),
+            sources["pessoa_fisica"].selectExpr("id", "nome", "1 AS in_natural"),
+            sources["pessoa_juridica"].selectExpr("id", "razao_social", "1 AS in_legal"),
+        ]
+    )
+
+
+def _person_columns() -> list[Column]:
+    return [
+        F.expr("count(in_register) > 0 AS is_registered"),
+        F.expr("count(in_natural) > 0 AS is_natural"),
+        F.expr("count(in_legal) > 0 AS is_legal"),
+        F.max("nome").alias("nome"),
+        F.max("razao_social").alias("razao_social"),
+    ]
