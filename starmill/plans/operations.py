@@ -15,8 +15,8 @@ from starmill.slices.catalog import SLICES, Lake, register_views
 from starmill.sources.database import Database
 from starmill.sources.filesystem import StoragePath
 from starmill.sources.schemas import SOURCE_SCHEMAS
-from starmill.streaming.job import file_stream
-from starmill.streaming.loads import table_stream
+from starmill.streaming.job import StreamJob, file_stream
+from starmill.streaming.loads import load_batch
 from starmill.warehouse import backup, corrections
 from starmill.warehouse.landing import open_sources
 from starmill.warehouse.loading import NewRows, load_table
@@ -66,8 +66,12 @@ def stream(
 
     With an interval such as '5 minutes' it runs until stopped; without, until it has caught up.
     """
-    rows = file_stream(spark, inbox, SOURCE_SCHEMAS[streamed])
-    job = table_stream(table, streamed, rows, open_sources(spark, source), Warehouse(spark, warehouse))
+
+    def apply_batch(batch: DataFrame) -> None:
+        # Sources are opened for each batch, so that later extracts to a landing area are seen.
+        load_batch(table, streamed, batch, open_sources(spark, source), Warehouse(spark, warehouse))
+
+    job = StreamJob(file_stream(spark, inbox, SOURCE_SCHEMAS[streamed]), apply_batch)
     job.start(checkpoint, every).awaitTermination()
 
 

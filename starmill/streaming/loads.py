@@ -30,7 +30,7 @@ def load_batch(table: Table, source: str, batch: DataFrame, sources: Sources, wa
 def table_stream(table: Table, source: str, rows: DataFrame, sources: Sources, warehouse: Warehouse) -> StreamJob:
     """Keep a dimension or fact current from a stream of `rows` of the source table `source`.
 
-    The other source tables, and the stored dimensions, are read anew for every batch.
+    The stored dimensions are opened anew for every batch.
     """
     return StreamJob(rows, lambda batch: load_batch(table, source, batch, sources, warehouse))
 

@@ -1,11 +1,13 @@
 import os
 import shutil
+import uuid
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from starmill.session import build_session
+from starmill.sources.database import Database
 from starmill.sources.operational import Sources
 from starmill.warehouse.loading import load_star
 from starmill.warehouse.store import Warehouse
@@ -82,3 +84,10 @@ def no_broadcasts(spark) -> Iterator[None]:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def database(spark, tmp_path) -> Database:
+    """An empty, in-memory database of the Derby that ships with Spark."""
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

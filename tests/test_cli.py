@@ -3,9 +3,10 @@ from datetime import date
 import pytest
 
 from starmill import cli
+from starmill.sources.schemas import SOURCE_SCHEMAS
 from starmill.warehouse import model
 from starmill.warehouse.loading import NewRows
-from tests.support import tuples
+from tests.support import data_files, tuples, write_file
 
 TODAY = date(2031, 5, 6)
 
@@ -43,3 +44,42 @@ def test_sql_sees_tables_and_slice_views(spark, shop_star, tmp_path):
         WHERE Recompra90Dias = 1 GROUP BY ClienteID"""
     cli.main(["sql", "--warehouse", shop_star.folder, "--statement", statement, "--out", str(tmp_path / "out")])
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(1, 4), (2, 2)]
+
+
+def run(command: str, **options) -> None:
+    cli.main([command, *(f"--{name.replace('_', '-')}={value}" for name, value in options.items())])
+
+
+def test_a_day_of_upkeep(shop_folder, star_copy, tmp_path, capsys):
+    bills = {"table": "FatoPagamentos", "warehouse": star_copy.folder}
+    new_bill = (5, "N", "2024-01-01", "2024-01-31", None, 1, 1, 1, 1, None)
+    write_file(tmp_path / "inbox" / "new.parquet", SOURCE_SCHEMAS["conta_pagar"], [new_bill])
+    stream = {"streamed": "conta_pagar", "inbox": tmp_path / "inbox", "checkpoint": tmp_path / "progress"}
+    run("stream", source=shop_folder, **stream, **bills)
+    for command in ("load", "retry", "merge"):
+        run(command, source=shop_folder, **bills)
+    run("compact", **bills)
+    run("unused-folders", **bills)
+
+    log = star_copy.load_log().where("table_name = 'FatoPagamentos' AND run > 1").orderBy("run")
+    assert [(report.action, report.inserted) for report in log.collect()] == [
+        ("append", 1),
+        ("append", 0),
+        ("append", 0),
+        ("merge", 0),
+        ("compact", 0),
+    ]
+    assert capsys.readouterr().out.count("/FatoPagamentos/rows/") == 2
+
+
+def test_stages_of_the_night_run_on_their_own(shop_star, tmp_path):
+    run("export-csv", warehouse=shop_star.folder, csv=tmp_path / "csv", as_of_year=2026, years=1)
+    run("upload-csv", csv=tmp_path / "csv", lake=tmp_path / "lake")
+    assert [name.rpartition("/")[0] for name in data_files(tmp_path / "lake")] == ["atrasos/ano=2026/mes=01"]
+
+
+def test_landed_extract_serves_as_a_source_folder(shop, shop_star, database, warehouse, tmp_path):
+    database.append(shop["parcela"], "sales.instalments")
+    run("extract", url=database.url, tables="parcela=sales.instalments", landing=tmp_path / "landing")
+    run("load-dim-instalment", source=tmp_path / "landing", warehouse=warehouse.folder)
+    assert tuples(warehouse.read(model.DIM_INSTALMENT)) == tuples(shop_star.read(model.DIM_INSTALMENT))

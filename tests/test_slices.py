@@ -58,6 +58,11 @@ def test_export_replaces_the_previous_one_and_reads_back_exactly(spark, shop_sta
         assert tuples(export.read_export(spark, str(tmp_path), piece)) == tuples(recent)
 
 
+def test_export_without_recent_rows_still_counts_the_older_ones(shop_star, tmp_path):
+    reports = export.export_csv(shop_star, str(tmp_path), 2040, 1)
+    assert [(report.rows_found, report.rows_kept) for report in reports] == [(12, 0), (8, 0), (1, 0)]
+
+
 def test_export_of_an_empty_warehouse_reports_zeros(warehouse, tmp_path):
     reports = export.export_csv(warehouse, str(tmp_path / "csv"), 2025, 3)
     assert [(report.rows_found, report.rows_kept) for report in reports] == [(0, 0)] * 3

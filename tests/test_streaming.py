@@ -29,7 +29,9 @@ class Inbox:
         self.checkpoint = f"{folder}-progress"
 
     def send(self, rows) -> None:
-        write_file(self.folder / f"{len(data_files(self.folder))}.parquet", self.schema, rows)
+        draft = self.folder / "_draft"
+        write_file(draft, self.schema, rows)
+        draft.rename(self.folder / f"{len(data_files(self.folder))}.parquet")
 
 
 @pytest.fixture
@@ -61,6 +63,18 @@ def test_batches_run_with_adaptive_execution(inbox_of):
     assert "AdaptiveSparkPlan" in plans[0]
 
 
+def test_stream_with_an_interval_keeps_running(inbox_of):
+    inbox, sizes = inbox_of("pessoa"), []
+    query = StreamJob(inbox.stream, lambda batch: sizes.append(batch.count())).start(inbox.checkpoint, "1 second")
+    try:
+        for rows in ([(1,)], [(2,), (3,)]):
+            inbox.send(rows)
+            query.processAllAvailable()
+        assert query.isActive and sizes == [1, 2]
+    finally:
+        query.stop()
+
+
 def test_instalments_get_keys_in_order_of_arrival(shop, shop_star, warehouse, inbox_of):
     table, inbox = model.DIM_INSTALMENT, inbox_of("parcela")
     play(loads.table_stream(table, "parcela", inbox.stream, shop, warehouse), inbox, TABLES["parcela"])
