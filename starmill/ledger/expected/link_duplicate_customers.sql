@@ -1,5 +1,6 @@
 WITH RECURSIVE contacts AS (
-    SELECT id_cliente, translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS contact
+    SELECT id_cliente,
+        translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS contact
     FROM clientes
     WHERE contains(email, '@')
     UNION

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.bounds import Bounds
 
-# A block spans between 2**14 and 2**22 ids, and at most 1/64 of a batch larger than that allows.
+# A block is as wide as 1/64 of the row count, but spans no fewer than 2**14 ids and no more than 2**22.
 MIN_BLOCK_BITS = 14
 MAX_BLOCK_BITS = 22
 BLOCKS_PER_BATCH_BITS = 6

@@ -11,9 +11,11 @@ FROM (
     UNION ALL SELECT 'item_nota_fiscal', 'id_nota_fiscal', id, id_nota_fiscal, 'nota_fiscal' FROM item_nota_fiscal
     UNION ALL SELECT 'parcela', 'id_nota_fiscal', id, id_nota_fiscal, 'nota_fiscal' FROM parcela
     UNION ALL SELECT 'conta_receber', 'id_parcela', id, id_parcela, 'parcela' FROM conta_receber
-    UNION ALL SELECT 'conta_receber', 'id_forma_pagamento', id, id_forma_pagamento, 'list forma_pagamento' FROM conta_receber
+    UNION ALL SELECT 'conta_receber', 'id_forma_pagamento', id, id_forma_pagamento, 'list forma_pagamento'
+        FROM conta_receber
     UNION ALL SELECT 'conta_receber', 'id_situacao', id, id_situacao, 'list situacao_titulo' FROM conta_receber
-    UNION ALL SELECT 'conta_pagar', 'id_forma_pagamento', id, id_forma_pagamento, 'list forma_pagamento' FROM conta_pagar
+    UNION ALL SELECT 'conta_pagar', 'id_forma_pagamento', id, id_forma_pagamento, 'list forma_pagamento'
+        FROM conta_pagar
     UNION ALL SELECT 'conta_pagar', 'id_situacao', id, id_situacao, 'list situacao_titulo' FROM conta_pagar
 ) AS used (table_name, column_name, id, missing_id, target)
 ANTI JOIN (

@@ -19,14 +19,22 @@ WITH required AS (
 cells AS (
     UNPIVOT (
         SELECT 'dominio' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM dominio
-        UNION ALL BY NAME SELECT 'pessoa_fisica' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM pessoa_fisica
-        UNION ALL BY NAME SELECT 'pessoa_juridica' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM pessoa_juridica
-        UNION ALL BY NAME SELECT 'produto' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM produto
-        UNION ALL BY NAME SELECT 'nota_fiscal' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM nota_fiscal
-        UNION ALL BY NAME SELECT 'item_nota_fiscal' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM item_nota_fiscal
-        UNION ALL BY NAME SELECT 'parcela' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM parcela
-        UNION ALL BY NAME SELECT 'conta_receber' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM conta_receber
-        UNION ALL BY NAME SELECT 'conta_pagar' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM conta_pagar
+        UNION ALL BY NAME
+        SELECT 'pessoa_fisica' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM pessoa_fisica
+        UNION ALL BY NAME
+        SELECT 'pessoa_juridica' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM pessoa_juridica
+        UNION ALL BY NAME
+        SELECT 'produto' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM produto
+        UNION ALL BY NAME
+        SELECT 'nota_fiscal' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM nota_fiscal
+        UNION ALL BY NAME
+        SELECT 'item_nota_fiscal' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM item_nota_fiscal
+        UNION ALL BY NAME
+        SELECT 'parcela' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM parcela
+        UNION ALL BY NAME
+        SELECT 'conta_receber' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM conta_receber
+        UNION ALL BY NAME
+        SELECT 'conta_pagar' AS table_name, id, COLUMNS(* EXCLUDE (id)) IS NULL FROM conta_pagar
     )
     ON COLUMNS(* EXCLUDE (table_name, id)) INTO NAME column_name VALUE is_null
 )

@@ -7,7 +7,8 @@ FROM (
     FROM item_nota_fiscal AS line
     LEFT JOIN nota_fiscal ON nota_fiscal.id = id_nota_fiscal
     UNION ALL
-    SELECT 'FatoRecebimentos', vencimento, valor_original, id IN (SELECT RecebimentoID FROM receivables) FROM conta_receber
+    SELECT 'FatoRecebimentos', vencimento, valor_original, id IN (SELECT RecebimentoID FROM receivables)
+        FROM conta_receber
     UNION ALL
     SELECT 'FatoPagamentos', vencimento, valor_original, id IN (SELECT PagamentoID FROM payables) FROM conta_pagar
 ) AS offered (table_name, dated, amount, is_loaded)

@@ -70,6 +70,7 @@ def orphans(sources: Sources) -> DataFrame:
     """Each id that a column names and its target lacks, with the rows that name it.
 
     One scan of a table serves all its columns, and ids are counted before they are looked up.
+    Rows carry the positions of their column (`link`) and its `target` in place of the names.
     """
     links = [(table, column) for table, columns in FOREIGN_KEYS.items() for column in columns]
     targets = sorted({FOREIGN_KEYS[table][column] for table, column in links})

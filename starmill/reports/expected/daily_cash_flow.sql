@@ -5,6 +5,9 @@ WITH movements (Dia, money_in, money_out) AS (
 )
 SELECT Dia, coalesce(sum(money_in), 0) AS received, coalesce(sum(money_out), 0) AS paid, received - paid AS net,
     sum(net) OVER (ORDER BY Dia) AS balance
-FROM (SELECT unnest(generate_series(min(movements.Dia), max(movements.Dia), INTERVAL 1 DAY))::DATE AS Dia FROM movements)
+FROM (
+    SELECT unnest(generate_series(min(movements.Dia), max(movements.Dia), INTERVAL 1 DAY))::DATE AS Dia
+    FROM movements
+)
 LEFT JOIN movements USING (Dia)
 GROUP BY Dia

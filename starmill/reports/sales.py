@@ -19,29 +19,31 @@ def _monthly_sales(mart: Mart, *attributes: str) -> DataFrame:
 def margin_rollup(mart: Mart) -> DataFrame:
     """Lines, invoices, revenue, cost and margin per category and month, with subtotals and a total.
 
-    An invoice can span categories but has one date. So invoices are told apart only up to the
-    month, and years and the total are added up from the months.
+    Amounts shrink to a few groups within each task, while invoices must be told apart one by one,
+    so the two are aggregated separately. An invoice can span categories but has one date, so its
+    counts for years and the total are added up from the months.
     """
-    invoice = ["Ano", "Mes", "invoice"]
-    sums = [F.sum(name).alias(name) for name in ("line_count", *_AMOUNTS)]
-    per_invoice = (
-        _monthly_sales(mart, "CategoriaID")
-        .groupingSets([[*invoice, "CategoriaID"], invoice], *invoice, "CategoriaID")
-        .agg(
-            F.grouping("CategoriaID").alias("is_subtotal"),
-            F.count("*").alias("line_count"),
-            *(F.sum(amount).alias(name) for name, amount in _AMOUNTS.items()),
-        )
+    lines, month = _monthly_sales(mart, "CategoriaID"), ["Ano", "Mes"]
+    amounts = (
+        lines.groupBy(*month, "CategoriaID")
+        .agg(F.count("*").alias("line_count"), *(F.sum(amount).alias(name) for name, amount in _AMOUNTS.items()))
+        .selectExpr("*", "explode(array('category', 'month', 'year', 'total')) AS grain")
     )
-    return (
-        per_invoice.groupBy("is_subtotal", "Ano", "Mes", "CategoriaID")
-        .agg(F.count("*").alias("invoices"), *sums)
+    invoice = [*month, "invoice"]
+    invoices = (
+        lines.groupingSets([[*invoice, "CategoriaID"], invoice], *invoice, "CategoriaID")
+        .agg(F.grouping("CategoriaID").alias("is_subtotal"))
+        .groupBy(*month, "CategoriaID", "is_subtotal")
+        .agg(F.count("*").alias("invoices"))
         .selectExpr("*", "explode(if(is_subtotal = 1, array('month', 'year', 'total'), array('category'))) AS grain")
+    )
+    return (
+        union_all([amounts, invoices])
         .groupBy(
             "grain",
-            F.expr("if(grain = 'total', NULL, Ano) AS Ano"),
-            F.expr("if(grain IN ('year', 'total'), NULL, Mes) AS Mes"),
-            "CategoriaID",
+            F.expr("if(grain <> 'total', Ano, NULL) AS Ano"),
+            F.expr("if(grain IN ('category', 'month'), Mes, NULL) AS Mes"),
+            F.expr("if(grain = 'category', CategoriaID, NULL) AS CategoriaID"),
         )
         .agg(
             F.sum("line_count").alias("line_count"),
