@@ -25,12 +25,14 @@ _UNIQUE_COLUMNS = [(table, column) for table in TABLES for column in dict.fromke
 def violations(warehouse: Warehouse) -> DataFrame:
     """One row per stored row that breaks a constraint: table_name, key, and all that it has `broken`.
 
-    A first pass over the keys alone finds the values that are repeated or missing. A table is then
-    joined only for constraints that have such values, so a sound fact is never shuffled.
+    A first pass over the keys alone finds the constraints that fail at all. Only for these are the
+    bad values looked for and joined back, so the rows of a sound fact are never shuffled.
     """
     tables = {table: warehouse.read(table) for table in reversed(TABLES)}
-    bad_values = materialize(_bad_key_values(tables))
-    failing = {tuple(row) for row in bad_values.select("kind", "unique_column").distinct().collect()}
+    key_values = _key_values(tables)
+    failing = _failing_constraints(key_values)
+    suspects = key_values.where(F.col("unique_column").isin([unique_column for _, unique_column in failing]))
+    bad_values = materialize(_bad_values(suspects)) if failing else None
 
     def violating(table: Table, rows: DataFrame) -> DataFrame:
         constraints = value_constraints(table)
@@ -78,20 +80,39 @@ def _key_constraints(table: Table) -> list[tuple[str, str, int]]:
     return own + foreign
 
 
-def _bad_key_values(tables: dict[Table, DataFrame]) -> DataFrame:
-    """The values of unique columns that several rows hold, or that are referred to and none holds."""
+def _key_values(tables: dict[Table, DataFrame]) -> DataFrame:
+    """Every value of a unique column, with `holds` 1, and of a foreign key to one, with `holds` 0."""
 
-    def key_values(table: Table, rows: DataFrame) -> DataFrame:
+    def stacked(table: Table, rows: DataFrame) -> DataFrame:
         uses = [
             f"{unique_column}, bigint({column}), {int(kind == UNIQUE)}"
             for kind, column, unique_column in _key_constraints(table)
         ]
         return rows.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (unique_column, value, holds)")
 
+    return union_all(stacked(table, rows) for table, rows in tables.items()).where("value IS NOT NULL")
+
+
+def _failing_constraints(key_values: DataFrame) -> set[tuple[str, int]]:
+    """The (kind, unique column) pairs that have a bad value.
+
+    Keys are dense, so they are grouped 64 at a time, as the bits of a word. A repeated value sets
+    fewer bits than there are holders, and an orphan sets a bit that no holder does.
+    """
+    words = key_values.groupBy("unique_column", F.shiftright("value", 6)).agg(
+        F.sum("holds").alias("holders"),
+        F.expr("bit_or(shiftleft(bigint(holds), int(value & 63))) AS held"),
+        F.expr("bit_or(shiftleft(1L, int(value & 63))) AS named"),
+    )
+    kinds = f"array(if(holders > bit_count(held), '{UNIQUE}', NULL), if(named <> held, '{FOREIGN_KEY}', NULL))"
+    failures = words.selectExpr(f"explode({kinds}) AS kind", "unique_column").where("kind IS NOT NULL")
+    return set(map(tuple, failures.distinct().collect()))
+
+
+def _bad_values(key_values: DataFrame) -> DataFrame:
+    """The values of unique columns that several rows hold, or that are referred to and none holds."""
     return (
-        union_all(key_values(table, rows) for table, rows in tables.items())
-        .where("value IS NOT NULL")
-        .groupBy("unique_column", "value")
+        key_values.groupBy("unique_column", "value")
         .agg(F.sum("holds").alias("holders"))
         .where("holders <> 1")
         .selectExpr(f"if(holders = 0, '{FOREIGN_KEY}', '{UNIQUE}') AS kind", "unique_column", "value")

@@ -36,6 +36,13 @@ def test_validation_finds_repeats_and_orphans_and_counts_each_row_once(spark, st
     ]
 
 
+@pytest.mark.parametrize("orphan", [6, 63, 65, -1, -(2**63)])
+def test_one_orphan_is_found_wherever_its_value_lies(star_copy, orphan):
+    smuggle_in(star_copy, model.FACT_SALES, "ItemID = 2", VendasKey=63, ItemID=-1, ClienteKey=orphan)
+    found = constraints.violations(star_copy).where("table_name = 'FatoVendas' AND key = 63")
+    assert tuples(found, "inline(broken)") == [("foreign_key", "ClienteKey")]
+
+
 def test_control_totals_fail_on_a_single_cent(shop, shop_star):
     raised = shop["conta_pagar"].withColumn("valor_original", F.expr("valor_original + if(id = 9, 0.01, 0)"))
     with pytest.raises(control_totals.OutOfBalance) as failure:
