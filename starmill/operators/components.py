@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import lookup
-from starmill.workspace import materialize
+from starmill.workspace import materialize, scratch_tables
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
     """(node, component) for each linked node but the smallest of its component, which names it."""
-    edges = materialize(_edges(links, first, second))
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges), edges))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    with scratch_tables(links.sparkSession) as keep:
+        edges = keep(_edges(links, first, second))
+        while not _only_stars(edges):
+            edges = keep(_small_star(_large_star(edges), edges))
+        return materialize(edges.select(F.col("high").alias("node"), F.col("low").alias("component")))
 
 
 def _edges(links: DataFrame, first: str, second: str) -> DataFrame:

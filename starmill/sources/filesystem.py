@@ -15,6 +15,10 @@ class StoragePath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its file system named."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -41,11 +45,14 @@ class StoragePath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
         draft = StoragePath(self._spark, f"{self._text}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self._text)
@@ -56,6 +63,11 @@ class StoragePath:
         if other.exists() or not self._fs.rename(self._path, other._path):
             raise FileExistsError(target)
 
+    def remove(self) -> None:
+        """Remove a folder that this application made for itself."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
     def remove_on_exit(self) -> None:
         """Have a folder that this application made for itself removed when the application ends."""
         self._fs.deleteOnExit(self._path)

@@ -4,15 +4,18 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill.sources.filesystem import StoragePath
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _changing_settings = threading.Lock()
+_local_folders: dict[str, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -23,8 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmill-"))
-    return context.getCheckpointDir()
+    with _changing_settings:
+        if context.applicationId not in _local_folders:
+            _local_folders[context.applicationId] = Path(tempfile.mkdtemp(prefix="starmill-")).as_uri()
+            StoragePath(spark, _local_folders[context.applicationId]).remove_on_exit()
+    return _local_folders[context.applicationId]
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -38,11 +44,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     The copy has no lineage, outlives any executor and has a size that the optimizer knows.
     It is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    StoragePath(spark, folder).remove_on_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _stored(rows, new_folder(rows.sparkSession, "intermediate"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A `materialize` for the steps of one computation, whose copies are removed when the block ends."""
+    folders = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        folder = new_folder(spark, "scratch")
+        folders.append(folder)
+        return _stored(rows, folder)
+
+    try:
+        yield keep
+    finally:
+        for folder in folders:
+            StoragePath(spark, folder).remove()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free each action's shuffle files when it ends, so that a chain of steps needs only its largest step's disk."""
+    before = spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
 
 
 @contextmanager
@@ -62,3 +92,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    StoragePath(rows.sparkSession, folder).remove_on_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
