@@ -7,8 +7,9 @@ alike and compress well, so it can overlook a partition that has many times the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.workspace import shuffle_partitions
+
 SAMPLE_FRACTION = 0.005
-MAX_HOT_VALUES = 1000
 MAX_SALTS = 10_000
 
 
@@ -24,7 +25,7 @@ def hot_values(rows: DataFrame, expression: str) -> list[int]:
 
     They come from a sample, and only steer where rows go: a wrong guess changes no result.
     """
-    most = min(_shuffle_partitions(rows), MAX_HOT_VALUES)
+    most = shuffle_partitions(rows.sparkSession)
     counts = rows.selectExpr(f"{expression} AS value").sample(SAMPLE_FRACTION, seed=0).rollup("value").count()
     largest = dict(counts.where("count > 1").orderBy(F.desc("count")).take(most + 1))
     sampled = largest.pop(None, 0)
@@ -39,12 +40,8 @@ def salted_join(
     The salt is the number of the row's input partition. That spreads even identical rows, and unlike
     a random salt it does not depend on row order, so a retried task sends each row where it did before.
     """
-    salts = min(_shuffle_partitions(rows), MAX_SALTS)
+    salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
     dealt = rows.withColumn("_salt", F.when(row_is_hot, F.spark_partition_id() % salts).otherwise(0))
     last_salt = F.when(entry_is_hot, salts - 1).otherwise(0)
     repeated = table.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
     return dealt.join(repeated, [*conditions, F.col("_salt") == F.col("_copy")], how).drop("_salt", "_copy")
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
