@@ -49,19 +49,19 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     stays null; it has no spans, nor has an empty one. Each row is treated alone, so repeats stay
     equal. Other columns are kept, but one named `pii` is replaced.
     """
+    found = docs.select(F.struct("*").alias("row"), pseudonymized(F.col("text"), key).alias("new"))
+    row = F.col("row").withField("text", F.col("new.text")).withField("pii", F.col("new.pii"))
+    return found.select(row.alias("row")).select("row.*")
+
+
+def pseudonymized(text: Column, key: str) -> Column:
+    """A struct of the `text` with pseudonyms and their spans, `pii`."""
     if not key:
         raise ValueError("Pseudonyms need a key.")
-    text = F.col("text")
+    no_spans = F.array().cast("array<struct<kind:string,start:int,length:int>>")
     # Every kind has a digit or an at sign, and finding one is far cheaper than the full pattern.
     rewritten = F.when(text.rlike("[0-9@]"), _rewrite(text, key))
-    no_spans = F.array().cast("array<struct<kind:string,start:int,length:int>>")
-    found = docs.select(F.struct("*").alias("row"), rewritten.alias("new"))
-    row = (
-        F.col("row")
-        .withField("text", F.coalesce("new.text", "row.text"))
-        .withField("pii", F.coalesce("new.pii", no_spans))
-    )
-    return found.select(row.alias("row")).select("row.*")
+    return F.coalesce(rewritten, F.struct(text.alias("text"), no_spans.alias("pii")))
 
 
 def _rewrite(text: Column, key: str) -> Column:

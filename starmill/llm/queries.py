@@ -3,21 +3,29 @@
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.llm.extraction import extract_main_text
 from starmill.llm.jaccard import jaccard_components
+from starmill.llm.labelled import in_fold
 from starmill.llm.linking import Similarity
 from starmill.llm.minhash import MinHash
 from starmill.llm.mixing import cyclic_weights, plan_mix
+from starmill.llm.neighbours import VectorIndex
 from starmill.llm.packing import pack
 from starmill.llm.pii import pseudonymize
+from starmill.llm.quality import KEEP_FROM, score_quality, train_quality
 from starmill.llm.sharding import assign_shards
 from starmill.llm.tables import read_table
 from starmill.llm.tokens import SEQUENCE_TOKENS, token_pieces
+from starmill.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity
 
 PSEUDONYM_SETTING = "spark.starmill.pseudonym.secret"
 TOKENIZER_NAME = "word_bpe_49k.json"
+# For each classifier the number of folds, and the one whose labels it never sees.
+QUALITY_HOLD_OUT = (4, 2)
+TOXICITY_HOLD_OUT = (5, 0)
 
 _TRIAL_KEY = "starmill trial key"
 _log = logging.getLogger(__name__)
@@ -70,3 +78,33 @@ def group_similar_documents(spark: SparkSession, source: str, width: int = 5, pe
 def shard_documents(spark: SparkSession, source: str, shards: int = 64) -> DataFrame:
     """Give each document its shard, which mostly stays the same when the number of shards changes."""
     return assign_shards(read_table(spark, source, "documents"), shards)
+
+
+def classify_quality(spark: SparkSession, source: str, threshold: float = KEEP_FROM) -> DataFrame:
+    """Score every document's quality. A quarter of the documents is held out from learning, for measuring."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(*QUALITY_HOLD_OUT)
+    model = train_quality(docs, read_table(spark, source, "labels").where(~held_out))
+    return _verdicts(score_quality(docs, model), held_out, threshold)
+
+
+def classify_toxicity(spark: SparkSession, source: str, threshold: float = TOXIC_FROM) -> DataFrame:
+    """Score every document's toxicity. A fifth of the documents is held out from learning, for measuring."""
+    docs, held_out = read_table(spark, source, "documents"), in_fold(*TOXICITY_HOLD_OUT)
+    model = train_toxicity(docs, read_table(spark, source, "labels").where(~held_out))
+    return _verdicts(score_toxicity(docs, model), held_out, threshold)
+
+
+def extract_articles(spark: SparkSession, source: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return extract_main_text(read_table(spark, source, "pages"))
+
+
+def find_nearest_vectors(spark: SparkSession, source: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """Find, among all embeddings, the nearest to each one whose id is a multiple of `query_every`."""
+    vectors = read_table(spark, source, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

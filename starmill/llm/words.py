@@ -103,8 +103,11 @@ def is_space(data: np.ndarray) -> np.ndarray:
 
 
 def is_letter_or_digit(data: np.ndarray) -> np.ndarray:
-    """Every byte of a character beyond ASCII counts as a letter."""
-    return ((data | 0x20) - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+    """Beyond ASCII, all are letters but the punctuation and symbols of U+0080 to U+00BF and U+2000 to U+2FFF."""
+    found = ((data | 0x20) - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+    for first_byte, length in ((0xC2, 2), (0xE2, 3)):
+        found[np.flatnonzero(data[:-length] == first_byte)[:, None] + np.arange(length)] = False
+    return found
 
 
 def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
