@@ -18,7 +18,10 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def permute(number: Column, high: Column | int, low: Column | int, key: str, tweak: Column | str) -> Column:
-    """The image of a number below `high * low`, which must fit a bigint. Each tweak has a permutation of its own."""
+    """The image of a number below `high * low`, which must fit a bigint. Each tweak has a permutation of its own.
+
+    If a factor is 1, as for a single symbol, the permutation is only a keyed rotation.
+    """
     high, low = F.lit(high).cast("bigint"), F.lit(low).cast("bigint")
 
     def halves(left: Column, right: Column) -> Column:
