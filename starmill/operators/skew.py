@@ -4,10 +4,13 @@ Adaptive execution judges a partition by its compressed bytes. The rows of a hot
 alike and compress well, so it can overlook a partition that has many times the rows of the others.
 """
 
+from dataclasses import dataclass, field
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.workspace import shuffle_partitions
+from starmill.workspace import input_bytes, shuffle_partitions
 
 SAMPLE_FRACTION = 0.005
 MAX_SALTS = 10_000
@@ -15,21 +18,32 @@ MAX_SALTS = 10_000
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether all that the table is computed from is within Spark's limit for broadcasts."""
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def hot_values(rows: DataFrame, expression: str) -> list[int]:
     """The values of a non-null expression that have more rows than a shuffle partition should.
 
-    They come from a sample, and only steer where rows go: a wrong guess changes no result.
+    They come from a sample, and only steer where rows go: a wrong guess changes no result. The
+    answer can therefore be remembered, and all joins on one key of one table share a single sample.
     """
-    most = shuffle_partitions(rows.sparkSession)
-    counts = rows.selectExpr(f"{expression} AS value").sample(SAMPLE_FRACTION, seed=0).rollup("value").count()
-    largest = dict(counts.where("count > 1").orderBy(F.desc("count")).take(most + 1))
+    most, values = shuffle_partitions(rows.sparkSession), rows.selectExpr(f"{expression} AS value")
+    return _sampled(_Question(values.semanticHash(), most, values))
+
+
+@dataclass(frozen=True)
+class _Question:
+    plan_hash: int
+    partitions: int
+    values: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _sampled(question: _Question) -> list[int]:
+    counts = question.values.sample(SAMPLE_FRACTION, seed=0).rollup("value").count()
+    largest = dict(counts.where("count > 1").orderBy(F.desc("count")).take(question.partitions + 1))
     sampled = largest.pop(None, 0)
-    return sorted(value for value, count in largest.items() if count * most > sampled)
+    return sorted(value for value, count in largest.items() if count * question.partitions > sampled)
 
 
 def salted_join(

@@ -40,7 +40,8 @@ def violations(warehouse: Warehouse) -> DataFrame:
             if (kind, unique_column) in failing:
                 flag = f"_{kind}_{column}"
                 found = bad_values.where(f"kind = '{kind}' AND unique_column = {unique_column}")
-                rows = lookup(rows, column, found.selectExpr("value", f"true AS {flag}"), "value")
+                flagged = found.selectExpr("value", f"true AS {flag}")
+                rows = lookup(rows, column, flagged, "value", sample_from=tables[table])
                 constraints[kind, column] = F.col(flag)
         return rows.where(reduce(or_, constraints.values())).select(
             F.expr(f"'{table.name}' AS table_name"),

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.sources.filesystem import StoragePath
 
+MOST_CACHED_BYTES = 4 << 30
+
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _changing_settings = threading.Lock()
@@ -94,6 +96,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def reused(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows for several passes: cached, or staged in the shared folder if their inputs are large."""
+    if input_bytes(rows) <= MOST_CACHED_BYTES:
+        with cached(rows):
+            yield rows
+    else:
+        with scratch_tables(rows.sparkSession) as keep:
+            yield keep(rows)
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size that Spark's optimizer sees for all that the rows are computed from."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
