@@ -1,5 +1,7 @@
 """Date keys (the integer yyyymmdd) and month arithmetic."""
 
+from calendar import monthrange
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -55,6 +57,25 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def month_of(day: date) -> int:
+    """The `month_number` of a Python date."""
+    return day.year * 12 + day.month - 1
+
+
+def months_through(months: Iterable[int], days_after: int) -> list[int]:
+    """The months with these numbers, and those that begin within so many days after one of them ends."""
+    found = set()
+    for month in months:
+        end = first_day(month).replace(day=monthrange(month // 12, month % 12 + 1)[1])
+        found.update(range(month, month_of(days_later(end, days_after)) + 1))
+    return sorted(found)
+
+
+def days_later(day: date, days: int) -> date:
+    """So many days later, or the last day there is."""
+    return date.fromordinal(min(day.toordinal() + days, date.max.toordinal()))
+
+
 def first_day(number: int) -> date:
     """The first day of the month with this `month_number`, as a Python date."""
     return date(number // 12, number % 12 + 1, 1)

@@ -1,13 +1,13 @@
 """What the exports need to know about each slice, and the slices' place in the lake."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import date_literal, key_of
+from starmill.functions.dates import date_literal, days_later, key_of, month_number, month_of, months_through
 from starmill.functions.money import MONEY, TOTAL, total
 from starmill.operators.joins import union_all
 from starmill.slices import labels
@@ -45,16 +45,16 @@ class Slice:
 
         The period is applied to the fact's scan, since Spark moves no such filter below a window.
         """
-        needed_through = date.fromordinal(min(last.toordinal() + self.horizon, date.max.toordinal()))
+        needed_through = days_later(last, self.horizon)
+        facts = warehouse.loaded(self.fact).read(months=range(month_of(first), month_of(needed_through) + 1))
         needed = F.col(self.day_key).between(key_of(first), key_of(needed_through))
-        rows = self.label(warehouse.read(self.fact).where(needed), warehouse.read(DIM_CALENDAR))
+        rows = self.label(facts.where(needed), warehouse.read(DIM_CALENDAR))
         return rows if last == needed_through else rows.where(F.col(self.day) <= date_literal(last))
 
-    def count_before(self, warehouse: Warehouse, first: date) -> int:
-        """The number of rows dated before `first`, without labelling them where that can be avoided."""
-        if self.labels_each_fact_row:
-            return warehouse.read(self.fact).where(F.col(self.day_key) < key_of(first)).count()
-        return self.derive(warehouse, last=first).where(F.col(self.day) < date_literal(first)).count()
+    def derive_months(self, warehouse: Warehouse, months: Sequence[int]) -> DataFrame:
+        """The rows of these months, from the fact's folders for them and their horizons, and for no month between."""
+        facts = warehouse.loaded(self.fact).read(months=months_through(months, self.horizon))
+        return self.label(facts, warehouse.read(DIM_CALENDAR)).where(month_number(self.day).isin(*months))
 
     def common_columns(self) -> list[Column]:
         """What all slices have, under shared names."""
@@ -127,10 +127,13 @@ SLICES = (REPURCHASE, LATE_PAYMENT, FORWARD_VALUE)
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Make the warehouse's tables and the three slices available to `spark.sql`."""
+    """Make the warehouse's tables and the slices of its loaded facts available to `spark.sql`."""
     warehouse.register_views()
     for piece in SLICES:
-        piece.derive(warehouse).createOrReplaceTempView(piece.view)
+        if warehouse.exists(piece.fact):
+            piece.derive(warehouse).createOrReplaceTempView(piece.view)
+        else:
+            warehouse.spark.catalog.dropTempView(piece.view)
 
 
 @dataclass(frozen=True)

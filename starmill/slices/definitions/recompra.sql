@@ -4,10 +4,14 @@
 WITH day_parts AS (
     SELECT DISTINCT ClienteKey, DateKey, VendasKey div 1024 % 256 AS part FROM FatoVendas
 ),
+dated AS (
+    SELECT day_parts.*, coalesce(Data, raise_error('The calendar has no day ' || DateKey)) AS Data
+    FROM day_parts
+    LEFT JOIN DimTempo USING (DateKey)
+),
 labelled AS (
     SELECT ClienteKey, DateKey, part, Data, count(*) OVER through_horizon > count(*) OVER through_day AS buys_again
-    FROM day_parts
-    JOIN DimTempo USING (DateKey)
+    FROM dated
     WINDOW
         through_day AS (PARTITION BY ClienteKey ORDER BY Data RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
         through_horizon AS (PARTITION BY ClienteKey ORDER BY Data RANGE BETWEEN UNBOUNDED PRECEDING AND 90 FOLLOWING)

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import key_to_date
 from starmill.slices.catalog import LATE_PAYMENT, SLICES, Lake, Slice
+from starmill.slices.refresh import count_before
 from starmill.sources.csv_files import read_csv, write_csv
 from starmill.sources.filesystem import StoragePath
 from starmill.sources.schemas import conform
 from starmill.threads import run_together
 from starmill.warehouse.store import Warehouse
+from starmill.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +51,7 @@ def export_csv(warehouse: Warehouse, csv_folder: str, as_of_year: int, years: in
         recent = piece.derive(warehouse, first).observe(written, F.count("*").alias("rows"))
         write_csv(recent, f"{csv_folder}/{piece.name}")
         kept = written.get["rows"]
-        report = ExportReport(piece.name, piece.count_before(warehouse, first) + kept, kept)
+        report = ExportReport(piece.name, count_before(piece, warehouse, first) + kept, kept)
         log.info("%s", report)
         return report
 
@@ -84,17 +86,22 @@ def publish(warehouse: Warehouse, lake: Lake, as_of_year: int, years: int) -> No
 def slices_from_sql(warehouse: Warehouse, sql_folder: str | None = None) -> dict[Slice, DataFrame]:
     """Each slice as defined by `<sql_folder>/<name>.sql`, in Spark SQL over the warehouse's tables.
 
-    Without a folder, the definitions that ship with this package are used.
+    Without a folder, the definitions that ship with this package are used. Each is run once, and its rows are stored.
     """
     spark = warehouse.spark
 
     def definition(piece: Slice) -> str:
         if sql_folder:
             return StoragePath(spark, f"{sql_folder}/{piece.name}.sql").read_text()
-        return (files(__package__) / "definitions" / f"{piece.name}.sql").read_text(encoding="utf-8")
+        return shipped_sql(piece.name)
 
     warehouse.register_views()
-    return {piece: conform(spark.sql(definition(piece)), piece.schema) for piece in SLICES}
+    stored = _for_each_slice(spark, lambda piece: materialize(conform(spark.sql(definition(piece)), piece.schema)))
+    return dict(zip(SLICES, stored))
+
+
+def shipped_sql(name: str) -> str:
+    return (files(__package__) / "definitions" / f"{name}.sql").read_text(encoding="utf-8")
 
 
 def publish_rows(slices: dict[Slice, DataFrame], lake: Lake, as_of_year: int, years: int) -> None:

@@ -90,4 +90,6 @@ def targets_by_horizon(sales: DataFrame, horizons: Sequence[int]) -> DataFrame:
 
 
 def _dated(rows: DataFrame, calendar: DataFrame, name: str) -> DataFrame:
-    return lookup(rows, "DateKey", calendar.selectExpr("DateKey", f"Data AS {name}"), "DateKey", "inner")
+    """The rows with their day. A key that the calendar lacks fails the job, as losing its row would change labels."""
+    days = lookup(rows, "DateKey", calendar.selectExpr("DateKey", f"Data AS {name}"), "DateKey")
+    return days.withColumn(name, F.expr(f"coalesce({name}, raise_error('The calendar has no day ' || DateKey))"))

@@ -1,13 +1,16 @@
 """Correcting a published slice after new facts arrive, without exporting all of it again."""
 
-from datetime import date, timedelta
+import json
+from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import date_literal, first_day, key_to_date, month_number
+from starmill.functions.dates import date_literal, key_to_date, month_number, month_of
 from starmill.operators.joins import lookup
 from starmill.slices.catalog import REPURCHASE, Lake, Slice
+from starmill.sources.filesystem import StoragePath
 from starmill.warehouse.model import DIM_CUSTOMER
 from starmill.warehouse.store import Warehouse
 from starmill.workspace import materialize
@@ -24,13 +27,6 @@ def months_affected(days: DataFrame, horizon: int, first: date = date.min) -> li
     return sorted(month for (month,) in months.distinct().collect())
 
 
-def period_of(months: list[int]) -> tuple[date, date]:
-    """The first and last day of a sorted list of month numbers."""
-    last_month = first_day(months[-1])
-    is_end_of_time = last_month == date.max.replace(day=1)
-    return first_day(months[0]), date.max if is_end_of_time else first_day(months[-1] + 1) - timedelta(days=1)
-
-
 def stale_months(piece: Slice, warehouse: Warehouse, published_run: int, first: date = date.min) -> list[int]:
     """The months of a slice that its fact's runs after `published_run` have added or changed rows for."""
     changed = warehouse.read(piece.fact, audit=True).where(
@@ -42,8 +38,31 @@ def stale_months(piece: Slice, warehouse: Warehouse, published_run: int, first:
 def republish_months(piece: Slice, warehouse: Warehouse, lake: Lake, months: list[int]) -> None:
     """Derive these months anew, from their facts and the horizon after them, and replace them."""
     if months:
-        rows = piece.derive(warehouse, *period_of(months))
-        lake[piece].replace_months(rows.where(month_number(piece.day).isin(months)))
+        lake[piece].replace_months(piece.derive_months(warehouse, months))
+
+
+def count_before(piece: Slice, warehouse: Warehouse, first: date) -> int:
+    """The number of a slice's rows in the months before that of `first`.
+
+    Where only labelling can tell, the counts by month are kept beside the fact, and a later call
+    labels just the months that the runs since can have changed.
+    """
+    stored, end = warehouse.loaded(piece.fact), month_of(first)
+    if piece.labels_each_fact_row:
+        return stored.read(months=range(end)).count()
+
+    folder = f"{stored.folder}/counts/{piece.name}/{first:%Y-%m}"
+    if latest := StoragePath(warehouse.spark, folder).last_name("*.json"):
+        run, known = json.loads(StoragePath(warehouse.spark, f"{folder}/{latest}").read_text())
+        stale = [month for month in stale_months(piece, warehouse, run) if month < end]
+        counts, rows = dict(known) | dict.fromkeys(stale, 0), piece.derive_months(warehouse, stale)
+    else:
+        counts, rows = {}, piece.derive(warehouse, last=first)
+    counts.update(rows.groupBy(month_number(piece.day).alias("month")).count().where(F.col("month") < end).collect())
+    with suppress(FileExistsError):
+        entry = json.dumps([stored.run, sorted(counts.items())])
+        StoragePath(warehouse.spark, f"{folder}/{stored.run:010d}.json").create_text(entry)
+    return sum(counts.values())
 
 
 def refresh_repurchase(warehouse: Warehouse, lake: Lake, published_run: int, first: date = date.min) -> DataFrame:

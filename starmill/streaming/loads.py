@@ -1,7 +1,5 @@
 """Streams into warehouse tables, through the same loads that the nightly run uses."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +9,12 @@ from starmill.streaming.job import StreamJob
 from starmill.warehouse.facts import payables_from
 from starmill.warehouse.incremental import merge
 from starmill.warehouse.loading import NewRows, load_table
-from starmill.warehouse.model import FACT_PAYABLES, Field, Table
+from starmill.warehouse.model import FACT_PAYABLES, Table
 from starmill.warehouse.store import LoadReport, Warehouse
 
 # An event is a whole bill as it stood at its `version`, which counts from 1.
 BILL_EVENT_SCHEMA = {**SOURCE_SCHEMAS["conta_pagar"], "version": "int"}
 
-# The payables fact, seen with the column that holds the version of each stored bill.
-# Compact a streamed fact under this declaration; the plain one would leave the column out.
-VERSIONED_PAYABLES = replace(FACT_PAYABLES, fields=(*FACT_PAYABLES.fields, Field("last_version", "int")))
-
 
 def load_batch(table: Table, source: str, batch: DataFrame, sources: Sources, warehouse: Warehouse) -> LoadReport:
     """Load a table from rows of the source table `source`, which may be stored already or out of order."""
@@ -40,7 +34,7 @@ def settlements_stream(events: DataFrame, warehouse: Warehouse) -> StreamJob:
 
     def apply_batch(batch: DataFrame) -> LoadReport:
         latest = batch.groupBy("id").agg(F.max_by(F.struct("*"), "version").alias("bill")).select("bill.*")
-        bills = payables_from(latest, warehouse, F.col("version").alias("last_version"))
-        return merge(warehouse.open(VERSIONED_PAYABLES), bills, origin=batch, version="last_version")
+        bills = payables_from(latest, warehouse, F.col("version").alias(FACT_PAYABLES.version))
+        return merge(warehouse.open(FACT_PAYABLES), bills, origin=batch)
 
     return StreamJob(events, apply_batch)

@@ -2,7 +2,7 @@
 
 A sale changes the targets of the days before it, and may itself come late. So each batch first
 adds its sales to a stored table, each line once, and then derives anew from that table just the
-part of the result that they can have changed. A stop between the two steps is healed by the replay.
+months of the result that they can have changed. A stop between the two steps is healed by the replay.
 """
 
 from collections.abc import Iterator
@@ -12,13 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import date_literal, month_number
+from starmill.functions.dates import month_number, months_through
 from starmill.functions.money import MONEY, TOTAL
 from starmill.operators.bounds import Bounds, narrowed
 from starmill.operators.horizons import Timeline
 from starmill.slices import labels
 from starmill.slices.catalog import LATE_PAYMENT, Lake
-from starmill.slices.refresh import months_affected, period_of
+from starmill.slices.refresh import months_affected
 from starmill.sources.lake import MonthlyDataset
 from starmill.sources.operational import Sources
 from starmill.streaming.job import StreamJob
@@ -30,10 +30,15 @@ from starmill.warehouse.store import Warehouse
 from starmill.workspace import cached
 
 STREAMED_SALES = plain_table(
-    "StreamedSales", {"ItemID": "bigint", "ClienteID": "bigint", "DataVenda": "date", "ValorVendaReal": MONEY}, "ItemID"
+    "StreamedSales",
+    {"ItemID": "bigint", "ClienteID": "bigint", "DataVenda": "date", "ValorVendaReal": MONEY},
+    "ItemID",
+    dated_by="DataVenda",
 )
 REPURCHASE_LABELS = plain_table(
-    "RepurchaseLabels", {"ClienteID": "bigint", "DataVenda": "date", "line_count": "bigint", "Recompra90Dias": "int"}
+    "RepurchaseLabels",
+    {"ClienteID": "bigint", "DataVenda": "date", "line_count": "bigint", "Recompra90Dias": "int"},
+    dated_by="DataVenda",
 )
 
 
@@ -43,10 +48,10 @@ def repurchase_stream(lines: DataFrame, sources: Sources, store: Warehouse) -> S
 
     def apply_batch(batch: DataFrame) -> None:
         with _recorded_sales(batch, sources, store) as sales:
-            sold = Bounds.of(sales, "DataVenda")
-            if not sold.count:
+            months = months_affected(sales.select("DataVenda"), horizon)
+            if not months:
                 return
-            nearby = _sales_around(store, sold.low, sold.high, before=horizon, after=horizon)
+            nearby = store.open(STREAMED_SALES).read(months=months_through(months, horizon))
             days = labels.purchase_days(nearby).join(sales.select("ClienteID").distinct(), "ClienteID")
             labelled = days.select(
                 "ClienteID",
@@ -54,8 +59,10 @@ def repurchase_stream(lines: DataFrame, sources: Sources, store: Warehouse) -> S
                 "line_count",
                 Timeline("ClienteID", "Dia").returns_within(horizon).cast("int").alias("Recompra90Dias"),
             )
-            revised = labelled.where(F.col("DataVenda") <= date_literal(sold.high))
-            put(store.open(REPURCHASE_LABELS), revised, ["ClienteID", "DataVenda"], range_key="DataVenda")
+            stored = store.open(REPURCHASE_LABELS)
+            current = labelled.where(month_number("DataVenda").isin(months))
+            changed = current.join(stored.read(months=months), current.columns, "anti")
+            put(stored, changed, ["ClienteID", "DataVenda"], "ClienteID", months)
 
     return StreamJob(lines, apply_batch)
 
@@ -75,7 +82,8 @@ def forward_value_stream(
         with _recorded_sales(batch, sources, store) as sales:
             months = months_affected(sales.select("DataVenda"), labels.VALUE_DAYS, first)
         if months:
-            days = labels.purchase_days(_sales_around(store, *period_of(months), before=0, after=labels.VALUE_DAYS))
+            nearby = store.open(STREAMED_SALES).read(months=months_through(months, labels.VALUE_DAYS))
+            days = labels.purchase_days(nearby)
             dataset.replace_months(labels.forward_values(days, "ClienteID").where(month_number("Dia").isin(months)))
 
     return StreamJob(lines, apply_batch)
@@ -91,9 +99,9 @@ def late_payment_stream(
         months = months_affected(batch.select("vencimento"), 0, first)
         # Within the batch's ids and months, the lake gets what the fact has and it lacks. That is
         # right whether none, some or all of an earlier attempt's rows have reached it.
-        in_batch = Bounds.of(batch, "id").covers("RecebimentoID") & month_number(LATE_PAYMENT.day).isin(months)
+        in_batch = Bounds.of(batch, "id").covers("RecebimentoID")
         published = lake[LATE_PAYMENT].read_months(months).where(in_batch).select("RecebimentoID")
-        loaded = LATE_PAYMENT.derive(warehouse, first).where(in_batch)
+        loaded = LATE_PAYMENT.derive_months(warehouse, months).where(in_batch)
         lake[LATE_PAYMENT].append(loaded.join(published, "RecebimentoID", "anti"))
 
     return StreamJob(titles, apply_batch)
@@ -108,9 +116,3 @@ def _recorded_sales(lines: DataFrame, sources: Sources, store: Warehouse) -> Ite
         stored = store.open(STREAMED_SALES)
         append(stored, not_stored(stored, sales, origin=lines), cache=False)
         yield sales
-
-
-def _sales_around(store: Warehouse, first: date, last: date, before: int, after: int) -> DataFrame:
-    """The stored sales from `before` days before `first` to `after` days after `last`."""
-    period = F.date_sub(date_literal(first), before), F.date_add(date_literal(last), after)
-    return store.read(STREAMED_SALES).where(F.col("DataVenda").between(*period))

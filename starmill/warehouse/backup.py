@@ -7,9 +7,10 @@ from functools import partial
 from starmill.sources.filesystem import StoragePath
 from starmill.threads import run_together
 from starmill.warehouse.model import TABLES
-from starmill.warehouse.store import FileSet, StoredTable, Warehouse
+from starmill.warehouse.store import RESTORING, FileSet, StoredTable, Warehouse
 
 _COMPLETE = "_COMPLETE"
+_RESTORED = "_RESTORED"
 
 
 def back_up(warehouse: Warehouse, backups_folder: str, day: date) -> str:
@@ -27,12 +28,22 @@ def back_up(warehouse: Warehouse, backups_folder: str, day: date) -> str:
 
 
 def restore(backup_folder: str, target: Warehouse) -> bool:
-    """Restore a backup, watermarks and keys included. Returns False, doing nothing, if `target` exists."""
-    if target.exists():
+    """Restore a backup, watermarks and keys included. Returns False, doing nothing, if `target` exists.
+
+    No table can be opened until all are restored. A restore that was stopped is finished by the next call.
+    """
+    marker = StoragePath(target.spark, f"{target.folder}/{RESTORING}")
+    if not marker.exists() and target.exists():
         return False
     if not StoragePath(target.spark, f"{backup_folder}/{_COMPLETE}").exists():
         raise FileNotFoundError(f"No complete backup in {backup_folder}")
-    _copy(Warehouse(target.spark, backup_folder), target)
+    origin = StoragePath(target.spark, backup_folder).uri()
+    if not marker.exists():
+        marker.create_text(origin)
+    if marker.read_text() != origin:
+        raise FileExistsError(f"{target.folder} is being restored from {marker.read_text()}")
+    _copy(Warehouse(target.spark, backup_folder), replace(target, is_restorer=True))
+    marker.rename(f"{target.folder}/{_RESTORED}")
     return True
 
 

@@ -1,15 +1,18 @@
 """The calendar dimension, kept wide enough for every date key in the warehouse."""
 
+import threading
 from collections.abc import Iterable
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import SENTINEL_DAY, date_key
+from starmill.functions.dates import SENTINEL_DAY, date_key, strict_key_to_date
+from starmill.operators.bounds import Bounds
 from starmill.operators.joins import union_all
 from starmill.sources.operational import Sources
-from starmill.warehouse.incremental import append, not_stored
 from starmill.warehouse.model import DIM_CALENDAR
 from starmill.warehouse.store import LoadReport, Warehouse
 
@@ -33,6 +36,8 @@ SATURDAY = 5
 
 # A single due date of 9999-12-31 stretches the calendar to three million days.
 _DAYS_PER_TASK = 250_000
+# Loads that run side by side take turns at the calendar, so that each sees the days the others have added.
+_extending = threading.RLock()
 
 
 def describe_days(days: DataFrame, language: str = "pt") -> DataFrame:
@@ -65,5 +70,29 @@ def extend_calendar(
     sources: Sources, warehouse: Warehouse, tables: Iterable[str] = tuple(DATE_COLUMNS), language: str = "pt"
 ) -> LoadReport:
     """Add the days that the stored calendar lacks for the dates of these source tables."""
-    stored = warehouse.open(DIM_CALENDAR)
-    return append(stored, not_stored(stored, describe_days(days_spanned(sources, tables), language)), cache=False)
+    with _extending:
+        return add_days(warehouse, days_spanned(sources, tables), language)
+
+
+def cover_date_keys(warehouse: Warehouse, rows: DataFrame, columns: Iterable[str]) -> None:
+    """Add the days that the rows name in these columns and the stored calendar lacks, if there are any."""
+    keys = rows.select(F.explode(F.array(*columns)).alias("DateKey")).where("DateKey IS NOT NULL")
+    with _extending:
+        calendar = warehouse.read(DIM_CALENDAR)
+    missing = keys.distinct().join(calendar, "DateKey", "anti")
+    if missing.count():
+        add_days(warehouse, missing.select(strict_key_to_date(F.col("DateKey")).alias("Data")))
+
+
+def add_days(warehouse: Warehouse, days: DataFrame, language: str = "pt") -> LoadReport:
+    """Store those of the distinct dates in the column `Data` that the calendar lacks. Stored days never change."""
+    while True:
+        # If another application commits first, its days are taken into account in the next attempt.
+        with _extending, suppress(FileExistsError):
+            stored = after = warehouse.open(DIM_CALENDAR)
+            missing = describe_days(days, language).join(stored.read().select("DateKey"), "DateKey", "anti")
+            new = Bounds.of(missing, "DateKey")
+            if new.count:
+                rows = stored.rows.plus(stored.as_new(missing))
+                after = replace(stored, rows=rows, max_id=max(new.high, stored.max_id or 0))
+            return stored.commit("append", after, found=new.count, inserted=new.count)

@@ -1,6 +1,6 @@
 """Repairs for what append-only loading leaves behind: waiting rows, stale rows and null keys."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from starmill.warehouse import dimensions, members
 from starmill.warehouse.incremental import append, merge
 from starmill.warehouse.loading import FEEDS, NewRows, load_dimensions
 from starmill.warehouse.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, DIM_SUPPLIER, Table
-from starmill.warehouse.store import LoadReport, Warehouse
+from starmill.warehouse.store import FileSet, LoadReport, Warehouse
 
 MEMBERS = {DIM_CUSTOMER: members.customers, DIM_SELLER: members.sellers, DIM_SUPPLIER: members.suppliers}
 
@@ -100,11 +100,28 @@ def _members(sources: Sources) -> DataFrame:
     )
 
 
-def compact(table: Table, warehouse: Warehouse) -> LoadReport:
-    """Rewrite the many small folders of frequent loads as one, in files of disjoint id ranges."""
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are stored."""
+
+    loads: int
+    files: int
+    row_count: int
+
+    @classmethod
+    def of(cls, files: FileSet) -> "Layout":
+        return cls(len(files.folders), files.file_count(), files.read().count())
+
+
+def compact(table: Table, warehouse: Warehouse) -> tuple[Layout, Layout]:
+    """Rewrite the many small folders of frequent loads as one, in order of id. Returns the layouts before and after."""
+
+    def rewritten(files: FileSet, order: str | list[str]) -> FileSet:
+        if not files.folders:
+            return files
+        return files.only(files.read() if files.dated_by else files.read().orderBy(order))
+
     stored = warehouse.open(table)
-    rows = stored.rows.only(stored.rows.read().orderBy(table.source_id or list(table.schema)))
-    rejected = stored.rejected
-    if rejected.folders:
-        rejected = rejected.only(rejected.read().orderBy("id"))
-    return stored.commit("compact", replace(stored, rows=rows, rejected=rejected))
+    rows = rewritten(stored.rows, table.source_id or list(table.schema))
+    stored.commit("compact", replace(stored, rows=rows, rejected=rewritten(stored.rejected, "id")))
+    return Layout.of(stored.rows), Layout.of(rows)

@@ -3,10 +3,12 @@
 Candidates have the table's columns except the surrogate key, and each source id once. For a table
 with a quarantine they also have the column `rejections.REJECTION`. Their `origin`, where it is
 given, is the source rows that they were made from; only that id range of the table is then read.
+
+The calendar gets any day that a batch's date keys name before the batch is committed.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import replace
 from functools import reduce
@@ -19,9 +21,10 @@ from starmill.operators.bounds import Bounds
 from starmill.operators.numbering import number_by_id
 from starmill.operators.skew import fits_broadcast
 from starmill.threads import run_together
+from starmill.warehouse.calendar import cover_date_keys
 from starmill.warehouse.rejections import REJECTION, broken_constraints, value_constraints
 from starmill.warehouse.store import FileSet, LoadReport, StoredTable
-from starmill.workspace import cached
+from starmill.workspace import cached, reused
 
 _OUTCOME = "_outcome"
 _OUTCOMES = ("inserted", "updated", "unchanged", "skipped")
@@ -64,7 +67,7 @@ def append_strictly(stored: StoredTable, candidates: DataFrame) -> LoadReport:
     table, present = stored.table, candidates.columns
     constraints = {rule: broken for rule, broken in value_constraints(table).items() if rule[1] in present}
     is_bad = reduce(or_, constraints.values(), _is_rejected(candidates))
-    with cached(candidates) as batch:
+    with reused(candidates) as batch:
         found, bad = batch.agg(F.count("*"), F.count_if(is_bad)).first()
         if not bad:
             return append(stored, batch, cache=False)
@@ -75,26 +78,24 @@ def append_strictly(stored: StoredTable, candidates: DataFrame) -> LoadReport:
     raise BatchRefused(report, candidates.sparkSession.read.schema(violations.schema).parquet(folder), folder)
 
 
-def merge(
-    stored: StoredTable, candidates: DataFrame, origin: DataFrame | None = None, version: str | None = None
-) -> LoadReport:
+def merge(stored: StoredTable, candidates: DataFrame, origin: DataFrame | None = None) -> LoadReport:
     """Insert new candidates and update stored rows that differ, which keep their keys.
 
-    With a `version` column, a row is updated only by a higher version; one stored without counts
-    as version 1. A rejected candidate never removes a stored row.
+    Candidates that have the table's version column update a row only with a higher version; a row
+    stored without one counts as version 1. Other candidates leave a row's version as it is. A
+    rejected candidate never removes a stored row.
     """
     table, current = stored.table, _stored_near(stored, origin)
     values = [name for name in table.schema if name not in (table.key, table.source_id)]
     kept = [table.key] if table.has_surrogate_key else []
+    if table.version in candidates.columns:
+        before, changed = F.coalesce(table.version, F.lit(1)), F.col(table.version) > F.col("_stored")
+    else:
+        kept += [table.version] if table.version else []
+        before, changed = F.struct(*values), ~F.struct(*values).eqNullSafe(F.col("_stored"))
     paired = candidates.join(
-        current.select(table.source_id, *kept, "inserted_run", F.struct(*values).alias("_stored")),
-        table.source_id,
-        "left",
+        current.select(table.source_id, *kept, "inserted_run", before.alias("_stored")), table.source_id, "left"
     )
-    if version:
-        changed = F.col(version) > F.coalesce(f"_stored.{version}", F.lit(1))
-    else:
-        changed = ~F.struct(*values).eqNullSafe(F.col("_stored"))
     is_new = F.isnull("inserted_run")
     outcome = (
         F.when(_is_rejected(candidates), "skipped")
@@ -109,22 +110,24 @@ def merge(
     return _commit(stored, "merge", batch, cache=True)
 
 
-def put(stored: StoredTable, rows: DataFrame, keys: Sequence[str], range_key: str) -> LoadReport:
+def put(
+    stored: StoredTable, rows: DataFrame, keys: Sequence[str], range_key: str, months: Collection[int] | None = None
+) -> LoadReport:
     """Store derived rows in place of those with the same `keys`.
 
-    The earlier ones are looked for only within the rows' range of `range_key`, one of the keys.
+    The earlier ones are looked for only within the rows' range of `range_key`, one of the keys, and in `months`.
     """
     with cached(rows):
         span = Bounds.of(rows, range_key)
         if not span.count:
             return stored.commit("put", stored)
-        written = stored.rows.replacing(rows.select(*keys), _audited(stored, rows), span.covers(range_key))
+        written = stored.rows.replacing(rows.select(*keys), stored.as_new(rows), span.covers(range_key), months)
     return stored.commit("put", replace(stored, rows=written), found=span.count, inserted=span.count)
 
 
 def overwrite(stored: StoredTable, rows: DataFrame) -> LoadReport:
     """Store the rows in place of all earlier ones."""
-    written = stored.rows.only(_audited(stored, rows))
+    written = stored.rows.only(stored.as_new(rows))
     count = written.read().count()
     return stored.commit("overwrite", replace(stored, rows=written), found=count, inserted=count)
 
@@ -138,24 +141,24 @@ def _stored_near(stored: StoredTable, origin: DataFrame | None) -> DataFrame:
     return rows.where(old_ids.covers(stored.table.source_id))
 
 
-def _audited(stored: StoredTable, rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"inserted_run": F.lit(stored.run + 1), "updated_run": F.lit(None)})
-
-
 def _is_rejected(candidates: DataFrame) -> Column:
     return F.isnotnull(REJECTION) if REJECTION in candidates.columns else F.lit(False)
 
 
-def _commit(stored: StoredTable, action: str, batch: DataFrame, cache: bool) -> LoadReport:
+def _commit(stored: StoredTable, action: str, judged: DataFrame, cache: bool) -> LoadReport:
     table = stored.table
-    with cached(batch) if cache else nullcontext():
+    with reused(judged) if cache else nullcontext(judged) as batch:
         counts, offered, new = _tally(batch, table.source_id)
         writes = {}
         if counts["inserted"] or counts["updated"]:
             writes["rows"] = lambda: _write_rows(stored, batch, offered, new, counts["updated"])
         if counts["skipped"] or (counts["inserted"] and stored.rejected.folders):
             writes["rejected"] = lambda: _write_quarantine(stored, batch, offered, counts["skipped"])
+        if "rows" in writes and table.date_keys:
+            accepted = batch.where(F.col(_OUTCOME).isin("inserted", "updated"))
+            writes["days"] = lambda: cover_date_keys(stored.warehouse, accepted, table.date_keys)
         written = run_together(batch.sparkSession, writes)
+        written.pop("days", None)
     after = replace(
         stored,
         **written,
@@ -181,7 +184,7 @@ def _write_rows(stored: StoredTable, batch: DataFrame, offered: Bounds, new: Bou
     rows = batch.where(F.col(_OUTCOME) == "inserted")
     if table.has_surrogate_key:
         rows = number_by_id(rows.drop(table.key), table.source_id, table.key, stored.max_key, new)
-    rows = _audited(stored, rows)
+    rows = stored.as_new(rows)
     if not updates:
         return stored.rows.plus(rows)
     updated = batch.where(F.col(_OUTCOME) == "updated").withColumn("updated_run", F.lit(stored.run + 1))

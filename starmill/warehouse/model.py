@@ -27,7 +27,9 @@ class Table:
     """A table that is unique in its `key` and in `source_id`, the id that its rows have at the source.
 
     Where the two are the same column, the table has no surrogate key; a table of derived results
-    has neither. `amount` is the column that control totals add up.
+    has neither. `amount` is the column that control totals add up. A table `dated_by` a date or date
+    key is stored in a folder for each month of it. Where rows come as numbered events, each row's
+    latest number is stored in the audit column `version`.
     """
 
     name: str
@@ -36,6 +38,8 @@ class Table:
     fields: tuple[Field, ...] = field(repr=False)
     amount: str | None = None
     quarantine: Schema = field(default_factory=dict, repr=False)
+    dated_by: str | None = None
+    version: str | None = None
 
     @property
     def schema(self) -> Schema:
@@ -49,6 +53,10 @@ class Table:
     def parents(self) -> list["Table"]:
         return list(dict.fromkeys(column.parent for column in self.fields if column.parent))
 
+    @property
+    def date_keys(self) -> list[str]:
+        return [column.name for column in self.fields if column.parent is DIM_CALENDAR]
+
     def max_length(self, name: str) -> int | None:
         return next(column.max_length for column in self.fields if column.name == name)
 
@@ -163,6 +171,7 @@ FACT_SALES = _table(
     Field("MargemBruta", MONEY),
     amount="ValorVendaReal",
     quarantine=rejects_of("item_nota_fiscal"),
+    dated_by="DateKey",
 )
 FACT_RECEIVABLES = _table(
     "FatoRecebimentos",
@@ -181,6 +190,7 @@ FACT_RECEIVABLES = _table(
     Field("DiasEmAtraso", "int"),
     amount="ValorOriginal",
     quarantine=rejects_of("conta_receber"),
+    dated_by="DataVencimentoKey",
 )
 FACT_PAYABLES = _table(
     "FatoPagamentos",
@@ -199,6 +209,8 @@ FACT_PAYABLES = _table(
     amount="ValorOriginal",
     # The free text is most of a bill's bytes, and keeping it would make every load read it.
     quarantine=rejects_of("conta_pagar", without="descricao"),
+    dated_by="DataVencimentoKey",
+    version="last_version",
 )
 
 # Every table comes after the tables it refers to.

@@ -5,15 +5,15 @@ the table's live folders and holds the load's report. That file is the commit: r
 watermark and report appear together or not at all, and a second writer of the same run fails.
 Stored files never change, so a DataFrame keeps showing the table as it was when it was opened.
 
-    <warehouse>/<table>/rows/<folder>/*.parquet
-    <warehouse>/<table>/quarantine/<folder>/*.parquet
+    <warehouse>/<table>/rows/load=<id>/*.parquet, or for a dated table .../month=<yyyymm>/*.parquet
+    <warehouse>/<table>/quarantine/load=<id>/*.parquet
     <warehouse>/<table>/log/<run>.json
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,9 @@ log = logging.getLogger(__name__)
 # Stored with every row: the run of its table that added it, and the last that changed it, if any.
 AUDIT_COLUMNS = {"inserted_run": "int", "updated_run": "int"}
 
+# The file that marks a warehouse whose restore has begun and not ended.
+RESTORING = "_RESTORING"
+
 REPORT_SCHEMA = {
     "table_name": "string",
     "run": "int",
@@ -43,6 +46,10 @@ REPORT_SCHEMA = {
 }
 
 
+class NotLoaded(LookupError):
+    """A job needs a table that no load has committed, or that is still being restored."""
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """What one run did. `last_id` is the watermark before it, `max_key` the highest key after it."""
@@ -61,47 +68,56 @@ class LoadReport:
 
 @dataclass(frozen=True)
 class FileSet:
-    """Parquet `folders` under `root`, each with the names of its files that later runs have rewritten."""
+    """Parquet `folders` under `root`, each with the paths in it of the files that later runs have rewritten.
+
+    If the rows are `dated_by` a column, each folder is partitioned by its month, and files are `sorted_by` these.
+    """
 
     spark: SparkSession
     root: str
     schema: Schema
     folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    dated_by: str | None = None
+    sorted_by: Sequence[str] = ()
 
-    def read(self) -> DataFrame:
-        if not self.folders:
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(ddl(self.schema)).parquet(*(f"{self.root}/{name}" for name in self.folders))
-        rewritten = [name for names in self.folders.values() for name in names]
-        # Spark applies filters on file metadata to the listing, so rewritten files are never opened.
-        return rows.where(~F.col("_metadata.file_name").isin(rewritten)) if rewritten else rows
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
+        """All rows, or those of some months, given as `dates.month_number`. No file of another month is opened."""
+        return self._scan(months).drop("load", "month") if self.folders else no_rows(self.spark, self.schema)
 
     def plus(self, rows: DataFrame) -> "FileSet":
         """Write the rows to a new folder. They stay invisible until the result is committed."""
-        name = uuid.uuid4().hex
-        conform(rows, self.schema).write.parquet(f"{self.root}/{name}")
+        name, rows = f"load={uuid.uuid4().hex}", conform(rows, self.schema)
+        if self.dated_by:
+            day = self.dated_by
+            month = f"year({day}) * 100 + month({day})" if self.schema[day] == "date" else f"{day} div 100"
+            # A small month becomes one file; a large one is split over as many tasks as it needs.
+            rows = rows.selectExpr("*", f"int({month}) AS month").hint("rebalance", "month")
+            rows = rows.sortWithinPartitions("month", *self.sorted_by)
+        rows.write.parquet(f"{self.root}/{name}", partitionBy="month" if self.dated_by else None)
         return replace(self, folders={**self.folders, name: []})
 
     def only(self, rows: DataFrame) -> "FileSet":
         """Like `plus`, but the rows take the place of all earlier ones."""
         return replace(self, folders={}).plus(rows)
 
-    def replacing(self, outdated: DataFrame, rows: DataFrame | None, within: Column) -> "FileSet":
+    def replacing(
+        self, outdated: DataFrame, rows: DataFrame | None, within: Column, months: Collection[int] | None = None
+    ) -> "FileSet":
         """The set without the rows that match `outdated` in its columns, plus any new `rows`.
 
         Only files that hold such rows are rewritten. `within` is a filter that all of them pass,
-        which lets the search skip the rest of the table by Parquet statistics.
+        which lets the search skip the rest of the table by Parquet statistics, as `months` does by folders.
         """
-        files = self._files_with(outdated, within) if self.folders else []
+        files = self._files_with(outdated, within, months) if self.folders else []
         if not files:
             return self if rows is None else self.plus(rows)
         folders = {folder: list(rewritten) for folder, rewritten in self.folders.items()}
         for folder, name in files:
             folders[folder].append(name)
         for folder in {folder for folder, _ in files}:
-            if len(folders[folder]) == StoragePath(self.spark, f"{self.root}/{folder}").count("*.parquet"):
+            if len(folders[folder]) == self._files_in(folder):
                 del folders[folder]
-        neighbours = self.read().where(F.col("_metadata.file_name").isin([name for _, name in files]))
+        neighbours = self._scan(months).where(self._file_is_among([name for _, name in files])).drop("load", "month")
         kept = neighbours.join(outdated, outdated.columns, "anti")
         written = kept if rows is None else kept.unionByName(conform(rows, self.schema))
         return replace(self, folders=folders).plus(written)
@@ -111,10 +127,32 @@ class FileSet:
         names = StoragePath(self.spark, self.root).names("*")
         return [f"{self.root}/{name}" for name in names if name not in self.folders]
 
-    def _files_with(self, keys: DataFrame, within: Column) -> list[list[str]]:
-        located = self.read().where(within).select(*keys.columns, "_metadata.file_path")
+    def file_count(self) -> int:
+        return sum(self._files_in(folder) - len(rewritten) for folder, rewritten in self.folders.items())
+
+    def _scan(self, months: Collection[int] | None) -> DataFrame:
+        schema = {**self.schema, "load": "string", **({"month": "int"} if self.dated_by else {})}
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self.root)
+        rows = reader.parquet(*(f"{self.root}/{name}" for name in self.folders))
+        if months is not None:
+            number = F.expr("month div 100 * 12 + month % 100 - 1")
+            is_range = isinstance(months, range)
+            rows = rows.where(number.between(months.start, months.stop - 1) if is_range else number.isin(*months))
+        rewritten = [name for names in self.folders.values() for name in names]
+        return rows.where(~self._file_is_among(rewritten)) if rewritten else rows
+
+    def _file_is_among(self, names: Sequence[str]) -> Column:
+        """Spark applies filters on file metadata to the listing, so the files that fail are never opened."""
+        listed = ", ".join(f"'{name}'" for name in names)
+        return F.expr(f"substring_index(_metadata.file_path, '/', {-2 if self.dated_by else -1}) IN ({listed})")
+
+    def _files_in(self, folder: str) -> int:
+        return StoragePath(self.spark, f"{self.root}/{folder}").count("*/*.parquet" if self.dated_by else "*.parquet")
+
+    def _files_with(self, keys: DataFrame, within: Column, months: Collection[int] | None) -> list[list[str]]:
+        located = self._scan(months).where(within).select(*keys.columns, "_metadata.file_path")
         paths = located.join(keys, keys.columns, "semi").select("file_path").distinct()
-        return [path.split("/")[-2:] for (path,) in paths.collect()]
+        return [path[path.rindex("load=") :].split("/", 1) for (path,) in paths.collect()]
 
 
 @dataclass(frozen=True)
@@ -137,9 +175,16 @@ class StoredTable:
     def folder(self) -> str:
         return f"{self.warehouse.folder}/{self.table.name}"
 
-    def read(self, audit: bool = False) -> DataFrame:
-        rows = self.rows.read()
-        return rows if audit else rows.drop(*AUDIT_COLUMNS)
+    def read(self, audit: bool = False, months: Collection[int] | None = None) -> DataFrame:
+        rows = self.rows.read(months)
+        return rows if audit else rows.drop(*(name for name in self.rows.schema if name not in self.table.schema))
+
+    def as_new(self, rows: DataFrame) -> DataFrame:
+        """The rows with the audit columns of rows that the next run adds."""
+        audit = {"inserted_run": F.lit(self.run + 1), "updated_run": F.lit(None)}
+        if self.table.version and self.table.version not in rows.columns:
+            audit[self.table.version] = F.lit(None)
+        return rows.withColumns(audit)
 
     def commit(self, action: str, after: "StoredTable", **counts: int) -> LoadReport:
         """Publish `after` as the next run. Fails if another writer has committed that run."""
@@ -163,12 +208,14 @@ class Warehouse:
     """The tables under one folder.
 
     `before_commit` is shown each run's result and report when all is written but nothing is
-    visible yet. It can audit them, and stops the run by raising.
+    visible yet. It can audit them, and stops the run by raising. During a restore, only the
+    handle that `is_restorer` can open tables.
     """
 
     spark: SparkSession
     folder: str
     before_commit: Callable[[StoredTable, LoadReport], None] | None = None
+    is_restorer: bool = False
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str | None = None) -> "Warehouse":
@@ -177,8 +224,12 @@ class Warehouse:
 
     def open(self, table: Table) -> StoredTable:
         """The table as last committed."""
+        if not self.is_restorer and StoragePath(self.spark, f"{self.folder}/{RESTORING}").exists():
+            raise NotLoaded(f"The restore of {self.folder} has not ended. If it was stopped, start it again.")
         folder = f"{self.folder}/{table.name}"
-        rows = FileSet(self.spark, f"{folder}/rows", {**table.schema, **AUDIT_COLUMNS})
+        schema = {**table.schema, **AUDIT_COLUMNS, **({table.version: "int"} if table.version else {})}
+        order = [table.source_id or table.fields[0].name]
+        rows = FileSet(self.spark, f"{folder}/rows", schema, dated_by=table.dated_by, sorted_by=order)
         rejected = FileSet(self.spark, f"{folder}/quarantine", table.quarantine)
         latest = StoragePath(self.spark, f"{folder}/log").last_name("*.json")
         if latest is None:
@@ -190,6 +241,13 @@ class Warehouse:
     def read(self, table: Table, audit: bool = False) -> DataFrame:
         return self.open(table).read(audit)
 
+    def loaded(self, table: Table) -> StoredTable:
+        """Like `open`, for readers to whom a table that was never loaded must not look empty."""
+        stored = self.open(table)
+        if not stored.run:
+            raise NotLoaded(f"{table.name} has never been loaded in {self.folder}")
+        return stored
+
     def keys(self, dimension: Table) -> DataFrame:
         """A dimension's source ids with their surrogate keys."""
         return self.read(dimension).select(dimension.source_id, dimension.key)
@@ -212,6 +270,9 @@ class Warehouse:
         return self.spark.read.schema(ddl(REPORT_SCHEMA)).json(logs, pathGlobFilter="*.json")
 
     def register_views(self) -> None:
-        """Make the tables, as they stand now, available to `spark.sql` under their names."""
-        for table in TABLES:
-            self.read(table).createOrReplaceTempView(table.name)
+        """Make the loaded tables, as they stand now, available to `spark.sql` under their names."""
+        for stored in map(self.open, reversed(TABLES)):
+            if stored.run:
+                stored.read().createOrReplaceTempView(stored.table.name)
+            else:
+                self.spark.catalog.dropTempView(stored.table.name)

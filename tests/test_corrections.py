@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -5,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starmill.warehouse import backup, corrections, model
 from starmill.warehouse.loading import load_star, load_table, load_tables
-from starmill.warehouse.store import FileSet
+from starmill.warehouse.store import FileSet, NotLoaded
 from tests.support import data_files, tuples
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -28,16 +29,17 @@ def test_merge_keeps_keys_and_rewrites_only_the_files_it_must(shop, shop_star, s
     fact = model.FACT_RECEIVABLES
     unpaid = shop["conta_receber"].withColumn("data_recebimento", F.expr("if(id = 5, NULL, data_recebimento)"))
     load_table(fact, shop.swap(conta_receber=unpaid.where("id <= 3")), shop_dimensions)
-    first_files = set(shop_dimensions.read(fact).inputFiles())
     load_table(fact, shop.swap(conta_receber=unpaid.where("id <= 6")), shop_dimensions)
     opened_before = shop_dimensions.read(fact)
+    placed_before = set(tuples(opened_before, "RecebimentoID", "input_file_name()"))
 
     report = corrections.merge_changes(fact, shop, shop_dimensions)
     assert (report.inserted, report.updated, report.unchanged, report.skipped) == (2, 1, 5, 5)
     assert tuples(shop_dimensions.read(fact)) == tuples(shop_star.read(fact))
     changed = corrections.with_merge_action(fact, shop_dimensions).where("merge_action <> 'unchanged'")
     assert tuples(changed, "RecebimentoID", "merge_action") == [(5, "updated"), (7, "inserted"), (8, "inserted")]
-    assert set(shop_dimensions.read(fact).inputFiles()) & set(opened_before.inputFiles()) == first_files
+    placed = tuples(shop_dimensions.read(fact), "RecebimentoID", "input_file_name()")
+    assert [title for title, _ in placed_before.difference(placed)] == [5]
     assert tuples(opened_before.where("RecebimentoID = 5"), "DiasEmAtraso") == [(None,)]
 
     again = corrections.merge_changes(fact, shop, shop_dimensions)
@@ -92,7 +94,8 @@ def test_compaction_changes_only_the_files(shop, shop_dimensions):
         load_table(fact, shop.where("conta_pagar", F.col("id") <= highest), shop_dimensions)
     before = shop_dimensions.open(fact)
 
-    corrections.compact(fact, shop_dimensions)
+    layouts = corrections.compact(fact, shop_dimensions)
+    assert [(layout.loads, layout.row_count) for layout in layouts] == [(3, 4), (1, 4)]
     after = shop_dimensions.open(fact)
     assert (len(before.rows.folders), len(after.rows.folders), len(after.rejected.folders)) == (3, 1, 1)
     assert {path.rpartition("/")[2] for path in after.rows.unused_folders()} == set(before.rows.folders)
@@ -122,6 +125,22 @@ def test_restored_backup_is_the_earlier_state_and_takes_further_loads(
     assert tuples(warehouse.quarantine(fact)) == tuples(shop_star.quarantine(fact))
 
 
+def test_stopped_restore_is_unreadable_until_the_next_call_finishes_it(shop_star, warehouse, tmp_path):
+    def stop_at_sales(written, _report):
+        if written.table is model.FACT_SALES:
+            raise InterruptedError
+
+    folder = backup.back_up(shop_star, str(tmp_path / "backups"), BACKUP_DAY)
+    with pytest.raises(InterruptedError):
+        backup.restore(folder, replace(warehouse, before_commit=stop_at_sales))
+    with pytest.raises(NotLoaded, match="restore"):
+        warehouse.read(model.DIM_CUSTOMER)
+
+    assert backup.restore(folder, warehouse) and not backup.restore(folder, warehouse)
+    for table in (model.DIM_CUSTOMER, *model.FACTS):
+        assert tuples(warehouse.read(table, audit=True)) == tuples(shop_star.read(table, audit=True))
+
+
 def test_folder_that_is_no_complete_backup_is_not_restored(shop_star, warehouse):
     with pytest.raises(FileNotFoundError):
         backup.restore(shop_star.folder, warehouse)

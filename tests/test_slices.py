@@ -10,10 +10,12 @@ from starmill.plans.nightly import run_night, stored_totals
 from starmill.plans.operations import refresh_lake
 from starmill.slices import audit, export, labels, refresh
 from starmill.slices.catalog import FORWARD_VALUE, LATE_PAYMENT, REPURCHASE, SLICES, Lake
+from starmill.sources.operational import Sources
 from starmill.warehouse import model
 from starmill.warehouse.corrections import merge_changes
-from starmill.warehouse.loading import load_table
-from tests.support import data_files, tuples
+from starmill.warehouse.loading import load_star, load_table
+from starmill.warehouse.store import NotLoaded
+from tests.support import data_files, tuples, write_sources
 
 
 @pytest.fixture
@@ -63,7 +65,18 @@ def test_export_without_recent_rows_still_counts_the_older_ones(shop_star, tmp_p
     assert [(report.rows_found, report.rows_kept) for report in reports] == [(12, 0), (8, 0), (1, 0)]
 
 
-def test_export_of_an_empty_warehouse_reports_zeros(warehouse, tmp_path):
+def test_kept_counts_of_older_rows_follow_later_loads(shop, shop_dimensions):
+    counts = []
+    for highest in (4, 5, 9, 9):
+        load_table(FORWARD_VALUE.fact, shop.where("item_nota_fiscal", F.col("id") <= highest), shop_dimensions)
+        counts.append(refresh.count_before(FORWARD_VALUE, shop_dimensions, date(2023, 1, 1)))
+    assert counts == [0, 1, 1, 1]
+
+
+def test_export_of_an_empty_warehouse_reports_zeros_once_it_has_been_loaded(spark, warehouse, tmp_path):
+    with pytest.raises(NotLoaded):
+        export.export_csv(warehouse, str(tmp_path / "csv"), 2025, 3)
+    load_star(Sources(spark, write_sources(tmp_path / "sources", {})), warehouse)
     reports = export.export_csv(warehouse, str(tmp_path / "csv"), 2025, 3)
     assert [(report.rows_found, report.rows_kept) for report in reports] == [(0, 0)] * 3
 

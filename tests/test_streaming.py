@@ -6,17 +6,19 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
 from starmill.expected import over_star
-from starmill.slices.catalog import LATE_PAYMENT, Lake
+from starmill.slices import labels
+from starmill.slices.catalog import FORWARD_VALUE, LATE_PAYMENT, REPURCHASE, Lake
 from starmill.sources.lake import MonthlyDataset
 from starmill.sources.schemas import SOURCE_SCHEMAS
 from starmill.streaming import ledger, loads, matching, slices
 from starmill.streaming.job import StreamJob, file_stream
-from starmill.warehouse import model
+from starmill.warehouse import backup, corrections, model
+from starmill.warehouse.incremental import overwrite
 from tests.odd_shop import HUGE_ID, TABLES
-from tests.support import assert_matches, data_files, final_plan, tuples, write_file
+from tests.support import assert_matches, data_files, final_plan, frame, tuples, write_file
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -97,11 +99,12 @@ def test_each_line_is_stored_or_quarantined_once(shop, shop_star, shop_dimension
     assert tuples(shop_dimensions.quarantine(fact)) == tuples(shop_star.quarantine(fact))
 
 
-def test_late_issue_never_reopens_a_paid_bill(shop_dimensions, inbox_of):
-    def event(bill, version):
-        paid_on, amount = ("2024-02-03", 11) if version == 2 else (None, 10)
-        return (bill, "doc", "2024-01-01", "2024-01-31", paid_on, 10, amount, 1, 1, None, version)
+def event(bill, version):
+    paid_on, amount = ("2024-02-03", 9 + version) if version > 1 else (None, 10)
+    return (bill, "doc", "2024-01-01", "2024-01-31", paid_on, 10, amount, 1, 1, None, version)
+
 
+def test_late_issue_never_reopens_a_paid_bill(shop_dimensions, inbox_of):
     inbox = inbox_of("events", loads.BILL_EVENT_SCHEMA)
     job = loads.settlements_stream(inbox.stream, shop_dimensions)
     inbox.send([event(7, 2), event(8, 1), event(9, 1), event(9, 1)])
@@ -110,7 +113,7 @@ def test_late_issue_never_reopens_a_paid_bill(shop_dimensions, inbox_of):
     crash_after_batch(job, inbox.checkpoint)
     job.catch_up(inbox.checkpoint)
 
-    bills = shop_dimensions.read(loads.VERSIONED_PAYABLES)
+    bills = shop_dimensions.read(model.FACT_PAYABLES, audit=True)
     assert tuples(bills, "FatoPagamentosKey", "PagamentoID", "last_version", "ValorPago", "DiasEmAtraso") == [
         (1, 7, 2, 11, 3),
         (2, 8, 2, 11, 3),
@@ -119,6 +122,46 @@ def test_late_issue_never_reopens_a_paid_bill(shop_dimensions, inbox_of):
     ]
 
 
+def test_versions_survive_merge_compaction_backup_and_restore(spark, shop, shop_dimensions, warehouse, tmp_path):
+    fact = model.FACT_PAYABLES
+    events = {version: frame(spark, loads.BILL_EVENT_SCHEMA, [event(7, version)]) for version in (2, 3, 4)}
+    loads.settlements_stream(events[3], shop_dimensions).apply_batch(events[3])
+    assert corrections.merge_changes(fact, shop.swap(conta_pagar=events[4]), shop_dimensions).updated == 1
+    corrections.compact(fact, shop_dimensions)
+    backup.restore(backup.back_up(shop_dimensions, str(tmp_path / "backups"), date(2025, 12, 28)), warehouse)
+
+    assert loads.settlements_stream(events[2], warehouse).apply_batch(events[2]).unchanged == 1
+    assert tuples(warehouse.read(fact, audit=True), "last_version", "ValorPago") == [(3, 13)]
+
+
+def test_sales_streamed_past_the_calendar_give_the_slices_of_a_full_load(shop, shop_star, shop_dimensions):
+    calendar = shop_dimensions.open(model.DIM_CALENDAR)
+    overwrite(calendar, calendar.read().where("Ano = 2023"))
+    with pytest.raises(SparkRuntimeException, match="The calendar has no day"):
+        labels.repurchase_slice(shop_star.read(model.FACT_SALES), shop_dimensions.read(model.DIM_CALENDAR)).collect()
+
+    loads.load_batch(model.FACT_SALES, "item_nota_fiscal", shop["item_nota_fiscal"], shop, shop_dimensions)
+    for piece in (REPURCHASE, FORWARD_VALUE):
+        assert tuples(piece.derive(shop_dimensions)) == tuples(piece.derive(shop_star))
+    assert shop_dimensions.read(model.DIM_CALENDAR).exceptAll(shop_star.read(model.DIM_CALENDAR)).isEmpty()
+
+
+def test_a_batch_with_one_ancient_sale_touches_no_month_between(spark, shop, warehouse):
+    ancient = frame(spark, SOURCE_SCHEMAS["nota_fiscal"], [(99, "Z", 1, "2000-01-01", 1, 7, 1)])
+    sources, lines = shop.swap(nota_fiscal=shop["nota_fiscal"].union(ancient)), shop["item_nota_fiscal"]
+    job = slices.repurchase_stream(lines, sources, warehouse)
+    job.apply_batch(lines)
+    # The files of the months between are damaged on purpose, so that reading one would fail the batch.
+    for file in Path(warehouse.folder).glob("*/rows/*/month=202[234]*/*.parquet"):
+        file.write_bytes(b"damaged")
+    before = data_files(warehouse.folder)
+
+    late = [(HUGE_ID + 5, 99, -1, 1, 1, 1), (HUGE_ID + 6, 25, -1, 1, 1, 1)]
+    job.apply_batch(frame(spark, SOURCE_SCHEMAS["item_nota_fiscal"], late))
+    written = sorted(Path(name).parent.name for name in data_files(warehouse.folder) - before)
+    assert written == ["month=200001"] * 2 + ["month=202512"] * 2
+
+
 def test_lines_wait_across_restarts_for_their_header(warehouse, inbox_of):
     lines, headers = inbox_of("item_nota_fiscal"), inbox_of("nota_fiscal")
     job = matching.matching_stream(lines.stream, headers.stream, warehouse)
