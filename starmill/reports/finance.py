@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import month_number, month_start
 from starmill.functions.money import TOTAL, or_zero, total
-from starmill.operators.joins import lookup, union_all
+from starmill.operators.joins import union_all
 from starmill.slices.labels import LATE_DAYS
 from starmill.warehouse.marts import Mart
 
@@ -25,11 +25,21 @@ DELAY_PERCENTILES = (50, 90, 99)
 
 def aging(mart: Mart, as_of: date) -> DataFrame:
     """Each debtor's titles that are open at the end of `as_of`, by how long they are overdue."""
+    return _open_by_age(mart.receivables("ClienteID"), "DataRecebimento", as_of, "ClienteID")
+
+
+def bills_aging(mart: Mart, as_of: date) -> DataFrame:
+    """The bills issued and still open at the end of `as_of`, by payment form, status and how long they are overdue."""
+    codes = ("FormaPagamentoID", "SituacaoTituloID")
+    issued = mart.payables(*codes, "DataEmissao").where(F.col("DataEmissao") <= as_of)
+    return _open_by_age(issued, "DataPagamento", as_of, *codes)
+
+
+def _open_by_age(titles: DataFrame, settled_on: str, as_of: date, *group: str) -> DataFrame:
     return (
-        mart.receivables("ClienteID")
-        .where(F.isnull("DataRecebimento") | (F.col("DataRecebimento") > as_of))
+        titles.where(F.isnull(settled_on) | (F.col(settled_on) > as_of))
         .withColumn("age", F.datediff(F.lit(as_of), "DataVencimento"))
-        .groupBy("ClienteID")
+        .groupBy(*group)
         .agg(
             F.count("*").alias("titles"),
             F.max("age").alias("max_age"),
@@ -95,11 +105,10 @@ def late_rates(mart: Mart) -> DataFrame:
 
     The exact median comes from counts per number of days, so a segment's titles are never gathered.
     """
-    titles = mart.receivables("FormaPagamentoID", "Tipo_Pessoa").withColumnRenamed("FormaPagamentoID", "code")
-    delays = titles.groupBy(F.year("DataVencimento").alias("Ano"), "code", "Tipo_Pessoa", "DiasEmAtraso").count()
-    listed = mart.payment_forms().selectExpr("FormaPagamentoID AS code", "FormaPagamentoID")
     return (
-        lookup(delays, "code", listed, "code")
+        mart.receivables("FormaPagamentoID", "Tipo_Pessoa")
+        .groupBy(F.year("DataVencimento").alias("Ano"), "FormaPagamentoID", "Tipo_Pessoa", "DiasEmAtraso")
+        .count()
         .groupBy("Ano", "FormaPagamentoID", "Tipo_Pessoa")
         .agg(
             F.expr("sum(count) AS titles"),

@@ -49,6 +49,11 @@ def receivables_aging(spark: SparkSession, source: str, as_of: date = AS_OF) ->
     return finance.aging(open_mart(spark, source), as_of)
 
 
+def payables_aging(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:
+    """Open bills per payment form and status, split by how long they are overdue on the day `as_of`."""
+    return finance.bills_aging(open_mart(spark, source), as_of)
+
+
 def month_end_open_receivables(spark: SparkSession, source: str, as_of: date = AS_OF, years: int = 5) -> DataFrame:
     """Open and overdue receivables as they stood at every month end of the last calendar years."""
     first = date(as_of.year - years + 1, 1, 1)

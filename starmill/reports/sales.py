@@ -19,26 +19,21 @@ def _monthly_sales(mart: Mart, *attributes: str) -> DataFrame:
 def margin_rollup(mart: Mart) -> DataFrame:
     """Lines, invoices, revenue, cost and margin per category and month, with subtotals and a total.
 
-    Amounts shrink to a few groups within each task, while invoices must be told apart one by one,
-    so the two are aggregated separately. An invoice can span categories but has one date, so its
-    counts for years and the total are added up from the months.
+    The lines are joined once and reduced to invoices, by category and whole. An invoice can span
+    categories but has one date, so the counts for years and the total are added up from the months.
     """
-    lines, month = _monthly_sales(mart, "CategoriaID"), ["Ano", "Mes"]
-    amounts = (
-        lines.groupBy(*month, "CategoriaID")
-        .agg(F.count("*").alias("line_count"), *(F.sum(amount).alias(name) for name, amount in _AMOUNTS.items()))
-        .selectExpr("*", "explode(array('category', 'month', 'year', 'total')) AS grain")
-    )
-    invoice = [*month, "invoice"]
-    invoices = (
-        lines.groupingSets([[*invoice, "CategoriaID"], invoice], *invoice, "CategoriaID")
-        .agg(F.grouping("CategoriaID").alias("is_subtotal"))
-        .groupBy(*month, "CategoriaID", "is_subtotal")
-        .agg(F.count("*").alias("invoices"))
-        .selectExpr("*", "explode(if(is_subtotal = 1, array('month', 'year', 'total'), array('category'))) AS grain")
-    )
+    invoice = ["Ano", "Mes", "invoice"]
     return (
-        union_all([amounts, invoices])
+        _monthly_sales(mart, "CategoriaID")
+        .groupingSets([[*invoice, "CategoriaID"], invoice], *invoice, "CategoriaID")
+        .agg(
+            F.grouping("CategoriaID").alias("is_subtotal"),
+            F.count("*").alias("line_count"),
+            *(F.sum(amount).alias(name) for name, amount in _AMOUNTS.items()),
+        )
+        .groupBy("Ano", "Mes", "CategoriaID", "is_subtotal")
+        .agg(F.count("*").alias("invoices"), *(F.sum(name).alias(name) for name in ("line_count", *_AMOUNTS)))
+        .selectExpr("*", "explode(if(is_subtotal = 1, array('month', 'year', 'total'), array('category'))) AS grain")
         .groupBy(
             "grain",
             F.expr("if(grain <> 'total', Ano, NULL) AS Ano"),

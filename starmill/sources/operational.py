@@ -6,12 +6,16 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import union_all
 from starmill.sources.schemas import SOURCE_SCHEMAS, ddl
 
 # The three lists in the table `dominio`.
 CATEGORIES = "categoria"
 PAYMENT_FORMS = "forma_pagamento"
 TITLE_STATUSES = "situacao_titulo"
+CODE_LISTS = (CATEGORIES, PAYMENT_FORMS, TITLE_STATUSES)
+# A source may also keep each list as a table of its own.
+CODE_SCHEMA = {"id": "bigint", "descricao": "string"}
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,23 @@ class Sources:
         """The (id, descricao) rows of one list in `dominio`."""
         return self["dominio"].where(F.col("lista") == name).select("id", "descricao")
 
+    def with_code_tables(self, **locations: str) -> "Sources":
+        """The same sources with the code lists from three tables of their own, in place of `dominio`.
+
+        A list's table is at the Parquet location given under its name, or else is the source table of that
+        name. An absent one fails the job.
+        """
+
+        def codes(name: str) -> DataFrame:
+            if name in self.swapped and name not in locations:
+                return self.swapped[name]
+            return self.spark.read.schema(ddl(CODE_SCHEMA)).parquet(locations.get(name, self.path(name)))
+
+        if unknown := set(locations) - set(CODE_LISTS):
+            raise ValueError(f"No such code list: {', '.join(sorted(unknown))}")
+        lists = (codes(name).select("id", F.lit(name).alias("lista"), "descricao") for name in CODE_LISTS)
+        return self.swap(dominio=union_all(lists))
+
     def swap(self, **tables: DataFrame) -> "Sources":
         """The same sources with the named tables replaced."""
         return replace(self, swapped={**self.swapped, **tables})

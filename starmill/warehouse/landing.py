@@ -2,17 +2,28 @@
 
 from pyspark.sql import SparkSession
 
-from starmill.sources.operational import Sources
+from starmill.sources.filesystem import StoragePath
+from starmill.sources.operational import CODE_LISTS, CODE_SCHEMA, Sources
 from starmill.sources.schemas import SOURCE_SCHEMAS
 from starmill.warehouse.model import plain_table
 from starmill.warehouse.store import Warehouse
 
-LANDED = {name: plain_table(name, schema, next(iter(schema))) for name, schema in SOURCE_SCHEMAS.items()}
+LANDED = {
+    name: plain_table(name, schema, next(iter(schema)))
+    for name, schema in (SOURCE_SCHEMAS | dict.fromkeys(CODE_LISTS, CODE_SCHEMA)).items()
+}
+_OF_INTEREST = "{" + ",".join([*LANDED, *(f"{name}.parquet" for name in ("dominio", *CODE_LISTS))]) + "}"
 
 
-def open_sources(spark: SparkSession, folder: str) -> Sources:
-    """The source tables in a folder, which is either a landing area or holds plain Parquet tables."""
-    landing = Warehouse(spark, folder)
-    if not landing.exists(*LANDED.values()):
-        return Sources(spark, folder)
-    return Sources(spark, folder, {name: landing.read(table) for name, table in LANDED.items()})
+def open_sources(spark: SparkSession, folder: str, **code_tables: str) -> Sources:
+    """The source tables in a folder, which is either a landing area or holds plain Parquet tables.
+
+    Using a table that is absent, or has never been landed, fails. The code lists come from tables of
+    their own if `code_tables` says where, or if the folder has such tables and no `dominio`.
+    """
+    landing, names = Warehouse(spark, folder), set(StoragePath(spark, folder).names(_OF_INTEREST))
+    landed = [landing.open(table) for name, table in LANDED.items() if name in names]
+    sources = Sources(spark, folder, {stored.table.name: stored.read() for stored in landed if stored.run})
+    present = {name.removesuffix(".parquet") for name in names}
+    is_separate = code_tables or ("dominio" not in present and present.intersection(CODE_LISTS))
+    return sources.with_code_tables(**code_tables) if is_separate else sources

@@ -4,7 +4,7 @@
 the sources, which spares a one-off analysis the surrogate keys and the writes of a load.
 
 Spark does not drop a join whose columns go unused, so callers name the dimension attributes that
-they need.
+they need. In both marts a code that its list lacks is null, and a table that was never loaded fails the job.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,12 +16,19 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import strict_key_to_date
 from starmill.operators.joins import lookup
-from starmill.sources.operational import CATEGORIES, PAYMENT_FORMS, Sources
+from starmill.sources.operational import CATEGORIES, PAYMENT_FORMS, TITLE_STATUSES, Sources
 from starmill.warehouse import facts, members, model
 from starmill.warehouse.dimensions import with_source_ids
 from starmill.warehouse.landing import open_sources
 from starmill.warehouse.store import Warehouse
 
+# For each attribute that is a code, its source column and its list.
+_CODES = {
+    "CategoriaID": ("id_categoria", CATEGORIES),
+    "FormaPagamentoID": ("id_forma_pagamento", PAYMENT_FORMS),
+    "SituacaoTituloID": ("id_situacao", TITLE_STATUSES),
+}
+
 
 class Mart(Protocol):
     def sales(self, *attributes: str) -> DataFrame:
@@ -36,8 +43,11 @@ class Mart(Protocol):
         The attributes on offer are ClienteID, Tipo_Pessoa, FormaPagamentoID, NumeroParcela and DataVenda.
         """
 
-    def payables(self) -> DataFrame:
-        """PagamentoID, DataVencimento, DataPagamento and the measures."""
+    def payables(self, *attributes: str) -> DataFrame:
+        """PagamentoID, DataVencimento, DataPagamento and the measures.
+
+        The attributes on offer are FormaPagamentoID, SituacaoTituloID and DataEmissao.
+        """
 
     def customers(self) -> DataFrame:
         """ClienteID, Nome and Tipo_Pessoa."""
@@ -48,9 +58,6 @@ class Mart(Protocol):
     def products(self) -> DataFrame:
         """ProdutoID, Nome and supplier_name."""
 
-    def payment_forms(self) -> DataFrame:
-        """The FormaPagamentoID of each listed payment form."""
-
 
 def open_mart(spark: SparkSession, folder: str) -> Mart:
     """The mart of a folder that holds either a loaded warehouse or the source tables."""
@@ -68,10 +75,7 @@ class SourceMart:
         invoices = self._of_customers(dated, "semi")
         invoices = lookup(invoices, "id_forma_pagto", sources.code_list(PAYMENT_FORMS), "id", "semi")
         invoices = lookup(invoices, "id_vendedor", sources["pessoa_fisica"], "id", "semi", sample_from=dated)
-        products = sources["produto"]
-        if "CategoriaID" in attributes:
-            categories = sources.code_list(CATEGORIES).selectExpr("id", "id AS CategoriaID")
-            products = lookup(products, "id_categoria", categories, "id")
+        products = self._with_codes(sources["produto"], attributes)
         lines = _with_values(sources["item_nota_fiscal"], facts.LINE_VALUES)
         costed = lookup(lines, "id_produto", products, "id", "inner", sample_from=lines)
         names = {
@@ -89,7 +93,6 @@ class SourceMart:
         )
 
     def receivables(self, *attributes: str) -> DataFrame:
-        """FormaPagamentoID is the title's own code here, even one that is not listed."""
         titles = _with_values(self.sources["conta_receber"], facts.TITLE_VALUES)
         instalments = self.sources["parcela"].select("id", "id_nota_fiscal", "numero")
         invoices = self._of_customers(self.sources["nota_fiscal"], "inner" if "Tipo_Pessoa" in attributes else "semi")
@@ -97,12 +100,11 @@ class SourceMart:
         names = {
             "id": "RecebimentoID",
             "id_cliente": "ClienteID",
-            "id_forma_pagamento": "FormaPagamentoID",
             "numero": "NumeroParcela",
             "data_venda": "DataVenda",
         }
         return (
-            lookup(titles, "id_parcela", invoiced, "id", "inner", sample_from=titles)
+            lookup(self._with_codes(titles, attributes), "id_parcela", invoiced, "id", "inner", sample_from=titles)
             .withColumnsRenamed(names)
             .select(
                 "RecebimentoID",
@@ -113,12 +115,14 @@ class SourceMart:
             )
         )
 
-    def payables(self) -> DataFrame:
-        return _with_values(self.sources["conta_pagar"], facts.BILL_VALUES).select(
+    def payables(self, *attributes: str) -> DataFrame:
+        bills = _with_values(self.sources["conta_pagar"], facts.BILL_VALUES).withColumnRenamed("emissao", "DataEmissao")
+        return self._with_codes(bills, attributes).select(
             F.col("id").alias("PagamentoID"),
             F.col("vencimento").alias("DataVencimento"),
             F.col("data_pagamento").alias("DataPagamento"),
             *facts.settlement_measures("data_pagamento", "ValorPago"),
+            *attributes,
         )
 
     def customers(self) -> DataFrame:
@@ -132,8 +136,11 @@ class SourceMart:
         named = lookup(products, "id_fornecedor", self.sources["pessoa_juridica"], "id", sample_from=products)
         return named.selectExpr("id AS ProdutoID", "nome AS Nome", "razao_social AS supplier_name")
 
-    def payment_forms(self) -> DataFrame:
-        return self.sources.code_list(PAYMENT_FORMS).selectExpr("id AS FormaPagamentoID")
+    def _with_codes(self, rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        for attribute in (attribute for attribute in attributes if attribute in _CODES):
+            column, name = _CODES[attribute]
+            rows = lookup(rows, column, self.sources.code_list(name).selectExpr("id", f"id AS {attribute}"), "id")
+        return rows
 
     def _of_customers(self, invoices: DataFrame, how: str) -> DataFrame:
         eligible = members.persons(self.sources).where(members.may_be_customer()).select(*members.customer_columns())
@@ -145,7 +152,7 @@ class WarehouseMart:
     warehouse: Warehouse
 
     def sales(self, *attributes: str) -> DataFrame:
-        read = self.warehouse.read
+        read = self._read
         dimensions = {
             "ProdutoKey": with_source_ids(read(model.DIM_PRODUCT), self.warehouse, model.DIM_CATEGORY),
             "VendedorKey": read(model.DIM_SELLER),
@@ -157,7 +164,7 @@ class WarehouseMart:
         )
 
     def receivables(self, *attributes: str) -> DataFrame:
-        read = self.warehouse.read
+        read = self._read
         dimensions = {
             "FormaPagamentoKey": read(model.DIM_PAYMENT_FORM),
             "ClienteKey": read(model.DIM_CUSTOMER),
@@ -169,25 +176,27 @@ class WarehouseMart:
             "RecebimentoID", *dates, "ValorOriginal", "ValorAtual", "ValorRecebido", "DiasEmAtraso", *attributes
         )
 
-    def payables(self) -> DataFrame:
+    def payables(self, *attributes: str) -> DataFrame:
+        dimensions = {table.key: self._read(table) for table in (model.DIM_PAYMENT_FORM, model.DIM_TITLE_STATUS)}
         dates = {"DataVencimento": "DataVencimentoKey", "DataPagamento": "DataPagamentoKey"}
-        return _with_dates(self.warehouse.read(model.FACT_PAYABLES), **dates).select(
-            "PagamentoID", *dates, "ValorOriginal", "ValorAtual", "ValorPago", "DiasEmAtraso"
+        bills = _with_dates(self._read(model.FACT_PAYABLES), **dates, DataEmissao="DataEmissaoKey")
+        return _described(bills, dimensions, attributes).select(
+            "PagamentoID", *dates, "ValorOriginal", "ValorAtual", "ValorPago", "DiasEmAtraso", *attributes
         )
 
     def customers(self) -> DataFrame:
-        return self.warehouse.read(model.DIM_CUSTOMER).drop("ClienteKey")
+        return self._read(model.DIM_CUSTOMER).drop("ClienteKey")
 
     def sellers(self) -> DataFrame:
-        return self.warehouse.read(model.DIM_SELLER).drop("VendedorKey")
+        return self._read(model.DIM_SELLER).drop("VendedorKey")
 
     def products(self) -> DataFrame:
-        suppliers = self.warehouse.read(model.DIM_SUPPLIER).withColumnRenamed("Nome", "supplier_name")
-        named = _described(self.warehouse.read(model.DIM_PRODUCT), {"FornecedorKey": suppliers}, ["supplier_name"])
+        suppliers = self._read(model.DIM_SUPPLIER).withColumnRenamed("Nome", "supplier_name")
+        named = _described(self._read(model.DIM_PRODUCT), {"FornecedorKey": suppliers}, ["supplier_name"])
         return named.select("ProdutoID", "Nome", "supplier_name")
 
-    def payment_forms(self) -> DataFrame:
-        return self.warehouse.read(model.DIM_PAYMENT_FORM).select("FormaPagamentoID")
+    def _read(self, table: model.Table) -> DataFrame:
+        return self.warehouse.loaded(table).read()
 
 
 def _with_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
