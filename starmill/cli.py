@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -25,21 +25,21 @@ from starmill.warehouse.model import TABLES, Table
 JOB_MODULES = (nightly, operations, warehouse, slices, ingest, sources, quality, ledger, reports, models)
 
 
-def jobs() -> dict[str, Callable]:
-    """By name, the public functions of `JOB_MODULES` that take a session first."""
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
+    """By name, the public functions of the modules that take a session first."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if next(iter(inspect.signature(function).parameters)) == "spark"
     }
 
 
-def build_parser(today: date) -> argparse.ArgumentParser:
+def build_parser(today: date, modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmill", description="A sales and finance warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name.replace("_", "-"), help=summary, description=about)
@@ -52,8 +52,8 @@ def build_parser(today: date) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser(date.today()).parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = vars(build_parser(date.today(), modules).parse_args(argv))
     job, out = options.pop("job"), options.pop("out", None)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starmill").setLevel(logging.INFO)

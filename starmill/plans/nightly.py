@@ -4,6 +4,7 @@ A stage that fails stops those after it. Every stage finds its starting point in
 can be repeated, so an interrupted run is finished by starting it again.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,8 +56,13 @@ def nightly_run(
     lake: str | None = None,
     as_of_year: int = AS_OF.year,
     years: int = YEARS_KEPT,
+    code_tables: Sequence[str] = (),
 ) -> DataFrame:
-    """Run the whole night on these folders, and return the totals of all that is stored afterwards."""
+    """Run the whole night on these folders, and return the totals of all that is stored afterwards.
+
+    Where code lists are tables of their own, each of `code_tables` can be `list=location`.
+    """
+    sources = open_sources(spark, source, **dict(table.split("=", 1) for table in code_tables))
     star, slices = Warehouse.at(spark, warehouse), Lake.at(spark, lake)
-    run_night(open_sources(spark, source), star, csv or new_folder(spark, "csv"), slices, as_of_year, years)
+    run_night(sources, star, csv or new_folder(spark, "csv"), slices, as_of_year, years)
     return stored_totals(star, slices)

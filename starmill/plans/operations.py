@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from dataclasses import astuple
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,14 @@ from starmill.defaults import AS_OF, YEARS_KEPT
 from starmill.plans.extract import extract_tables
 from starmill.plans.publish import publish_log, publish_warehouse
 from starmill.quality import constraints
-from starmill.slices import export, refresh
+from starmill.slices import audit, export, refresh
 from starmill.slices.catalog import SLICES, Lake, register_views
 from starmill.sources.database import Database
 from starmill.sources.filesystem import StoragePath
-from starmill.sources.schemas import SOURCE_SCHEMAS
+from starmill.sources.schemas import SOURCE_SCHEMAS, literal_rows
 from starmill.streaming.job import StreamJob, file_stream
 from starmill.streaming.loads import load_batch
-from starmill.warehouse import backup, corrections
+from starmill.warehouse import backup, corrections, totals
 from starmill.warehouse.landing import open_sources
 from starmill.warehouse.loading import NewRows, load_table
 from starmill.warehouse.model import Table
@@ -26,15 +27,22 @@ from starmill.workspace import new_folder
 
 
 def extract(
-    spark: SparkSession, url: str, tables: Sequence[str], landing: str, properties: str | None = None
+    spark: SparkSession,
+    url: str,
+    tables: Sequence[str],
+    landing: str,
+    properties: str | None = None,
+    connections: int = Database.connections,
+    new_only: bool = False,
 ) -> None:
-    """Land the new rows of source tables from a JDBC database.
+    """Land the new rows of source tables from a JDBC database, and unless `new_only` the later payments.
 
     Each of the `tables` is `name` or `name=schema.relation`. `properties` is a JSON file of
     connection properties, which keeps the password off the command line.
     """
     relations = {name: relation or name for name, _, relation in (table.partition("=") for table in tables)}
-    extract_tables(_database(spark, url, properties), relations, Warehouse(spark, landing))
+    database = _database(spark, url, properties, connections)
+    extract_tables(database, relations, Warehouse(spark, landing), new_only=new_only)
 
 
 def load(
@@ -91,9 +99,15 @@ def repair_products(spark: SparkSession, source: str, warehouse: str) -> DataFra
     return products.where("category_repaired OR supplier_repaired")
 
 
-def compact(spark: SparkSession, table: Table, warehouse: str) -> None:
-    """Rewrite a table's many small loads as one."""
-    corrections.compact(table, Warehouse(spark, warehouse))
+def compact(spark: SparkSession, tables: Sequence[Table], warehouse: str) -> DataFrame:
+    """Rewrite each table's many small loads as one, and report its loads, files and rows before and after."""
+    reports = [
+        (table.name, stage, *astuple(layout))
+        for table in tables
+        for stage, layout in zip(("before", "after"), corrections.compact(table, Warehouse(spark, warehouse)))
+    ]
+    schema = {"table_name": "string", "stage": "string", "loads": "int", "files": "bigint", "row_count": "bigint"}
+    return literal_rows(spark, schema, reports)
 
 
 def unused_folders(spark: SparkSession, table: Table, warehouse: str) -> str:
@@ -135,6 +149,18 @@ def refresh_lake(
         refresh.republish_months(piece, star, Lake(spark, lake), months)
 
 
+def compare_lake(
+    spark: SparkSession, warehouse: str, lake: str, as_of_year: int = AS_OF.year, years: int = YEARS_KEPT
+) -> DataFrame:
+    """Compare the published slices with the warehouse row by row, and mark each month current, stale or missing."""
+    return audit.lake_status(Warehouse(spark, warehouse), Lake(spark, lake), export.first_kept_day(as_of_year, years))
+
+
+def code_usage(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Count the products and facts that use each category, payment form and title status."""
+    return totals.code_usage(Warehouse(spark, warehouse))
+
+
 def validate(spark: SparkSession, warehouse: str, reports: str | None = None) -> DataFrame:
     """Count the stored rows that break a declared constraint, and list them in the new folder `reports`."""
     return constraints.validate(Warehouse(spark, warehouse), reports or new_folder(spark, "violations"))
@@ -162,12 +188,23 @@ def restore(spark: SparkSession, backup_folder: str, warehouse: str) -> str:
     return "Restored." if is_restored else "A warehouse exists there, so nothing was restored."
 
 
-def publish(spark: SparkSession, warehouse: str, url: str, properties: str | None = None) -> DataFrame:
-    """Append the warehouse's new rows to its relational copy in a JDBC database."""
-    database = _database(spark, url, properties)
-    publish_warehouse(Warehouse(spark, warehouse), database)
+def publish(
+    spark: SparkSession,
+    warehouse: str,
+    url: str,
+    properties: str | None = None,
+    connections: int = Database.connections,
+    strict: bool = False,
+) -> DataFrame:
+    """Append the warehouse's new rows to its relational copy in a JDBC database.
+
+    Rows that the database would refuse wait for a later run. With `strict`, they refuse the whole run.
+    """
+    database = _database(spark, url, properties, connections)
+    publish_warehouse(Warehouse(spark, warehouse), database, strict=strict)
     return publish_log(database)
 
 
-def _database(spark: SparkSession, url: str, properties: str | None) -> Database:
-    return Database(spark, url, json.loads(StoragePath(spark, properties).read_text()) if properties else {})
+def _database(spark: SparkSession, url: str, properties: str | None, connections: int) -> Database:
+    settings = json.loads(StoragePath(spark, properties).read_text()) if properties else {}
+    return Database(spark, url, settings, connections)

@@ -1,4 +1,4 @@
-"""What to know about the labels before training on them: their balance and their maturity."""
+"""What to know about the labels before training on them: their balance, maturity and freshness."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -6,10 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import date_literal
 from starmill.operators.horizons import Timeline
-from starmill.slices.catalog import LATE_PAYMENT, REPURCHASE, Lake
+from starmill.operators.joins import union_all
+from starmill.slices.catalog import LATE_PAYMENT, REPURCHASE, SLICES, Lake, Slice
 from starmill.slices.labels import LATE_DAYS, REPURCHASE_DAYS, is_late, purchase_days
 from starmill.warehouse.marts import Mart
+from starmill.warehouse.store import Warehouse
 
 LABEL_STATES = ("positives", "undecided", "overdue_unpaid", "negatives")
 
@@ -56,3 +59,31 @@ def monthly_maturity(mart: Mart, as_of: date) -> DataFrame:
         .groupBy("slice_name", F.year("day").alias("ano"), F.month("day").alias("mes"))
         .agg(*(F.expr(f"sum(if(state = '{state}', row_count, 0)) AS {state}") for state in LABEL_STATES))
     )
+
+
+def lake_status(warehouse: Warehouse, lake: Lake, first: date) -> DataFrame:
+    """For each slice and month from `first` on, the rows in the lake and in the warehouse, and those without a match.
+
+    Rows are compared in all columns. Null equals null, and equal rows pair off one to one. Neither side is changed.
+    """
+
+    def months(piece: Slice) -> DataFrame:
+        published = lake[piece].read().where((F.col("ano") >= first.year) & (F.col(piece.day) >= date_literal(first)))
+        current = piece.derive(warehouse, first)
+        month = F.year(piece.day).alias("ano"), F.month(piece.day).alias("mes")
+        sides = published.selectExpr("*", "1 AS in_lake"), current.selectExpr("*", "1 AS in_star")
+        return (
+            union_all(sides)
+            .groupBy(*piece.schema)
+            .agg(F.count("in_lake").alias("in_lake"), F.count("in_star").alias("in_star"))
+            .groupBy(F.lit(piece.name).alias("slice_name"), *month)
+            .agg(
+                F.expr("sum(in_lake) AS lake_rows"),
+                F.expr("sum(in_star) AS warehouse_rows"),
+                F.expr("sum(greatest(in_lake - in_star, 0)) AS only_in_lake"),
+                F.expr("sum(greatest(in_star - in_lake, 0)) AS only_in_warehouse"),
+            )
+        )
+
+    status = "if(lake_rows = 0, 'missing', if(only_in_lake + only_in_warehouse > 0, 'stale', 'current'))"
+    return union_all(map(months, SLICES)).withColumn("status", F.expr(status))

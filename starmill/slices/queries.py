@@ -15,10 +15,10 @@ from starmill.defaults import AS_OF, YEARS_KEPT
 from starmill.functions.money import total
 from starmill.operators.joins import union_all
 from starmill.slices import audit, export, labels
-from starmill.slices.catalog import SLICES, Lake
+from starmill.slices.catalog import SLICES, Lake, register_views
 from starmill.warehouse.loading import loaded_star
 from starmill.warehouse.marts import open_mart
-from starmill.warehouse.model import DIM_CALENDAR, FACT_RECEIVABLES, FACT_SALES
+from starmill.warehouse.model import DIM_CALENDAR, FACT_RECEIVABLES, FACT_SALES, FACTS
 from starmill.workspace import new_folder
 
 
@@ -123,6 +123,17 @@ def lake_label_balance(
     return audit.monthly_balance(target, range(as_of_year - years_read + 1, as_of_year + 1))
 
 
+def query_slice_views(
+    spark: SparkSession, source: str, warehouse: str | None = None, statement: str | None = None
+) -> DataFrame:
+    """Load the warehouse, and run Spark SQL over its tables and slice views as they then stand.
+
+    Without a `statement`, it sums up the three views for each customer and year.
+    """
+    register_views(loaded_star(spark, source, warehouse, *FACTS))
+    return spark.sql(statement or export.shipped_sql("customer_years"))
+
+
 def labels_by_horizon(spark: SparkSession, source: str, horizons: Sequence[int] = (7, 30, 90, 365)) -> DataFrame:
     """Repurchase and forward value of each purchase day for several horizons, to choose among them."""
     return labels.targets_by_horizon(open_mart(spark, source).sales("ClienteID"), horizons)

@@ -29,7 +29,7 @@ def test_dates_default_to_today():
 
 def test_unknown_table_is_refused_with_the_choices(capsys):
     with pytest.raises(SystemExit):
-        parse("compact --table Vendas --warehouse w")
+        parse("compact --tables Vendas --warehouse w")
     assert "FatoVendas" in capsys.readouterr().err
 
 
@@ -58,7 +58,7 @@ def test_a_day_of_upkeep(shop_folder, star_copy, tmp_path, capsys):
     run("stream", source=shop_folder, **stream, **bills)
     for command in ("load", "retry", "merge"):
         run(command, source=shop_folder, **bills)
-    run("compact", **bills)
+    run("compact", tables="FatoPagamentos", warehouse=star_copy.folder, out=tmp_path / "layouts")
     run("unused-folders", **bills)
 
     log = star_copy.load_log().where("table_name = 'FatoPagamentos' AND run > 1").orderBy("run")
