@@ -8,3 +8,6 @@ from datetime import date
 
 AS_OF = date(2025, 12, 31)
 YEARS_KEPT = 3
+
+# The day from which customers are forecast: a quarter earlier, so that the outcomes can be compared.
+FORECAST_AS_OF = date(2025, 9, 30)

@@ -10,6 +10,7 @@ from starmill.operators.horizons import Timeline
 from starmill.operators.joins import join_back
 from starmill.slices.labels import is_late, purchase_days
 from starmill.warehouse.marts import Mart
+from starmill.workspace import materialize
 
 LOOK_BACK_DAYS = (90, 365)
 PAYMENT_HISTORY = ("paid_before", "late_before", "mean_days_late", "overdue_titles", "overdue_amount")
@@ -44,7 +45,7 @@ def payment_history(mart: Mart, *attributes: str, known_through: date | None = N
         "was_late": is_late(),
         "was_overdue": F.expr("int(coalesce(DiasEmAtraso > 0, true))"),
     }
-    receivables = mart.receivables("ClienteID", *attributes)
+    receivables = materialize(mart.receivables("ClienteID", *attributes).drop("ValorAtual", "ValorRecebido"))
     titles = receivables.withColumns(marks)
     changes = titles.selectExpr(
         "ClienteID",

@@ -1,34 +1,51 @@
-"""Logistic and linear regressions whose predictions can be traced to their features.
+"""Logistic, linear and Poisson regressions whose predictions can be traced to their features.
 
 A model is a Spark ML pipeline that carries its own feature expressions, so a saved one needs no
 other state. Features are centred on their training means: a missing value counts as average, and
 the intercept is the prediction for the average example. Fitting takes one pass over the examples
-for a linear regression and a handful for a logistic one.
+for a linear regression and a handful for the others.
+
+A category with any number of values is one feature: how much more often than usual its value's
+examples are positive. That table of effects is saved with the model and joined on.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmill.workspace import cached
+from starmill.operators.joins import lookup
+from starmill.sources.filesystem import StoragePath
+from starmill.workspace import cached, materialize
 
 _PREFIX = "feature_"
 _L2_PENALTY = 1e-3
 _TOLERANCE = 1e-3
 _NEUTRAL_WEIGHT = 0.01
+# A category's value is judged as if it also had so many average examples.
+_SMOOTHING = 30
 
 
 @dataclass(frozen=True)
 class LinearModel:
     stages: PipelineModel
+    effects: Mapping[str, DataFrame]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Mapping[str, str], label: str, is_binary: bool) -> "LinearModel":
-        """Fit on all the examples. `label` and the values of `features` are SQL expressions over them."""
+    def fit(
+        cls, examples: DataFrame, features: Mapping[str, str], label: str, family: str, categories: Sequence[str] = ()
+    ) -> "LinearModel":
+        """Fit on all the examples. `label` and the values of `features` are SQL expressions over them.
+
+        `family` is 'binomial', 'gaussian' or 'poisson'. Only the first takes `categories`, which are integer columns.
+        """
+        effects = {column: materialize(_log_odds_ratios(examples, column, label)) for column in categories}
+        features = {**features, **{column: f"coalesce(effect_of_{column}, 0D)" for column in categories}}
+        examples = _with_effects(examples, effects)
         means = examples.selectExpr(*(f"coalesce(avg(double({sql})), 0D)" for sql in features.values())).first()
         columns = [_PREFIX + name for name in features]
         centred = ", ".join(
@@ -38,27 +55,32 @@ class LinearModel:
         derive = SQLTransformer(statement=f"SELECT *, {centred} FROM __THIS__")
         assemble = VectorAssembler(inputCols=columns, outputCol="features")
         regression = GeneralizedLinearRegression(
-            family="binomial" if is_binary else "gaussian", regParam=_L2_PENALTY, tol=_TOLERANCE, weightCol="weight"
+            family=family, regParam=_L2_PENALTY, tol=_TOLERANCE, weightCol="weight"
         )
         # A faint neutral example keeps the fit defined where there is only one class, or no example.
         neutral = examples.sparkSession.range(1, numPartitions=1).selectExpr(
-            "0.5D" if is_binary else "0D", f"{_NEUTRAL_WEIGHT}D", *("0D" for _ in columns)
+            "0D" if family == "gaussian" else "0.5D", f"{_NEUTRAL_WEIGHT}D", *("0D" for _ in columns)
         )
         rows = derive.transform(examples).selectExpr(f"double({label}) AS label", "1D AS weight", *columns)
         with cached(assemble.transform(rows.union(neutral)).drop(*columns)) as training:
-            return cls(PipelineModel([derive, assemble, regression.fit(training)]))
+            return cls(PipelineModel([derive, assemble, regression.fit(training)]), effects)
 
     @classmethod
     def load(cls, folder: str) -> "LinearModel":
-        return cls(PipelineModel.load(folder))
+        spark = SparkSession.active()
+        categories = StoragePath(spark, f"{folder}/effects").names("*")
+        effects = {column: spark.read.parquet(f"{folder}/effects/{column}") for column in categories}
+        return cls(PipelineModel.load(folder), effects)
 
     def save(self, folder: str) -> None:
         """Save to a folder that does not exist yet."""
         self.stages.save(folder)
+        for column, effects in self.effects.items():
+            effects.write.parquet(f"{folder}/effects/{column}")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """The rows with a `prediction`: a probability, or an estimate of the label."""
-        return self.stages.transform(rows).select(*rows.columns, "prediction")
+        return self.stages.transform(_with_effects(rows, self.effects)).select(*rows.columns, "prediction")
 
     def explain(self, rows: DataFrame) -> DataFrame:
         """Like `predict`, with one row per feature: its `deviation` from the mean and its `contribution`.
@@ -71,9 +93,22 @@ class LinearModel:
             f"'{column.removeprefix(_PREFIX)}', {column}, {column} * ({float(weight)!r}D)"
             for column, weight in zip(assemble.getInputCols(), fitted.coefficients)
         ]
-        return self.stages.transform(rows).selectExpr(
+        return self.stages.transform(_with_effects(rows, self.effects)).selectExpr(
             *rows.columns,
             "prediction",
             f"{fitted.intercept!r}D AS baseline",
             f"stack({len(shares)}, {', '.join(shares)}) AS (feature, deviation, contribution)",
         )
+
+
+def _log_odds_ratios(examples: DataFrame, column: str, label: str) -> DataFrame:
+    (usual,) = examples.selectExpr(f"(count_if({label} = 1) + 1) / (count(*) + 2)").first()
+    positives = F.count_if(F.expr(f"{label} = 1")) + _SMOOTHING * usual
+    odds = positives / (F.count("*") + _SMOOTHING - positives)
+    return examples.groupBy(column).agg(F.ln(odds * (1 - usual) / usual).alias(f"effect_of_{column}"))
+
+
+def _with_effects(rows: DataFrame, effects: Mapping[str, DataFrame]) -> DataFrame:
+    for column, table in effects.items():
+        rows = lookup(rows, column, table, column, sample_from=rows)
+    return rows

@@ -9,8 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmill.defaults import AS_OF
-from starmill.models import features, targets, training
+from starmill.defaults import AS_OF, FORECAST_AS_OF
+from starmill.models import features, forecast, targets, training
 from starmill.models.linear import LinearModel
 from starmill.models.segments import segments
 from starmill.operators.joins import union_all
@@ -73,11 +73,31 @@ def score_open_receivables(
     return spark.read.schema(scores.schema).parquet(folder)
 
 
-def explain_model_scores(spark: SparkSession, source: str) -> DataFrame:
-    """For all three models, what each feature adds to or takes from each held-out prediction."""
+def explain_model_scores(spark: SparkSession, source: str, saved: str | None = None, as_of: date = AS_OF) -> DataFrame:
+    """For all three models, what each feature adds to or takes from each held-out prediction.
+
+    `saved` is the folder in which the training jobs saved them; without it, they are fitted first.
+    """
     mart = open_mart(spark, source)
-    fitted = run_together(spark, {target.name: partial(training.fit, target, mart) for target in targets.TARGETS})
-    return union_all(model.held_out_explanations() for model in fitted.values())
+
+    def explained(target: targets.Target) -> DataFrame:
+        fitted = training.reopen(target, mart, f"{saved}/{target.name}") if saved else training.fit(target, mart)
+        return fitted.held_out_explanations()
+
+    jobs = {target.name: partial(explained, replace(target, as_of=as_of)) for target in targets.TARGETS}
+    return union_all(run_together(spark, jobs).values())
+
+
+def forecast_customer_revenue(
+    spark: SparkSession, source: str, models: str | None = None, lake: str | None = None, as_of: date = FORECAST_AS_OF
+) -> DataFrame:
+    """For every customer known on `as_of`, the chance of buying within 90 days and the revenue of the next 30.
+
+    The forecasts go to a new lake folder for that day, beside the outcomes as far as they are known.
+    """
+    models = f"{models or new_folder(spark, 'models')}/customer_forecast"
+    sales = open_mart(spark, source).sales("ClienteID")
+    return forecast.forecast(sales, as_of, models, f"{lake or new_folder(spark, 'lake')}/customer_forecasts/{as_of}")
 
 
 def segment_customers(spark: SparkSession, source: str, as_of: date = AS_OF) -> DataFrame:

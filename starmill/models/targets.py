@@ -18,9 +18,6 @@ from starmill.operators.horizons import Timeline
 from starmill.slices.labels import REPURCHASE_DAYS, VALUE_DAYS, is_late
 from starmill.warehouse.marts import Mart
 
-# The most frequent payment forms get a feature each; rarer and unseen ones share the intercept.
-_FORMS_TOLD_APART = 32
-
 _MONTH, _QUARTER = 31, 92
 
 
@@ -58,13 +55,14 @@ PAYMENT_FEATURES = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Target:
     """`column` of the `examples`, which are identified by `ids` and dated by `day`.
 
     The cutoff lies a year before `as_of`. Examples that are at least `training_age` days old on it
     are trained on; later ones that are `held_out_age` days old on `as_of` are held out. A positive
-    whose `settled_on` date lies after the cutoff is learnt as a negative, as it looked then.
+    whose `settled_on` date lies after the cutoff is learnt as a negative, as it looked then. Besides the
+    `features`, the model learns an effect for every value of each column in `categories`.
     """
 
     name: str
@@ -73,9 +71,10 @@ class Target:
     ids: tuple[str, ...]
     day: str
     examples: Callable[[Mart], DataFrame]
-    features: Callable[[DataFrame], Mapping[str, str]]
+    features: Mapping[str, str]
     training_age: int
     held_out_age: int
+    categories: tuple[str, ...] = ()
     settled_on: str | None = None
     as_of: date = AS_OF
 
@@ -83,6 +82,10 @@ class Target:
     def cutoff(self) -> date:
         return self.as_of - timedelta(days=365)
 
+    @property
+    def family(self) -> str:
+        return "binomial" if self.is_binary else "gaussian"
+
     @property
     def label(self) -> str:
         """SQL for the value to learn. Amounts are learnt on the logarithmic scale."""
@@ -116,13 +119,6 @@ def _late_payment_examples(mart: Mart) -> DataFrame:
     return payment_history(mart, *TITLE_ATTRIBUTES).withColumn("Atraso30Dias", is_late())
 
 
-def _payment_features(training: DataFrame) -> dict[str, str]:
-    forms = training.where("FormaPagamentoID IS NOT NULL").groupBy("FormaPagamentoID").count()
-    usual = sorted(code for code, _ in forms.orderBy(F.desc("count"), "FormaPagamentoID").take(_FORMS_TOLD_APART))
-    indicators = {f"payment_form_{code}".replace("-", "minus_"): f"FormaPagamentoID <=> {code}" for code in usual}
-    return PAYMENT_FEATURES | indicators
-
-
 REPURCHASE = Target(
     name="repurchase",
     column="Recompra90Dias",
@@ -130,7 +126,7 @@ REPURCHASE = Target(
     ids=("ClienteID", "Dia"),
     day="Dia",
     examples=_repurchase_examples,
-    features=lambda _training: PURCHASE_FEATURES,
+    features=PURCHASE_FEATURES,
     training_age=REPURCHASE_DAYS,
     held_out_age=_QUARTER,
 )
@@ -141,7 +137,8 @@ LATE_PAYMENT = Target(
     ids=("RecebimentoID",),
     day="DataVencimento",
     examples=_late_payment_examples,
-    features=_payment_features,
+    features=PAYMENT_FEATURES,
+    categories=("FormaPagamentoID",),
     # Longer than the limit of 30 days, since a title is only known to be late once it has been paid.
     training_age=_QUARTER,
     held_out_age=_QUARTER,
@@ -154,7 +151,7 @@ FORWARD_VALUE = Target(
     ids=("ClienteID", "Dia"),
     day="Dia",
     examples=_forward_value_examples,
-    features=lambda _training: PURCHASE_FEATURES | SPEND_FEATURES,
+    features=PURCHASE_FEATURES | SPEND_FEATURES,
     training_age=VALUE_DAYS,
     held_out_age=_MONTH,
 )

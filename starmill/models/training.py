@@ -52,11 +52,7 @@ class Fitted:
         """Held-out ROC AUC and calibration, or the mean log error beside that of the training median."""
         truth, predictions = self.target.column, self.held_out_predictions()
         if self.target.is_binary:
-            figures = ("count(*) AS examples", f"avg({truth}) AS mean_label", "avg(score) AS mean_score")
-            measured = predictions.selectExpr(*figures).first().asDict()
-            ranking = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol=truth)
-            has_both_labels = measured["mean_label"] not in (None, 0, 1)
-            return {**measured, "roc_auc": ranking.evaluate(predictions) if has_both_labels else None}
+            return ranking_quality(predictions, truth)
         levels = self.target.training(self.examples).groupBy(F.expr(f"round({log_scale(truth)}, 3) AS level")).count()
         (median,) = levels.selectExpr("coalesce(percentile(level, 0.5, count), 0D)").first()
         errors = predictions.selectExpr(
@@ -67,14 +63,27 @@ class Fitted:
         return errors.first().asDict()
 
 
+def ranking_quality(scored: DataFrame, truth: str) -> dict[str, float | None]:
+    """The ROC AUC of the column `score`, and its mean beside that of the labels."""
+    figures = ("count(*) AS examples", f"avg({truth}) AS mean_label", "avg(score) AS mean_score")
+    measured = scored.selectExpr(*figures).first()
+    ranking = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol=truth)
+    has_both_labels = measured.mean_label not in (None, 0, 1)
+    return {**measured.asDict(), "roc_auc": ranking.evaluate(scored) if has_both_labels else None}
+
+
 def fit(target: Target, mart: Mart) -> Fitted:
     """Fit a model on every example of the target's training period."""
     examples = materialize(target.examples(mart))
-    training = target.training(examples)
-    model = LinearModel.fit(training, target.features(training), target.label, target.is_binary)
+    model = LinearModel.fit(target.training(examples), target.features, target.label, target.family, target.categories)
     return Fitted(target, model, examples)
 
 
+def reopen(target: Target, mart: Mart, folder: str) -> Fitted:
+    """The model that `train` saved in a folder, with the mart's examples."""
+    return Fitted(target, LinearModel.load(f"{folder}/model"), target.examples(mart))
+
+
 def train(target: Target, mart: Mart, folder: str) -> Fitted:
     """`fit`, then save the model as `<folder>/model` and its held-out quality as `<folder>/quality.json`."""
     fitted = fit(target, mart)

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill.expected import over_star
-from starmill.models import features, queries, targets, training
+from starmill.models import features, forecast, queries, targets, training
 from starmill.models.linear import LinearModel
 from starmill.sources.operational import Sources
-from starmill.warehouse.marts import SourceMart
+from starmill.warehouse.marts import SourceMart, WarehouseMart
 from tests.support import assert_matches, tuples
 
 HELD_OUT = {
@@ -109,8 +109,48 @@ def test_loaded_model_scores_as_the_fitted_one_and_ranks_open_titles(spark, larg
     assert len({row.score for row in ranked}) > 1
 
 
-def test_contributions_add_up_to_each_prediction(spark, sample_folder):
-    shares = queries.explain_model_scores(spark, sample_folder).toPandas()
+def test_the_rarest_of_forty_payment_forms_moves_its_score(spark, tmp_path):
+    titles = spark.range(3940).selectExpr("id div 100 AS form", "int(if(id >= 3900, id % 4 > 0, id % 10 = 0)) AS late")
+    LinearModel.fit(titles, {}, "late", "binomial", ["form"]).save(str(tmp_path / "model"))
+    forms = spark.createDataFrame([(None,), (0,), (39,), (77,)], "form bigint")
+    scores = dict(LinearModel.load(str(tmp_path / "model")).predict(forms).collect())
+    assert scores[39] > 0.5 > 0.15 > scores[77] == scores[None] > scores[0]
+
+
+def test_both_marts_give_a_model_the_same_titles(shop, shop_star):
+    from_sources = tuples(targets.LATE_PAYMENT.examples(SourceMart(shop)))
+    assert from_sources == tuples(targets.LATE_PAYMENT.examples(WarehouseMart(shop_star)))
+    unlisted = shop.swap(conta_receber=shop["conta_receber"].withColumn("id_forma_pagamento", F.lit(404)))
+    assert tuples(SourceMart(unlisted).receivables("FormaPagamentoID"), "count(FormaPagamentoID)") == [(0,)]
+
+
+def test_forecast_ranks_all_known_customers_without_seeing_later_sales(spark, larger_folder, tmp_path):
+    result = queries.forecast_customer_revenue(spark, larger_folder, models=str(tmp_path))
+    outcomes = """
+        SELECT ClienteID, bool_or(Dia BETWEEN '2025-10-01' AND '2025-12-29')::INT AS bought_90,
+            coalesce(sum(ValorDia) FILTER (Dia BETWEEN '2025-10-01' AND '2025-10-30'), 0) AS revenue_30
+        FROM purchase_days GROUP BY ClienteID HAVING min(Dia) <= '2025-09-30'"""
+    assert_matches(result.drop("score", "expected_revenue"), larger_folder, over_star(outcomes))
+
+    customers = result.toPandas().astype({"revenue_30": float})
+    best_fifth = customers.nlargest(len(customers) // 5, "expected_revenue")
+    assert roc_auc(customers.bought_90, customers.score) >= 0.88
+    assert customers.score.mean() == pytest.approx(customers.bought_90.mean(), abs=0.05)
+    assert customers.expected_revenue.sum() == pytest.approx(customers.revenue_30.sum(), rel=0.4)
+    assert best_fifth.revenue_30.sum() >= 0.75 * customers.revenue_30.sum()
+    assert json.loads((tmp_path / "customer_forecast" / "quality.json").read_text())["roc_auc"] >= 0.88
+
+    then = SourceMart(Sources(spark, larger_folder)).sales("ClienteID").where("DataVenda <= DATE '2025-09-30'")
+    blind = forecast.forecast(then, date(2025, 9, 30), str(tmp_path / "blind"), str(tmp_path / "forecasts"))
+    assert np.allclose(*(tuples(rows, "ClienteID", "score", "expected_revenue") for rows in (blind, result)))
+    assert not (tmp_path / "blind" / "quality.json").exists()
+
+
+@pytest.mark.parametrize("from_saved_models", [False, True])
+def test_contributions_add_up_to_each_prediction(spark, sample_folder, tmp_path, from_saved_models):
+    for target in targets.TARGETS if from_saved_models else ():
+        training.train(target, SourceMart(Sources(spark, sample_folder)), str(tmp_path / target.name))
+    shares = queries.explain_model_scores(spark, sample_folder, str(tmp_path) if from_saved_models else None).toPandas()
     example = ["model", "ClienteID", "Dia", "RecebimentoID", "baseline", "prediction"]
     sums = shares.groupby(example, dropna=False).contribution.sum().reset_index()
     margin = sums.baseline + sums.contribution
@@ -121,7 +161,7 @@ def test_contributions_add_up_to_each_prediction(spark, sample_folder):
 @pytest.mark.parametrize("examples", [0, 1, 50])
 def test_fit_survives_a_single_class_and_constant_or_missing_features(spark, examples):
     inputs = {"constant": "1", "missing": "NULL", "varying": "id"}
-    model = LinearModel.fit(spark.range(examples), inputs, "0", is_binary=True)
+    model = LinearModel.fit(spark.range(examples), inputs, "0", "binomial")
     assert all(0 <= score <= 0.5 for _, score in model.predict(spark.range(3)).collect())
 
 
