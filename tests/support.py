@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -24,6 +25,7 @@ _TYPES = {
     "decimal(18,2)": (pa.decimal128(18, 2), lambda value: Decimal(str(value))),
     "decimal(18,4)": (pa.decimal128(18, 4), lambda value: Decimal(str(value))),
 }
+_SPARK_NAMES = {"integer": "int", "hugeint": "bigint", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
 def arrow_table(schema: Schema, rows: Sequence[Sequence]) -> pa.Table:
@@ -62,21 +64,39 @@ def bag(rows: Iterable[Sequence]) -> Counter:
     return Counter(tuple(float(f"{cell:.9g}") if isinstance(cell, float) else cell for cell in row) for row in rows)
 
 
-def duck(source: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The columns and rows of a DuckDB statement over the tables in a source folder."""
+def duck(source: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's names for their types, and the rows of a DuckDB statement over a source folder."""
     with duckdb.connect() as connection:
         for name in SOURCE_SCHEMAS:
             connection.sql(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
         answer = connection.sql(statement)
-        return answer.columns, answer.fetchall()
+        kinds = (_SPARK_NAMES.get(kind, kind) for kind in (str(kind).lower() for kind in answer.types))
+        return list(zip(answer.columns, kinds)), answer.fetchall()
 
 
 def assert_matches(result: DataFrame, source: str, statement: str) -> None:
+    """Equal names, types and rows. The two engines widen decimal sums differently, so only a decimal's scale counts."""
+
+    def without_precision(columns: list[tuple[str, str]]) -> list[tuple[str, str]]:
+        return [(name, re.sub(r"\(\d+,", "(", kind)) for name, kind in columns]
+
     columns, rows = duck(source, statement)
-    assert result.columns == columns
+    assert without_precision(result.dtypes) == without_precision(columns)
     assert bag(result.collect()) == bag(rows)
 
 
+def months_read(result: DataFrame, table: str) -> list[int]:
+    """The month, as yyyymm, of each file of a stored table that the plan opens."""
+    leaves, paths = result._jdf.queryExecution().sparkPlan().collectLeaves(), set()
+    for scan in (leaves.apply(index) for index in range(leaves.size())):
+        if scan.nodeName().startswith("Scan parquet"):
+            files = scan.selectedPartitions().filePartitionIterator()
+            while files.hasNext():
+                listed = files.next().files().mkString()
+                paths.update(re.findall(rf"/{table}/rows/load=\w+/month=(\d+)/([\w.-]+)", listed))
+    return sorted(int(month) for month, _ in paths)
+
+
 def data_files(folder: str | Path) -> set[str]:
     """The Parquet files under a folder, relative to it. A rewritten file gets a new name."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

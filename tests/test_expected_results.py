@@ -21,7 +21,10 @@ FROM_A_MART = [job for job in STATED if package_of(job) in ("starmill.reports",
 @pytest.mark.parametrize("job", STATED)
 @pytest.mark.parametrize("tables", ["sample_folder", "shop_folder"])
 def test_job_returns_what_its_statement_does(spark, request, tables, job):
+    """The sample takes the plans for small tables, and the shop those for large ones."""
     source = request.getfixturevalue(tables)
+    if tables == "shop_folder":
+        request.getfixturevalue("no_broadcasts")
     assert_matches(job(spark, source), source, expected_sql(package_of(job), job.__name__))
 
 

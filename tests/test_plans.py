@@ -6,12 +6,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from starmill.functions.dates import month_of
+from starmill.models.features import payment_history
 from starmill.reports import sales as sales_reports
-from starmill.slices.catalog import FORWARD_VALUE
+from starmill.slices.catalog import FORWARD_VALUE, LATE_PAYMENT, REPURCHASE
 from starmill.slices.labels import targets_by_horizon
 from starmill.warehouse import facts, model
 from starmill.warehouse.incremental import not_stored
 from starmill.warehouse.marts import SourceMart, WarehouseMart
+from tests.support import months_read
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -49,6 +52,32 @@ def test_period_of_a_slice_reaches_the_scan_below_its_window(shop_star):
     assert scan.endswith("struct<DateKey:int,ClienteKey:bigint,ValorVendaReal:decimal(18,2)>")
 
 
+def test_months_of_a_slice_open_only_their_own_files_and_their_horizons(shop_star):
+    assert months_read(REPURCHASE.derive(shop_star), "FatoVendas") == [
+        202212, 202301, 202302, 202401, 202403, 202406, 202510, 202512
+    ]
+    months = [month_of(date(2000, 1, 1)), month_of(date(2024, 1, 1)), month_of(date(2025, 12, 1))]
+    assert months_read(REPURCHASE.derive_months(shop_star, months), "FatoVendas") == [202401, 202403, 202512]
+    assert months_read(REPURCHASE.derive(shop_star, date(2025, 1, 1)), "FatoVendas") == [202510, 202512]
+    assert len(months_read(LATE_PAYMENT.derive(shop_star), "FatoRecebimentos")) > 3
+    march = LATE_PAYMENT.derive_months(shop_star, [month_of(date(2024, 3, 1))])
+    assert months_read(march, "FatoRecebimentos") == [202403]
+
+
+def test_large_joins_are_planned_once(shop):
+    assert scan_of(sales_reports.margin_rollup(SourceMart(shop)), "item_nota_fiscal")
+    assert "conta_receber" not in plan_of(payment_history(SourceMart(shop)))
+
+
+def test_hot_keys_of_a_table_are_sampled_once(spark, shop):
+    SourceMart(shop).sales("ClienteID")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "second plan")
+    SourceMart(shop).sales("ProdutoID")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs("second plan") == []
+
+
 def test_report_joins_only_the_dimensions_it_needs(shop_star):
     assert set(re.findall(r"/(Dim\w+)/", plan_of(WarehouseMart(shop_star).sales("ClienteID")))) == {"DimCliente"}
 
