@@ -7,13 +7,13 @@ All but the last return the columns they were given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.llm.defaults import QUALITY_HOLD_OUT, default_tokenizer, pseudonym_key
 from starmill.llm.jaccard import drop_near_duplicates
 from starmill.llm.labelled import in_fold
 from starmill.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from starmill.llm.packing import pack
 from starmill.llm.pii import pseudonymized
 from starmill.llm.quality import keep_good, train_quality
-from starmill.llm.queries import QUALITY_HOLD_OUT, default_tokenizer, pseudonym_key
 from starmill.llm.tables import read_table
 from starmill.llm.tokens import token_pieces
 from starmill.workspace import materialize, scratch_tables, short_lived_shuffles

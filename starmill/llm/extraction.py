@@ -42,14 +42,18 @@ def extract_main_text(pages: DataFrame, neighbours: int = NEIGHBOURS) -> DataFra
     url = F.coalesce("url", F.lit(""))
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
     keyed = pages.select(
-        F.col("page_id").cast("bigint"), "url", "html", host.alias("host"), F.concat_ws(" ", host, path, "page_id").alias("key")
+        F.col("page_id").cast("bigint"),
+        "url",
+        "html",
+        host.alias("host"),
+        F.concat_ws(" ", host, path, "page_id").alias("key"),
     )
     parse = text_function(_parse, "array<struct<hash: bigint, text: string, is_content: boolean>>")
     parsed = keyed.withColumn("lines", parse("html")).drop("html")
     ordered = OverlappingRanges.of(keyed, "key", neighbours).deal(parsed, "key").sortWithinPartitions("range", "key")
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[start : start + _RESULT_ROWS] for batch in batches for start in range(0, len(batch), _RESULT_ROWS))
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(_RESULT_ROWS))
         results = []
         for page, around in _with_surroundings((page for part in parts for page in part.to_pylist()), neighbours):
             if page["is_own"]:

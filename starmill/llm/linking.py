@@ -131,7 +131,8 @@ class CellJoin:
 
     def _in_tiles(self, tiles: DataFrame, texts: DataFrame, link: Callable[[pa.Table], pa.Table]) -> DataFrame:
         named = tiles.selectExpr(
-            "cell", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high", "chunk", "row_id", "doc_id", "label"
+            "cell", "least(chunk, partner) AS low", "greatest(chunk, partner) AS high",
+            "chunk", "row_id", "doc_id", "label",
         )
         filled = lookup(named, "row_id", texts.select("row_id", "text"), "row_id", "inner")
 

@@ -30,7 +30,9 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataF
     return places.select("source", F.lit([float(weight) for weight in cycle])[turn].alias("weight"))
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, most_repeats: int = 3, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: DataFrame, share: float = 1.0, most_repeats: int = 3, seed: int = 0
+) -> DataFrame:
     """(doc_id, size, source_size, target, taken, source, copies) for every row; other columns are ignored.
 
     The sources divide `share` of all words by their `weights` (source, weight). No target exceeds
@@ -52,13 +54,14 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, most_repea
     grouped = sized.withColumn("group", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
     ranked = number_rows(grouped, [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"], "place", ["group", "size"])
     copies = F.col("repeats") + (F.col("place") <= F.col("extra")).cast("int")
+    taken = copies * F.col("size")
     return join_back(ranked, quotas, ["source", "size"], sample_from=sized).select(
-        "doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), "source", copies.alias("copies")
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", copies.alias("copies")
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each document, with all its columns, as often as the plan takes it. Rows of one doc_id and source count as equal."""
+    """Each document, whole, as often as the plan takes it. Rows of one doc_id and source count as equal."""
     key = F.struct("doc_id", "source").alias("key")
     taken = plan.where("copies > 0").groupBy(key).agg(F.sum("copies").alias("copies"))
     rows = docs.select(key, F.struct("*").alias("row")).join(taken, "key").dropDuplicates(["key"])

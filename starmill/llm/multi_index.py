@@ -1,4 +1,4 @@
-"""The quantiser of an inverted multi-index: a codebook for each half of a vector, and a cell for each pair of centroids.
+"""An inverted multi-index's quantiser: a codebook for each half of a vector, and a cell for each pair of centroids.
 
 See Babenko and Lempitsky, "The Inverted Multi-Index" (CVPR 2012).
 """

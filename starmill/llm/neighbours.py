@@ -40,7 +40,7 @@ _SCORES_AT_ONCE = 1 << 21
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`entries` are (vec_id, embedding, cell, shard). Cell `c` has the positions from `offsets[c]` to `offsets[c + 1]`."""
+    """`entries` are (vec_id, embedding, cell, shard). Cell `c` lies from `offsets[c]` to `offsets[c + 1]`."""
 
     codebooks: Codebooks
     offsets: np.ndarray
@@ -80,7 +80,8 @@ class VectorIndex:
         self, queries: DataFrame, k: int, recall: float = RECALL, measured_queries: int = MEASURED_QUERIES
     ) -> DataFrame:
         """(query_id, rank, vec_id, score): each query's `k` nearest found but itself, with ties to the smaller id."""
-        queries = materialize(_usable(queries).withColumn("embedding", F.slice("embedding", 1, self.codebooks.dimensions)))
+        indexed_part = F.slice("embedding", 1, self.codebooks.dimensions)
+        queries = materialize(_usable(queries).withColumn("embedding", indexed_part))
         sample = queries.orderBy(F.xxhash64("vec_id")).limit(measured_queries).repartition("vec_id")
         brute_force = self._probe(sample, measured_queries, k, int(self.offsets[-1]))
         needed = brute_force.agg(F.ceil(F.percentile("passed", recall))).first()[0]
@@ -96,7 +97,7 @@ class VectorIndex:
                 for row, query in enumerate(matrix(batch["embedding"], codebooks.dimensions)):
                     visits = _by_shard(*_walk(codebooks.traverse(query), sizes, budget), offsets, shard_entries)
                     repeated = batch.take(np.full(len(visits["shard"]), row))
-                    yield pa.record_batch({"query_id": repeated["vec_id"], "embedding": repeated["embedding"], **visits})
+                    yield pa.record_batch(dict(zip(("query_id", "embedding"), repeated.columns)) | visits)
 
         def rerank(entries: pa.Table, visits: pa.Table) -> pa.Table:
             return _rerank(entries, visits, codebooks.dimensions, k)

@@ -78,7 +78,9 @@ def _forward(layers: tuple[np.ndarray, ...], inputs: np.ndarray) -> tuple[np.nda
     return hidden, hidden @ second + second_bias
 
 
-def _slopes(layers: tuple[np.ndarray, ...], inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+def _slopes(
+    layers: tuple[np.ndarray, ...], inputs: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> list[np.ndarray]:
     """The gradient of the weighted cross-entropy and the weight decay, for each of the layers' arrays."""
     first, _, second, _ = layers
     hidden, logits = _forward(layers, inputs)

@@ -90,7 +90,8 @@ def pack(
                     current, bins = lane, BestFit(capacity, open_bins)
                 placed.append(bins.place(length))
             numbers, offsets = np.array(placed, np.int64).reshape(-1, 2).T
-            numbered = batch.drop_columns("sequence_id").append_column("sequence_id", pa.array(lane_of << _BIN_BITS | numbers))
+            sequences = pa.array(lane_of << _BIN_BITS | numbers)
+            numbered = batch.drop_columns("sequence_id").append_column("sequence_id", sequences)
             yield numbered.append_column("offset", pa.array(offsets))
 
     return streams.mapInArrow(place, StructType([*streams.schema]).add("offset", LongType()))

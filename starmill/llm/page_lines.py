@@ -7,14 +7,25 @@ from typing import NamedTuple
 
 # HTML elements by their part in a page.
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("audio button canvas datalist iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = set(
+    "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
+)
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
-_CONTAINERS = set("address article body center details div dl fieldset figure hr main ol section summary table tr ul".split())
+_CONTAINERS = set(
+    "address article body center details div dl fieldset figure hr main ol section summary table tr ul".split()
+)
 _BLOCKS = _PROSE | _FURNITURE | _CONTAINERS
 # The open elements that a start tag ends by itself.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 # Words in class names, ids and roles that name something other than the article.
 _FURNITURE_NAMES = set(
     """ad ads adv advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
@@ -32,7 +43,7 @@ _HIDDEN, _ASIDE, _HEADER, _MAIN, _ARTICLE, _IN_PROSE, _LINK = (1 << bit for bit
 
 
 class Line(NamedTuple):
-    """`is_content` is true for the prose of a marked article, false for furniture, and None if the markup does not tell."""
+    """`is_content` is true for a marked article's prose, false for furniture, and None if the markup does not tell."""
 
     text: str
     is_content: bool | None
@@ -111,7 +122,8 @@ class _Reader(HTMLParser):
 def _flags_within(tag: str, attrs: list[tuple[str, str | None]], flags: int) -> int:
     given = {name: value or "" for name, value in attrs}
     names = " ".join(given[name] for name in ("class", "id", "role") if name in given)
-    named = _FURNITURE_NAMES.intersection(map(str.lower, _NAME_WORD.findall(_STATE_NAME.sub("", names)))) if names else set()
+    name_words = _NAME_WORD.findall(_STATE_NAME.sub("", names)) if names else ()
+    named = _FURNITURE_NAMES.intersection(map(str.lower, name_words))
     if tag in _FURNITURE:
         named.add(tag)
 

@@ -21,6 +21,8 @@ from starmill.llm.feistel import let, permute, permute_symbols, quotient
 _START = r"(?<![\p{L}\d_+])(?<!\d[.-])"
 _END = r"(?![\p{L}\d_])(?![.-]\d)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+_INTERNATIONAL_PHONE = r"\+[1-9](?:[ ()-]{0,2}\d){7,14}"
 _YEAR = r"(?:19|20)\d\d"
 _MONTHS = "January February March April May June July August September October November December".split()
 _MONTH = f"(?:{'|'.join(_MONTHS)})"
@@ -248,7 +250,7 @@ _NUMBERS = (
     Kind("card", r"[2-6]\d{3}(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Kind("ssn", r"\d{3}-\d\d-\d{4}", _social_security),
     Kind("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
-    Kind("phone", r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}|\+[1-9](?:[ ()-]{0,2}\d){7,14}", _phone),
+    Kind("phone", f"{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}", _phone),
     _ISO_DATE,
     _dates(rf"\d\d?\.\d\d?\.{_YEAR}", "dd.MM.yyyy", "d.M.yyyy"),
     _dates(rf"\d\d?/\d\d?/{_YEAR}", "dd/MM/yyyy", "MM/dd/yyyy", "d/M/yyyy", "M/d/yyyy"),
@@ -257,4 +259,7 @@ _NUMBERS = (
 )
 KINDS = (_EMAIL, *_NUMBERS)
 _ANY_NUMBER = "|".join(kind.pattern for kind in _NUMBERS)
-_ANY_KIND = rf"(?<![\p{{L}}\d]){_EMAIL.pattern}|(?=[A-Z\d(+]){_START}(?:(?:{_ANY_NUMBER}){_END}|{_ISO_DATE.pattern}(?=T\d))"
+_ANY_KIND = (
+    rf"(?<![\p{{L}}\d]){_EMAIL.pattern}"
+    rf"|(?=[A-Z\d(+]){_START}(?:(?:{_ANY_NUMBER}){_END}|{_ISO_DATE.pattern}(?=T\d))"
+)

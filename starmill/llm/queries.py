@@ -1,47 +1,24 @@
 """One-call jobs that apply each corpus operator to a whole table of a source folder."""
 
-import logging
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.llm.defaults import QUALITY_HOLD_OUT, TOXICITY_HOLD_OUT, default_tokenizer, pseudonym_key
 from starmill.llm.extraction import extract_main_text
-from starmill.llm.jaccard import jaccard_components
+from starmill.llm.jaccard import drop_near_duplicates, jaccard_components
 from starmill.llm.labelled import in_fold
 from starmill.llm.linking import Similarity
 from starmill.llm.minhash import MinHash
-from starmill.llm.mixing import cyclic_weights, plan_mix
+from starmill.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from starmill.llm.neighbours import VectorIndex
-from starmill.llm.packing import pack
+from starmill.llm.packing import assemble_sequences, pack
 from starmill.llm.pii import pseudonymize
 from starmill.llm.quality import KEEP_FROM, score_quality, train_quality
-from starmill.llm.sharding import assign_shards
+from starmill.llm.sharding import assign_shards, write_shards
 from starmill.llm.tables import read_table
 from starmill.llm.tokens import SEQUENCE_TOKENS, token_pieces
 from starmill.llm.toxicity import TOXIC_FROM, score_toxicity, train_toxicity
 
-PSEUDONYM_SETTING = "spark.starmill.pseudonym.secret"
-TOKENIZER_NAME = "word_bpe_49k.json"
-# For each classifier the number of folds, and the one whose labels it never sees.
-QUALITY_HOLD_OUT = (4, 2)
-TOXICITY_HOLD_OUT = (5, 0)
-
-_TRIAL_KEY = "starmill trial key"
-_log = logging.getLogger(__name__)
-
-
-def pseudonym_key(spark: SparkSession) -> str:
-    """The key in the session's `PSEUDONYM_SETTING`, or with a warning a public one that is only fit for trials."""
-    key = spark.conf.get(PSEUDONYM_SETTING, None)
-    if not key:
-        _log.warning("%s is not set, so anyone can reverse these pseudonyms.", PSEUDONYM_SETTING)
-    return key or _TRIAL_KEY
-
-
-def default_tokenizer() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-
 
 def fingerprint_documents(spark: SparkSession, source: str) -> DataFrame:
     """Give each document its MinHash fingerprint, and the smallest id among its near duplicates."""
@@ -64,22 +41,46 @@ def plan_sequences(
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def build_sequences(
+    spark: SparkSession, source: str, tokenizer_file: str | None = None, capacity: int = SEQUENCE_TOKENS
+) -> DataFrame:
+    """Pack the documents into training sequences, and give each sequence's token ids and document boundaries."""
+    pieces = token_pieces(read_table(spark, source, "documents"), tokenizer_file or default_tokenizer(), capacity)
+    return assemble_sequences(pack(pieces, capacity))
+
+
 def plan_source_mix(spark: SparkSession, source: str, share: float = 1.0, most_repeats: int = 3) -> DataFrame:
     """Tell how many words of each document a mix takes in which the sources weigh 1, 2 and 3 in turn."""
     docs = read_table(spark, source, "documents")
     return plan_mix(docs, cyclic_weights(docs), share, most_repeats)
 
 
+def mix_documents(spark: SparkSession, source: str, share: float = 1.0, most_repeats: int = 3) -> DataFrame:
+    """Repeat and drop documents so that their sources have the weights of the folder's table `weights`."""
+    docs = read_table(spark, source, "documents")
+    return apply_mix(docs, plan_mix(docs, read_table(spark, source, "weights"), share, most_repeats))
+
+
 def group_similar_documents(spark: SparkSession, source: str, width: int = 5, percent: int = 80) -> DataFrame:
     """Give each document the smallest id that exact Jaccard links of word shingles lead to."""
     return jaccard_components(read_table(spark, source, "documents"), Similarity(width, percent))
 
 
+def deduplicate_documents(spark: SparkSession, source: str, width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep the first document of each group of near duplicates."""
+    return drop_near_duplicates(read_table(spark, source, "documents"), Similarity(width, percent))
+
+
 def shard_documents(spark: SparkSession, source: str, shards: int = 64) -> DataFrame:
     """Give each document its shard, which mostly stays the same when the number of shards changes."""
     return assign_shards(read_table(spark, source, "documents"), shards)
 
 
+def write_document_shards(spark: SparkSession, source: str, folder: str, shards: int = 64) -> DataFrame:
+    """Write the documents to one subfolder for each shard, and list what each holds."""
+    return write_shards(read_table(spark, source, "documents"), folder, shards)
+
+
 def classify_quality(spark: SparkSession, source: str, threshold: float = KEEP_FROM) -> DataFrame:
     """Score every document's quality. A quarter of the documents is held out from learning, for measuring."""
     docs, held_out = read_table(spark, source, "documents"), in_fold(*QUALITY_HOLD_OUT)

@@ -57,7 +57,12 @@ def assign_shards(
 
 
 def write_shards(
-    docs: DataFrame, folder: str, shards: int | Sequence[int], key: str = "doc_id", slots: int = TABLE_SLOTS, seed: int = 0
+    docs: DataFrame,
+    folder: str,
+    shards: int | Sequence[int],
+    key: str = "doc_id",
+    slots: int = TABLE_SLOTS,
+    seed: int = 0,
 ) -> DataFrame:
     """Write the rows as Parquet to `shard=N` in a new folder, and return (shard, documents, files, bytes) of it.
 

@@ -1,9 +1,11 @@
-"""The corpus tables, each stored as `<name>.parquet` in a source folder."""
+"""The corpus tables, each stored as `<name>.parquet` in a source folder. They may have further columns.
+
+    documents (doc_id, text, source)    labels (doc_id, quality, toxic)    weights (source, weight)
+    pages (page_id, url, html)          embeddings (vec_id, embedding)
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """`documents` (doc_id, text, source, ...), `labels` (doc_id, quality, toxic), `pages` (page_id, url, html)
-    or `embeddings` (vec_id, embedding), with whatever further columns it has."""
     return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")

@@ -61,7 +61,8 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         vocabulary = Vocabulary.of(texts)
         of_word = self.evidence[self.dictionaries.outcomes(vocabulary.words)]
-        return sigmoid((_features(Ragged(of_word[vocabulary.texts.values], vocabulary.texts.offsets)) * self.coefficients).sum(axis=1))
+        features = _features(Ragged(of_word[vocabulary.texts.values], vocabulary.texts.offsets))
+        return sigmoid((features * self.coefficients).sum(axis=1))
 
 
 def train_toxicity(
@@ -88,7 +89,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text holds no evidence, and is scored like any other without. Equal texts score alike.
     """
-    return docs.withColumn("score", text_function(lambda texts: pa.array(model.scores(texts)), "double", _SLICE_BYTES)("text"))
+    score = text_function(lambda texts: pa.array(model.scores(texts)), "double", _SLICE_BYTES)
+    return docs.withColumn("score", score("text"))
 
 
 def _without_near_copies(texts: pa.Array) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
 # Names that the operators use for their own results and steps.
-CLASHING = "row_id digest cell size key row score shard slot pii new range label copies length offset place count".split()
+CLASHING = "row_id digest cell size key row score shard slot pii new range label copies length offset place".split()
 ODD_TEXTS = [None, "", " \t\n", "one", "One", "two words", "a\0b c d É 😀", "same " * 50]
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zu an er il on us".split()

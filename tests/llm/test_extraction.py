@@ -53,7 +53,9 @@ def test_markup_names_the_article():
     assert kept == ["The title", "First & foremost, a link too.", "Second é<p>", "One", "Two"]
 
 
-@pytest.mark.parametrize("broken", ["<![odd]>text", "</p></div>text", "<div>" * 20_000 + "text", "text<script>never closed"])
+@pytest.mark.parametrize(
+    "broken", ["<![odd]>text", "</p></div>text", "<div>" * 20_000 + "text", "text<script>never closed"], ids=len
+)
 def test_broken_markup_is_read(broken):
     assert [line.text for line in page_lines(broken)] == ["text"]
 
@@ -64,7 +66,8 @@ def test_every_row_meets_its_neighbours_in_its_own_range(spark):
     present = {(number, place) for number, place, _ in dealt}
     own = [(number, place) for number, place, is_own in dealt if is_own]
     assert [place for _, place in own] == list(range(2000)) and own[-1][0] > 3
-    assert present == {(number, near) for number, place in own for near in range(max(place - 3, 0), min(place + 4, 2000))}
+    wanted = {(number, near) for number, place in own for near in range(place - 3, place + 4) if 0 <= near < 2000}
+    assert present == wanted
 
 
 def test_differencing_removes_a_template_that_the_markup_does_not_name(spark):
@@ -82,7 +85,8 @@ def test_differencing_removes_a_template_that_the_markup_does_not_name(spark):
     lines = [f"Line {number}" for number in range(20_000)]
     add("https://big.example/5/long", plain_page("big.example", *lines), "\n\n".join(lines))
     for number in range(4):
-        add(f"https://marked.example/{number}", f"<article><p>Ever the same<p>{number}</p>Print</article>", f"Ever the same\n\n{number}")
+        marked = f"<article><p>Ever the same<p>{number}</p>Print</article>"
+        add(f"https://marked.example/{number}", marked, f"Ever the same\n\n{number}")
     add("https://alone.example/", "<p>All</p>stays", "All\n\nstays")
     add(None, "<nav>Menu</nav>No address 😀", "No address 😀")
     add("https://big.example/null", None, "")
@@ -99,7 +103,8 @@ def test_an_empty_table_has_no_articles(spark):
 def test_the_sample_pages_give_exactly_their_articles(spark, larger_folder):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n\n".join(filter(None, texts))
 
     given = tuples(read_table(spark, larger_folder, "pages"), "page_id", "html")
     found = tuples(extract_articles(spark, larger_folder), "page_id", "text")

@@ -16,7 +16,8 @@ def test_likeness_estimates_the_jaccard_index_of_whole_texts(spark):
         minhash.signature("one").alias("one"), minhash.signature("other").alias("other")
     )
     exact = [len((a := shingle_set(one)) & (b := shingle_set(other))) / len(a | b) for one, other in pairs]
-    assert [row[0] for row in signed.select(minhash.likeness("one", "other")).collect()] == pytest.approx(exact, abs=0.12)
+    estimates = [row[0] for row in signed.select(minhash.likeness("one", "other")).collect()]
+    assert estimates == pytest.approx(exact, abs=0.12)
 
 
 def test_texts_without_words_share_the_largest_signature(spark):

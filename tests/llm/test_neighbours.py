@@ -27,7 +27,8 @@ def brute_force(rows, k):
 
 def recall(found, exact):
     assert [row[:2] for row in found] == [row[:2] for row in exact]
-    return len({(query, *rest) for query, _, *rest in found} & {(query, *rest) for query, _, *rest in exact}) / len(exact)
+    unranked = [{(query, *rest) for query, _, *rest in rows} for rows in (found, exact)]
+    return len(set.intersection(*unranked)) / len(exact)
 
 
 def test_the_heap_visits_every_cell_from_near_to_far():
@@ -45,7 +46,8 @@ def test_recall_holds_with_uneven_lengths_and_a_crowded_cell(spark):
     table = embeddings(spark, rows)
     index = VectorIndex.build(table, sample_vectors=1000, shard_entries=400)
     assert max(count for _, count in tuples(index.entries.groupBy("shard").count())) < 500
-    assert recall(tuples(index.search(table.where("vec_id % 20 = 0"), 20, measured_queries=100)), brute_force(rows, 20)) >= 0.9
+    found = index.search(table.where("vec_id % 20 = 0"), 20, measured_queries=100)
+    assert recall(tuples(found), brute_force(rows, 20)) >= 0.9
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):

@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from starmill.llm import tokens
+from starmill.llm.defaults import default_tokenizer
 from starmill.llm.packing import BestFit, assemble_sequences, pack
-from starmill.llm.queries import default_tokenizer, plan_sequences
+from starmill.llm.queries import plan_sequences
 from starmill.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import tuples
@@ -44,7 +45,8 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 5)
     definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
     encoder, texts = tokens.Encoder(definition), [*AWKWARD, *ODD_TEXTS[1:]]
-    expected = [encoding.ids for encoding in Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)]
+    whole = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    expected = [encoding.ids for encoding in whole]
     for _ in range(2):
         found = encoder.encode(pa.array(texts))
         assert [found[row].tolist() for row in range(len(texts))] == expected

@@ -93,7 +93,12 @@ def test_equal_values_stay_linked_across_documents_and_formats(rewritten):
     assert rewritten[" ".join(VALUES)] == (" ".join(new.values()), spans)
     assert new["4111 1111 1111 1111"].replace(" ", "") == new["4111111111111111"]
     assert re.sub(r"\D", "", new["+1 (202) 555-0143"]) == "1" + new["202-555-0143"].replace("-", "")
-    layouts = {"1984-03-07": "%Y-%m-%d", "07.03.1984": "%d.%m.%Y", "07/03/1984": "%d/%m/%Y", "March 7, 1984": "%B %d, %Y"}
+    layouts = {
+        "1984-03-07": "%Y-%m-%d",
+        "07.03.1984": "%d.%m.%Y",
+        "07/03/1984": "%d/%m/%Y",
+        "March 7, 1984": "%B %d, %Y",
+    }
     assert len({datetime.strptime(new[value], layout) for value, layout in layouts.items()}) == 1
     assert rewritten["at 1984-03-07T10:00"][0] == f"at {new['1984-03-07']}T10:00"
 
