@@ -20,7 +20,7 @@ from starmill.workspace import materialize, scratch_tables, short_lived_shuffles
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Null and empty texts are scored like any other."""
+    """Drop the documents that the quality classifier rejects. It rejects all null and blank texts."""
     labels = read_table(spark, sf_dir, "labels").where(~in_fold(*QUALITY_HOLD_OUT))
     return keep_good(docs, train_quality(docs, labels))
 

@@ -24,7 +24,8 @@ class QualityModel:
     network: Network
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        return self.network.probabilities(pool(tokens(texts), self.vectors))
+        found = tokens(texts)
+        return np.where(found.sizes > 0, self.network.probabilities(pool(found, self.vectors)), 0.0)
 
     def score(self, text: Column | str) -> Column:
         return text_function(lambda texts: pa.array(self.scores(texts)), "double")(text)
@@ -33,7 +34,7 @@ class QualityModel:
 def train_quality(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
     """Learn word vectors from all texts, and `labels` (doc_id, quality) from at most so many documents of each class.
 
-    Null labels are ignored. Without any labelled document, every score is 0.5.
+    Null labels are ignored. Without any labelled document, every text with a token scores 0.5.
     """
     vectors = learn_vectors(docs)
     sample, good_share = labelled_sample(docs, labels, "quality", sample_per_class)
@@ -51,7 +52,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_per_class: int = SA
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """The rows with `score`, the probability that the whole text is good; a column of that name is replaced.
 
-    Null, empty and blank texts all get the score of a text without tokens. Equal texts score alike.
+    Null, empty and blank texts score 0. Equal texts score alike.
     """
     return docs.withColumn("score", model.score("text"))
 

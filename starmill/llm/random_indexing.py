@@ -23,6 +23,8 @@ ROWS = ROWS_PER_SHAPE * len(_SHAPES)
 POOLED_FEATURES = 3 * DIMENSIONS + 1
 
 _ENTRIES = 4
+# Two tokens on, a repeated word meets itself whether or not a mark follows it.
+_STEP = 2
 _POOLED_AT_ONCE = 1 << 13
 
 
@@ -86,13 +88,13 @@ def word_vectors(sums: np.ndarray) -> np.ndarray:
 
 
 def pool(found: Ragged, vectors: np.ndarray) -> np.ndarray:
-    """For each text its word vectors' mean, their spread, their typical step from one to the next, and their number."""
+    """For each text its word vectors' mean, their spread, their typical change over a step, and their number."""
     pooled = np.zeros((len(found), POOLED_FEATURES))
     means, spreads, steps, count = np.split(pooled, [DIMENSIONS, 2 * DIMENSIONS, 3 * DIMENSIONS], axis=1)
     for row in range(len(found)):
         for start in range(0, len(found[row]), _POOLED_AT_ONCE):
-            with_next = vectors.take(found[row][start : start + _POOLED_AT_ONCE + 1], axis=0)
-            block, changes = with_next[:_POOLED_AT_ONCE], with_next[1:] - with_next[:-1]
+            with_next = vectors.take(found[row][start : start + _POOLED_AT_ONCE + _STEP], axis=0)
+            block, changes = with_next[:_POOLED_AT_ONCE], with_next[_STEP:] - with_next[:-_STEP]
             means[row] += np.einsum("ij->j", block)
             spreads[row] += np.einsum("ij,ij->j", block, block)
             steps[row] += np.einsum("ij,ij->j", changes, changes)

@@ -69,7 +69,7 @@ def test_quality_is_told_on_unseen_and_odd_documents(spark):
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)
     scores = dict(scores)
     assert all((scores[doc_id] >= 0.7) == bool(doc_id % 4) for doc_id in [*range(LEARNT, 600), 2000, 2001])
-    assert scores[1000] == scores[1001] == scores[1002]
+    assert scores[1000] == scores[1001] == scores[1002] == 0
     kept = keep_good(docs, model)
     assert set(tuples(kept, "doc_id", "score")) == {(doc_id, "extra") for doc_id in scores if scores[doc_id] >= 0.7}
 
@@ -88,7 +88,7 @@ def test_toxicity_is_told_on_unseen_and_odd_documents(spark):
 @pytest.mark.parametrize(("train", "score"), [(train_quality, score_quality), (train_toxicity, score_toxicity)])
 def test_without_documents_or_with_one_class_scores_are_still_defined(spark, train, score):
     labels = spark.createDataFrame([(1, 1, 1)], "doc_id bigint, quality int, toxic int")
-    nothing, docs = documents(spark, []), documents(spark, [(1, "some text"), (2, None)])
+    nothing, docs = documents(spark, []), documents(spark, [(1, "some text"), (2, "more")])
     untrained = train(nothing, labels)
     assert score(nothing, untrained).count() == 0
     assert tuples(score(docs, untrained), "score") == [(0.5,), (0.5,)]
