@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.llm.bloom import possibly_among
 from starmill.llm.executors import text_function
 from starmill.llm.linking import (
     CHUNK_SHINGLES,
@@ -74,7 +75,7 @@ class MinHash:
             sets = keep(texts.select("row_id", "doc_id", described.alias("set")).select("row_id", "doc_id", "set.*"))
             distinct = keep(distinct_sets(sets))
             members = keep(_band_cells(distinct.where("n_shingles > 0")))
-            wanted = keep(lookup(texts, "row_id", members.select("row_id"), "row_id", "left_semi"))
+            wanted = possibly_among(texts, members, "row_id")
             components = CellJoin(self.similarity, self._candidates, chunk_shingles).components(members, wanted)
             named = with_representatives(sets, distinct, components)
             return materialize(named.select("doc_id", F.col("representative").alias("class_id")))
