@@ -81,7 +81,7 @@ class MinHash:
             return materialize(named.select("doc_id", F.col("representative").alias("class_id")))
 
     def signatures(self, sets: Ragged) -> np.ndarray:
-        """One row for each set. With odd `a`, `a * x + b` permutes the 32-bit numbers, and is universal in its high bits."""
+        """One row for each set. With odd `a`, `a * x + b` permutes the 32-bit numbers; its high bits are universal."""
         draws = np.random.default_rng(self.seed).integers(2**32, size=(self.permutations, 2), dtype=np.uint32)
         values, filled = sets.values.astype(np.uint32), np.flatnonzero(sets.sizes)
         starts, permuted = sets.offsets[filled], np.empty_like(values)

@@ -12,6 +12,7 @@ _BATCH_ROWS = 128
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.002
 _INPUT_NOISE = 0.3
+_MOST_DEVIATIONS = 6
 _TEMPERATURES = np.geomspace(0.5, 8, 41)
 
 
@@ -33,7 +34,7 @@ class Network:
         return replace(cls._train(features, labels, weights, seed), temperature=_TEMPERATURES[losses.argmin()])
 
     def logits(self, features: np.ndarray) -> np.ndarray:
-        return _forward(self.layers, (features - self.centre) / self.scale)[1]
+        return _forward(self.layers, _standard(features, self.centre, self.scale))[1]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         # Rounding hides the last bits, in which a matrix product depends on the rest of its batch.
@@ -49,7 +50,7 @@ class Network:
             return cls(np.zeros(inputs), np.ones(inputs), layers)
 
         centre, scale = features.mean(axis=0, dtype=float), features.std(axis=0, dtype=float) + 1e-3
-        standard = (features - centre) / scale
+        standard = _standard(features, centre, scale)
         means, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
         noise = random.normal(0, _INPUT_NOISE, (STEPS + _BATCH_ROWS, inputs))
         for step, rows in enumerate(random.integers(len(labels), size=(STEPS, _BATCH_ROWS)), 1):
@@ -72,6 +73,11 @@ def class_weights(labels: np.ndarray, true_share: float) -> np.ndarray:
     return len(labels) * np.where(labels, true_share / max(ones, 1), (1 - true_share) / max(len(labels) - ones, 1))
 
 
+def _standard(features: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Standard scores, limited so that one feature far outside the training data cannot outvote the others."""
+    return np.clip((features - centre) / scale, -_MOST_DEVIATIONS, _MOST_DEVIATIONS)
+
+
 def _forward(layers: tuple[np.ndarray, ...], inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first, first_bias, second, second_bias = layers
     hidden = np.maximum(inputs @ first + first_bias, 0)

@@ -20,7 +20,7 @@ DIMENSIONS = 32
 ROWS_PER_SHAPE = 2048
 _LOWER, _CAPITALISED, _UPPER, _NUMBER, _MARK, _MARKS = _SHAPES = range(6)
 ROWS = ROWS_PER_SHAPE * len(_SHAPES)
-POOLED_FEATURES = 3 * DIMENSIONS + 1
+POOLED_FEATURES = 3 * DIMENSIONS + 2
 
 _ENTRIES = 4
 # Two tokens on, a repeated word meets itself whether or not a mark follows it.
@@ -88,9 +88,9 @@ def word_vectors(sums: np.ndarray) -> np.ndarray:
 
 
 def pool(found: Ragged, vectors: np.ndarray) -> np.ndarray:
-    """For each text its word vectors' mean, their spread, their typical change over a step, and their number."""
+    """For each text its word vectors' mean, spread and typical change over a step, their number and their variety."""
     pooled = np.zeros((len(found), POOLED_FEATURES))
-    means, spreads, steps, count = np.split(pooled, [DIMENSIONS, 2 * DIMENSIONS, 3 * DIMENSIONS], axis=1)
+    means, spreads, steps, counts = np.split(pooled, [DIMENSIONS, 2 * DIMENSIONS, 3 * DIMENSIONS], axis=1)
     for row in range(len(found)):
         for start in range(0, len(found[row]), _POOLED_AT_ONCE):
             with_next = vectors.take(found[row][start : start + _POOLED_AT_ONCE + _STEP], axis=0)
@@ -98,9 +98,13 @@ def pool(found: Ragged, vectors: np.ndarray) -> np.ndarray:
             means[row] += np.einsum("ij->j", block)
             spreads[row] += np.einsum("ij,ij->j", block, block)
             steps[row] += np.einsum("ij,ij->j", changes, changes)
-    pooled /= np.maximum(found.sizes, 1)[:, None]
-    spreads[:], steps[:] = np.sqrt(np.maximum(spreads - means**2, 0)), np.sqrt(steps)
-    count[:, 0] = (found.sizes + 1) ** -0.5
+    sizes = found.sizes[:, None]
+    means /= np.maximum(sizes, 1)
+    spreads[:] = np.sqrt(np.maximum(spreads - sizes * means**2, 0) / np.maximum(sizes - 1, 1))
+    steps[:] = np.sqrt(steps / np.maximum(sizes - _STEP, 1))
+    distinct = np.array([np.count_nonzero(np.bincount(found[row])) for row in range(len(found))])
+    counts[:, 0] = (found.sizes + 1) ** -0.5
+    counts[:, 1] = np.log(distinct + 2) / np.log(np.minimum(found.sizes, ROWS) + 2)
     return pooled
 
 

@@ -29,6 +29,8 @@ _SLICE_BYTES = 1 << 22
 # An outcome is evidence if it is at least this many times more frequent in toxic documents.
 _LEAST_RATIO = 3
 _RIDGE = 0.3
+# A text is judged as a whole, and by its strongest word and window alone, so that no length hides a toxic passage.
+_VIEWS = np.array([[1, 1, 1, 1, 1], [1, 1, 1, 0, 0]])
 
 
 @dataclass(frozen=True)
@@ -55,14 +57,14 @@ class ToxicityModel:
             outcomes[unseen] = train(folds != fold).outcomes(vocabulary.words[words])[places]
 
         evidence = _evidence(outcomes, np.repeat(is_toxic, coded.sizes))
-        features = _features(Ragged(evidence[outcomes], coded.offsets))
-        return cls(train(True), evidence, _logistic(features, is_toxic, class_weights(is_toxic, toxic_share)))
+        features, weights = _features(Ragged(evidence[outcomes], coded.offsets)), class_weights(is_toxic, toxic_share)
+        return cls(train(True), evidence, np.array([_logistic(features * view, is_toxic, weights) for view in _VIEWS]))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         vocabulary = Vocabulary.of(texts)
         of_word = self.evidence[self.dictionaries.outcomes(vocabulary.words)]
         features = _features(Ragged(of_word[vocabulary.texts.values], vocabulary.texts.offsets))
-        return sigmoid((features * self.coefficients).sum(axis=1))
+        return sigmoid((features[:, None] * self.coefficients).sum(axis=2).max(axis=1))
 
 
 def train_toxicity(
