@@ -41,6 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_
                 ids = encoder.encode(batch["text"][part].fill_null(""))
                 ended = Ragged.of_sizes(np.insert(ids.values, ids.offsets[1:], end_id), ids.sizes + 1)
                 yield _pieces(batch["doc_id"][part], ended, capacity)
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
@@ -53,8 +54,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = (self._lists(pa.array(texts)).flatten() for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
-        self._by_word = whole == by_word
+        whole, apart = (self._lists(pa.array(texts)) for texts in ([_SPACING_PROBE], _SPACING_PROBE.split()))
+        self._by_word = whole.flatten() == apart.flatten()
         self._words = pa.array([""])
         self._ids = self._lists(self._words)
 
@@ -63,14 +64,23 @@ class Encoder:
             ids = self._lists(texts)
             return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy())
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.values]).dictionary_encode()
-        all_ids = pa.concat_arrays([self._ids, self._lists(coded.dictionary[known:])])
-        # Frequent words are met early, so the first ones are those worth remembering.
-        self._words, self._ids = coded.dictionary[:REMEMBERED_WORDS], all_ids[:REMEMBERED_WORDS]
-        ids = all_ids.take(coded.indices[known:])
+        coded = words.values.dictionary_encode()
+        ids = self._of_words(coded.dictionary).take(coded.indices)
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()])
 
+    def _of_words(self, distinct: pa.Array) -> pa.Array:
+        """The remembered words are looked up among these, not the other way round, which keeps the hash table small."""
+        wanted_at = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._lists(new)])
+        # Frequent words are met early, so the first ones are those worth remembering.
+        if len(self._words) < REMEMBERED_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, new])[:REMEMBERED_WORDS], ids[:REMEMBERED_WORDS]
+        return ids.take(places)
+
     def _lists(self, texts: pa.Array) -> pa.Array:
         found = [pa.array([], pa.list_(pa.uint32()))]
         for part in slices(texts, _ENCODED_BYTES):
