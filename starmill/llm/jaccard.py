@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.llm.bloom import possibly_among
 from starmill.llm.count_tree import tree_candidates
 from starmill.llm.executors import text_function
 from starmill.llm.linking import (
@@ -89,8 +90,9 @@ def _cells(
     linkable = lookup(owners, "owner", _own_shingles(texts, similarity), "owner").where(
         100 * shared >= similarity.percent * F.col("n_shingles")
     )
-    linkable = keep(lookup(texts, "row_id", keep(linkable.select("row_id", "n_shingles")), "row_id", "inner"))
-    return sets, distinct, linkable, keep(_prefix_cells(linkable, similarity))
+    linkable = keep(linkable.select("row_id", "n_shingles"))
+    wanted = keep(lookup(possibly_among(texts, linkable, "row_id"), "row_id", linkable, "row_id", "inner"))
+    return sets, distinct, wanted, keep(_prefix_cells(wanted, similarity))
 
 
 def _own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
