@@ -32,6 +32,7 @@ RECALL = 0.96
 MAX_CENTROIDS = 1024
 
 _CELL_ENTRIES = 24
+_QUERIES_PER_TASK = 100
 _SHARD_NUMBERS = 1 << 22
 _SMALLEST_SHARD = 8192
 _BLOCK_NUMBERS = 1 << 23
@@ -82,7 +83,7 @@ class VectorIndex:
         """(query_id, rank, vec_id, score): each query's `k` nearest found but itself, with ties to the smaller id."""
         indexed_part = F.slice("embedding", 1, self.codebooks.dimensions)
         queries = materialize(_usable(queries).withColumn("embedding", indexed_part))
-        sample = queries.orderBy(F.xxhash64("vec_id")).limit(measured_queries).repartition("vec_id")
+        sample = queries.orderBy(F.xxhash64("vec_id")).limit(measured_queries)
         brute_force = self._probe(sample, measured_queries, k, int(self.offsets[-1]))
         needed = brute_force.agg(F.ceil(F.percentile("passed", recall))).first()[0]
         return self._probe(queries, queries.count(), k, max(needed or 0, k)).drop("passed")
@@ -105,7 +106,9 @@ class VectorIndex:
         vector_type = queries.schema["embedding"].dataType.simpleString()
         per_query = codebooks.dimensions + min(shard_entries, budget) // _CELL_ENTRIES
         blocks = query_count * per_query // _BLOCK_NUMBERS + 1
-        visits = queries.mapInArrow(
+        # Walking the cells takes far longer than the queries' few bytes suggest to Spark.
+        tasks = min(query_count // _QUERIES_PER_TASK + 1, shuffle_partitions(queries.sparkSession))
+        visits = queries.repartition(tasks, "vec_id").mapInArrow(
             route, f"query_id bigint, embedding {vector_type}, shard bigint, cells array<int>, passed array<bigint>"
         ).withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
         found = (
