@@ -5,7 +5,8 @@ documents are counted by exact length, a bounded knapsack decides how many of ea
 once more, and a seeded hash picks which. Only the counts by length of one source meet in a task.
 
 A document's size is its number of words. One without words is never taken. A null source is a source
-of its own, and a source without a weight gets nothing. A repeated row is a document each time.
+of its own, and a source without a weight gets nothing. A repeated row is a document each time, and
+so is each of several texts that share a doc_id or have none.
 """
 
 from collections.abc import Callable, Sequence
@@ -33,13 +34,13 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataF
 def plan_mix(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, most_repeats: int = 3, seed: int = 0
 ) -> DataFrame:
-    """(doc_id, size, source_size, target, taken, source, copies) for every row; other columns are ignored.
+    """(doc_id, size, source_size, target, taken, source, copies, text_hash) for every row; other columns are ignored.
 
     The sources divide `share` of all words by their `weights` (source, weight). No target exceeds
     `most_repeats` times its source; the excess goes to the others by weight.
     """
     size = text_function(lambda texts: pa.array(count_words(texts)), "bigint")("text")
-    sized = materialize(docs.select("doc_id", "source", size.alias("size")))
+    sized = materialize(docs.select("doc_id", "source", _text_hash(), size.alias("size")))
     lengths = materialize(sized.groupBy("source", "size").agg(F.count("*").alias("documents")))
     targets = _targets(lengths, weights, share, most_repeats)
     quotas = (
@@ -52,22 +53,27 @@ def plan_mix(
 
     # The ranking takes no null group, and tells a null source from an empty name by a prefix.
     grouped = sized.withColumn("group", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    ranked = number_rows(grouped, [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"], "place", ["group", "size"])
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text_hash")
+    ranked = number_rows(grouped, [draw, "doc_id"], "place", ["group", "size"])
     copies = F.col("repeats") + (F.col("place") <= F.col("extra")).cast("int")
     taken = copies * F.col("size")
     return join_back(ranked, quotas, ["source", "size"], sample_from=sized).select(
-        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", copies.alias("copies")
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", copies.alias("copies"), "text_hash"
     )
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each document, whole, as often as the plan takes it. Rows of one doc_id and source count as equal."""
-    key = F.struct("doc_id", "source").alias("key")
-    taken = plan.where("copies > 0").groupBy(key).agg(F.sum("copies").alias("copies"))
+    """Each document, whole, as often as the plan takes it. Rows of one doc_id, source and text count as equal."""
+    key, planned = (F.struct("doc_id", "source", text).alias("key") for text in (_text_hash(), "text_hash"))
+    taken = plan.where("copies > 0").groupBy(planned).agg(F.sum("copies").alias("copies"))
     rows = docs.select(key, F.struct("*").alias("row")).join(taken, "key").dropDuplicates(["key"])
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
+def _text_hash() -> Column:
+    return F.xxhash64("text").alias("text_hash")
+
+
 def _targets(lengths: DataFrame, weights: DataFrame, share: float, most_repeats: int) -> DataFrame:
     """(source, source_size, target). The words for a unit of weight rise until no further source is full."""
     sizes = lengths.select("source", (F.col("size") * F.col("documents")).alias("words"))

@@ -73,6 +73,14 @@ def test_sources_meet_their_capped_targets_whatever_the_partitioning(spark):
     assert words == taken
 
 
+def test_different_texts_with_one_id_or_none_are_mixed_apart(spark):
+    rows = [(doc_id, f"text{number} {doc_id}", "only") for doc_id in (None, 7) for number in range(10)]
+    halves = []
+    for docs in (documents(spark, rows), documents(spark, rows[::-1], partitions=1)):
+        halves.append(tuples(apply_mix(docs, plan_mix(docs, cyclic_weights(docs), share=0.5)), "text"))
+    assert halves[0] == halves[1] and len(set(halves[0])) == len(halves[0]) == 10
+
+
 def test_a_source_without_weight_gets_nothing(spark):
     docs = documents(spark, [(1, "a b", "kept"), (2, "c d " * 10, "unlisted")])
     weights = spark.createDataFrame([("kept", 1), ("absent", 5)], "source string, weight int")
