@@ -26,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near duplicates, once. Texts without words all stay."""
+    """Keep the smallest doc_id of each group of near duplicates, once. Texts without words stay; rows without id go."""
     return drop_near_duplicates(docs)
 
 

@@ -34,6 +34,7 @@ from starmill.llm.linking import (
     describe_sets,
     distinct_sets,
     keyed_texts,
+    row_id,
     with_representatives,
 )
 from starmill.llm.words import shingle_sets
@@ -48,11 +49,7 @@ def jaccard_components(
     docs: DataFrame, similarity: Similarity = Similarity(), chunk_shingles: int = CHUNK_SHINGLES
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id), where the last is the smallest doc_id that links lead to."""
-    with short_lived_shuffles(docs.sparkSession), scratch_tables(docs.sparkSession) as keep:
-        sets, distinct, texts, members = _cells(docs, similarity, keep)
-        join = CellJoin(similarity, partial(tree_candidates, similarity), chunk_shingles)
-        named = with_representatives(sets, distinct, join.components(members, texts))
-        return materialize(named.withColumnRenamed("representative", "component_id"))
+    return _components(docs, similarity, chunk_shingles).drop("row_id")
 
 
 def jaccard_pairs(
@@ -65,13 +62,27 @@ def jaccard_pairs(
     with short_lived_shuffles(docs.sparkSession), scratch_tables(docs.sparkSession) as keep:
         sets, distinct, texts, members = _cells(docs, similarity, keep)
         join = CellJoin(similarity, partial(tree_candidates, similarity), chunk_shingles)
-        return materialize(join.pairs(members, texts)), materialize(with_representatives(sets, distinct))
+        membership = with_representatives(sets, distinct).drop("row_id")
+        return materialize(join.pairs(members, texts)), materialize(membership)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The first document of each component, once, with all its columns."""
-    firsts = jaccard_components(docs, similarity).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The first document of each component, once, with all its columns.
+
+    Of several texts under one doc_id, the same one stays in every run, and never a copy of an earlier document.
+    """
+    heads = _components(docs, similarity, CHUNK_SHINGLES).where("doc_id = component_id")
+    firsts = heads.groupBy("doc_id").agg(F.min("row_id").alias("row_id"))
+    rows = docs.select(row_id(), F.struct("*").alias("row"))
+    return rows.join(firsts, "row_id", "left_semi").dropDuplicates(["row_id"]).select("row.*")
+
+
+def _components(docs: DataFrame, similarity: Similarity, chunk_shingles: int) -> DataFrame:
+    with short_lived_shuffles(docs.sparkSession), scratch_tables(docs.sparkSession) as keep:
+        sets, distinct, texts, members = _cells(docs, similarity, keep)
+        join = CellJoin(similarity, partial(tree_candidates, similarity), chunk_shingles)
+        named = with_representatives(sets, distinct, join.components(members, texts))
+        return materialize(named.withColumnRenamed("representative", "component_id"))
 
 
 def _cells(

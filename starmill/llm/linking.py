@@ -48,10 +48,15 @@ class Similarity:
         return bool(self.reached(len(np.intersect1d(first, second, assume_unique=True)), len(first), len(second)))
 
 
+def row_id() -> Column:
+    """A document's key, which also tells apart texts that share a doc_id."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), "text").alias("row_id")
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """(row_id, doc_id, text) of the rows that have an id. `row_id` also tells apart texts that share an id."""
+    """(row_id, doc_id, text) of the rows that have an id."""
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-    return texts.select(F.xxhash64("doc_id", "text").alias("row_id"), "doc_id", "text")
+    return texts.select(row_id(), "doc_id", "text")
 
 
 def describe_sets(sets: Ragged, **more: pa.Array) -> pa.Array:
@@ -67,16 +72,16 @@ def distinct_sets(sets: DataFrame) -> DataFrame:
 
 
 def with_representatives(sets: DataFrame, distinct: DataFrame, components: DataFrame | None = None) -> DataFrame:
-    """(doc_id, n_shingles, representative): the first copy, or that one's component. Empty sets stand alone."""
+    """(row_id, doc_id, n_shingles, representative): the first copy, or that one's component. Empty sets stand alone."""
     named = distinct.select("digest", F.col("doc_id").alias("representative"))
     if components is not None:
         named = lookup(named, "representative", components, "node").select(
             "digest", F.coalesce("component", "representative").alias("representative")
         )
-    rows = sets.select("doc_id", "n_shingles", "digest")
+    rows = sets.select("row_id", "doc_id", "n_shingles", "digest")
     representative = F.when(F.col("n_shingles") > 0, F.col("representative")).otherwise(F.col("doc_id"))
     found = join_back(rows, named, ["digest"], sample_from=rows)
-    return found.select("doc_id", "n_shingles", representative.alias("representative"))
+    return found.select("row_id", "doc_id", "n_shingles", representative.alias("representative"))
 
 
 @dataclass(frozen=True)

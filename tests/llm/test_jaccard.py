@@ -55,6 +55,13 @@ def test_exactly_eighty_percent_links_and_one_of_each_group_stays(spark):
     assert tuples(kept, "doc_id", "digest") == [(1, "extra"), (3, "extra"), (4, "extra"), (5, "extra")]
 
 
+def test_an_id_with_several_texts_never_keeps_a_copy_of_an_earlier_document(spark):
+    copied, second, third = (prose(random.Random(seed), 40) for seed in range(3))
+    rows = [(1, copied), (2, copied), (2, second), (3, third), (3, copied)]
+    kept = drop_near_duplicates(documents(spark, rows, partitions=1))
+    assert tuples(kept, "doc_id", "text") == [(1, copied), (2, second), (3, third)]
+
+
 def test_an_empty_table_has_no_components(spark):
     found = jaccard_components(documents(spark, []))
     assert (found.columns, found.count()) == (["doc_id", "n_shingles", "component_id"], 0)
