@@ -18,6 +18,7 @@ from starmill.llm.labelled import labelled_sample
 from starmill.llm.minhash import MinHash
 from starmill.llm.network import class_weights, sigmoid
 from starmill.llm.words import Ragged, shingles, slices
+from starmill.workspace import scratch_tables
 
 TOXIC_FROM = 0.5
 WINDOW_WORDS = 100
@@ -75,14 +76,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn `labels` (doc_id, toxic) from whole documents, of each class no more than so many and so many bytes.
 
-    Null labels are ignored. Without any labelled document, every score is 0.5.
+    Null labels are ignored, and a repeated doc_id counts once. Without any labelled document, every score is 0.5.
     """
     sample, toxic_share = labelled_sample(docs, labels, "toxic", sample_per_class)
-    so_far = Window.partitionBy("label").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    size = F.octet_length("text") + 1
-    bounded = sample.where(size <= sample_bytes_per_class).withColumn("bytes", F.sum(size).over(so_far))
-    table = bounded.where(F.col("bytes") <= sample_bytes_per_class).toArrow()
-    table = table.sort_by([("label", "ascending"), ("draw", "ascending")])
+    table = _within_bytes(sample, sample_bytes_per_class).sort_by([("label", "ascending"), ("draw", "ascending")])
     return ToxicityModel.fit(table["text"].combine_chunks(), table["label"].to_numpy() == 1, toxic_share)
 
 
@@ -95,6 +92,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", score("text"))
 
 
+def _within_bytes(sample: DataFrame, most_bytes: int) -> pa.Table:
+    """Each class's first documents by draw, up to so many bytes. Only their sizes meet in one task, not their texts."""
+    size = F.octet_length("text") + 1
+    so_far = Window.partitionBy("label").orderBy("draw")
+    with scratch_tables(sample.sparkSession) as keep:
+        texts = keep(sample.where(size <= most_bytes).groupBy("label", "draw").agg(F.max("text").alias("text")))
+        fitting = texts.select("label", "draw", F.sum(size).over(so_far).alias("bytes")).where(f"bytes <= {most_bytes}")
+        return texts.join(F.broadcast(fitting), "draw", "left_semi").toArrow()
+
+
 def _without_near_copies(texts: pa.Array) -> np.ndarray:
     """Rows that share no MinHash value with an earlier one. Copies would make their rare words look telling."""
     minhash = MinHash(permutations=3)

@@ -85,6 +85,15 @@ def test_toxicity_is_told_on_unseen_and_odd_documents(spark):
     assert flagged == {*range(0, 600, 4), 2000}
 
 
+def test_a_much_repeated_row_does_not_crowd_others_out_of_the_toxicity_sample(spark):
+    rows, labels = corpus(spark, insulting, "toxic", 1)
+    once, often = (
+        train_toxicity(documents(spark, given), labels, sample_bytes_per_class=30_000)
+        for given in (rows, rows + rows[:40] * 50)
+    )
+    assert once.dictionaries == often.dictionaries and (once.coefficients == often.coefficients).all()
+
+
 @pytest.mark.parametrize(("train", "score"), [(train_quality, score_quality), (train_toxicity, score_toxicity)])
 def test_without_documents_or_with_one_class_scores_are_still_defined(spark, train, score):
     labels = spark.createDataFrame([(1, 1, 1)], "doc_id bigint, quality int, toxic int")
