@@ -168,7 +168,7 @@ def test_fit_survives_a_single_class_and_constant_or_missing_features(spark, exa
 def test_segments_are_tight(spark, larger_folder):
     result = queries.segment_customers(spark, larger_folder)
     measures = """
-        SELECT ClienteID, DATE '2025-12-31' - max(Dia) AS recency_days, count(*) AS purchase_days,
+        SELECT ClienteID, (DATE '2025-12-31' - max(Dia))::INTEGER AS recency_days, count(*) AS purchase_days,
             sum(ValorDia) AS revenue
         FROM purchase_days GROUP BY ClienteID"""
     assert_matches(result.drop("segment"), larger_folder, over_star(measures))
