@@ -1,20 +1,21 @@
 """The calendar dimension, kept wide enough for every date key in the warehouse."""
 
 import threading
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import SENTINEL_DAY, date_key, strict_key_to_date
+from starmill.functions.dates import SENTINEL_DAY, date_key, key_of, strict_key_to_date
 from starmill.operators.bounds import Bounds
 from starmill.operators.joins import union_all
 from starmill.sources.operational import Sources
 from starmill.warehouse.model import DIM_CALENDAR
 from starmill.warehouse.store import LoadReport, Warehouse
+from starmill.workspace import cached
 
 # The source columns that become date keys.
 DATE_COLUMNS = {
@@ -55,44 +56,68 @@ def describe_days(days: DataFrame, language: str = "pt") -> DataFrame:
     )
 
 
-def days_spanned(sources: Sources, tables: Iterable[str]) -> DataFrame:
-    """Every day from the earliest to the latest date in the source tables, and the sentinel day."""
-    dates = union_all(sources[name].select(F.array(*DATE_COLUMNS[name]).alias("days")) for name in tables)
-    first, last = dates.selectExpr("unix_date(min(array_min(days)))", "unix_date(max(array_max(days)))").first()
-    span = range(0) if first is None else range(first, last + 1)
-    sentinel = (SENTINEL_DAY - date(1970, 1, 1)).days
-    spans = [span] if sentinel in span else [span, range(sentinel, sentinel + 1)]
-    days = union_all(sources.spark.range(part.start, part.stop, 1, len(part) // _DAYS_PER_TASK + 1) for part in spans)
-    return days.selectExpr("date_from_unix_date(int(id)) AS Data")
-
-
 def extend_calendar(
     sources: Sources, warehouse: Warehouse, tables: Iterable[str] = tuple(DATE_COLUMNS), language: str = "pt"
 ) -> LoadReport:
-    """Add the days that the stored calendar lacks for the dates of these source tables."""
+    """Add the sentinel day and every day between these source tables' earliest and latest dates, where missing."""
+    dates = union_all(sources[name].select(F.array(*DATE_COLUMNS[name]).alias("days")) for name in tables)
+    ends = F.min(F.array_min("days")), F.max(F.array_max("days"))
     with _extending:
-        return add_days(warehouse, days_spanned(sources, tables), language)
+        first, last, *period = dates.select(*map(F.unix_date, ends), *map(date_key, ends)).first()
+        span = range(0) if first is None else range(first, last + 1)
+        return add_days(warehouse, _days_and_sentinel(sources.spark, span), language, period if span else ())
 
 
-def cover_date_keys(warehouse: Warehouse, rows: DataFrame, columns: Iterable[str]) -> None:
-    """Add the days that the rows name in these columns and the stored calendar lacks, if there are any."""
-    keys = rows.select(F.explode(F.array(*columns)).alias("DateKey")).where("DateKey IS NOT NULL")
+def key_period(columns: Iterable[str]) -> list[str]:
+    """SQL aggregates for the lowest and the highest date key in these columns, apart from the sentinel day's."""
+    keys = ", ".join(["int(NULL)", *(f"nullif({column}, {key_of(SENTINEL_DAY)})" for column in columns)])
+    return [f"{bound}(array_{bound}(array({keys})))" for bound in ("min", "max")]
+
+
+def cover_date_keys(
+    warehouse: Warehouse, rows: DataFrame, columns: Iterable[str], period: Sequence[int | None]
+) -> None:
+    """Add the days that the rows name in these columns and the stored calendar lacks, if there are any.
+
+    If the calendar is known to hold their `key_period` whole, neither it nor the rows are read.
+    """
     with _extending:
-        calendar = warehouse.read(DIM_CALENDAR)
-    missing = keys.distinct().join(calendar, "DateKey", "anti")
-    if missing.count():
-        add_days(warehouse, missing.select(strict_key_to_date(F.col("DateKey")).alias("Data")))
+        calendar = warehouse.open(DIM_CALENDAR)
+    if calendar.gapless and all(calendar.gapless[0] <= key <= calendar.gapless[1] for key in filter(None, period)):
+        return
+    keys = rows.select(F.explode(F.array(*columns)).alias("DateKey")).where("DateKey IS NOT NULL")
+    with cached(keys.distinct().join(calendar.read(), "DateKey", "anti")) as missing:
+        if missing.count():
+            add_days(warehouse, missing.select(strict_key_to_date(F.col("DateKey")).alias("Data")))
+
 
+def add_days(warehouse: Warehouse, days: DataFrame, language: str = "pt", gapless: Sequence[int] = ()) -> LoadReport:
+    """Store those of the distinct dates in the column `Data` that the calendar lacks. Stored days never change.
 
-def add_days(warehouse: Warehouse, days: DataFrame, language: str = "pt") -> LoadReport:
-    """Store those of the distinct dates in the column `Data` that the calendar lacks. Stored days never change."""
+    If the dates include the sentinel day and a whole period, `gapless` may give that period's first and last key.
+    """
     while True:
         # If another application commits first, its days are taken into account in the next attempt.
         with _extending, suppress(FileExistsError):
-            stored = after = warehouse.open(DIM_CALENDAR)
+            stored = warehouse.open(DIM_CALENDAR)
+            after = replace(stored, gapless=_joined(stored.gapless, gapless))
             missing = describe_days(days, language).join(stored.read().select("DateKey"), "DateKey", "anti")
             new = Bounds.of(missing, "DateKey")
             if new.count:
                 rows = stored.rows.plus(stored.as_new(missing))
-                after = replace(stored, rows=rows, max_id=max(new.high, stored.max_id or 0))
+                after = replace(after, rows=rows, max_id=max(new.high, stored.max_id or 0))
             return stored.commit("append", after, found=new.count, inserted=new.count)
+
+
+def _days_and_sentinel(spark: SparkSession, span: range) -> DataFrame:
+    sentinel = (SENTINEL_DAY - date(1970, 1, 1)).days
+    spans = [span] if sentinel in span else [span, range(sentinel, sentinel + 1)]
+    days = union_all(spark.range(part.start, part.stop, 1, len(part) // _DAYS_PER_TASK + 1) for part in spans)
+    return days.selectExpr("date_from_unix_date(int(id)) AS Data")
+
+
+def _joined(old: Sequence[int], new: Sequence[int]) -> Sequence[int]:
+    """Two periods as one if they overlap, or else the newer."""
+    if old and new and old[0] <= new[1] and new[0] <= old[1]:
+        return min(old[0], new[0]), max(old[1], new[1])
+    return new or old

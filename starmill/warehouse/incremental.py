@@ -21,7 +21,8 @@ from starmill.operators.bounds import Bounds
 from starmill.operators.numbering import number_by_id
 from starmill.operators.skew import fits_broadcast
 from starmill.threads import run_together
-from starmill.warehouse.calendar import cover_date_keys
+from starmill.warehouse.calendar import cover_date_keys, key_period
+from starmill.warehouse.model import Table
 from starmill.warehouse.rejections import REJECTION, broken_constraints, value_constraints
 from starmill.warehouse.store import FileSet, LoadReport, StoredTable
 from starmill.workspace import cached, reused
@@ -129,7 +130,7 @@ def overwrite(stored: StoredTable, rows: DataFrame) -> LoadReport:
     """Store the rows in place of all earlier ones."""
     written = stored.rows.only(stored.as_new(rows))
     count = written.read().count()
-    return stored.commit("overwrite", replace(stored, rows=written), found=count, inserted=count)
+    return stored.commit("overwrite", replace(stored, rows=written, gapless=()), found=count, inserted=count)
 
 
 def _stored_near(stored: StoredTable, origin: DataFrame | None) -> DataFrame:
@@ -148,7 +149,7 @@ def _is_rejected(candidates: DataFrame) -> Column:
 def _commit(stored: StoredTable, action: str, judged: DataFrame, cache: bool) -> LoadReport:
     table = stored.table
     with reused(judged) if cache else nullcontext(judged) as batch:
-        counts, offered, new = _tally(batch, table.source_id)
+        counts, offered, new, period = _tally(batch, table)
         writes = {}
         if counts["inserted"] or counts["updated"]:
             writes["rows"] = lambda: _write_rows(stored, batch, offered, new, counts["updated"])
@@ -156,7 +157,7 @@ def _commit(stored: StoredTable, action: str, judged: DataFrame, cache: bool) ->
             writes["rejected"] = lambda: _write_quarantine(stored, batch, offered, counts["skipped"])
         if "rows" in writes and table.date_keys:
             accepted = batch.where(F.col(_OUTCOME).isin("inserted", "updated"))
-            writes["days"] = lambda: cover_date_keys(stored.warehouse, accepted, table.date_keys)
+            writes["days"] = lambda: cover_date_keys(stored.warehouse, accepted, table.date_keys, period)
         written = run_together(batch.sparkSession, writes)
         written.pop("days", None)
     after = replace(
@@ -168,15 +169,17 @@ def _commit(stored: StoredTable, action: str, judged: DataFrame, cache: bool) ->
     return stored.commit(action, after, found=offered.count, **counts)
 
 
-def _tally(batch: DataFrame, source_id: str) -> tuple[dict[str, int], Bounds, Bounds]:
-    """In one pass: the rows per outcome, and the id ranges of all rows and of the inserted ones."""
-    new_id = f"if({_OUTCOME} = 'inserted', {source_id}, NULL)"
-    low, high, new_low, new_high, *counts = batch.selectExpr(
-        *(f"{bound}({ids})" for ids in (source_id, new_id) for bound in ("min", "max")),
+def _tally(batch: DataFrame, table: Table) -> tuple[dict[str, int], Bounds, Bounds, Sequence[int | None]]:
+    """In one pass: the rows per outcome, the id ranges of all rows and of the inserted ones, and the dates' period."""
+    new_id = f"if({_OUTCOME} = 'inserted', {table.source_id}, NULL)"
+    low, high, new_low, new_high, first_day, last_day, *counts = batch.selectExpr(
+        *(f"{bound}({ids})" for ids in (table.source_id, new_id) for bound in ("min", "max")),
+        *key_period(name for name in table.date_keys if name in batch.columns),
         *(f"count_if({_OUTCOME} = '{outcome}')" for outcome in _OUTCOMES),
     ).first()
     by_outcome = dict(zip(_OUTCOMES, counts))
-    return by_outcome, Bounds(sum(counts), low, high), Bounds(by_outcome["inserted"], new_low, new_high)
+    offered, new = Bounds(sum(counts), low, high), Bounds(by_outcome["inserted"], new_low, new_high)
+    return by_outcome, offered, new, (first_day, last_day)
 
 
 def _write_rows(stored: StoredTable, batch: DataFrame, offered: Bounds, new: Bounds, updates: int) -> FileSet:

@@ -161,6 +161,7 @@ class StoredTable:
 
     `max_id` and `max_key` are the highest source id and surrogate key among the stored rows. They
     are measured when the rows are written, so a frequent load need not scan the table for them.
+    For the same reason the calendar keeps `gapless`, the first and last key of a period that it holds whole.
     """
 
     warehouse: "Warehouse"
@@ -170,6 +171,7 @@ class StoredTable:
     run: int = 0
     max_id: int | None = None
     max_key: int = 0
+    gapless: Sequence[int] = ()
 
     @property
     def folder(self) -> str:
@@ -194,6 +196,7 @@ class StoredTable:
         entry = {
             **asdict(report),
             "max_id": after.max_id,
+            "gapless": after.gapless,
             "rows": after.rows.folders,
             "rejected": after.rejected.folders,
         }
@@ -236,7 +239,8 @@ class Warehouse:
             return StoredTable(self, table, rows, rejected)
         entry = json.loads(StoragePath(self.spark, f"{folder}/log/{latest}").read_text())
         rows, rejected = replace(rows, folders=entry["rows"]), replace(rejected, folders=entry["rejected"])
-        return StoredTable(self, table, rows, rejected, entry["run"], entry["max_id"], entry["max_key"])
+        measured = entry["max_id"], entry["max_key"], entry.get("gapless", ())
+        return StoredTable(self, table, rows, rejected, entry["run"], *measured)
 
     def read(self, table: Table, audit: bool = False) -> DataFrame:
         return self.open(table).read(audit)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators.numbering import number_by_id
 from starmill.warehouse import dimensions, model
-from starmill.warehouse.calendar import describe_days, extend_calendar
+from starmill.warehouse.calendar import DATE_COLUMNS, describe_days, extend_calendar
 from starmill.warehouse.incremental import BatchRefused, append
 from starmill.warehouse.loading import NewRows, load_star, load_table, screen
 from starmill.warehouse.store import Warehouse
@@ -159,6 +159,24 @@ def test_calendar_grows_at_both_ends(shop, shop_star, warehouse):
     assert tuples(warehouse.read(model.DIM_CALENDAR)) == whole
 
 
+def test_load_within_a_period_held_whole_does_not_search_for_missing_days(shop, shop_dimensions):
+    with patch("starmill.warehouse.calendar.cached", side_effect=AssertionError("The batch was read again.")):
+        assert load_table(model.FACT_PAYABLES, shop, shop_dimensions).inserted > 0
+
+
+@pytest.mark.parametrize("years", [1, 3])
+def test_load_between_or_beyond_two_periods_held_whole_adds_its_days(shop, warehouse, years):
+    def later(by):
+        moved = {name: F.add_months(name, 12 * by) for name in DATE_COLUMNS["conta_pagar"]}
+        return shop.swap(conta_pagar=shop["conta_pagar"].withColumns(moved))
+
+    for by in (0, 2):
+        extend_calendar(later(by), warehouse, ["conta_pagar"])
+    load_table(model.FACT_PAYABLES, later(years), warehouse)
+    named = {key for row in tuples(warehouse.read(model.FACT_PAYABLES), *model.FACT_PAYABLES.date_keys) for key in row}
+    assert set() < named - {None} < {key for (key,) in tuples(warehouse.read(model.DIM_CALENDAR), "DateKey")}
+
+
 def test_calendar_names_days_in_the_chosen_language(spark):
     days = describe_days(frame(spark, {"Data": "date"}, [("2024-03-31",)]), "en")
     assert tuples(days) == [(20240331, date(2024, 3, 31), 31, 3, 2024, "March", "Sunday", 1, True)]
