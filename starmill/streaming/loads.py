@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.id_sets import one_per_id
 from starmill.sources.operational import Sources
 from starmill.sources.schemas import SOURCE_SCHEMAS
 from starmill.streaming.job import StreamJob
@@ -18,7 +19,7 @@ BILL_EVENT_SCHEMA = {**SOURCE_SCHEMAS["conta_pagar"], "version": "int"}
 
 def load_batch(table: Table, source: str, batch: DataFrame, sources: Sources, warehouse: Warehouse) -> LoadReport:
     """Load a table from rows of the source table `source`, which may be stored already or out of order."""
-    return load_table(table, sources.swap(**{source: batch.dropDuplicates(["id"])}), warehouse, NewRows.NOT_STORED)
+    return load_table(table, sources.swap(**{source: one_per_id(batch, "id")}), warehouse, NewRows.NOT_STORED)
 
 
 def table_stream(table: Table, source: str, rows: DataFrame, sources: Sources, warehouse: Warehouse) -> StreamJob:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.bounds import Bounds
+from starmill.operators.id_sets import filter_by_ids
 from starmill.operators.numbering import number_by_id
 from starmill.operators.skew import fits_broadcast
 from starmill.threads import run_together
@@ -48,7 +49,12 @@ def above_watermark(stored: StoredTable, id_column: str) -> Column:
 def not_stored(stored: StoredTable, candidates: DataFrame, origin: DataFrame | None = None) -> DataFrame:
     """The candidates whose id the table lacks."""
     source_id = stored.table.source_id
-    return candidates.join(_stored_near(stored, origin).select(source_id), source_id, "anti")
+    return filter_by_ids(candidates, source_id, _stored_near(stored, origin), source_id, "anti")
+
+
+def not_loaded(stored: StoredTable, source_rows: DataFrame) -> DataFrame:
+    """The source rows whose `id` the table lacks. Picking them first keeps stored rows out of a load's joins."""
+    return filter_by_ids(source_rows, "id", _stored_near(stored, source_rows), stored.table.source_id, "anti")
 
 
 def append(stored: StoredTable, candidates: DataFrame, cache: bool = True) -> LoadReport:

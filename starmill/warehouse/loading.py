@@ -11,7 +11,7 @@ from starmill.sources.operational import Sources
 from starmill.threads import run_together
 from starmill.warehouse import dimensions, facts, model
 from starmill.warehouse.calendar import DATE_COLUMNS, extend_calendar
-from starmill.warehouse.incremental import above_watermark, append, append_strictly, not_stored
+from starmill.warehouse.incremental import above_watermark, append, append_strictly, not_loaded, not_stored
 from starmill.warehouse.landing import open_sources
 from starmill.warehouse.model import Table
 from starmill.warehouse.rejections import REJECTION
@@ -79,12 +79,14 @@ def load_table(
     """
     feed, stored = FEEDS[table], warehouse.open(table)
     by_watermark = (new_rows or feed.new_rows) is NewRows.ABOVE_WATERMARK or stored.max_id is None
-    if not by_watermark:
-        candidates = not_stored(stored, feed.candidates(sources, warehouse), feed.origin(sources))
-    elif feed.source:
-        candidates = feed.candidates(sources.where(feed.source, above_watermark(stored, "id")), warehouse)
-    else:
+    if feed.source:
+        offered = sources[feed.source]
+        new = offered.where(above_watermark(stored, "id")) if by_watermark else not_loaded(stored, offered)
+        candidates = feed.candidates(sources.swap(**{feed.source: new}), warehouse)
+    elif by_watermark:
         candidates = feed.candidates(sources, warehouse).where(above_watermark(stored, table.source_id))
+    else:
+        candidates = not_stored(stored, feed.candidates(sources, warehouse))
     if strict:
         return append_strictly(stored, candidates)
     return append(stored, candidates, cache=feed.has_joins or not by_watermark)
