@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_key
 from starmill.functions.money import to_money
-from starmill.operators.bounds import narrowed
+from starmill.operators.bounds import Bounds, narrowed
 from starmill.operators.joins import lookup
+from starmill.operators.skew import fits_broadcast
 from starmill.sources.operational import Sources
 from starmill.warehouse.dimensions import with_keys
 from starmill.warehouse.model import (
@@ -148,6 +149,13 @@ def _stored_in(dimension: Table, source_rows: DataFrame, warehouse: Warehouse) -
 
 
 def _invoices_of(rows: DataFrame, sources: Sources, warehouse: Warehouse, **dimensions: Table) -> DataFrame:
-    """The stored invoices that the rows may refer to, with their own keys and these dimensions'."""
-    invoices = narrowed(sources["nota_fiscal"], "id", rows, "id_nota_fiscal")
-    return _stored_in(DIM_INVOICE, with_keys(invoices, warehouse, **dimensions), warehouse)
+    """The stored invoices that the rows may refer to, with their own keys and these dimensions'.
+
+    They come partitioned as a `lookup` by id needs them, so they are shuffled again only to salt a hot invoice.
+    """
+    invoices, keys = sources["nota_fiscal"], warehouse.keys(DIM_INVOICE)
+    if not fits_broadcast(invoices):
+        named = Bounds.of(rows, "id_nota_fiscal")
+        invoices, keys = invoices.where(named.covers("id")), keys.where(named.covers(DIM_INVOICE.source_id))
+    keyed = with_keys(invoices, warehouse, **dimensions)
+    return lookup(keyed, "id", keys, DIM_INVOICE.source_id, "inner")

@@ -63,3 +63,9 @@ def test_replayed_batch_joins_none_of_its_stored_lines(shop, star_copy):
         report = loads.load_batch(model.FACT_SALES, "item_nota_fiscal", shop["item_nota_fiscal"], shop, star_copy)
     assert report.inserted == 0
     assert tuples(joined.call_args.args[0], "id") == tuples(star_copy.quarantine(model.FACT_SALES), "id")
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_invoices_are_shuffled_once_for_each_of_their_keys(shop, shop_star):
+    assert times_shuffled(facts.sales(shop, shop_star), "nota_fiscal") == 4
+    assert times_shuffled(facts.sales(shop, shop_star), "DimNotaFiscal") == 1
