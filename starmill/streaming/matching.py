@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from starmill.functions.money import MONEY
 from starmill.operators.bounds import narrowed
+from starmill.operators.id_sets import filter_by_ids, one_per_id
 from starmill.operators.joins import lookup, union_all
 from starmill.sources.schemas import SOURCE_SCHEMAS
 from starmill.streaming.job import StreamJob
-from starmill.warehouse.incremental import append, not_stored
+from starmill.warehouse.incremental import append, not_loaded, not_stored
 from starmill.warehouse.model import plain_table, rejects_of
 from starmill.warehouse.rejections import Check, first_rejection
 from starmill.warehouse.store import Warehouse
@@ -36,7 +37,7 @@ def matching_stream(lines: DataFrame, headers: DataFrame, store: Warehouse) -> S
         arrived = batch.where("header IS NOT NULL").select("header.*")
         _store_headers(arrived, store)
         held = store.quarantine(MATCHED_LINES).select(*SOURCE_SCHEMAS["item_nota_fiscal"])
-        released = lookup(held, "id_nota_fiscal", arrived, "id", "semi")
+        released = filter_by_ids(held, "id_nota_fiscal", arrived, "id", "semi")
         _match(batch.where("line IS NOT NULL").select("line.*").unionByName(released), store)
 
     both = union_all([lines.selectExpr("struct(*) AS line"), headers.selectExpr("struct(*) AS header")])
@@ -55,14 +56,15 @@ def line_outcomes(store: Warehouse) -> DataFrame:
 def _store_headers(arrived: DataFrame, store: Warehouse) -> None:
     stored = store.open(HEADERS)
     headers = arrived.selectExpr("id AS NotaFiscalID", "id_cliente AS ClienteID", "data_venda AS DataVenda")
-    append(stored, not_stored(stored, headers.dropDuplicates(["NotaFiscalID"]), origin=arrived))
+    append(stored, not_stored(stored, one_per_id(headers, "NotaFiscalID"), origin=arrived))
 
 
 def _match(lines: DataFrame, store: Warehouse) -> None:
     stored = store.open(MATCHED_LINES)
     headers = store.read(HEADERS).selectExpr("*", "NotaFiscalID AS header")
     headers = narrowed(headers, "header", lines, "id_nota_fiscal")
-    candidates = lookup(lines.dropDuplicates(["id"]), "id_nota_fiscal", headers, "header", sample_from=lines).select(
+    unmatched = one_per_id(not_loaded(stored, lines), "id")
+    candidates = lookup(unmatched, "id_nota_fiscal", headers, "header", sample_from=lines).select(
         F.col("id").alias("ItemID"),
         F.col("valor_venda_real").alias("ValorVendaReal"),
         *HEADERS.schema,
@@ -72,4 +74,4 @@ def _match(lines: DataFrame, store: Warehouse) -> None:
             Check("waiting", F.isnull("NotaFiscalID"), "id_nota_fiscal"),
         ),
     )
-    append(stored, not_stored(stored, candidates, origin=lines))
+    append(stored, candidates)

@@ -19,6 +19,7 @@ from dataclasses import asdict, dataclass, field, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.operators.id_sets import filter_by_ids
 from starmill.sources.filesystem import StoragePath
 from starmill.sources.schemas import Schema, conform, ddl, no_rows
 from starmill.warehouse.model import TABLES, Table
@@ -118,7 +119,7 @@ class FileSet:
             if len(folders[folder]) == self._files_in(folder):
                 del folders[folder]
         neighbours = self._scan(months).where(self._file_is_among([name for _, name in files])).drop("load", "month")
-        kept = neighbours.join(outdated, outdated.columns, "anti")
+        kept = _filter_by_keys(neighbours, outdated, "anti")
         written = kept if rows is None else kept.unionByName(conform(rows, self.schema))
         return replace(self, folders=folders).plus(written)
 
@@ -151,7 +152,7 @@ class FileSet:
 
     def _files_with(self, keys: DataFrame, within: Column, months: Collection[int] | None) -> list[list[str]]:
         located = self._scan(months).where(within).select(*keys.columns, "_metadata.file_path")
-        paths = located.join(keys, keys.columns, "semi").select("file_path").distinct()
+        paths = _filter_by_keys(located, keys, "semi").select("file_path").distinct()
         return [path[path.rindex("load=") :].split("/", 1) for (path,) in paths.collect()]
 
 
@@ -280,3 +281,11 @@ class Warehouse:
                 stored.read().createOrReplaceTempView(stored.table.name)
             else:
                 self.spark.catalog.dropTempView(stored.table.name)
+
+
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The 'semi' or 'anti' join on all columns of `keys`."""
+    (column, kind), *others = keys.dtypes
+    if kind == "bigint" and not others:
+        return filter_by_ids(rows, column, keys, column, how)
+    return rows.join(keys, keys.columns, how)

@@ -5,9 +5,11 @@ from unittest.mock import patch
 import pytest
 
 from starmill.operators.id_sets import filter_by_ids, one_per_id
-from starmill.streaming import loads
+from starmill.sources.operational import Sources
+from starmill.streaming import loads, matching
 from starmill.warehouse import facts, model
-from tests.support import frame, settings, tuples, write_file
+from starmill.warehouse.incremental import append
+from tests.support import frame, settings, tuples, write_file, write_sources
 
 IDS = {"id": "bigint"}
 IN_RUNS = [-(2**63), *(number for number in range(-1500, 1500) if number % 7), 2**63 - 1]
@@ -69,3 +71,27 @@ def test_replayed_batch_joins_none_of_its_stored_lines(shop, star_copy):
 def test_invoices_are_shuffled_once_for_each_of_their_keys(shop, shop_star):
     assert times_shuffled(facts.sales(shop, shop_star), "nota_fiscal") == 4
     assert times_shuffled(facts.sales(shop, shop_star), "DimNotaFiscal") == 1
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_waiting_lines_are_shuffled_only_to_meet_their_header(spark, warehouse, tmp_path):
+    tables = {
+        "item_nota_fiscal": [(number, number // 4, 1, 1, 1, 1) for number in range(200)],
+        "nota_fiscal": [(number, "", 4, "2024-01-01", -number, 7, 1) for number in range(40)],
+    }
+    sources, shuffles = Sources(spark, write_sources(tmp_path / "sources", tables)), []
+    lines, headers = sources["item_nota_fiscal"], sources["nota_fiscal"]
+
+    def measure_and_append(stored, candidates):
+        if stored.rejected.folders:
+            shuffles.append(times_shuffled(candidates, "quarantine"))
+        return append(stored, candidates)
+
+    with patch("starmill.streaming.matching.append", measure_and_append):
+        for arrivals in ((lines, headers.limit(0)), (lines.limit(0), headers)):
+            job = matching.matching_stream(*arrivals, warehouse)
+            job.apply_batch(job.rows)
+    matched = [(number, "matched", -(number // 4)) for number in range(160)]
+    waiting = [(number, "waiting", None) for number in range(160, 200)]
+    assert tuples(matching.line_outcomes(warehouse), "ItemID", "outcome", "ClienteID") == matched + waiting
+    assert shuffles == [1]
