@@ -4,12 +4,16 @@ The id range is cut into blocks of a fixed width. Ids are unique, so a block hol
 than its width, however they are distributed. A row's number is its place in its block plus the
 rows of all earlier blocks, and that sum over blocks is computed the same way, one level up.
 Nothing is sampled or depends on partitioning, so a retried task gives the same numbers.
+
+Where the ids make a compact `IdSet`, its pages are the blocks and are sent to the rows, which are
+then neither shuffled nor sorted.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.bounds import Bounds
+from starmill.operators.id_sets import IdSet, with_ranks
 
 # A block is as wide as 1/64 of the row count, but spans no fewer than 2**14 ids and no more than 2**22.
 MIN_BLOCK_BITS = 14
@@ -24,11 +28,21 @@ def number_by_id(
 
     The ids must be unique and not null. Pass `ids` if it is already known, to save a scan.
     """
-    weighted = rows.withColumn("_weight", F.lit(1))
-    counted = _weight_before(weighted, id_column, ids or Bounds.of(rows, id_column))
+    counted = _rows_before(rows, id_column, ids or Bounds.of(rows, id_column))
     return counted.select((F.col("_before") + (after + 1)).alias(name), *rows.columns)
 
 
+def _rows_before(rows: DataFrame, id_column: str, ids: Bounds) -> DataFrame:
+    """Add `_before`, the number of rows with a smaller id."""
+    # A single block of rows, or bare ids, cost less to sort than to read again.
+    if ids.count > 1 << MIN_BLOCK_BITS and len(rows.columns) > 1:
+        packed = IdSet.of(rows, id_column)
+        if packed.is_unique and packed.is_compact:
+            pages = _weight_before(packed.pages.withColumnRenamed("_ids", "_weight"), "_page", packed.page_numbers)
+            return with_ranks(rows, id_column, pages)
+    return _weight_before(rows.withColumn("_weight", F.lit(1)), id_column, ids)
+
+
 def _weight_before(rows: DataFrame, position: str, ids: Bounds) -> DataFrame:
     """Add `_before`, the sum of `_weight` over all rows with a smaller `position`."""
     bits = _block_bits(ids.count)

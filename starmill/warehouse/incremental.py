@@ -195,6 +195,9 @@ def _write_rows(stored: StoredTable, batch: DataFrame, offered: Bounds, new: Bou
     rows = batch.where(F.col(_OUTCOME) == "inserted")
     if table.has_surrogate_key:
         rows = number_by_id(rows.drop(table.key), table.source_id, table.key, stored.max_key, new)
+        if not table.dated_by:
+            # Scans for a range of ids skip by Parquet statistics. Dated rows are sorted as they are filed.
+            rows = rows.sortWithinPartitions(table.source_id)
     rows = stored.as_new(rows)
     if not updates:
         return stored.rows.plus(rows)

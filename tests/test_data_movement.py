@@ -3,8 +3,10 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmill.operators.id_sets import filter_by_ids, one_per_id
+from starmill.operators.numbering import number_by_id
 from starmill.sources.operational import Sources
 from starmill.streaming import loads, matching
 from starmill.warehouse import facts, model
@@ -95,3 +97,21 @@ def test_waiting_lines_are_shuffled_only_to_meet_their_header(spark, warehouse,
     waiting = [(number, "waiting", None) for number in range(160, 200)]
     assert tuples(matching.line_outcomes(warehouse), "ItemID", "outcome", "ClienteID") == matched + waiting
     assert shuffles == [1]
+
+
+def test_rows_with_ids_in_runs_are_numbered_where_they_lie(spark, tmp_path):
+    ids = [-(2**63), *(number for number in range(-15_000, 15_000) if number % 7), 2**63 - 1]
+    rows = offered(spark, tmp_path, ids[::-1]).withColumn("load", F.xxhash64("id"))
+    numbered = number_by_id(rows, "id", "key", after=7)
+    assert tuples(numbered, "key", "id") == list(enumerate(ids, start=8))
+    assert [row.id for row in numbered.collect()] == ids[::-1]
+
+
+def test_numbers_run_on_over_many_pages(spark):
+    rows = spark.range(400_000).selectExpr("id AS place", "id div 20 * 4096 + id % 20 * 50 - 40960000 AS id")
+    assert number_by_id(rows, "id", "key").where("key = place + 1").count() == 400_000
+
+
+def test_repeated_ids_still_get_numbers_of_their_own(spark):
+    rows = spark.range(20_000).selectExpr("id div 2 AS id", "id AS load")
+    assert tuples(number_by_id(rows, "id", "key"), "key") == list(zip(range(1, 20_001)))
