@@ -99,6 +99,7 @@ def receivables(sources: Sources, warehouse: Warehouse) -> DataFrame:
     )
     invoices = _invoices_of(instalments, sources, warehouse, id_cliente=DIM_CUSTOMER)
     invoiced = lookup(instalments, "id_nota_fiscal", invoices, "id", sample_from=instalments)
+    invoiced = _only_missing_ids(invoiced, id_nota_fiscal=DIM_INVOICE)
     return lookup(_with_code_keys(titles, warehouse), "id_parcela", invoiced, "ParcelaID", sample_from=titles).select(
         F.col("id").alias("RecebimentoID"),
         "ParcelaKey",
@@ -148,6 +149,11 @@ def _stored_in(dimension: Table, source_rows: DataFrame, warehouse: Warehouse) -
     return source_rows.join(warehouse.keys(dimension).withColumnRenamed(dimension.source_id, "id"), "id")
 
 
+def _only_missing_ids(rows: DataFrame, **dimensions: Table) -> DataFrame:
+    """Null the named ids wherever their key was found. Only a rejection reads them, and nulls cost a shuffle little."""
+    return rows.withColumns({name: F.when(F.isnull(table.key), F.col(name)) for name, table in dimensions.items()})
+
+
 def _invoices_of(rows: DataFrame, sources: Sources, warehouse: Warehouse, **dimensions: Table) -> DataFrame:
     """The stored invoices that the rows may refer to, with their own keys and these dimensions'.
 
@@ -157,5 +163,5 @@ def _invoices_of(rows: DataFrame, sources: Sources, warehouse: Warehouse, **dime
     if not fits_broadcast(invoices):
         named = Bounds.of(rows, "id_nota_fiscal")
         invoices, keys = invoices.where(named.covers("id")), keys.where(named.covers(DIM_INVOICE.source_id))
-    keyed = with_keys(invoices, warehouse, **dimensions)
+    keyed = _only_missing_ids(with_keys(invoices, warehouse, **dimensions), **dimensions)
     return lookup(keyed, "id", keys, DIM_INVOICE.source_id, "inner")

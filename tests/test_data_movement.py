@@ -115,3 +115,10 @@ def test_numbers_run_on_over_many_pages(spark):
 def test_repeated_ids_still_get_numbers_of_their_own(spark):
     rows = spark.range(20_000).selectExpr("id div 2 AS id", "id AS load")
     assert tuples(number_by_id(rows, "id", "key"), "key") == list(zip(range(1, 20_001)))
+
+
+def test_invoices_carry_a_customer_id_only_where_its_key_is_missing(shop, shop_star):
+    invoices = facts._invoices_of(shop["item_nota_fiscal"], shop, shop_star, id_cliente=model.DIM_CUSTOMER)
+    unknown = shop["nota_fiscal"].join(shop_star.keys(model.DIM_CUSTOMER), F.expr("id_cliente = ClienteID"), "anti")
+    kept, expected = (tuples(rows.where("id_cliente IS NOT NULL"), "id", "id_cliente") for rows in (invoices, unknown))
+    assert kept and kept == expected
