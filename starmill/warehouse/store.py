@@ -33,6 +33,10 @@ AUDIT_COLUMNS = {"inserted_run": "int", "updated_run": "int"}
 # The file that marks a warehouse whose restore has begun and not ended.
 RESTORING = "_RESTORING"
 
+# Dated rows are sorted by id, which Parquet's delta encodings store in a few bits. Dimensions keep the
+# default encoding, because Spark goes by the size of their files when it decides to broadcast them.
+_DATED_FORMAT = {"compression": "zstd", "parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+
 REPORT_SCHEMA = {
     "table_name": "string",
     "run": "int",
@@ -87,15 +91,13 @@ class FileSet:
 
     def plus(self, rows: DataFrame) -> "FileSet":
         """Write the rows to a new folder. They stay invisible until the result is committed."""
-        name, rows = f"load={uuid.uuid4().hex}", conform(rows, self.schema)
+        rows = conform(rows, self.schema)
         if self.dated_by:
             day = self.dated_by
             month = f"year({day}) * 100 + month({day})" if self.schema[day] == "date" else f"{day} div 100"
             # A small month becomes one file; a large one is split over as many tasks as it needs.
             rows = rows.selectExpr("*", f"int({month}) AS month").hint("rebalance", "month")
-            rows = rows.sortWithinPartitions("month", *self.sorted_by)
-        rows.write.parquet(f"{self.root}/{name}", partitionBy="month" if self.dated_by else None)
-        return replace(self, folders={**self.folders, name: []})
+        return self._with_folder(rows)
 
     def only(self, rows: DataFrame) -> "FileSet":
         """Like `plus`, but the rows take the place of all earlier ones."""
@@ -131,6 +133,14 @@ class FileSet:
     def file_count(self) -> int:
         return sum(self._files_in(folder) - len(rewritten) for folder, rewritten in self.folders.items())
 
+    def _with_folder(self, rows: DataFrame) -> "FileSet":
+        name, writer = f"load={uuid.uuid4().hex}", rows.write
+        if self.dated_by:
+            in_order = rows.sortWithinPartitions("month", *self.sorted_by)
+            writer = in_order.write.partitionBy("month").options(**_DATED_FORMAT)
+        writer.parquet(f"{self.root}/{name}")
+        return replace(self, folders={**self.folders, name: []})
+
     def _scan(self, months: Collection[int] | None) -> DataFrame:
         schema = {**self.schema, "load": "string", **({"month": "int"} if self.dated_by else {})}
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self.root)

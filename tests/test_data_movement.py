@@ -11,6 +11,7 @@ from starmill.sources.operational import Sources
 from starmill.streaming import loads, matching
 from starmill.warehouse import facts, model
 from starmill.warehouse.incremental import append
+from starmill.warehouse.store import FileSet
 from tests.support import frame, settings, tuples, write_file, write_sources
 
 IDS = {"id": "bigint"}
@@ -122,3 +123,10 @@ def test_invoices_carry_a_customer_id_only_where_its_key_is_missing(shop, shop_s
     unknown = shop["nota_fiscal"].join(shop_star.keys(model.DIM_CUSTOMER), F.expr("id_cliente = ClienteID"), "anti")
     kept, expected = (tuples(rows.where("id_cliente IS NOT NULL"), "id", "id_cliente") for rows in (invoices, unknown))
     assert kept and kept == expected
+
+
+def test_ids_of_dated_rows_take_less_than_a_byte_each(spark, tmp_path):
+    files = FileSet(spark, str(tmp_path), {**IDS, "day": "int"}, dated_by="day", sorted_by=["id"])
+    stored = files.plus(spark.range(50_000).selectExpr("id * 3 AS id", "20240101 AS day"))
+    assert tuples(stored.read(), "id") == list(zip(range(0, 150_000, 3)))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 50_000
