@@ -60,7 +60,7 @@ def _copy(source: Warehouse, target: Warehouse) -> None:
 
 def _write(original: StoredTable, place: StoredTable) -> StoredTable:
     def copied(files: FileSet, to: FileSet) -> FileSet:
-        return to.only(files.read()) if files.folders else files
+        return to.copy_of(files) if files.folders else files
 
     return replace(
         original, rows=copied(original.rows, place.rows), rejected=copied(original.rejected, place.rejected)

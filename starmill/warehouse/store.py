@@ -103,6 +103,10 @@ class FileSet:
         """Like `plus`, but the rows take the place of all earlier ones."""
         return replace(self, folders={}).plus(rows)
 
+    def copy_of(self, original: "FileSet") -> "FileSet":
+        """Like `only`, for the rows of a set of the same layout. They are filed by month already, so none is moved."""
+        return replace(self, folders={})._with_folder(original._scan(None).drop("load"))
+
     def replacing(
         self, outdated: DataFrame, rows: DataFrame | None, within: Column, months: Collection[int] | None = None
     ) -> "FileSet":

@@ -1,17 +1,19 @@
 """Loads move and write no more than their work needs."""
 
+from datetime import date
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starmill.operators.id_sets import filter_by_ids, one_per_id
 from starmill.operators.numbering import number_by_id
 from starmill.sources.operational import Sources
 from starmill.streaming import loads, matching
-from starmill.warehouse import facts, model
+from starmill.warehouse import backup, facts, model
 from starmill.warehouse.incremental import append
-from starmill.warehouse.store import FileSet
+from starmill.warehouse.store import FileSet, Warehouse
 from tests.support import frame, settings, tuples, write_file, write_sources
 
 IDS = {"id": "bigint"}
@@ -130,3 +132,10 @@ def test_ids_of_dated_rows_take_less_than_a_byte_each(spark, tmp_path):
     stored = files.plus(spark.range(50_000).selectExpr("id * 3 AS id", "20240101 AS day"))
     assert tuples(stored.read(), "id") == list(zip(range(0, 150_000, 3)))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 50_000
+
+
+def test_backup_shuffles_no_table(spark, shop_star, tmp_path):
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as written:
+        copy = Warehouse(spark, backup.back_up(shop_star, str(tmp_path), date(2025, 12, 28)))
+    assert {times_shuffled(call.args[0]._df, "load=") for call in written.call_args_list} == {0}
+    assert tuples(copy.read(model.FACT_SALES, audit=True)) == tuples(shop_star.read(model.FACT_SALES, audit=True))
