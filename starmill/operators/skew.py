@@ -21,6 +21,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return input_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def columns_fit_broadcast(*scans: DataFrame) -> bool:
+    """Whether the columns that these scans read are together within Spark's limit for broadcasts."""
+    size = sum(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() for scan in scans)
+    return size <= scans[0].sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def hot_values(rows: DataFrame, expression: str) -> list[int]:
     """The values of a non-null expression that have more rows than a shuffle partition should.
 

@@ -11,7 +11,7 @@ from starmill.functions.dates import date_key
 from starmill.functions.money import to_money
 from starmill.operators.bounds import Bounds, narrowed
 from starmill.operators.joins import lookup
-from starmill.operators.skew import fits_broadcast
+from starmill.operators.skew import columns_fit_broadcast, fits_broadcast
 from starmill.sources.operational import Sources
 from starmill.warehouse.dimensions import with_keys
 from starmill.warehouse.model import (
@@ -66,8 +66,7 @@ def sales(sources: Sources, warehouse: Warehouse) -> DataFrame:
     invoices = _invoices_of(
         lines, sources, warehouse, id_forma_pagto=DIM_PAYMENT_FORM, id_vendedor=DIM_SELLER, id_cliente=DIM_CUSTOMER
     )
-    products = _stored_in(DIM_PRODUCT, sources["produto"], warehouse)
-    costed = lookup(lines, "id_produto", products, "id", sample_from=lines)
+    costed = _with_products(lines, sources, warehouse)
     return lookup(costed, "id_nota_fiscal", invoices, "id", sample_from=lines).select(
         F.col("id").alias("ItemID"),
         date_key("data_venda").alias("DateKey"),
@@ -144,9 +143,15 @@ def _with_code_keys(titles: DataFrame, warehouse: Warehouse) -> DataFrame:
     return with_keys(titles, warehouse, id_forma_pagamento=DIM_PAYMENT_FORM, id_situacao=DIM_TITLE_STATUS)
 
 
-def _stored_in(dimension: Table, source_rows: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The source rows that their dimension holds, with its key."""
-    return source_rows.join(warehouse.keys(dimension).withColumnRenamed(dimension.source_id, "id"), "id")
+def _with_products(lines: DataFrame, sources: Sources, warehouse: Warehouse) -> DataFrame:
+    """The lines with the key and unit cost of their product, if both the source and the dimension hold it."""
+    costs = sources["produto"].select("id", "valor_custo")
+    keys = warehouse.keys(DIM_PRODUCT).withColumnRenamed(DIM_PRODUCT.source_id, "id")
+    products = costs.join(keys, "id")
+    # Spark sizes a join as the product of its sides, and would shuffle the lines before it learns better.
+    if columns_fit_broadcast(costs, keys):
+        return lookup(lines, "id_produto", F.broadcast(products), "id")
+    return lookup(lines, "id_produto", products, "id", sample_from=lines)
 
 
 def _only_missing_ids(rows: DataFrame, **dimensions: Table) -> DataFrame:

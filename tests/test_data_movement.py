@@ -139,3 +139,8 @@ def test_backup_shuffles_no_table(spark, shop_star, tmp_path):
         copy = Warehouse(spark, backup.back_up(shop_star, str(tmp_path), date(2025, 12, 28)))
     assert {times_shuffled(call.args[0]._df, "load=") for call in written.call_args_list} == {0}
     assert tuples(copy.read(model.FACT_SALES, audit=True)) == tuples(shop_star.read(model.FACT_SALES, audit=True))
+
+
+def test_lines_are_not_shuffled_to_meet_few_products(spark, shop, shop_star):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert times_shuffled(facts.sales(shop, shop_star), "item_nota_fiscal") == 1
