@@ -19,20 +19,25 @@ def _monthly_sales(mart: Mart, *attributes: str) -> DataFrame:
 def margin_rollup(mart: Mart) -> DataFrame:
     """Lines, invoices, revenue, cost and margin per category and month, with subtotals and a total.
 
-    The lines are joined once and reduced to invoices, by category and whole. An invoice can span
-    categories but has one date, so the counts for years and the total are added up from the months.
+    The lines are joined once and reduced to blocks of 64 invoice numbers, by category and whole, with a
+    bit for each invoice. An invoice can span categories but has one date, so the counts for years and
+    the total are added up from the months.
     """
-    invoice = ["Ano", "Mes", "invoice"]
+    block = ["Ano", "Mes", "block"]
     return (
         _monthly_sales(mart, "CategoriaID")
-        .groupingSets([[*invoice, "CategoriaID"], invoice], *invoice, "CategoriaID")
+        .selectExpr("*", "shiftright(invoice, 6) AS block", "int(invoice & 63) AS place")
+        # A task gets a bounded share of the lines, in which those of a block fall into few groups.
+        .hint("rebalance", "block")
+        .groupingSets([[*block, "CategoriaID"], block], *block, "CategoriaID")
         .agg(
             F.grouping("CategoriaID").alias("is_subtotal"),
+            F.expr("bit_count(bit_or(shiftleft(1L, place))) AS invoices"),
             F.count("*").alias("line_count"),
             *(F.sum(amount).alias(name) for name, amount in _AMOUNTS.items()),
         )
         .groupBy("Ano", "Mes", "CategoriaID", "is_subtotal")
-        .agg(F.count("*").alias("invoices"), *(F.sum(name).alias(name) for name in ("line_count", *_AMOUNTS)))
+        .agg(*(F.sum(name).alias(name) for name in ("invoices", "line_count", *_AMOUNTS)))
         .selectExpr("*", "explode(if(is_subtotal = 1, array('month', 'year', 'total'), array('category'))) AS grain")
         .groupBy(
             "grain",

@@ -7,14 +7,17 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from starmill.expected import expected_sql
 from starmill.operators.id_sets import filter_by_ids, one_per_id
 from starmill.operators.numbering import number_by_id
+from starmill.reports.queries import sales_margin_rollup
 from starmill.sources.operational import Sources
 from starmill.streaming import loads, matching
 from starmill.warehouse import backup, facts, model
 from starmill.warehouse.incremental import append
 from starmill.warehouse.store import FileSet, Warehouse
-from tests.support import frame, settings, tuples, write_file, write_sources
+from tests.odd_shop import TABLES
+from tests.support import assert_matches, frame, settings, tuples, write_file, write_sources
 
 IDS = {"id": "bigint"}
 IN_RUNS = [-(2**63), *(number for number in range(-1500, 1500) if number % 7), 2**63 - 1]
@@ -144,3 +147,17 @@ def test_backup_shuffles_no_table(spark, shop_star, tmp_path):
 def test_lines_are_not_shuffled_to_meet_few_products(spark, shop, shop_star):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         assert times_shuffled(facts.sales(shop, shop_star), "item_nota_fiscal") == 1
+
+
+def test_rollup_keeps_no_group_for_each_invoice(spark, tmp_path):
+    def most_groups(node) -> int:
+        own = node.longMetric("numOutputRows").value() if node.nodeName() == "HashAggregate" else 0
+        return max([own, *map(most_groups, children_of(node))])
+
+    invoices = [(number, "", 3, f"2024-0{1 + number % 2}-01", 1, 7, 1) for number in range(-1000, 1000)]
+    lines = [(number, number // 3, (-1, -1, 2, 40)[number % 4], 1, 1, number % 9) for number in range(-3000, 3000)]
+    source = write_sources(tmp_path, {**TABLES, "nota_fiscal": invoices, "item_nota_fiscal": lines})
+    with settings(spark, {**FIXED_PLANS, "spark.sql.shuffle.partitions": "1"}):
+        rollup = sales_margin_rollup(spark, source)
+        assert_matches(rollup, source, expected_sql("starmill.reports", "sales_margin_rollup"))
+    assert 0 < most_groups(rollup._jdf.queryExecution().executedPlan()) < len(invoices) / 4
