@@ -57,6 +57,7 @@ class MonthlyDataset:
             .hint("rebalance", *MONTH_COLUMNS)
             .sortWithinPartitions(*MONTH_COLUMNS, *self.order_by)
             .write.partitionBy(*MONTH_COLUMNS)
+            .option("compression", "zstd")
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         )
 

@@ -3,6 +3,7 @@
 from datetime import date
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from starmill.expected import expected_sql
 from starmill.operators.id_sets import filter_by_ids, one_per_id
 from starmill.operators.numbering import number_by_id
 from starmill.reports.queries import sales_margin_rollup
+from starmill.sources.lake import MonthlyDataset
 from starmill.sources.operational import Sources
 from starmill.streaming import loads, matching
 from starmill.warehouse import backup, facts, model
@@ -161,3 +163,11 @@ def test_rollup_keeps_no_group_for_each_invoice(spark, tmp_path):
         rollup = sales_margin_rollup(spark, source)
         assert_matches(rollup, source, expected_sql("starmill.reports", "sales_margin_rollup"))
     assert 0 < most_groups(rollup._jdf.queryExecution().executedPlan()) < len(invoices) / 4
+
+
+def test_lake_months_are_compressed_with_zstandard(spark, tmp_path):
+    lake = MonthlyDataset(spark, str(tmp_path / "lake"), {**IDS, "day": "date"}, "day")
+    lake.replace_months(spark.range(100).selectExpr("id", "DATE '2024-03-01' AS day"))
+    (file,) = tmp_path.rglob("*.parquet")
+    stored = pq.read_metadata(file)
+    assert (stored.num_rows, stored.row_group(0).column(0).compression) == (100, "ZSTD")
