Measure a batch's key range and hot keys in one pass

Symptom: Before its joins, a fact load read its batch once for the id range and once more for each key that could be hot.
Evidence: In compact_warehouse on ten times sf0.1, these passes over lines, titles and instalments were 42 scans of 20.4M rows.
Fix: KeyProfile takes the exact range and samples the join keys in one aggregation, and only when a join needs them. Hot keys are salted as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2064 -> 1970 s, shuffle 6.70 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 23.35 -> 15.84 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7705 -> 6950 s, shuffle 49.06 -> 48.07 GB, spill 0.00 -> 0.00 GB, read 152.91 -> 94.84 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2189 -> 1846 s, shuffle 7.93 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 23.35 -> 16.00 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -1,13 +1,16 @@
 """The range of a column, measured once so that other scans can be limited to it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_literal
-from starmill.operators.skew import fits_broadcast
+from starmill.operators.skew import SAMPLE_FRACTION, fits_broadcast, id_hash
+from starmill.workspace import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -28,10 +31,57 @@ class Bounds:
         return F.col(column).between(low, high) if self.count else F.lit(False)
 
 
-def narrowed(table: DataFrame, table_id: str, rows: DataFrame, column: str) -> DataFrame:
+@dataclass(frozen=True)
+class KeyProfile:
+    """What joins need to know of the rows: the range of an id `column`, and its hot values and those of `other_keys`.
+
+    All come from one pass, made when the first is asked for. The range is exact; the hot values are sampled.
+    """
+
+    rows: DataFrame
+    column: str
+    other_keys: Sequence[str] = ()
+
+    def bounds(self) -> Bounds:
+        return self._measured[0]
+
+    def hot_keys(self, key_hash: str) -> list[int]:
+        """As `skew.hot_values`, for the `id_hash` of one of the columns."""
+        return self._measured[1][key_hash]
+
+    @cached_property
+    def _measured(self) -> tuple[Bounds, dict[str, list[int]]]:
+        hashes = [id_hash(name) for name in (self.column, *self.other_keys)]
+        partitions = shuffle_partitions(self.rows.sparkSession)
+        # Every row is counted at place 0, and a sampled row also under each of its keys, at places from 1.
+        groups = f"if(rand(0) < {SAMPLE_FRACTION}, array(0L, {', '.join(hashes)}), array(0L))"
+        counted = (
+            self.rows.selectExpr(f"{self.column} AS id", f"{groups} AS groups")
+            .selectExpr("id", "posexplode(groups) AS (place, value)")
+            .groupBy("place", "value")
+            .agg(*map(F.expr, ("count(*) AS size", "count(id) AS ids", "min(id) AS low", "max(id) AS high")))
+        )
+        largest = counted.orderBy(F.desc("size"), "place").take(len(hashes) * partitions + 1)
+        hot = {key_hash: [] for key_hash in hashes}
+        if not largest:
+            return Bounds(0, None, None), hot
+        whole, *sampled = largest
+        for group in sampled:
+            if group.size > max(1, whole.size * SAMPLE_FRACTION / partitions):
+                hot[hashes[group.place - 1]].append(group.value)
+        return Bounds(whole.ids, whole.low, whole.high), hot
+
+
+def narrowed(
+    table: DataFrame, table_id: str, rows: DataFrame, column: str, profile: KeyProfile | None = None
+) -> DataFrame:
     """A large `table` without the ids outside the range of the rows' `column`; a small one as it is.
 
     Ids rise with time, so an incremental batch refers to a narrow range. The table's scan then skips
     its history by Parquet statistics, where a join alone would shuffle all of it.
+    Pass the column's `profile` if a join needs it too, to save a scan.
     """
-    return table if fits_broadcast(table) else table.where(Bounds.of(rows, column).covers(table_id))
+    if fits_broadcast(table):
+        return table
+    named = profile.bounds() if profile else Bounds.of(rows, column)
+    return table.where(named.covers(table_id))

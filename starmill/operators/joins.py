@@ -1,7 +1,8 @@
 """Joins of many rows to a table of their keys, in which no hot key ends up in one task.
 
 Given `sample_from`, a cheap scan with the same key columns as the rows, a join looks for keys that
-would overfill a partition and salts just those (see `skew`).
+would overfill a partition and salts just those (see `skew`). Where another pass over the rows finds
+them anyway, `hot_keys` takes the place of that scan.
 
 Adaptive execution splits whatever is still oversized. It does so only when both sides come
 straight from the join's own shuffle and nothing downstream relies on its partitioning, so a
@@ -13,12 +14,12 @@ Whether a side is small enough to broadcast is left to Spark's own size check.
 """
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.operators.skew import fits_broadcast, hot_values, salted_join
+from starmill.operators.skew import HotKeys, fits_broadcast, hot_values, id_hash, salted_join
 
 
 def lookup(
@@ -28,6 +29,7 @@ def lookup(
     table_id: str,
     how: str = "left",
     sample_from: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join the rows to those of `table` whose integer `table_id` equals their `column`.
 
@@ -35,8 +37,8 @@ def lookup(
     """
     target = table.withColumnRenamed(table_id, "_lookup_id")
     same_id = [F.bitwise_not(column) == F.bitwise_not("_lookup_id")]
-    hashes = f"xxhash64(bigint({column}))", "xxhash64(bigint(_lookup_id))"
-    return _join(rows, target, same_id, how, hashes, sample_from).drop("_lookup_id")
+    hashes = id_hash(column), id_hash("_lookup_id")
+    return _join(rows, target, same_id, how, hashes, sample_from, hot_keys).drop("_lookup_id")
 
 
 def join_back(
@@ -62,8 +64,11 @@ def _join(
     how: str,
     key_hashes: tuple[str, str],
     sample_from: DataFrame | None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
-    hot = [] if sample_from is None or fits_broadcast(table) else hot_values(sample_from, key_hashes[0])
+    if hot_keys is None and sample_from is not None:
+        hot_keys = partial(hot_values, sample_from)
+    hot = [] if hot_keys is None or fits_broadcast(table) else hot_keys(key_hashes[0])
     if not hot:
         return rows.join(table, conditions, how)
     row_is_hot, entry_is_hot = (F.expr(key_hash).isin(hot) for key_hash in key_hashes)

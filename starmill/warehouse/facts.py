@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.dates import date_key
 from starmill.functions.money import to_money
-from starmill.operators.bounds import Bounds, narrowed
+from starmill.operators.bounds import Bounds, KeyProfile, narrowed
 from starmill.operators.joins import lookup
 from starmill.operators.skew import columns_fit_broadcast, fits_broadcast
 from starmill.sources.operational import Sources
@@ -63,11 +63,11 @@ def settlement_measures(settled_on: str, settled_amount: str) -> list[Column]:
 
 def sales(sources: Sources, warehouse: Warehouse) -> DataFrame:
     lines = sources["item_nota_fiscal"]
-    invoices = _invoices_of(
-        lines, sources, warehouse, id_forma_pagto=DIM_PAYMENT_FORM, id_vendedor=DIM_SELLER, id_cliente=DIM_CUSTOMER
-    )
-    costed = _with_products(lines, sources, warehouse)
-    return lookup(costed, "id_nota_fiscal", invoices, "id", sample_from=lines).select(
+    profile = KeyProfile(lines, "id_nota_fiscal", other_keys=["id_produto"])
+    dimensions = {"id_forma_pagto": DIM_PAYMENT_FORM, "id_vendedor": DIM_SELLER, "id_cliente": DIM_CUSTOMER}
+    invoices = _invoices_of(lines, sources, warehouse, profile, **dimensions)
+    costed = _with_products(lines, sources, warehouse, profile)
+    return lookup(costed, "id_nota_fiscal", invoices, "id", hot_keys=profile.hot_keys).select(
         F.col("id").alias("ItemID"),
         date_key("data_venda").alias("DateKey"),
         "ProdutoKey",
@@ -93,13 +93,16 @@ def sales(sources: Sources, warehouse: Warehouse) -> DataFrame:
 
 def receivables(sources: Sources, warehouse: Warehouse) -> DataFrame:
     titles = sources["conta_receber"]
-    instalments = narrowed(warehouse.read(DIM_INSTALMENT), "ParcelaID", titles, "id_parcela").selectExpr(
+    of_titles = KeyProfile(titles, "id_parcela")
+    instalments = narrowed(warehouse.read(DIM_INSTALMENT), "ParcelaID", titles, "id_parcela", of_titles).selectExpr(
         "ParcelaID", "ParcelaKey", "NotaFiscalID AS id_nota_fiscal"
     )
-    invoices = _invoices_of(instalments, sources, warehouse, id_cliente=DIM_CUSTOMER)
-    invoiced = lookup(instalments, "id_nota_fiscal", invoices, "id", sample_from=instalments)
+    of_instalments = KeyProfile(instalments, "id_nota_fiscal")
+    invoices = _invoices_of(instalments, sources, warehouse, of_instalments, id_cliente=DIM_CUSTOMER)
+    invoiced = lookup(instalments, "id_nota_fiscal", invoices, "id", hot_keys=of_instalments.hot_keys)
     invoiced = _only_missing_ids(invoiced, id_nota_fiscal=DIM_INVOICE)
-    return lookup(_with_code_keys(titles, warehouse), "id_parcela", invoiced, "ParcelaID", sample_from=titles).select(
+    coded = _with_code_keys(titles, warehouse)
+    return lookup(coded, "id_parcela", invoiced, "ParcelaID", hot_keys=of_titles.hot_keys).select(
         F.col("id").alias("RecebimentoID"),
         "ParcelaKey",
         "ClienteKey",
@@ -143,7 +146,7 @@ def _with_code_keys(titles: DataFrame, warehouse: Warehouse) -> DataFrame:
     return with_keys(titles, warehouse, id_forma_pagamento=DIM_PAYMENT_FORM, id_situacao=DIM_TITLE_STATUS)
 
 
-def _with_products(lines: DataFrame, sources: Sources, warehouse: Warehouse) -> DataFrame:
+def _with_products(lines: DataFrame, sources: Sources, warehouse: Warehouse, profile: KeyProfile) -> DataFrame:
     """The lines with the key and unit cost of their product, if both the source and the dimension hold it."""
     costs = sources["produto"].select("id", "valor_custo")
     keys = warehouse.keys(DIM_PRODUCT).withColumnRenamed(DIM_PRODUCT.source_id, "id")
@@ -151,7 +154,7 @@ def _with_products(lines: DataFrame, sources: Sources, warehouse: Warehouse) ->
     # Spark sizes a join as the product of its sides, and would shuffle the lines before it learns better.
     if columns_fit_broadcast(costs, keys):
         return lookup(lines, "id_produto", F.broadcast(products), "id")
-    return lookup(lines, "id_produto", products, "id", sample_from=lines)
+    return lookup(lines, "id_produto", products, "id", hot_keys=profile.hot_keys)
 
 
 def _only_missing_ids(rows: DataFrame, **dimensions: Table) -> DataFrame:
@@ -159,14 +162,16 @@ def _only_missing_ids(rows: DataFrame, **dimensions: Table) -> DataFrame:
     return rows.withColumns({name: F.when(F.isnull(table.key), F.col(name)) for name, table in dimensions.items()})
 
 
-def _invoices_of(rows: DataFrame, sources: Sources, warehouse: Warehouse, **dimensions: Table) -> DataFrame:
+def _invoices_of(
+    rows: DataFrame, sources: Sources, warehouse: Warehouse, profile: KeyProfile | None = None, **dimensions: Table
+) -> DataFrame:
     """The stored invoices that the rows may refer to, with their own keys and these dimensions'.
 
     They come partitioned as a `lookup` by id needs them, so they are shuffled again only to salt a hot invoice.
     """
     invoices, keys = sources["nota_fiscal"], warehouse.keys(DIM_INVOICE)
     if not fits_broadcast(invoices):
-        named = Bounds.of(rows, "id_nota_fiscal")
+        named = profile.bounds() if profile else Bounds.of(rows, "id_nota_fiscal")
         invoices, keys = invoices.where(named.covers("id")), keys.where(named.covers(DIM_INVOICE.source_id))
     keyed = _only_missing_ids(with_keys(invoices, warehouse, **dimensions), **dimensions)
     return lookup(keyed, "id", keys, DIM_INVOICE.source_id, "inner")

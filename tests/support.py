@@ -118,3 +118,31 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[tuple[str, int]]]:
+    """When the block has ended, each scan of files or of a cache that read rows in it: its text and how many."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return executions.last().executionId() if executions.nonEmpty() else -1
+
+    scans, by_metric, earlier = [], {}, last_execution()
+    yield scans
+    for execution in range(earlier + 1, last_execution() + 1):
+        values = dict(re.findall(r"^(\d+) -> ([\d,]+)$", store.executionMetrics(execution).mkString("\n"), re.M))
+        for node in as_java(store.planGraph(execution).allNodes()):
+            for metric in as_java(node.metrics()) if "Scan" in node.name() else ():
+                rows = int(values.get(str(metric.accumulatorId()), "0").replace(",", ""))
+                if rows and metric.name() == "number of output rows":
+                    by_metric[metric.accumulatorId()] = node.desc(), rows
+    scans.extend(by_metric.values())
+
+
+def rows_read(scans: Iterable[tuple[str, int]], text: str) -> list[int]:
+    """The rows read by each of the `recorded_scans` that names this text, such as a table's folder or a column."""
+    return [rows for scan, rows in scans if text in scan]
