Search the quarantine only when a batch's ids can be in it

Symptom: Every later load built a set of all its ids to find earlier rejects, although a batch that comes in order lies above them.
Evidence: compact_warehouse on ten times sf0.1 made 15 such searches, each with two passes over the batch.
Fix: Look first for any quarantined row within the batch's id range; without one, just add the new rejects.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2064 -> 1970 s, shuffle 6.70 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 23.35 -> 15.84 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7705 -> 6950 s, shuffle 49.06 -> 48.07 GB, spill 0.00 -> 0.00 GB, read 152.91 -> 94.84 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2189 -> 1846 s, shuffle 7.93 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 23.35 -> 16.00 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -212,5 +212,8 @@ def _write_quarantine(stored: StoredTable, batch: DataFrame, offered: Bounds, sk
     rejects = batch.where(F.isnotnull(REJECTION)).select(f"{REJECTION}.*")
     if skipped < offered.count * _SCATTERED_SHARE:
         rejects = rejects.hint("rebalance")
+    # A batch that comes in order lies above all earlier rejects, and then need not be compared with them id by id.
+    if stored.rejected.folders and stored.rejected.read().where(offered.covers("id")).isEmpty():
+        return stored.rejected.plus(rejects) if skipped else stored.rejected
     ids = batch.select(F.col(stored.table.source_id).alias("id"))
     return stored.rejected.replacing(ids, rejects if skipped else None, offered.covers("id"))
