Count a table's old rows while compacting them

Symptom: A compaction opened all the old small files a second time, only to report their row count.
Evidence: In compact_warehouse on ten times sf0.1, the reports took 10 scans of 9.7M rows.
Fix: The rewrite counts the old rows in its last stage. The count afterwards still comes from the new files.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2064 -> 1970 s, shuffle 6.70 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 23.35 -> 15.84 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7705 -> 6950 s, shuffle 49.06 -> 48.07 GB, spill 0.00 -> 0.00 GB, read 152.91 -> 94.84 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 2189 -> 1846 s, shuffle 7.93 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 23.35 -> 16.00 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmill.operators.joins import union_all
@@ -109,19 +109,20 @@ class Layout:
     row_count: int
 
     @classmethod
-    def of(cls, files: FileSet) -> "Layout":
-        return cls(len(files.folders), files.file_count(), files.read().count())
+    def of(cls, files: FileSet, row_count: int | None = None) -> "Layout":
+        """Pass `row_count` if it is already known, to save a scan."""
+        return cls(len(files.folders), files.file_count(), files.read().count() if row_count is None else row_count)
 
 
 def compact(table: Table, warehouse: Warehouse) -> tuple[Layout, Layout]:
     """Rewrite the many small folders of frequent loads as one, in order of id. Returns the layouts before and after."""
 
-    def rewritten(files: FileSet, order: str | list[str]) -> FileSet:
+    def rewritten(files: FileSet, order: str | list[str], counted: Observation | None = None) -> FileSet:
         if not files.folders:
             return files
-        return files.only(files.read() if files.dated_by else files.read().orderBy(order))
+        return files.only(files.read() if files.dated_by else files.read().orderBy(order), counted)
 
-    stored = warehouse.open(table)
-    rows = rewritten(stored.rows, table.source_id or list(table.schema))
+    stored, old_rows = warehouse.open(table), Observation()
+    rows = rewritten(stored.rows, table.source_id or list(table.schema), old_rows)
     stored.commit("compact", replace(stored, rows=rows, rejected=rewritten(stored.rejected, "id")))
-    return Layout.of(stored.rows), Layout.of(rows)
+    return Layout.of(stored.rows, old_rows.get["rows"] if stored.rows.folders else 0), Layout.of(rows)

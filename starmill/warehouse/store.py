@@ -16,7 +16,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.operators.id_sets import filter_by_ids
@@ -89,19 +89,25 @@ class FileSet:
         """All rows, or those of some months, given as `dates.month_number`. No file of another month is opened."""
         return self._scan(months).drop("load", "month") if self.folders else no_rows(self.spark, self.schema)
 
-    def plus(self, rows: DataFrame) -> "FileSet":
-        """Write the rows to a new folder. They stay invisible until the result is committed."""
+    def plus(self, rows: DataFrame, counted: Observation | None = None) -> "FileSet":
+        """Write the rows to a new folder. They stay invisible until the result is committed.
+
+        `counted` is given their number, as 'rows'.
+        """
         rows = conform(rows, self.schema)
         if self.dated_by:
             day = self.dated_by
             month = f"year({day}) * 100 + month({day})" if self.schema[day] == "date" else f"{day} div 100"
             # A small month becomes one file; a large one is split over as many tasks as it needs.
             rows = rows.selectExpr("*", f"int({month}) AS month").hint("rebalance", "month")
+        if counted is not None:
+            # After the last shuffle, where a task that is run again is not counted again.
+            rows = rows.observe(counted, F.count("*").alias("rows"))
         return self._with_folder(rows)
 
-    def only(self, rows: DataFrame) -> "FileSet":
+    def only(self, rows: DataFrame, counted: Observation | None = None) -> "FileSet":
         """Like `plus`, but the rows take the place of all earlier ones."""
-        return replace(self, folders={}).plus(rows)
+        return replace(self, folders={}).plus(rows, counted)
 
     def copy_of(self, original: "FileSet") -> "FileSet":
         """Like `only`, for the rows of a set of the same layout. They are filed by month already, so none is moved."""
