@@ -3,15 +3,20 @@
 A page has one bit for each of 1,024 consecutive ids, so ids that were given out in runs take less
 than a byte each. The pages are counted before they are broadcast. If there are too many, or they
 are nearly empty, an ordinary shuffle does the same job.
+
+Given an `ExitStack` as `held`, the pages of a compact set are kept from that count until the stack
+closes. Without one, every plan that uses them reads the ids again.
 """
 
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.bounds import Bounds
 from starmill.operators.skew import fits_broadcast
+from starmill.workspace import reused
 
 PAGE_BITS = 10
 # At under 300 bytes a page, no broadcast exceeds 150 MB.
@@ -31,11 +36,22 @@ class IdSet:
     row_count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str) -> "IdSet":
+    def of(cls, rows: DataFrame, column: str, held: ExitStack | None = None) -> "IdSet":
         bits = rows.select(_page(column).alias("_page"), _slot(column).alias("slot"), _bit(column).alias("bit"))
         words = ", ".join(f"bit_or(if(slot = {slot}, bit, 0L))" for slot in range(_WORDS))
         pages = bits.groupBy("_page").agg(F.expr("count(*) AS _rows"), F.expr(f"array({words}) AS _words"))
         pages = pages.withColumn("_ids", F.expr(_bits_in("_words")))
+        if held is None:
+            return cls._counted(pages)
+        with ExitStack() as counting:
+            ids = cls._counted(counting.enter_context(reused(pages)))
+            if not ids.is_compact:
+                return replace(ids, pages=pages.drop("_rows"))
+            held.push(counting.pop_all())
+            return ids
+
+    @classmethod
+    def _counted(cls, pages: DataFrame) -> "IdSet":
         *numbers, id_count, row_count = pages.selectExpr(
             "count(_page)", "min(_page)", "max(_page)", "sum(_ids)", "sum(_rows)"
         ).first()
@@ -57,9 +73,11 @@ def one_per_id(rows: DataFrame, column: str) -> DataFrame:
     return rows if not fits_broadcast(rows) and IdSet.of(rows, column).is_unique else rows.dropDuplicates([column])
 
 
-def filter_by_ids(rows: DataFrame, column: str, table: DataFrame, table_id: str, how: str) -> DataFrame:
+def filter_by_ids(
+    rows: DataFrame, column: str, table: DataFrame, table_id: str, how: str, held: ExitStack | None = None
+) -> DataFrame:
     """The 'semi' or 'anti' join of the rows' integer `column` with `table_id`. A null matches nothing."""
-    ids = None if fits_broadcast(table) else IdSet.of(table, table_id)
+    ids = None if fits_broadcast(table) else IdSet.of(table, table_id, held)
     if ids is None or not ids.is_compact:
         return rows.join(table.selectExpr(f"{table_id} AS _listed"), F.col(column) == F.col("_listed"), how)
     is_listed = F.coalesce(F.expr("_words[_slot]").bitwiseAND(_bit(column)) != 0, F.lit(False))

@@ -9,6 +9,8 @@ Where the ids make a compact `IdSet`, its pages are the blocks and are sent to t
 then neither shuffled nor sorted.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,21 +24,27 @@ BLOCKS_PER_BATCH_BITS = 6
 
 
 def number_by_id(
-    rows: DataFrame, id_column: str, name: str, after: int = 0, ids: Bounds | None = None
+    rows: DataFrame,
+    id_column: str,
+    name: str,
+    after: int = 0,
+    ids: Bounds | None = None,
+    held: ExitStack | None = None,
 ) -> DataFrame:
     """Add the column `name`, counting on from `after` by ascending `id_column`.
 
-    The ids must be unique and not null. Pass `ids` if it is already known, to save a scan.
+    The ids must be unique and not null. Pass `ids` if it is already known, to save a scan, and
+    `held` (see `id_sets`) to save another.
     """
-    counted = _rows_before(rows, id_column, ids or Bounds.of(rows, id_column))
+    counted = _rows_before(rows, id_column, ids or Bounds.of(rows, id_column), held)
     return counted.select((F.col("_before") + (after + 1)).alias(name), *rows.columns)
 
 
-def _rows_before(rows: DataFrame, id_column: str, ids: Bounds) -> DataFrame:
+def _rows_before(rows: DataFrame, id_column: str, ids: Bounds, held: ExitStack | None) -> DataFrame:
     """Add `_before`, the number of rows with a smaller id."""
     # A single block of rows, or bare ids, cost less to sort than to read again.
     if ids.count > 1 << MIN_BLOCK_BITS and len(rows.columns) > 1:
-        packed = IdSet.of(rows, id_column)
+        packed = IdSet.of(rows, id_column, held)
         if packed.is_unique and packed.is_compact:
             pages = _weight_before(packed.pages.withColumnRenamed("_ids", "_weight"), "_page", packed.page_numbers)
             return with_ranks(rows, id_column, pages)

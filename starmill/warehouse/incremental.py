@@ -9,7 +9,7 @@ The calendar gets any day that a batch's date keys name before the batch is comm
 
 import uuid
 from collections.abc import Collection, Sequence
-from contextlib import nullcontext
+from contextlib import ExitStack, nullcontext
 from dataclasses import replace
 from functools import reduce
 from operator import or_
@@ -54,9 +54,9 @@ def not_stored(stored: StoredTable, candidates: DataFrame, origin: DataFrame | N
     return filter_by_ids(candidates, source_id, _stored_near(stored, origin), source_id, "anti")
 
 
-def not_loaded(stored: StoredTable, source_rows: DataFrame) -> DataFrame:
+def not_loaded(stored: StoredTable, source_rows: DataFrame, held: ExitStack | None = None) -> DataFrame:
     """The source rows whose `id` the table lacks. Picking them first keeps stored rows out of a load's joins."""
-    return filter_by_ids(source_rows, "id", _stored_near(stored, source_rows), stored.table.source_id, "anti")
+    return filter_by_ids(source_rows, "id", _stored_near(stored, source_rows), stored.table.source_id, "anti", held)
 
 
 def append(stored: StoredTable, candidates: DataFrame, cache: bool = True) -> LoadReport:
@@ -156,11 +156,11 @@ def _is_rejected(candidates: DataFrame) -> Column:
 
 def _commit(stored: StoredTable, action: str, judged: DataFrame, cache: bool) -> LoadReport:
     table = stored.table
-    with reused(judged) if cache else nullcontext(judged) as batch:
+    with reused(judged) if cache else nullcontext(judged) as batch, ExitStack() as held:
         counts, offered, new, period = _tally(batch, table)
         writes = {}
         if counts["inserted"] or counts["updated"]:
-            writes["rows"] = lambda: _write_rows(stored, batch, offered, new, counts["updated"])
+            writes["rows"] = lambda: _write_rows(stored, batch, offered, new, counts["updated"], held)
         if counts["skipped"] or (counts["inserted"] and stored.rejected.folders):
             writes["rejected"] = lambda: _write_quarantine(stored, batch, offered, counts["skipped"])
         if "rows" in writes and table.date_keys:
@@ -190,11 +190,13 @@ def _tally(batch: DataFrame, table: Table) -> tuple[dict[str, int], Bounds, Boun
     return by_outcome, offered, new, (first_day, last_day)
 
 
-def _write_rows(stored: StoredTable, batch: DataFrame, offered: Bounds, new: Bounds, updates: int) -> FileSet:
+def _write_rows(
+    stored: StoredTable, batch: DataFrame, offered: Bounds, new: Bounds, updates: int, held: ExitStack
+) -> FileSet:
     table = stored.table
     rows = batch.where(F.col(_OUTCOME) == "inserted")
     if table.has_surrogate_key:
-        rows = number_by_id(rows.drop(table.key), table.source_id, table.key, stored.max_key, new)
+        rows = number_by_id(rows.drop(table.key), table.source_id, table.key, stored.max_key, new, held)
         if not table.dated_by:
             # Scans for a range of ids skip by Parquet statistics. Dated rows are sorted as they are filed.
             rows = rows.sortWithinPartitions(table.source_id)

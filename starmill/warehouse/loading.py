@@ -1,6 +1,7 @@
 """Incremental loads of dimensions and facts from the sources."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from enum import Enum
 from functools import partial
@@ -79,17 +80,18 @@ def load_table(
     """
     feed, stored = FEEDS[table], warehouse.open(table)
     by_watermark = (new_rows or feed.new_rows) is NewRows.ABOVE_WATERMARK or stored.max_id is None
-    if feed.source:
-        offered = sources[feed.source]
-        new = offered.where(above_watermark(stored, "id")) if by_watermark else not_loaded(stored, offered)
-        candidates = feed.candidates(sources.swap(**{feed.source: new}), warehouse)
-    elif by_watermark:
-        candidates = feed.candidates(sources, warehouse).where(above_watermark(stored, table.source_id))
-    else:
-        candidates = not_stored(stored, feed.candidates(sources, warehouse))
-    if strict:
-        return append_strictly(stored, candidates)
-    return append(stored, candidates, cache=feed.has_joins or not by_watermark)
+    with ExitStack() as held:
+        if feed.source:
+            offered = sources[feed.source]
+            new = offered.where(above_watermark(stored, "id")) if by_watermark else not_loaded(stored, offered, held)
+            candidates = feed.candidates(sources.swap(**{feed.source: new}), warehouse)
+        elif by_watermark:
+            candidates = feed.candidates(sources, warehouse).where(above_watermark(stored, table.source_id))
+        else:
+            candidates = not_stored(stored, feed.candidates(sources, warehouse))
+        if strict:
+            return append_strictly(stored, candidates)
+        return append(stored, candidates, cache=feed.has_joins or not by_watermark)
 
 
 def load_tables(
