@@ -42,13 +42,17 @@ def lookup(
 
 
 def join_back(
-    rows: DataFrame, groups: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    sample_from: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """The rows that have a group in `groups`, with its results. As in a grouping, null equals null."""
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     hashes = f"xxhash64({', '.join(renamed)})", f"xxhash64({', '.join(renamed.values())})"
-    joined = _join(rows, groups.withColumnsRenamed(renamed), same_group, "inner", hashes, sample_from)
+    joined = _join(rows, groups.withColumnsRenamed(renamed), same_group, "inner", hashes, sample_from, hot_keys)
     return joined.drop(*renamed.values())
 
 
@@ -64,7 +68,7 @@ def _join(
     how: str,
     key_hashes: tuple[str, str],
     sample_from: DataFrame | None,
-    hot_keys: HotKeys | None = None,
+    hot_keys: HotKeys | None,
 ) -> DataFrame:
     if hot_keys is None and sample_from is not None:
         hot_keys = partial(hot_values, sample_from)

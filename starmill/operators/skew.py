@@ -46,6 +46,17 @@ def hot_values(rows: DataFrame, expression: str) -> list[int]:
     return _sampled(_Question(values.semanticHash(), most, values))
 
 
+def hot_groups(groups: DataFrame, size: str, expression: str) -> list[int]:
+    """Like `hot_values`, for rows that are counted already: `groups` has each key once, with its `size`."""
+    rows, largest = groups.agg(F.sum(size), F.max(size)).first()
+    if not rows:
+        return []
+    # A group too small to show in a sample is not worth salting.
+    most = max(rows / shuffle_partitions(groups.sparkSession), 1 / SAMPLE_FRACTION)
+    hot = groups.where(F.col(size) > most).selectExpr(expression).collect() if largest > most else []
+    return sorted(value for (value,) in hot)
+
+
 @dataclass(frozen=True)
 class _Question:
     plan_hash: int

@@ -1,8 +1,10 @@
 """What the exports need to know about each slice, and the slices' place in the lake."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +16,16 @@ from starmill.slices import labels
 from starmill.sources.lake import MonthlyDataset, month_folder
 from starmill.sources.schemas import Schema
 from starmill.warehouse.model import DIM_CALENDAR, FACT_RECEIVABLES, FACT_SALES, Table
-from starmill.warehouse.store import Warehouse
-from starmill.workspace import new_folder
+from starmill.warehouse.store import StoredTable, Warehouse
+from starmill.workspace import new_folder, reused
+
+
+@dataclass(frozen=True)
+class DailySales:
+    """The sales fact as one run left it, and its `labels.daily_totals` from some day on."""
+
+    stored: StoredTable
+    totals: DataFrame
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,7 +40,7 @@ class Slice:
     name: str
     view: str
     fact: Table
-    label: Callable[[DataFrame, DataFrame], DataFrame]
+    label: Callable[..., DataFrame]
     schema: Schema
     day_key: str
     day: str
@@ -40,17 +50,27 @@ class Slice:
     target: str
     order_by: tuple[str, ...] = ()
 
-    def derive(self, warehouse: Warehouse, first: date = date.min, last: date = date.max) -> DataFrame:
+    def derive(
+        self, warehouse: Warehouse, first: date = date.min, last: date = date.max, daily: DailySales | None = None
+    ) -> DataFrame:
         """The rows dated from `first` to `last`, labelled as in the whole slice.
 
         The period is applied to the fact's scan, since Spark moves no such filter below a window.
+        Slices of the sales start from `daily`, the `daily_sales` from the same `first` day, if it is given.
         """
+        if daily and self.fact is FACT_SALES:
+            stored, label = daily.stored, partial(self.label, totals=daily.totals)
+        else:
+            stored, label = warehouse.loaded(self.fact), self.label
         needed_through = days_later(last, self.horizon)
-        facts = warehouse.loaded(self.fact).read(months=range(month_of(first), month_of(needed_through) + 1))
-        needed = F.col(self.day_key).between(key_of(first), key_of(needed_through))
-        rows = self.label(facts.where(needed), warehouse.read(DIM_CALENDAR))
+        rows = label(self.facts_between(stored, first, needed_through), warehouse.read(DIM_CALENDAR))
         return rows if last == needed_through else rows.where(F.col(self.day) <= date_literal(last))
 
+    def facts_between(self, stored: StoredTable, first: date, last: date) -> DataFrame:
+        """The rows of the stored fact that are dated from `first` to `last`."""
+        facts = stored.read(months=range(month_of(first), month_of(last) + 1))
+        return facts.where(F.col(self.day_key).between(key_of(first), key_of(last)))
+
     def derive_months(self, warehouse: Warehouse, months: Sequence[int]) -> DataFrame:
         """The rows of these months, from the fact's folders for them and their horizons, and for no month between."""
         facts = warehouse.loaded(self.fact).read(months=months_through(months, self.horizon))
@@ -126,6 +146,14 @@ FORWARD_VALUE = Slice(
 SLICES = (REPURCHASE, LATE_PAYMENT, FORWARD_VALUE)
 
 
+@contextmanager
+def daily_sales(warehouse: Warehouse, first: date = date.min) -> Iterator[DailySales]:
+    """Group the sales from `first` on by customer and day once, for the slices that are computed within the block."""
+    stored = warehouse.loaded(FACT_SALES)
+    with reused(labels.daily_totals(REPURCHASE.facts_between(stored, first, date.max))) as totals:
+        yield DailySales(stored, totals)
+
+
 def register_views(warehouse: Warehouse) -> None:
     """Make the warehouse's tables and the slices of its loaded facts available to `spark.sql`."""
     warehouse.register_views()

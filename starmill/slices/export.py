@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.dates import key_to_date
-from starmill.slices.catalog import LATE_PAYMENT, SLICES, Lake, Slice
+from starmill.slices.catalog import LATE_PAYMENT, SLICES, Lake, Slice, daily_sales
 from starmill.slices.refresh import count_before
 from starmill.sources.csv_files import read_csv, write_csv
 from starmill.sources.filesystem import StoragePath
@@ -48,14 +48,15 @@ def export_csv(warehouse: Warehouse, csv_folder: str, as_of_year: int, years: in
 
     def export(piece: Slice) -> ExportReport:
         written = Observation()
-        recent = piece.derive(warehouse, first).observe(written, F.count("*").alias("rows"))
-        write_csv(recent, f"{csv_folder}/{piece.name}")
+        write_csv(recent[piece].observe(written, F.count("*").alias("rows")), f"{csv_folder}/{piece.name}")
         kept = written.get["rows"]
         report = ExportReport(piece.name, count_before(piece, warehouse, first) + kept, kept)
         log.info("%s", report)
         return report
 
-    return _for_each_slice(warehouse.spark, export)
+    with daily_sales(warehouse, first) as daily:
+        recent = {piece: piece.derive(warehouse, first, daily=daily) for piece in SLICES}
+        return _for_each_slice(warehouse.spark, export)
 
 
 def read_export(spark: SparkSession, csv_folder: str, piece: Slice) -> DataFrame:

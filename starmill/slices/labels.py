@@ -5,6 +5,7 @@ never count; returns and zero amounts do.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from starmill.functions.dates import key_to_date
 from starmill.functions.money import TOTAL, total
 from starmill.operators.horizons import Timeline
 from starmill.operators.joins import join_back, lookup
+from starmill.operators.skew import hot_groups
 
 REPURCHASE_DAYS = 90
 LATE_DAYS = 30
@@ -24,13 +26,29 @@ def is_late(days: int = LATE_DAYS) -> Column:
     return F.when(F.col("DiasEmAtraso") > days, 1).otherwise(0)
 
 
-def repurchase_slice(sales: DataFrame, calendar: DataFrame, days: int = REPURCHASE_DAYS) -> DataFrame:
-    """Each row of the sales fact, labelled with whether its customer buys again within `days`."""
+def daily_totals(sales: DataFrame) -> DataFrame:
+    """The sales fact as one row per ClienteKey and DateKey, with ValorDia and line_count."""
+    return sales.groupBy("ClienteKey", "DateKey").agg(
+        total("ValorVendaReal").alias("ValorDia"), F.count("*").alias("line_count")
+    )
+
+
+def repurchase_slice(
+    sales: DataFrame, calendar: DataFrame, days: int = REPURCHASE_DAYS, totals: DataFrame | None = None
+) -> DataFrame:
+    """Each row of the sales fact, labelled with whether its customer buys again within `days`.
+
+    Pass the sales' `daily_totals` as `totals` if they are already kept, to save two scans.
+    """
     label, customer_day = f"Recompra{days}Dias", ["ClienteKey", "DateKey"]
-    labelled_days = _dated(sales.select(*customer_day).distinct(), calendar, "DataVenda").withColumn(
+    if totals is None:
+        bought, hot_keys = sales.select(*customer_day).distinct(), None
+    else:
+        bought, hot_keys = totals.select(*customer_day), partial(hot_groups, totals, "line_count")
+    labelled_days = _dated(bought, calendar, "DataVenda").withColumn(
         label, Timeline("ClienteKey", "DataVenda").returns_within(days).cast("int")
     )
-    labelled = join_back(sales, labelled_days, customer_day, sample_from=sales)
+    labelled = join_back(sales, labelled_days, customer_day, sample_from=sales, hot_keys=hot_keys)
     return labelled.selectExpr(*customer_day, "DataVenda", "ValorVendaReal AS Valor", label)
 
 
@@ -46,9 +64,14 @@ def late_payment_slice(receivables: DataFrame, days: int = LATE_DAYS) -> DataFra
     )
 
 
-def forward_value_slice(sales: DataFrame, calendar: DataFrame, days: int = VALUE_DAYS) -> DataFrame:
-    """From the sales fact, each customer's purchase day with its spend and that of the next `days`."""
-    daily = sales.groupBy("ClienteKey", "DateKey").agg(total("ValorVendaReal").alias("ValorDia"))
+def forward_value_slice(
+    sales: DataFrame, calendar: DataFrame, days: int = VALUE_DAYS, totals: DataFrame | None = None
+) -> DataFrame:
+    """From the sales fact, each customer's purchase day with its spend and that of the next `days`.
+
+    Pass the sales' `daily_totals` as `totals` if they are already kept, to save a scan.
+    """
+    daily = daily_totals(sales) if totals is None else totals
     return forward_values(_dated(daily, calendar, "Dia"), "ClienteKey", days)
 
 
