@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import date_literal, key_to_date, month_number, month_of
+from starmill.functions.dates import date_literal, days_later, key_to_date, month_number, month_of
 from starmill.operators.joins import lookup
 from starmill.slices.catalog import REPURCHASE, Lake, Slice
 from starmill.sources.filesystem import StoragePath
@@ -27,12 +27,19 @@ def months_affected(days: DataFrame, horizon: int, first: date = date.min) -> li
     return sorted(month for (month,) in months.distinct().collect())
 
 
-def stale_months(piece: Slice, warehouse: Warehouse, published_run: int, first: date = date.min) -> list[int]:
-    """The months of a slice that its fact's runs after `published_run` have added or changed rows for."""
-    changed = warehouse.read(piece.fact, audit=True).where(
+def stale_months(
+    piece: Slice, warehouse: Warehouse, published_run: int, first: date = date.min, before: date | None = None
+) -> list[int]:
+    """The months of a slice that its fact's runs after `published_run` have added or changed rows for.
+
+    With `before`, only months before that day's are looked for, and facts beyond their horizon are not read.
+    """
+    within_reach = range(month_of(days_later(before, piece.horizon)) + 1) if before else None
+    changed = warehouse.open(piece.fact).read(audit=True, months=within_reach).where(
         f"inserted_run > {published_run} OR updated_run > {published_run}"
     )
-    return months_affected(changed.select(key_to_date(F.col(piece.day_key)).alias("day")), piece.horizon, first)
+    months = months_affected(changed.select(key_to_date(F.col(piece.day_key)).alias("day")), piece.horizon, first)
+    return [month for month in months if not before or month < month_of(before)]
 
 
 def republish_months(piece: Slice, warehouse: Warehouse, lake: Lake, months: list[int]) -> None:
@@ -54,7 +61,7 @@ def count_before(piece: Slice, warehouse: Warehouse, first: date) -> int:
     folder = f"{stored.folder}/counts/{piece.name}/{first:%Y-%m}"
     if latest := StoragePath(warehouse.spark, folder).last_name("*.json"):
         run, known = json.loads(StoragePath(warehouse.spark, f"{folder}/{latest}").read_text())
-        stale = [month for month in stale_months(piece, warehouse, run) if month < end]
+        stale = stale_months(piece, warehouse, run, before=first)
         counts, rows = dict(known) | dict.fromkeys(stale, 0), piece.derive_months(warehouse, stale)
     else:
         counts, rows = {}, piece.derive(warehouse, last=first)
