@@ -1,15 +1,17 @@
 """The calendar dimension, kept wide enough for every date key in the warehouse."""
 
 import threading
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import replace
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.functions.dates import SENTINEL_DAY, date_key, key_of, strict_key_to_date
+from starmill.functions.dates import SENTINEL_DAY, date_key, key_of, key_to_date, strict_key_to_date
 from starmill.operators.bounds import Bounds
 from starmill.operators.joins import union_all
 from starmill.sources.operational import Sources
@@ -60,9 +62,9 @@ def extend_calendar(
     sources: Sources, warehouse: Warehouse, tables: Iterable[str] = tuple(DATE_COLUMNS), language: str = "pt"
 ) -> LoadReport:
     """Add the sentinel day and every day between these source tables' earliest and latest dates, where missing."""
-    dates = union_all(sources[name].select(F.array(*DATE_COLUMNS[name]).alias("days")) for name in tables)
     ends = F.min(F.array_min("days")), F.max(F.array_max("days"))
     with _extending:
+        dates = _dates_to_span(sources, tables, warehouse.open(DIM_CALENDAR).gapless)
         first, last, *period = dates.select(*map(F.unix_date, ends), *map(date_key, ends)).first()
         span = range(0) if first is None else range(first, last + 1)
         return add_days(warehouse, _days_and_sentinel(sources.spark, span), language, period if span else ())
@@ -109,6 +111,28 @@ def add_days(warehouse: Warehouse, days: DataFrame, language: str = "pt", gaples
             return stored.commit("append", after, found=new.count, inserted=new.count)
 
 
+def _dates_to_span(sources: Sources, tables: Iterable[str], gapless: Sequence[int]) -> DataFrame:
+    """The tables' dates as arrays `days`. For all rows within the `gapless` period, its first day stands in.
+
+    Those rows can add no day, and the scans skip them by Parquet statistics.
+    """
+    rows = {name: sources[name] for name in tables}
+
+    def dates_where_any(passes: Callable[[str], Column]) -> DataFrame:
+        return union_all(
+            table.where(reduce(or_, map(passes, DATE_COLUMNS[name]))).select(F.array(*DATE_COLUMNS[name]).alias("days"))
+            for name, table in rows.items()
+        )
+
+    if not gapless or gapless[0] < key_of(date.min) or gapless[1] > key_of(date.max):
+        return dates_where_any(lambda _: F.lit(True))
+    first, last = (key_to_date(F.lit(key)) for key in gapless)
+    beyond = dates_where_any(lambda day: ~F.col(day).between(first, last))
+    if dates_where_any(lambda day: F.col(day).between(first, last)).head() is None:
+        return beyond
+    return beyond.union(sources.spark.range(1, numPartitions=1).select(F.array(first)))
+
+
 def _days_and_sentinel(spark: SparkSession, span: range) -> DataFrame:
     sentinel = (SENTINEL_DAY - date(1970, 1, 1)).days
     spans = [span] if sentinel in span else [span, range(sentinel, sentinel + 1)]
